@@ -41,7 +41,7 @@ class FeatureModel(Step):
         require_columns(rows, INPUT_COLUMNS, "the transaction table")
         for step in (self.customers, CalendarFields(), self.imputer, self.encoder, self.scaler):
             rows = step.transform(rows)
-        return rows.fillna(0.0, FEATURES)
+        return rows
 
     def feature_table(self, rows: DataFrame, keep: Sequence[str] = (ORDER,)) -> DataFrame:
         """Just `keep`, the customer and the features in model order: no other id and no target."""
@@ -66,7 +66,7 @@ class FeatureBuilder(Learner):
             rows.sparkSession, [lambda: self._fit_customers(rows), lambda: self._fit_row_features(rows)]
         )
         moments = weighted_moments(customer_values.unionByName(row_values))
-        return FeatureModel(customers, imputer, encoder, ScalerModel.from_moments(FEATURES, moments))
+        return FeatureModel(customers, imputer, encoder, ScalerModel.from_moments(FEATURES, moments, missing=0.0))
 
     def _fit_customers(self, rows: DataFrame) -> tuple[CustomerStatsModel, DataFrame]:
         """The customer step, and how many transactions it gives each value of each statistic."""

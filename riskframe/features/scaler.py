@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.features.base import Learner, Step
@@ -11,27 +11,36 @@ from riskframe.functions.sql import double, quoted
 from riskframe.operators.columns import numeric_columns
 from riskframe.operators.moments import Moments, column_moments
 from riskframe.schema import require_columns
+from riskframe.sources.tables import nan_as_null
 
 
 @dataclass(eq=False)
 class ScalerModel(Step):
-    """Replaces each column by (value - centre) / spread. A column without a learned pair becomes null."""
+    """Replaces each column by (value - centre) / spread.
+
+    A missing value becomes `missing`, and so does every value of a column that had none to learn from.
+    """
 
     scales: dict[str, Sequence[float] | None]
+    missing: float | None = None
 
     @classmethod
-    def from_moments(cls, columns: Sequence[str], moments: Mapping[str, Moments]) -> "ScalerModel":
+    def from_moments(
+        cls, columns: Sequence[str], moments: Mapping[str, Moments], missing: float | None = None
+    ) -> "ScalerModel":
         pairs = {name: (own.centre, own.spread) for name, own in moments.items()}
-        return cls({name: pairs.get(name) for name in columns})
+        return cls({name: pairs.get(name) for name in columns}, missing)
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         require_columns(rows, self.scales)
-        scaled = dict.fromkeys(self.scales, "DOUBLE(NULL)")
-        for name, scale in self.scales.items():
-            if scale:
-                centre, spread = scale
-                scaled[name] = f"(nanvl(DOUBLE({quoted(name)}), NULL) - {double(centre)}) / {double(spread)}"
-        return rows.withColumns({name: F.expr(formula) for name, formula in scaled.items()})
+        return nan_as_null(rows, self.scales).withColumns({name: self._scaled(name) for name in self.scales})
+
+    def _scaled(self, name: str) -> Column:
+        fallback = "DOUBLE(NULL)" if self.missing is None else double(self.missing)
+        if self.scales[name] is None:
+            return F.expr(fallback)
+        centre, spread = map(double, self.scales[name])
+        return F.expr(f"coalesce(({quoted(name)} - {centre}) / {spread}, {fallback})")
 
 
 @dataclass(eq=False)

@@ -8,41 +8,44 @@ from pyspark.sql import functions as F
 
 from riskframe.features.base import Learner, Step
 from riskframe.functions.scores import smoothed_evidence
-from riskframe.functions.sql import constant
-from riskframe.operators.columns import value_cell, value_counts
+from riskframe.functions.sql import constant, quoted
+from riskframe.operators.columns import value_counts, value_key
 from riskframe.operators.joins import lookup_join
 from riskframe.schema import CATEGORIES, FRAUD, require_columns
 from riskframe.sources.workspace import materialize
 
 
-def _category(text: str, number: str) -> Column:
-    """One non-null text key for a value of any type, given as SQL. The missing value is a category too."""
-    return F.expr(f"coalesce('=' || {text}, '#' || STRING({number} + 0D), 'missing')")
-
-
 @dataclass(eq=False)
 class WoeEncoderModel(Step):
-    """Replaces `columns` by their weights; 0 for an unseen category.
+    """Replaces `columns` by their weights. The missing value is a category of its own; an unseen one gets 0.
 
-    Columns with few categories keep their weights in `listed` and are encoded by an expression. The others
-    keep theirs in `table` and are encoded by a join.
+    Columns with few categories keep their [text, number, weight] entries in `listed` and are encoded by an
+    expression. The others keep theirs in `table` and are encoded by a join.
     """
 
     columns: Sequence[str]
-    listed: dict[str, dict[str, float]]
+    listed: dict[str, list[Sequence]]
     table: DataFrame | None = None
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         require_columns(rows, self.columns)
-        encoded = rows.withColumns({name: _category(*value_cell(rows.schema[name])) for name in self.columns})
+        keys = {name: value_key(rows.schema[name]) for name in self.columns}
+        encoded = rows.withColumns({name: F.expr(value) for name, (_, value) in keys.items()})
         weights = {}
-        for name in self.columns:
+        for name, (cell, _) in keys.items():
             if name in self.listed:
-                weights[name] = constant(self.listed[name], "map<string, double>")[F.col(name)]
+                weights[name] = self._listed_weight(name, cell)
             else:
-                own = self.table.where(F.col("column_name") == name).select(F.col("category").alias(name), "weight")
-                encoded = lookup_join(encoded, own, name).withColumn(name, F.col("weight")).drop("weight")
-        return encoded.withColumns(weights).fillna(0.0, list(self.columns))
+                own = self.table.where(F.col("column_name") == name).select(F.col(cell).alias(name), "weight")
+                encoded = lookup_join(encoded, own, name).withColumn(name, F.expr("ifnull(weight, 0)")).drop("weight")
+        return encoded.withColumns(weights)
+
+    def _listed_weight(self, name: str, cell: str) -> Column:
+        weights = {text if cell == "text" else number: weight for text, number, weight in self.listed[name]}
+        missing = weights.pop(None, 0.0)
+        categories = constant(list(weights), "array<string>" if cell == "text" else "array<double>")
+        place = F.array_position(categories, F.col(quoted(name))).cast("int")
+        return F.coalesce(F.get(constant([0.0, *weights.values()], "array<double>"), place), F.lit(missing))
 
 
 @dataclass(eq=False)
@@ -58,24 +61,28 @@ class WoeEncoder(Learner):
         return self.fit_weights(self.weigh(value_counts(rows, self.columns, self.target)))
 
     def weigh(self, counts: DataFrame) -> DataFrame:
-        """From `value_counts`, a stored table of each `category` with its `row_count` and `weight`."""
+        """From `value_counts`, a stored table of each category with its `row_count` and `weight`."""
+        tallies = ("row_count", "bad_count", "good_count")
         categories = (
             counts.where(F.col("column_name").isin(*self.columns))
-            .groupBy("column_name", _category("text", "number").alias("category"))
-            .agg(*[F.sum(name).alias(name) for name in ("row_count", "bad_count", "good_count")])
+            .groupBy("column_name", "text", "number")
+            .agg(*[F.sum(name).alias(name) for name in tallies])
         )
         totals = categories.groupBy("column_name").agg(
-            F.count("*").alias("categories"), F.sum("bad_count").alias("bads"), F.sum("good_count").alias("goods")
+            F.expr("count_if(row_count > 0) AS categories"),
+            F.expr("sum(bad_count) AS bads"),
+            F.expr("sum(good_count) AS goods"),
         )
         weight = smoothed_evidence(*map(F.col, ("bad_count", "good_count", "bads", "goods")))
         weights = categories.join(totals, "column_name").withColumn("weight", weight)
-        return materialize(weights.select("column_name", "categories", "category", "row_count", "weight"))
+        return materialize(weights.select("column_name", "categories", "text", "number", "row_count", "weight"))
 
     def fit_weights(self, weights: DataFrame) -> WoeEncoderModel:
+        """Fit from the result of `weigh`."""
         is_short = F.col("categories") <= self.max_listed
-        listed: dict[str, dict[str, float]] = {}
-        # Frequent categories come first, because a constant map is searched from the front.
-        for row in sorted(weights.where(is_short).collect(), key=lambda row: (-row.row_count, row.category)):
-            listed.setdefault(row.column_name, {})[row.category] = row.weight
-        table = weights.where(~is_short).select("column_name", "category", "weight")
+        listed: dict[str, list[Sequence]] = {}
+        # Frequent categories come first, because a list is searched from the front.
+        for row in sorted(weights.where(is_short).collect(), key=lambda row: -row.row_count):
+            listed.setdefault(row.column_name, []).append([row.text, row.number, row.weight])
+        table = weights.where(~is_short).select("column_name", "text", "number", "weight")
         return WoeEncoderModel(self.columns, listed, table if len(listed) < len(self.columns) else None)

@@ -1,12 +1,8 @@
-"""Formulas on probabilities, class shares and bins."""
-
-from collections.abc import Sequence
+"""Formulas on probabilities and class shares."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskframe.functions.sql import double, quoted
-
 DECISION_THRESHOLD = 0.5
 SCORE_BANDS = 10
 # Added to both shares of a log ratio, so that an empty side gives a large number instead of infinity.
@@ -27,13 +23,6 @@ def score_band(probability: str) -> Column:
     return F.least(F.lit(SCORE_BANDS), 1 + F.floor(SCORE_BANDS * F.col(probability))).cast("int")
 
 
-def cuts_below(column: str, cuts: Sequence[float]) -> Column:
-    """The number of ascending `cuts` that lie strictly below the value; null stays null."""
-    value = quoted(column)
-    bins = " ".join(f"WHEN {value} <= {double(cut)} THEN {count}" for count, cut in enumerate(cuts))
-    return F.expr(f"CASE {bins} WHEN {value} IS NOT NULL THEN {len(cuts)} END")
-
-
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 

@@ -64,7 +64,8 @@ def backtest(transactions: DataFrame, model_name: str, cutoffs: Sequence[datetim
             F.lit(training_label).alias("training_label"), "evaluation", LABEL, PROBABILITY
         )
 
-    both = side_by_side(spark, [partial(scores, "same_period", same_labels), partial(scores, "next_period", next_labels)])
+    trainings = {"same_period": same_labels, "next_period": next_labels}
+    both = side_by_side(spark, [partial(scores, *training) for training in trainings.items()])
     return evaluate(reduce(DataFrame.union, both), ["training_label", "evaluation"]).select(
         "training_label",
         "evaluation",

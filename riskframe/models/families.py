@@ -4,7 +4,8 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.regression import RandomForestRegressor
 
 from riskframe.models.trees import BOOSTING, FOREST
 
@@ -25,11 +26,12 @@ def _logistic(settings: Settings, rows: int, seed: int) -> Estimator:
 
 
 def _forest(settings: Settings, rows: int, seed: int) -> Estimator:
+    # On a 0/1 label the variance is half the Gini impurity, so this grows the same trees as the classifier.
+    # The classifier would then merge leaves of the same class, which flattens the probabilities of a rare one.
     # Without cached node ids, MLlib ships the whole forest with every task of every level.
-    return RandomForestClassifier(
+    return RandomForestRegressor(
         numTrees=settings["tree_count"],
         maxDepth=settings["max_depth"],
-        impurity="gini",
         featureSubsetStrategy="sqrt",
         minWeightFractionPerNode=1 / MAX_LEAVES,
         cacheNodeIds=True,

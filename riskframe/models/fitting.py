@@ -34,7 +34,7 @@ class RiskModel(Step):
 
     The classifier is kept as its `coefficients` or as its table of tree `nodes`, not as an MLlib object. That
     form can be audited with SQL and explained, and a large forest is broadcast once instead of travelling
-    with every task.
+    with every task. No probability is given as less than `floor`.
     """
 
     name: str
@@ -43,6 +43,7 @@ class RiskModel(Step):
     scaler: ScalerModel
     coefficients: dict[str, float] | None = None
     nodes: DataFrame | None = None
+    floor: float = 0.0
 
     @cached_property
     def scorer(self) -> LinearScorer | TreeEnsemble:
@@ -55,7 +56,8 @@ class RiskModel(Step):
         require_columns(rows, self.features)
         scaled = self.scaler.transform(rows.select(F.struct("*").alias("original"), *self.features))
         scored = scaled.select("original.*", self.scorer.probability().alias(PROBABILITY))
-        return scored.withColumn("prediction", predicted_class(PROBABILITY))
+        floored = F.when(F.col(PROBABILITY) < self.floor, self.floor).otherwise(F.col(PROBABILITY))
+        return scored.withColumns({PROBABILITY: floored, "prediction": predicted_class(PROBABILITY)})
 
 
 class TrainingSet:

@@ -46,8 +46,7 @@ class ScorecardModel(Step):
         for name, cuts in self.cuts.items():
             coefficient = self.coefficients[name]
             for number, (above, up_to, weight) in enumerate(zip([None, *cuts], [*cuts, None], self.evidence[name])):
-                if above != up_to:
-                    records.append((name, number, above, up_to, weight, coefficient, weight * coefficient))
+                records.append((name, number, above, up_to, weight, coefficient, weight * coefficient))
         schema = "term string, bin_no int, above double, up_to double, woe double, coefficient double, log_odds double"
         return small_table(spark, records, schema)
 
@@ -69,7 +68,7 @@ class Scorecard(Learner):
         feature = Window.partitionBy("feature")
         weight = smoothed_evidence(bads, goods, F.sum(bads).over(feature), F.sum(goods).over(feature))
         weights = class_counts(binned(rows, cuts), self.features, self.label).select("feature", "category", weight)
-        evidence = {name: [0.0] * self.bins for name in self.features}
+        evidence = {name: [0.0] * (len(own) + 1) for name, own in cuts.items()}
         for name, number, value in weights.collect():
             evidence[name][int(number)] = value
 

@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,18 +120,15 @@ class TreeEnsemble:
 
 
 def export_nodes(
-    spark: SparkSession, model: RandomForestClassificationModel | GBTClassificationModel, features: Sequence[str]
+    spark: SparkSession, model: RandomForestRegressionModel | GBTClassificationModel, features: Sequence[str]
 ) -> DataFrame:
     """The trees of an MLlib model as a table in the form of `saved_tree_nodes`, read from its saved files."""
     folder = new_folder(spark, "exported-trees")
     model.save(folder)
+    name, value = FOREST, F.col("prediction")
     if isinstance(model, GBTClassificationModel):
         # MLlib's margin is half the log odds.
-        weight = constant(model.treeWeights, "array<double>")[F.col("treeID")]
-        name, rows, value = BOOSTING, F.col("rawCount"), 2 * weight * F.col("prediction")
-    else:
-        rows = F.expr("impurityStats[0] + impurityStats[1]")
-        name, value = FOREST, F.expr("impurityStats[1]") / rows
+        name, value = BOOSTING, 2 * value * constant(model.treeWeights, "array<double>")[F.col("treeID")]
 
     def node_id(number: str) -> Column:
         return F.expr(f"shiftleft(BIGINT(treeID), 32) + IF(leftChild < 0, id, {number})")
@@ -151,6 +149,6 @@ def export_nodes(
             node_id("leftChild").alias("left_id"),
             node_id("rightChild").alias("right_id"),
             F.when(is_leaf, value).otherwise(0.0).alias("leaf_value"),
-            rows.cast("long").alias("train_rows"),
+            F.expr("BIGINT(impurityStats[0]) AS train_rows"),
         )
     )

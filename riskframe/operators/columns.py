@@ -9,6 +9,9 @@ from pyspark.sql.types import DecimalType, LongType, NumericType, StructField
 from riskframe.functions.sql import name_literal, quoted
 from riskframe.schema import TECHNICAL_IDS, require_columns
 
+_AS_TEXT = "CAST({} AS STRING)"
+_AS_NUMBER = "nanvl(CAST({} AS DOUBLE), NULL)"
+
 
 def numeric_columns(rows: DataFrame) -> list[str]:
     """Columns stored as numbers, integer-coded categories included."""
@@ -32,12 +35,12 @@ def keep_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def long_numbers(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """`keep`, `column_name` and the double `value`, for each cell that is neither null nor NaN."""
-    return _long(rows, columns, keep, "nanvl(CAST({} AS DOUBLE), NULL)", "value")
+    return _long(rows, columns, keep, _AS_NUMBER, "value")
 
 
 def long_categories(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """`keep`, `column_name` and the text `category`, for each cell that is not null."""
-    return _long(rows, columns, keep, "CAST({} AS STRING)", "category")
+    return _long(rows, columns, keep, _AS_TEXT, "category")
 
 
 def _long(rows: DataFrame, columns: Sequence[str], keep: Sequence[str], cast: str, value: str) -> DataFrame:
@@ -48,26 +51,29 @@ def _long(rows: DataFrame, columns: Sequence[str], keep: Sequence[str], cast: st
     return cells.unpivot(list(keep), names, "column_name", value).where(f"{value} IS NOT NULL")
 
 
-def value_cell(field: StructField) -> tuple[str, str]:
-    """SQL for a value of any type as a pair of text and number, so that it sorts as in its own column.
+def value_key(field: StructField) -> tuple[str, str]:
+    """Whether `text` or `number` identifies a column's value in `value_counts`, and SQL for it in that form.
 
-    Both are null for a missing value. Numbers too wide for a double carry their exact digits as text too.
+    Types too wide for a double are identified by their digits.
     """
-    is_numeric = isinstance(field.dataType, NumericType)
-    is_wide = isinstance(field.dataType, (LongType, DecimalType))
-    text = quoted(field.name) if is_wide or not is_numeric else "NULL"
-    number = quoted(field.name) if is_numeric else "NULL"
-    return f"CAST({text} AS STRING)", f"nanvl(CAST({number} AS DOUBLE), NULL)"
+    if isinstance(field.dataType, NumericType) and not isinstance(field.dataType, (LongType, DecimalType)):
+        return "number", _AS_NUMBER.format(quoted(field.name))
+    return "text", _AS_TEXT.format(quoted(field.name))
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str], target: str | None = None) -> DataFrame:
-    """The `row_count` per `column_name` and value (as `text` and `number`), for all columns in one shuffle.
+    """The `row_count` per `column_name` and value, for columns of any type in one shuffle.
 
-    The missing value is counted too. With a `target`, `bad_count` and `good_count` are the rows where it is
-    1 and 0.
+    A value is a pair of `number` and `text` that sorts as it would in its own column; both are null for the
+    missing value. With a `target`, `bad_count` and `good_count` are the rows where it is 1 and 0.
     """
-    cells = ", ".join(", ".join([name_literal(name), *value_cell(rows.schema[name])]) for name in columns)
-    selected = [f"stack({len(columns)}, {cells}) AS (column_name, text, number)"]
+    numeric, cells = numeric_columns(rows), []
+    for name in columns:
+        cell, _ = value_key(rows.schema[name])
+        text = _AS_TEXT.format(quoted(name) if cell == "text" else "NULL")
+        number = _AS_NUMBER.format(quoted(name) if name in numeric else "NULL")
+        cells.append(f"{name_literal(name)}, {text}, {number}")
+    selected = [f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, text, number)"]
     counts = [F.count("*").alias("row_count")]
     if target:
         selected.append(f"{quoted(target)} AS target")

@@ -4,12 +4,14 @@ Here the weight is good over bad and unsmoothed, as scorecard reports have it. T
 `functions.scores.smoothed_evidence`, which has the opposite sign.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.scores import cuts_below, divergence, log_ratio
+from riskframe.functions.scores import divergence, log_ratio
 from riskframe.operators.columns import long_categories
 from riskframe.operators.quantiles import equal_count_cuts
 from riskframe.sources.tables import small_table
@@ -21,8 +23,16 @@ def labelled(rows: DataFrame, target: str) -> DataFrame:
 
 
 def binned(rows: DataFrame, cuts: Mapping[str, Sequence[float]]) -> DataFrame:
-    """Replace each named column by its bin: the number of its cuts strictly below the value."""
-    return rows.withColumns({name: cuts_below(name, own) for name, own in cuts.items()})
+    """Replace each named column by its bin: the number of its distinct ascending cuts strictly below the value."""
+    # A bucket holds its lower edge, so each edge lies just above its cut. A column without cuts has one bin.
+    splits = [[-math.inf, *(math.nextafter(cut, math.inf) for cut in own), math.inf] for own in cuts.values() if own]
+    names = [name for name, own in cuts.items() if own]
+    buckets = [f"{name}_bucket" for name in names]
+    bins = {name: F.when(F.col(name).isNotNull(), 0) for name in cuts if name not in names}
+    if names:
+        rows = Bucketizer(splitsArray=splits, inputCols=names, outputCols=buckets).transform(rows)
+        bins.update({name: F.col(bucket).cast("int") for name, bucket in zip(names, buckets)})
+    return rows.withColumns(bins).drop(*buckets)
 
 
 def class_counts(rows: DataFrame, features: Sequence[str], target: str) -> DataFrame:

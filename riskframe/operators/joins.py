@@ -11,7 +11,7 @@ from riskframe.functions.sql import quoted
 HOT_SHARE = 0.001
 # A table of this size costs no more to ship than a task's own code, whatever the session's limit.
 _NEGLIGIBLE_BYTES = 16 * 1024
-_BYTES_PER_CELL = 16
+BYTES_PER_CELL = 16
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -24,7 +24,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a stored table of flat columns against the broadcast limit."""
     lengths = [f"ifnull(octet_length({quoted(name)}), 0)" for name, kind in table.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{_BYTES_PER_CELL * len(table.columns)}L", *lengths])
+    row_bytes = " + ".join([f"{BYTES_PER_CELL * len(table.columns)}L", *lengths])
     (size,) = table.selectExpr(f"ifnull(sum({row_bytes}), 0)").first()
     return size <= broadcast_limit(table.sparkSession)
 

@@ -46,8 +46,8 @@ class Space:
 
     def distance_sql(self, centre: Sequence[str]) -> str:
         """The squared distance to a centre whose coordinates are given as SQL."""
-        gaps = [f"(({x} - {c}) / {double(s)})" for x, c, s in zip(self.columns, centre, self.spreads)]
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+        axes = zip(self.columns, centre, self.spreads)
+        return " + ".join(f"pow(({value} - {middle}) / {double(spread)}, 2)" for value, middle, spread in axes)
 
     def distances(self, centres: Sequence[Sequence[float]]) -> Column:
         """The array of a row's squared distances to `centres`."""
@@ -59,6 +59,23 @@ class Space:
         distances = self.distances(centres)
         return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
+    def assign_to_each(self, points: DataFrame, centre_sets: Sequence[Sequence[Sequence[float]]]) -> DataFrame:
+        """Each row once per set of centres, with `set_no`, the nearest centre's `slot` and `squared_distance`."""
+        width, slots = len(self.columns), range(max([1, *map(len, centre_sets)]))
+        # As an array constant the centres stay out of the generated code, which is then compiled only once.
+        flat = constant([np.ravel(centres).tolist() for centres in centre_sets], "array<array<double>>")
+        distances = [
+            self.distance_sql([f"get(centres, {slot * width + axis})" for axis in range(width)]) + f" AS to_{slot}"
+            for slot in slots
+        ]
+        nearest = f"least(NULL, {', '.join(f'to_{slot}' for slot in slots)})"
+        slot = f"CASE {nearest} {' '.join(f'WHEN to_{slot} THEN {slot}' for slot in slots)} END"
+        return (
+            points.select("*", F.posexplode(flat).alias("set_no", "centres"))
+            .selectExpr("*", *distances)
+            .selectExpr(*map(quoted, points.columns), "set_no", f"{slot} AS slot", f"{nearest} AS squared_distance")
+        )
+
 
 def refine(
     points: DataFrame,
@@ -107,21 +124,8 @@ def best_clusterings(
 
 
 def _iterate(points: DataFrame, space: Space, starts: Sequence[np.ndarray]) -> list[Clustering]:
-    width, slots = len(space.columns), range(max(len(centres) for centres in starts))
-    # As an array constant the centres stay out of the generated code, which is then compiled only once.
-    flat = constant([centres.ravel().tolist() for centres in starts], "array<array<double>>")
-    distances = [
-        space.distance_sql([f"get(centres, {slot * width + axis})" for axis in range(width)]) + f" AS to_{slot}"
-        for slot in slots
-    ]
-    nearest = f"least(NULL, {', '.join(f'to_{slot}' for slot in slots)})"
-    cluster = f"CASE {nearest} {' '.join(f'WHEN to_{slot} THEN {slot}' for slot in slots)} END"
-    sums = (
-        points.select("*", F.posexplode(flat).alias("start", "centres"))
-        .selectExpr("start", *space.columns, *distances)
-        .groupBy("start", F.expr(cluster))
-        .agg(F.count("*"), F.sum(F.expr(nearest)), *[F.avg(name) for name in space.columns])
-    )
+    assigned = space.assign_to_each(points, starts).groupBy("set_no", "slot")
+    sums = assigned.agg(F.count("*"), F.sum("squared_distance"), *[F.avg(name) for name in space.columns])
     means = [centres.copy() for centres in starts]
     sizes = [np.zeros(len(centres), dtype=np.int64) for centres in starts]
     errors = [0.0] * len(starts)

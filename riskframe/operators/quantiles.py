@@ -19,7 +19,8 @@ from riskframe.functions.sql import double
 from riskframe.operators.columns import long_numbers
 
 QUARTILES = (0.25, 0.5, 0.75)
-_COARSE_CELL = "BIGINT(signum(value)) * floor(64 * log1p(abs(value)))"
+# 32 cells for each power of two, counted from below the smallest double, 2^-1074; zero has its own.
+_COARSE_CELL = "ifnull(BIGINT(signum(value)) * floor(32 * (log2(abs(value)) + 1075)), 0)"
 _SUBDIVISIONS = 1024
 
 Positions = Callable[[Mapping[Hashable, int]], Mapping[Hashable, Iterable[int]]]
@@ -95,10 +96,10 @@ def quantiles(
 
 
 def equal_count_cuts(rows: DataFrame, columns: Sequence[str], bins: int = 10) -> dict[str, list[float]]:
-    """Each column's values at sorted positions ceil(k * n / bins) from 1, for k from 1 to bins - 1.
+    """Each column's distinct values at sorted positions ceil(k * n / bins) from 1, for k from 1 to bins - 1.
 
-    A value with m smaller ones has exactly floor(bins * m / n) of these cuts strictly below it, so the cuts
-    bin a column by rank without ranking its rows. A column without values has no cuts.
+    A value with m smaller ones lies strictly above floor(bins * m / n) of those positions, so the cuts bin a
+    column by rank without ranking its rows. A column without values has no cuts.
     """
 
     def places(size: int) -> list[int]:
@@ -107,7 +108,7 @@ def equal_count_cuts(rows: DataFrame, columns: Sequence[str], bins: int = 10) ->
     found = order_statistics(
         long_numbers(rows, columns), lambda sizes: {name: places(size) for name, size in sizes.items()}
     )
-    cuts = {name: [column.at[place] for place in places(column.size)] for name, column in found.items()}
+    cuts = {name: sorted(set(column.at.values())) for name, column in found.items()}
     return {name: cuts.get(name, []) for name in columns}
 
 

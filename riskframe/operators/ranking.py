@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.sql import double
 from riskframe.operators.columns import long_numbers
-from riskframe.operators.joins import fits_broadcast, lookup_join
+from riskframe.operators.joins import BYTES_PER_CELL, broadcast_limit, lookup_join
+from riskframe.sources.tables import nan_as_null
 from riskframe.sources.workspace import materialize
 
 
@@ -49,24 +50,29 @@ def with_positions(rows: DataFrame, group: str, order: str, weight: str | None =
     )
 
 
+def _with_measures(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
+    """Add the measures as doubles, with null for NaN and one kind of zero."""
+    doubles = {name: measure.cast("double") + 0.0 for name, measure in measures.items()}
+    return nan_as_null(rows.withColumns(doubles), measures)
+
+
 def with_average_ranks(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     """Add each measure's ascending rank from 1 under its name. Ties share their mean rank; null stays null.
 
     Only distinct values are ordered, all measures in one shuffle. `rows` is read more than once.
     """
-    ranked = rows.withColumns({name: measure.cast("double") for name, measure in measures.items()})
+    ranked = _with_measures(rows, measures)
     ties = long_numbers(ranked, list(measures)).groupBy("column_name", "value").agg(F.count("*").alias("ties"))
     ranks = materialize(
         with_positions(ties, "column_name", "value", "ties").selectExpr(
             "column_name", "value", "position + (ties + 1) / 2 AS mean_rank"
         )
     )
-    all_fit = fits_broadcast(ranks)
-    for name in measures:
+    for name, distinct in sorted(ranks.groupBy("column_name").count().collect()):
         table = ranks.where(F.col("column_name") == name).select(F.col("value").alias(name), "mean_rank")
-        joined = lookup_join(ranked, table, name, is_small=all_fit or fits_broadcast(table))
-        ranked = joined.drop(name).withColumnRenamed("mean_rank", name)
-    return ranked
+        is_small = distinct * len(table.columns) * BYTES_PER_CELL <= broadcast_limit(rows.sparkSession)
+        ranked = lookup_join(ranked, table, name, is_small=is_small).drop(name).withColumnRenamed("mean_rank", name)
+    return ranked.select(*rows.columns, *measures)
 
 
 def with_estimated_ranks(rows: DataFrame, measures: Mapping[str, Column], markers: int = 500) -> DataFrame:
@@ -75,7 +81,7 @@ def with_estimated_ranks(rows: DataFrame, measures: Mapping[str, Column], marker
     A sketch yields evenly spaced quantiles, and a value's rank follows from how many of them lie below it and
     how many equal it. Equal values get equal estimates, and the order is never reversed.
     """
-    ranked = rows.withColumns({name: measure.cast("double") + 0.0 for name, measure in measures.items()})
+    ranked = _with_measures(rows, measures)
     shares = f"array({', '.join(double((k + 0.5) / markers) for k in range(markers))})"
     sketches = ranked.selectExpr(
         *[f"struct(count({name}), percentile_approx({name}, {shares}, {20 * markers}))" for name in measures]

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe import SEED
+from riskframe.functions.sql import constant
 from riskframe.functions.timestamps import month_start, whole_days
 from riskframe.operators import kmeans
 from riskframe.operators.columns import long_categories
@@ -72,12 +73,8 @@ class Segmentation:
 
     def cluster_id(self) -> Column:
         """The nearest segment, the smaller id on a tie; null for a customer without a recency."""
-        ids = F.lit([segment.cluster_id for segment in self.segments]).cast("array<long>")
-        return F.get(ids, self._nearest())
-
-    def squared_distance(self) -> Column:
-        """The squared distance, in spreads, to the mean of the customer's own segment."""
-        return F.get(self.space.distances([segment.mean for segment in self.segments]), self._nearest())
+        ids = constant([segment.cluster_id for segment in self.segments], "array<long>")
+        return F.get(ids, self.space.nearest([segment.centre for segment in self.segments]))
 
     def label(self, rfm: DataFrame) -> DataFrame:
         """Add `cluster_id`, `is_high_risk` and `cluster_label`."""
@@ -93,9 +90,6 @@ class Segmentation:
         ids = [segment.cluster_id for segment in self.segments]
         return Segmentation(_segments(ids, result), self.spreads, result.error)
 
-    def _nearest(self) -> Column:
-        return self.space.nearest([segment.centre for segment in self.segments])
-
 
 def _segments(ids: Sequence[int], result: kmeans.Clustering) -> tuple[Segment, ...]:
     clusters = zip(ids, result.centres.tolist(), result.means.tolist(), result.sizes.tolist())
@@ -129,6 +123,19 @@ def fit_segmentation(rfm: DataFrame, clusters: int = 3, starts: int = 10, seed:
     return fit_segmentations(rfm, [clusters], starts, seed)[clusters]
 
 
+def compare_segmentations(rfm: DataFrame, fitted: Sequence[Segmentation]) -> DataFrame:
+    """Each customer under each of several fits on `rfm`: its `k`, `cluster_no` and distance to the cluster's mean."""
+    space = (fitted[0] if fitted else Segmentation()).space
+    centres = [[segment.centre for segment in own.segments] for own in fitted]
+    means = constant([[segment.mean for segment in own.segments] for own in fitted], "array<array<array<double>>>")
+    distance = space.distance_sql([f"means[slot][{axis}]" for axis in range(len(MEASURES))])
+    return (
+        space.assign_to_each(with_time(rfm), centres)
+        .withColumn("means", F.get(means, "set_no"))
+        .selectExpr("array_size(means) AS k", CUSTOMER, "slot AS cluster_no", f"{distance} AS squared_distance")
+    )
+
+
 def profile_segments(rfm: DataFrame, segmentation: Segmentation) -> DataFrame:
     """Size, mean measures and engagement of each segment's current members, marking the least engaged."""
     # The window sees one row per segment.

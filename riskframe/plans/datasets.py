@@ -5,17 +5,13 @@ from pyspark.sql import functions as F
 
 from riskframe.features.scaler import Standardizer
 from riskframe.operators import profiling
-from riskframe.operators.evidence import labelled
 from riskframe.operators.rows import first_per_key
 from riskframe.operators.splits import SIDE, TRAIN, on_side, with_folds, with_side
+from riskframe.plans.inputs import read_labelled_customers
 from riskframe.schema import CUSTOMER, FEATURES, LABEL, ORDER
 from riskframe.sources.tables import read_table, read_transactions
 
 
-def read_labelled_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled(read_table(spark, data_dir, "training_customers"), LABEL)
-
-
 def first_row_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's first transaction in export order, whole."""
     return first_per_key(read_transactions(spark, data_dir), CUSTOMER, F.col(ORDER))

@@ -7,7 +7,7 @@ from riskframe.models import register
 from riskframe.operators import metrics, monitoring
 from riskframe.operators.columns import long_categories
 from riskframe.operators.requests import once_per_request
-from riskframe.plans.scoring import read_valid_requests
+from riskframe.plans.inputs import read_valid_requests
 from riskframe.schema import LABEL, TABLES
 from riskframe.sources.outputs import JobOutput
 from riskframe.sources.tables import read_table

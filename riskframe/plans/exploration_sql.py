@@ -2,8 +2,8 @@
 
 from riskframe.plans.shared_sql import CLEANED, HISTORY, NUMERIC_FIELDS, TEXT_FIELDS, fences, outside, union
 
-_CELLS = f"""{HISTORY},
-cells AS ({union("SELECT row_order, '@' AS column_name, @::DOUBLE AS x FROM history WHERE @ IS NOT NULL", NUMERIC_FIELDS)})"""
+_VALUES = "SELECT row_order, '@' AS column_name, @::DOUBLE AS x FROM history WHERE @ IS NOT NULL"
+_CELLS = f"{HISTORY}, cells AS ({union(_VALUES, NUMERIC_FIELDS)})"
 
 NUMERIC_HISTOGRAMS = f"""
 WITH {_CELLS},

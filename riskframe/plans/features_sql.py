@@ -1,6 +1,16 @@
 """The results of the `features` jobs, in DuckDB SQL."""
 
-from riskframe.plans.shared_sql import FEED, HISTORY, amount_statistics, divergence, each, features, timed, union
+from riskframe.plans.shared_sql import (
+    FEED,
+    HISTORY,
+    amount_statistics,
+    divergence,
+    each,
+    evidence_weights,
+    features,
+    timed,
+    union,
+)
 from riskframe.schema import CATEGORIES, FEATURES
 
 CUSTOMER_STATS = f"WITH {HISTORY} {amount_statistics('history')}"
@@ -28,14 +38,9 @@ IMPUTE_MODE = f"""
 WITH {HISTORY}, {FEED}
 SELECT row_order, customer_id, {each(f"coalesce(@, {_MODE}) AS @", FEATURES[:7])} FROM feed"""
 
-_WEIGHTS = """
-LEFT JOIN (
-    SELECT @ AS category, count(*) FILTER (fraud_result = 1) AS p, count(*) FILTER (fraud_result = 0) AS q,
-        IF(p + q < 2, 0, ln(((p + 1) / (sum(p) OVER () + 2)) / ((q + 1) / (sum(q) OVER () + 2)))) AS weight
-    FROM raw_transactions GROUP BY @) AS by_@ ON by_@.category IS NOT DISTINCT FROM transaction_feed.@"""
 WOE_ENCODE = f"""
 SELECT row_order, {each("coalesce(by_@.weight, 0) AS @", CATEGORIES)}
-FROM transaction_feed {each(_WEIGHTS, CATEGORIES, "")}"""
+FROM transaction_feed {evidence_weights("raw_transactions", "transaction_feed")}"""
 
 _SCALED = """
     (@ - (SELECT IF(min(@) = max(@), min(@), favg(@)) FROM history))

@@ -52,9 +52,10 @@ SELECT *, CASE WHEN text_count > 0 THEN 'string' WHEN integer_count > 0 AND deci
     ELSE 'double' END AS inferred_type
 FROM ({union(_KIND_COUNTS, FIELDS)})"""
 
+_COERCED = f"SELECT line_id, '@' AS column_name, {_NUMBER} AS number_value FROM lines WHERE well_formed"
 COERCE_NUMERIC = f"""
 WITH {_LINES}
-SELECT * FROM ({union(f"SELECT line_id, '@' AS column_name, {_NUMBER} AS number_value FROM lines WHERE well_formed", FIELDS)})
+SELECT * FROM ({union(_COERCED, FIELDS)})
 QUALIFY count(number_value) OVER (PARTITION BY column_name) > 0"""
 
 CSV_ROUND_TRIP = f"""

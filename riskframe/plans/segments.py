@@ -10,10 +10,10 @@ from riskframe.operators import segments
 from riskframe.operators.customers import MEASURES, RANKS, measure_rfm, with_engagement
 from riskframe.operators.ranking import with_estimated_ranks
 from riskframe.operators.rows import top_places
-from riskframe.operators.segments import Segmentation
+from riskframe.plans.inputs import read_saved_segmentation
 from riskframe.schema import CUSTOMER, LABEL
 from riskframe.sources.outputs import JobOutput
-from riskframe.sources.tables import read_table, read_transactions, small_table
+from riskframe.sources.tables import read_transactions, small_table
 
 _BIAS_COLUMNS = ("product_category", "channel_id", "pricing_strategy")
 
@@ -23,10 +23,6 @@ def _rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm
 
 
-def _saved_segmentation(spark: SparkSession, data_dir: str) -> Segmentation:
-    return Segmentation.from_table(read_table(spark, data_dir, "saved_centroids"))
-
-
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each customer's recency, frequency and monetary value against one snapshot time."""
     rfm, snapshot = measure_rfm(read_transactions(spark, data_dir))
@@ -59,35 +55,20 @@ def kmeans_segments(spark: SparkSession, data_dir: str, clusters: int = 3) -> Da
 def cluster_count_sweep(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, counts: Sequence[int] = (2, 3, 4, 5)
 ) -> DataFrame:
-    """Segment customers with several cluster counts, and report each count's error and sizes to judge them by."""
-    rfm = segments.with_time(_rfm(spark, data_dir))
-    fitted = segments.fit_segmentations(rfm, counts)
-    attainable = {count: own for count, own in fitted.items() if len(own.segments) == count}
-    JobOutput(spark, "cluster_count_sweep", output_dir).report(
-        "cluster_counts",
-        [
-            {"k": count, "squared_error": own.error, "sizes": [segment.customers for segment in own.segments]}
-            for count, own in attainable.items()
-        ],
-    )
-    assignments = [
-        F.struct(
-            F.lit(count).alias("k"),
-            own.cluster_id().cast("int").alias("cluster_no"),
-            own.squared_distance().alias("squared_distance"),
-        )
-        for count, own in fitted.items()
+    """Segment customers with several cluster counts, and report each count's error and sizes for comparison."""
+    rfm = _rfm(spark, data_dir)
+    fitted = [own for count, own in segments.fit_segmentations(rfm, counts).items() if len(own.segments) == count]
+    summary = [
+        {"k": len(own.segments), "squared_error": own.error, "sizes": [segment.customers for segment in own.segments]}
+        for own in fitted
     ]
-    return (
-        rfm.select(CUSTOMER, F.inline(F.array(assignments)))
-        .where(F.col("k").isin(list(attainable)))
-        .select("k", CUSTOMER, "cluster_no", "squared_distance")
-    )
+    JobOutput(spark, "cluster_count_sweep", output_dir).report("cluster_counts", summary)
+    return segments.compare_segmentations(rfm, fitted)
 
 
 def refit_saved_centroids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the saved segmentation on current data, starting from its centres so that ids keep their meaning."""
-    refitted = _saved_segmentation(spark, data_dir).refit(_rfm(spark, data_dir))
+    refitted = read_saved_segmentation(spark, data_dir).refit(_rfm(spark, data_dir))
     JobOutput(spark, "refit_saved_centroids", output_dir).table("saved_centroids.parquet", refitted.to_table(spark))
     return small_table(
         spark,
@@ -98,21 +79,21 @@ def refit_saved_centroids(spark: SparkSession, data_dir: str, output_dir: str |
 
 def assign_saved_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label customers as high or low risk with the saved segmentation, without clustering again."""
-    return _saved_segmentation(spark, data_dir).label(_rfm(spark, data_dir))
+    return read_saved_segmentation(spark, data_dir).label(_rfm(spark, data_dir))
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each saved segment by its current members, and find the least engaged one."""
-    return segments.profile_segments(_rfm(spark, data_dir), _saved_segmentation(spark, data_dir))
+    return segments.profile_segments(_rfm(spark, data_dir), read_saved_segmentation(spark, data_dir))
 
 
 def monthly_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how stable the segments are, by counting the customers who move between them from month to month."""
-    return segments.monthly_migration(read_transactions(spark, data_dir), _saved_segmentation(spark, data_dir))
+    return segments.monthly_migration(read_transactions(spark, data_dir), read_saved_segmentation(spark, data_dir))
 
 
 def high_risk_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the proxy label for bias: its share of customers per product category, channel and pricing."""
     transactions = read_transactions(spark, data_dir)
     rfm, _ = measure_rfm(transactions)
-    return segments.high_risk_shares(transactions, _saved_segmentation(spark, data_dir).label(rfm), _BIAS_COLUMNS)
+    return segments.high_risk_shares(transactions, read_saved_segmentation(spark, data_dir).label(rfm), _BIAS_COLUMNS)

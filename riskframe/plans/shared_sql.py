@@ -71,12 +71,18 @@ value_fences AS {fences("transaction_value", "after_amount")},
 cleaned AS (SELECT * FROM after_amount WHERE NOT {outside("transaction_value", "value_fences")})"""
 
 
+def evidence_weights(learn_from: str, apply_to: str) -> str:
+    """Joins that give each row of `apply_to` a `by_COLUMN.weight` for each category column."""
+    join = f"""
+LEFT JOIN (
+    SELECT @ AS category, count(*) FILTER (fraud_result = 1) AS p, count(*) FILTER (fraud_result = 0) AS q,
+        IF(p + q < 2, 0, ln(((p + 1) / (sum(p) OVER () + 2)) / ((q + 1) / (sum(q) OVER () + 2)))) AS weight
+    FROM {learn_from} GROUP BY @) AS by_@ ON by_@.category IS NOT DISTINCT FROM {apply_to}.@"""
+    return each(join, CATEGORIES, "")
+
+
 def features(learn_from: str, apply_to: str) -> str:
     """Expressions that end in `features`: every step in turn, with statistics from the rows that `teach`."""
-    bads, goods = "(teaches AND fraud_result = 1)", "(teaches AND fraud_result = 0)"
-    p, q = (f"count(*) FILTER {rows} OVER (PARTITION BY @)" for rows in (bads, goods))
-    all_p, all_q = (f"count(*) FILTER {rows} OVER ()" for rows in (bads, goods))
-    weight = f"IF({p} + {q} < 2, 0, ln((({p} + 1) / ({all_p} + 2)) / (({q} + 1) / ({all_q} + 2))))"
     mode = "(SELECT @ FROM derived WHERE teaches AND @ IS NOT NULL GROUP BY @ ORDER BY count(*) DESC, @ LIMIT 1)"
     centre = "(SELECT IF(min(@) = max(@), min(@), favg(@)) FROM encoded WHERE teaches)"
     spread = "(SELECT IF(min(@) = max(@), 1, stddev_pop(@)) FROM encoded WHERE teaches)"
@@ -88,7 +94,9 @@ derived AS MATERIALIZED (
         UNION ALL BY NAME SELECT false AS teaches, * FROM {timed(apply_to)}) AS rows
     LEFT JOIN ({amount_statistics(learn_from)}) USING (customer_id)),
 filled AS (SELECT * REPLACE ({each(f"coalesce(@, {mode}) AS @", FEATURES)}) FROM derived),
-encoded AS MATERIALIZED (SELECT * REPLACE ({each(f"IF(@ IS NULL, NULL, {weight}) AS @", CATEGORIES)}) FROM filled),
+encoded AS MATERIALIZED (
+    SELECT filled.* REPLACE ({each("IF(@ IS NULL, NULL, coalesce(by_@.weight, 0)) AS @", CATEGORIES)})
+    FROM filled {evidence_weights("filled WHERE teaches", "filled")}),
 features AS MATERIALIZED (
     SELECT row_order, customer_id, {each(f"coalesce((@ - {centre}) / {spread}, 0) AS @", FEATURES)}
     FROM encoded WHERE NOT teaches)"""

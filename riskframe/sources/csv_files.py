@@ -14,6 +14,8 @@ from riskframe.sources.workspace import materialize
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader would then swallow.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -1,4 +1,7 @@
-"""Streams over scoring requests. The saved forest is loaded once, before the first batch."""
+"""Streams over scoring requests.
+
+Scores come from the saved forest, or from the trained model at `model_path`. It is loaded once, at the start.
+"""
 
 from collections.abc import Iterator
 
@@ -11,19 +14,19 @@ from riskframe.functions.scores import predicted_class
 from riskframe.operators import requests
 from riskframe.operators.requests import REQUEST
 from riskframe.operators.rows import last_per_key
-from riskframe.plans.scoring import read_saved_trees
+from riskframe.plans.inputs import read_serving_model
 from riskframe.schema import CUSTOMER, PROBABILITY
 from riskframe.sources.outputs import JobOutput
 from riskframe.sources.versioned import AppendTable, KeyedTable
 from riskframe.streaming.runner import CATCH_UP, Pace, read_stream, run
 
 
-def _scored_requests(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+def _scored_requests(spark: SparkSession, data_dir: str, pace: Pace, model_path: str | None) -> DataFrame:
     """Every delivery with its verdict, and a `risk_probability` if it is valid."""
-    forest = read_saved_trees(spark, data_dir)
-    validated = requests.without_valid_bodies(requests.validate(read_stream(spark, data_dir, "scoring_requests", pace)))
-    probability = F.when(F.col("is_valid"), forest.probability()).alias(PROBABILITY)
-    return validated.select(REQUEST, "received_at", "is_valid", "body", "bad_fields", CUSTOMER, probability)
+    model = read_serving_model(spark, data_dir, model_path)
+    scored = model.transform(requests.validate(read_stream(spark, data_dir, "scoring_requests", pace)))
+    probability = F.when(F.col("is_valid"), F.col(PROBABILITY)).alias(PROBABILITY)
+    return scored.select(REQUEST, "received_at", "is_valid", "body", "bad_fields", CUSTOMER, probability)
 
 
 def _first_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -49,11 +52,15 @@ def _keep_current(updates: DataFrame, name: str, key: str, output: JobOutput, pa
 
 
 def score_requests_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Validate and score requests as they arrive, appending each once to `predictions` or to `quarantine`."""
     output = JobOutput(spark, "score_requests_stream", output_dir)
-    stream = _first_deliveries(_scored_requests(spark, data_dir, pace))
+    stream = _first_deliveries(_scored_requests(spark, data_dir, pace, model_path))
 
     def predicted(rows: DataFrame) -> DataFrame:
         prediction = predicted_class(PROBABILITY).alias("prediction")
@@ -72,10 +79,14 @@ def score_requests_stream(
 
 
 def stream_latest_risk(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Keep each customer's latest risk score current in `latest_risk`; an older request never replaces a newer."""
-    valid = _scored_requests(spark, data_dir, pace).where("is_valid")
+    valid = _scored_requests(spark, data_dir, pace, model_path).where("is_valid")
     latest = last_per_key(
         valid.select(CUSTOMER, REQUEST, "received_at", PROBABILITY), CUSTOMER, F.struct("received_at", REQUEST)
     )
@@ -83,12 +94,16 @@ def stream_latest_risk(
 
 
 def stream_request_health(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Keep volume, rejections and predicted risk per hour current in `hourly`, revising hours for late requests."""
-    deliveries = _scored_requests(spark, data_dir, pace).select(REQUEST, "received_at", "is_valid", PROBABILITY)
+    deliveries = _scored_requests(spark, data_dir, pace, model_path)
     hours = (
-        _first_deliveries(deliveries)
+        _first_deliveries(deliveries.select(REQUEST, "received_at", "is_valid", PROBABILITY))
         .groupBy(F.window("received_at", "1 hour").start.alias("hour_start"))
         .agg(
             F.count("*").alias("request_count"),

@@ -8,7 +8,7 @@ from riskframe.features.engineering import INPUT_COLUMNS, FeatureBuilder, Featur
 from riskframe.features.screening import OutlierScreen, OutlierScreenModel
 from riskframe.operators.customers import activity, snapshot_time, with_recency
 from riskframe.operators.ledger import CustomerView, Ledger
-from riskframe.plans.scoring import read_saved_trees
+from riskframe.plans.inputs import read_saved_trees
 from riskframe.schema import DOUBLE, INT, LONG, ORDER, TEXT, TRANSACTION, struct_of
 from riskframe.sources.outputs import JobOutput
 from riskframe.sources.tables import read_transactions

@@ -2,14 +2,15 @@
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.schema import TABLES
@@ -47,14 +48,20 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert ours.to_pylist() == theirs.to_pylist(), field.name
 
 
-def read_report(output_dir: Path, name: str):
-    return json.loads(Path(output_dir, "reports", f"{name}.json").read_text())
+def run_together(spark: SparkSession, jobs: dict[Callable, dict], folders: pytest.TempPathFactory) -> Callable:
+    """Run slow jobs at once, each with its arguments; the result looks up a job's rows and output folder."""
+
+    def run(job: Callable):
+        output = folders.mktemp(job.__name__)
+        return job(spark, output_dir=str(output), **jobs[job]).toPandas(), output
 
+    with ThreadPoolExecutor(6) as pool:
+        futures = {job: pool.submit(run, job) for job in jobs}
+    return lambda job: futures[job].result()
 
-def auc(labels: pd.Series, scores: pd.Series) -> float:
-    """The share of (positive, negative) pairs that are ordered rightly, by comparing every pair."""
-    labels, scores = np.asarray(labels), np.asarray(scores)
-    return float((np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2)
+
+def read_report(output_dir: Path, name: str):
+    return json.loads(Path(output_dir, "reports", f"{name}.json").read_text())
 
 
 def plan_of(rows: DataFrame) -> str:
