@@ -1,5 +1,7 @@
 """The three kinds of classifier: their settings, search grids and MLlib estimators."""
 
+import math
+import random
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,51 +17,58 @@ UNLIMITED_DEPTH = 30
 # A fully grown tree is as large as its training set. Beyond this many rows its leaves grow instead, so that
 # a forest always fits in an executor.
 MAX_LEAVES = 2**15
+# MLlib does serial work for every tree node, so a large forest is grown as several groves of about this size.
+_GROVE_NODES, _MIN_GROVE_TREES = 50_000, 10
 
 Settings = Mapping[str, float]
 
 
-def _logistic(settings: Settings, rows: int, seed: int) -> Estimator:
+def _logistic(settings: Settings, rows: int, seed: int) -> list[Estimator]:
     # MLlib penalises the mean loss, where C weighs the summed loss. Its default tolerance stops 1e-4 short.
     penalty = 1 / (settings["c_value"] * rows)
-    return LogisticRegression(regParam=penalty, standardization=False, maxIter=1000, tol=1e-12)
-
-
-def _forest(settings: Settings, rows: int, seed: int) -> Estimator:
-    # On a 0/1 label the variance is half the Gini impurity, so this grows the same trees as the classifier.
-    # The classifier would then merge leaves of the same class, which flattens the probabilities of a rare one.
-    # Without cached node ids, MLlib ships the whole forest with every task of every level.
-    return RandomForestRegressor(
-        numTrees=settings["tree_count"],
-        maxDepth=settings["max_depth"],
-        featureSubsetStrategy="sqrt",
-        minWeightFractionPerNode=1 / MAX_LEAVES,
-        cacheNodeIds=True,
-        checkpointInterval=3,
-        seed=seed,
-    )
-
-
-def _boosting(settings: Settings, rows: int, seed: int) -> Estimator:
-    return GBTClassifier(
-        maxIter=settings["tree_count"],
-        maxDepth=settings["max_depth"],
-        stepSize=settings["learning_rate"],
-        lossType="logistic",
-        seed=seed,
-    )
+    return [LogisticRegression(regParam=penalty, standardization=False, maxIter=1000, tol=5e-8)]
+
+
+def _forest(settings: Settings, rows: int, seed: int) -> list[Estimator]:
+    """Gini trees on bootstrap samples, trying the square root of the features per split.
+
+    On a 0/1 label the variance is half the Gini impurity, so the regressor grows the same trees as MLlib's
+    classifier. The classifier would then merge leaves of one class, which flattens the probability of a rare one.
+    """
+    trees, depth = settings["tree_count"], settings["max_depth"]
+    tree_nodes = min(2 ** (depth + 1), rows / 2, 2 * MAX_LEAVES)
+    groves = max(1, min(math.ceil(trees * tree_nodes / _GROVE_NODES), trees // _MIN_GROVE_TREES))
+    seeds = random.Random(seed)
+    # Without cached node ids, the whole forest would be shipped with every task of every level.
+    return [
+        RandomForestRegressor(
+            numTrees=len(range(grove, trees, groves)),
+            maxDepth=depth,
+            featureSubsetStrategy="sqrt",
+            minWeightFractionPerNode=1 / MAX_LEAVES,
+            cacheNodeIds=True,
+            checkpointInterval=3,
+            seed=seeds.getrandbits(31),
+        )
+        for grove in range(groves)
+    ]
+
+
+def _boosting(settings: Settings, rows: int, seed: int) -> list[Estimator]:
+    trees, depth, rate = settings["tree_count"], settings["max_depth"], settings["learning_rate"]
+    return [GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=rate, lossType="logistic", seed=seed)]
 
 
 @dataclass(frozen=True, eq=False)
 class Family:
-    """A kind of classifier.
+    """A kind of classifier, whose `estimators` for given settings, rows and seed together make one model.
 
     `nested` names the settings for which a model contains every smaller one, as a forest contains its first
     trees and their upper levels. A search fits only the largest and reads the others off it.
     """
 
     name: str
-    estimator: Callable[[Settings, int, int], Estimator]
+    estimators: Callable[[Settings, int, int], list[Estimator]]
     defaults: Settings
     grid: Mapping[str, Sequence[float | None]]
     nested: Sequence[str] = ()

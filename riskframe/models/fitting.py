@@ -3,16 +3,19 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe import SEED
+from riskframe.concurrency import side_by_side
 from riskframe.features.base import Step
 from riskframe.features.scaler import ScalerModel
 from riskframe.functions.scores import predicted_class
+from riskframe.functions.sql import quoted
 from riskframe.models.families import LOGISTIC, Settings, family_named
 from riskframe.models.linear import INTERCEPT, LinearScorer
 from riskframe.models.trees import TreeEnsemble, export_nodes
@@ -23,7 +26,7 @@ from riskframe.schema import CUSTOMER, FEATURES, LABEL, PROBABILITY, require_col
 from riskframe.sources.workspace import materialize
 
 # Every solver iteration and tree level is a job over all partitions, so they should be neither tiny nor huge.
-_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 5_000, 500_000
+_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 15_000, 500_000
 # Tells MLlib that there are two classes, even in a sample that shows only one.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -90,26 +93,41 @@ class TrainingSet:
             raise ValueError(f"fill the missing values of {', '.join(gaps)} before training")
         self.scaler = ScalerModel.from_moments(features if standardise else (), moments)
 
-        rows = with_folds(rows, label, key, folds) if folds else rows
+        rows = with_folds(rows, label, key, folds) if folds else rows.withColumn(FOLD, F.lit(0))
         ordered = rows.repartition(self._partitions(), key).sortWithinPartitions(key)
         target = F.col(label).cast("double").alias("label", metadata=_BINARY_LABEL)
-        self.rows = materialize(self.scaler.transform(ordered).select(target, *features, *[FOLD] * bool(folds)))
-        counts = self.rows.groupBy(FOLD, "label").count().collect() if folds else []
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        vectors = assembler.transform(self.scaler.transform(ordered))
+        self._rows = materialize(vectors.select(target, "features", FOLD))
+        counts = self._rows.groupBy(FOLD, "label").count().collect() if folds else []
         self.class_sizes = {(fold, int(value)): size for fold, value, size in counts}
 
-    def fit(self, name: str, settings: Settings | None = None, without_fold: int | None = None) -> RiskModel:
-        """Fit the named model on all rows, or on all but one fold."""
+    def fit(
+        self, name: str, settings: Settings | None = None, without_fold: int | None = None, at_once: int = 10
+    ) -> RiskModel:
+        """Fit the named model on all rows or on all but one fold, up to `at_once` of its parts together."""
         family = family_named(name)
         settings = family.settings(settings)
-        rows = self.rows if without_fold is None else self.rows.where(F.col(FOLD) != without_fold)
+        rows = self._rows if without_fold is None else self._rows.where(F.col(FOLD) != without_fold)
         size = self.size - sum(self.class_sizes.get((without_fold, value), 0) for value in (0, 1))
-        vectors = VectorAssembler(inputCols=list(self.features), outputCol="features").transform(rows)
-        fitted = family.estimator(settings, size, self.seed).fit(vectors)
+        estimators = family.estimators(settings, size, self.seed)
         model = partial(RiskModel, family.name, settings, self.features, self.scaler)
         if family.name == LOGISTIC:
+            fitted = estimators[0].fit(rows)
             weights = dict(zip(self.features, fitted.coefficients.toArray().tolist()))
             return model(coefficients={INTERCEPT: fitted.intercept, **weights})
-        return model(nodes=export_nodes(self.spark, fitted, self.features))
+
+        def grow(part: int) -> DataFrame:
+            return export_nodes(self.spark, estimators[part].fit(rows), self.features, part, len(estimators))
+
+        parts = side_by_side(self.spark, [partial(grow, part) for part in range(len(estimators))], at_once)
+        return model(nodes=reduce(DataFrame.union, parts))
+
+    def fold(self, number: int) -> DataFrame:
+        """One fold's rows: `fold_no`, `label` and the scaled features."""
+        rows = self._rows.where(F.col(FOLD) == number).withColumn("features", vector_to_array("features"))
+        columns = [f"features[{index}] AS {quoted(name)}" for index, name in enumerate(self.features)]
+        return rows.selectExpr(FOLD, "label", *columns)
 
     def _partitions(self) -> int:
         busy = min(self.spark.sparkContext.defaultParallelism, math.ceil(self.size / _MIN_PARTITION_ROWS))

@@ -120,9 +120,16 @@ class TreeEnsemble:
 
 
 def export_nodes(
-    spark: SparkSession, model: RandomForestRegressionModel | GBTClassificationModel, features: Sequence[str]
+    spark: SparkSession,
+    model: RandomForestRegressionModel | GBTClassificationModel,
+    features: Sequence[str],
+    part: int = 0,
+    parts: int = 1,
 ) -> DataFrame:
-    """The trees of an MLlib model as a table in the form of `saved_tree_nodes`, read from its saved files."""
+    """The trees of an MLlib model as a table in the form of `saved_tree_nodes`, read from its saved files.
+
+    If the model is one `part` of several, tree numbers are interleaved so that the tables can be united.
+    """
     folder = new_folder(spark, "exported-trees")
     model.save(folder)
     name, value = FOREST, F.col("prediction")
@@ -131,17 +138,17 @@ def export_nodes(
         name, value = BOOSTING, 2 * value * constant(model.treeWeights, "array<double>")[F.col("treeID")]
 
     def node_id(number: str) -> Column:
-        return F.expr(f"shiftleft(BIGINT(treeID), 32) + IF(leftChild < 0, id, {number})")
+        return F.expr(f"shiftleft(BIGINT(tree_no), 32) + IF(leftChild < 0, id, {number})")
 
     is_leaf = F.col("leftChild") < 0
     feature = F.get(constant(list(features), "array<string>"), "split.featureIndex")
     return (
         spark.read.parquet(f"{folder}/data")
-        .select("treeID", "nodeData.*")
+        .selectExpr("treeID", f"treeID * {parts} + {part + 1} AS tree_no", "nodeData.*")
         .select(
             node_id("id").alias("node_id"),
             F.lit(name).alias("model_name"),
-            (F.col("treeID") + 1).alias("tree_no"),
+            "tree_no",
             (F.col("id") == 0).alias("is_root"),
             is_leaf.alias("is_leaf"),
             F.coalesce(feature, F.lit("")).alias("feature"),

@@ -1,28 +1,21 @@
 """The stored table of current transactions, and customer tables that are kept in step with it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.joins import lookup_join
 from riskframe.operators.rows import last_per_key
-from riskframe.schema import CUSTOMER, FIELD_TYPES, LONG, ORDER, TEXT, TRANSACTION, UTC_TIME, struct_of
+from riskframe.schema import CUSTOMER, FIELD_TYPES, FIELDS, LONG, ORDER, TEXT, TRANSACTION, UTC_TIME, struct_of
 from riskframe.sources.versioned import KeyedTable
 from riskframe.sources.workspace import materialize
 
-_SCHEMA = struct_of(**FIELD_TYPES, origin=TEXT, row_order=LONG, arrived_at=UTC_TIME)
-
 
 def _precedence() -> Column:
     return F.struct((F.col("origin") == "feed").alias("is_feed"), "arrived_at", ORDER)
 
 
-def _winners(rows: DataFrame, origin: str) -> DataFrame:
-    identified = rows.where(F.col(TRANSACTION).isNotNull()).withColumn("origin", F.lit(origin))
-    return last_per_key(identified.select(_SCHEMA.names), TRANSACTION, _precedence())
-
-
 def without_id(rows: DataFrame) -> DataFrame:
     """The rows that a ledger cannot take."""
     return rows.where(F.col(TRANSACTION).isNull())
@@ -32,20 +25,22 @@ class Ledger:
     """One row per transaction id. The feed beats the history, then the later arrival, then the later row.
 
     A stored row is replaced only by one that beats it, so merging a feed twice, or in pieces in any order,
-    gives the same table.
+    gives the same table. Only `fields` are kept, so a ledger that serves one summary can stay narrow.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, _SCHEMA, TRANSACTION)
+    def __init__(self, spark: SparkSession, path: str, fields: Sequence[str] = FIELDS):
+        kept = {name: FIELD_TYPES[name] for name in (TRANSACTION, *fields)}
+        schema = struct_of(**kept, origin=TEXT, row_order=LONG, arrived_at=UTC_TIME)
+        self.table = KeyedTable(spark, path, schema, TRANSACTION)
 
     def load_history(self, history: DataFrame) -> None:
         """Store the history as the first version, unless there is one."""
         undated = history.withColumn("arrived_at", F.lit(None).cast(UTC_TIME))
-        self.table.upsert(_winners(undated, "history"), version=1)
+        self.table.upsert(self._winners(undated, "history"), version=1)
 
     def merge(self, feed: DataFrame, version: int | None = None) -> None:
         """Upsert the new and corrected transactions of `feed`. Only four columns of the stored rows are read."""
-        arrivals = _winners(feed, "feed")
+        arrivals = self._winners(feed, "feed")
         if self.table.version():
             arrivals = materialize(arrivals)
             rivals = (
@@ -57,6 +52,10 @@ class Ledger:
             arrivals = arrivals.join(rivals, TRANSACTION, "left").where(beats_stored)
         self.table.upsert(arrivals, version)
 
+    def _winners(self, rows: DataFrame, origin: str) -> DataFrame:
+        identified = rows.where(F.col(TRANSACTION).isNotNull()).withColumn("origin", F.lit(origin))
+        return last_per_key(identified.select(self.table.schema.names), TRANSACTION, _precedence())
+
 
 class CustomerView:
     """A stored table of one row per customer, computed from a ledger by `summarise`.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import csv_text
 from riskframe.operators.customers import summarise_amounts
 from riskframe.operators.ledger import CustomerView, Ledger, without_id
-from riskframe.schema import FIELDS
+from riskframe.schema import CUSTOMER, FIELDS
 from riskframe.sources.csv_files import read_csv
 from riskframe.sources.outputs import JobOutput
 from riskframe.sources.tables import read_feed, read_table, read_transactions
@@ -74,7 +74,7 @@ def merge_transaction_feed(spark: SparkSession, data_dir: str, output_dir: str |
 def refresh_customer_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored `customer_stats` up to date with the feed, rewriting only the customers it affects."""
     output = JobOutput(spark, "refresh_customer_stats", output_dir)
-    ledger = Ledger(spark, output.path("ledger"))
+    ledger = Ledger(spark, output.path("amounts"), [CUSTOMER, "amount"])
     customers = CustomerView(ledger, output.path("customer_stats"), summarise_amounts)
     ledger.load_history(read_transactions(spark, data_dir))
     customers.refresh()

@@ -9,7 +9,7 @@ from riskframe.features.screening import OutlierScreen, OutlierScreenModel
 from riskframe.operators.customers import activity, snapshot_time, with_recency
 from riskframe.operators.ledger import CustomerView, Ledger
 from riskframe.plans.inputs import read_saved_trees
-from riskframe.schema import DOUBLE, INT, LONG, ORDER, TEXT, TRANSACTION, struct_of
+from riskframe.schema import CUSTOMER, DOUBLE, INT, LONG, ORDER, START_TIME, TEXT, TRANSACTION, struct_of
 from riskframe.sources.outputs import JobOutput
 from riskframe.sources.tables import read_transactions
 from riskframe.sources.versioned import AppendTable
@@ -67,11 +67,11 @@ def stream_customer_rfm(
     """Keep each customer's activity current in `customers` as transactions, redeliveries and corrections arrive.
 
     A correction can take away a customer's latest time, which no running aggregate can undo. So batches are
-    merged into a `ledger`, and the customers they touch are recomputed from it. Recency moves for everyone
+    merged into a ledger, and the customers they touch are recomputed from it. Recency moves for everyone
     with each new transaction, so it is derived on reading and not stored.
     """
     output = JobOutput(spark, "stream_customer_rfm", output_dir)
-    ledger = Ledger(spark, output.path("ledger"))
+    ledger = Ledger(spark, output.path("events"), [CUSTOMER, "amount", START_TIME])
     customers = CustomerView(ledger, output.path("customers"), activity)
 
     def write(batch: DataFrame, number: int) -> None:
