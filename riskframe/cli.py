@@ -26,6 +26,8 @@ from riskframe.streaming.runner import Pace
 
 _BATCH = (ingest, profiling, exploration, workflow, features, segments, datasets, training, evaluation, scoring)
 _STREAMING = (requests, transactions)
+# Job parameters of these types become options.
+_OPTION_TYPES = {int: int, str: str, str | None: str}
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -47,8 +49,14 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--data", required=True, help="the folder of input tables")
         command.add_argument("--output", help="the folder for the job's outputs and its result")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-        if "pace" in inspect.signature(job).parameters:
-            command.add_argument("--every", help="keep running, and look for new files at this interval")
+        for parameter in inspect.signature(job).parameters.values():
+            flag = f"--{parameter.name.replace('_', '-')}"
+            if parameter.name == "pace":
+                command.add_argument("--every", help="keep running, and look for new files at this interval")
+            elif parameter.annotation is bool:
+                command.add_argument(flag, action="store_true")
+            elif parameter.annotation in _OPTION_TYPES and not parameter.name.endswith("_dir"):
+                command.add_argument(flag, type=_OPTION_TYPES[parameter.annotation], default=parameter.default)
         command.set_defaults(job=job, every=None)
     return parser
 
@@ -59,7 +67,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("riskframe").setLevel(logging.INFO)
     spark = build_session(options.master)
-    offered = {"output_dir": options.output, "pace": Pace(every=options.every)}
+    offered = {**vars(options), "output_dir": options.output, "pace": Pace(every=options.every)}
     accepted = inspect.signature(options.job).parameters
     result = options.job(spark, options.data, **{name: value for name, value in offered.items() if name in accepted})
     if options.output:

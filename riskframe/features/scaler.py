@@ -1,4 +1,4 @@
-"""Standardising named columns. MLlib's scaler works on vectors and uses the sample deviation."""
+"""Scaling named columns. MLlib's scalers work on vectors, with the sample deviation and estimated quartiles."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.features.base import Learner, Step
+from riskframe.functions.numbers import as_number
 from riskframe.functions.sql import double, quoted
-from riskframe.operators.columns import numeric_columns
+from riskframe.operators.columns import long_numbers, numeric_columns
 from riskframe.operators.moments import Moments, column_moments
+from riskframe.operators.quantiles import quantiles
 from riskframe.schema import require_columns
 from riskframe.sources.tables import nan_as_null
 
@@ -57,3 +59,31 @@ class Standardizer(Learner):
         columns = [name for name in self.columns or numeric_columns(rows) if name not in self.exclude]
         require_columns(rows, columns)
         return ScalerModel.from_moments(columns, column_moments(rows, columns))
+
+
+@dataclass(eq=False)
+class MedianScaler(Learner):
+    """Learns the exact median and interquartile range of `columns`, which extreme values cannot distort.
+
+    A column whose quartiles coincide is only centred.
+    """
+
+    columns: Sequence[str]
+
+    def _fit(self, rows: DataFrame) -> ScalerModel:
+        require_columns(rows, self.columns)
+        found = quantiles(long_numbers(rows, self.columns))
+        pairs = {name: (median, q3 - q1 or 1.0) for name, (q1, median, q3) in found.items()}
+        return ScalerModel({name: pairs.get(name) for name in self.columns})
+
+
+@dataclass(eq=False)
+class SignedLog(Step):
+    """Pulls in both tails of `columns` by log(1 + |value|), keeping the sign that tells debits from credits."""
+
+    columns: Sequence[str]
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        require_columns(rows, self.columns)
+        values = {name: as_number(name) for name in self.columns}
+        return rows.withColumns({name: F.signum(value) * F.log1p(F.abs(value)) for name, value in values.items()})

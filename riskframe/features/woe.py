@@ -74,7 +74,8 @@ class WoeEncoder(Learner):
             F.expr("sum(good_count) AS goods"),
         )
         weight = smoothed_evidence(*map(F.col, ("bad_count", "good_count", "bads", "goods")))
-        weights = categories.join(totals, "column_name").withColumn("weight", weight)
+        # The totals are one row per column.
+        weights = categories.join(F.broadcast(totals), "column_name").withColumn("weight", weight)
         return materialize(weights.select("column_name", "categories", "text", "number", "row_count", "weight"))
 
     def fit_weights(self, weights: DataFrame) -> WoeEncoderModel:

@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.sql import constant
@@ -70,6 +70,18 @@ def shapley_values(rows: DataFrame, key: str, ensemble: TreeEnsemble) -> DataFra
     )
 
 
+def feature_importance(contributions: DataFrame) -> DataFrame:
+    """From `shapley_values`, each feature's mean absolute value, its share of their sum, and its `place`."""
+    importance = contributions.groupBy("feature").agg(F.expr("avg(abs(shapley_value)) AS importance"))
+    # Both windows see one row per feature.
+    return importance.withColumns(
+        {
+            "importance_share": F.try_divide("importance", F.sum("importance").over(Window.partitionBy())),
+            "place": F.row_number().over(Window.orderBy(F.desc("importance"), "feature")),
+        }
+    )
+
+
 def _leaf_paths(ensemble: TreeEnsemble) -> Iterator[tuple[int, dict[int, tuple[float, float, float]]]]:
     """Each leaf with, per feature on its path, the interval that leads there and the training share that does."""
     pending = [(root, {}) for root in ensemble.roots]

@@ -48,7 +48,8 @@ def evidence_table(rows: DataFrame, features: Sequence[str], target: str) -> Dat
     counts = class_counts(rows, features, target)
     totals = counts.groupBy("feature").agg(F.sum("bad_count").alias("bads"), F.sum("good_count").alias("goods"))
     good_share, bad_share = F.try_divide("good_count", "goods"), F.try_divide("bad_count", "bads")
-    return counts.join(totals, "feature").select(
+    # The totals are one row per feature.
+    return counts.join(F.broadcast(totals), "feature").select(
         "feature",
         "category",
         (F.col("bad_count") + F.col("good_count")).alias("total_count"),

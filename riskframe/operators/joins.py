@@ -56,6 +56,7 @@ def lookup_join(
     hashes = [] if rows.isStreaming else hot_key_hashes(rows, key)
     if not hashes:
         return join(rows, table)
-    is_hot = F.expr(f"xxhash64({quoted(key)}) IN ({', '.join(f'{value}L' for value in hashes)})")
+    as_hashed = f"TRY_CAST({quoted(key)} AS {dict(rows.dtypes)[key]})"
+    is_hot = F.expr(f"xxhash64({as_hashed}) IN ({', '.join(f'{value}L' for value in hashes)})")
     hot = join(rows.where(is_hot), F.broadcast(table.where(is_hot)))
     return hot.unionByName(join(rows.where(~is_hot), table))

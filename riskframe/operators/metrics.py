@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.numbers import as_number
 from riskframe.functions.scores import DECISION_THRESHOLD, ratio_or_zero, score_band
+from riskframe.functions.sql import double
 from riskframe.operators.ranking import in_ranges
 from riskframe.schema import LABEL, PROBABILITY
 
@@ -103,7 +104,7 @@ def estimated_area_under_roc(
     Each class is reduced to evenly spaced quantiles, which follow the scores however closely they crowd. The
     estimate is the exact area for those two sets of markers.
     """
-    shares = f"array({', '.join(f'{(k + 0.5) / markers!r}D' for k in range(markers))})"
+    shares = f"array({', '.join(double((k + 0.5) / markers) for k in range(markers))})"
     by_score = (
         outcomes(rows, groups, score, label)
         .groupBy(*groups, F.expr("positives = 1 AS is_positive"))
@@ -144,3 +145,32 @@ def calibration(
             F.expr("avg(pow(score - positives, 2)) AS brier_score"),
         )
     )
+
+
+def cutoff_table(
+    rows: DataFrame, cutoffs: Sequence[float], groups: Sequence[str] = (), score: str = PROBABILITY, label: str = LABEL
+) -> DataFrame:
+    """Per group and cutoff, what approving every score up to the cutoff would do.
+
+    `approved_bad_rate` is the share of class 1 among the approved. `bads_declined` and `goods_declined` are the
+    shares of class 1 and class 0 that are turned away; the best cutoff by Kolmogorov-Smirnov parts them most.
+    """
+    entries = ", ".join(
+        f"({cutoff}, sum(IF(score <= {cutoff}, positives, 0)), sum(IF(score <= {cutoff}, negatives, 0)))"
+        for cutoff in map(double, cutoffs)
+    )
+    return (
+        outcomes(rows, groups, score, label)
+        .groupBy(*groups)
+        .agg(F.expr(f"array({entries}) AS cuts"), F.sum("positives").alias("bads"), F.sum("negatives").alias("goods"))
+        .selectExpr("*", "inline(cuts) AS (cutoff, approved_bads, approved_goods)")
+        .selectExpr(
+            *groups,
+            "cutoff",
+            "approved_bads + approved_goods AS approved",
+            "(approved_bads + approved_goods) / (bads + goods) AS approval_rate",
+            "try_divide(approved_bads, approved_bads + approved_goods) AS approved_bad_rate",
+            "try_divide(bads - approved_bads, bads) AS bads_declined",
+            "try_divide(goods - approved_goods, goods) AS goods_declined",
+        )
+    )

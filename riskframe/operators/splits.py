@@ -21,7 +21,7 @@ TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 def training_table(features: DataFrame, labelled: DataFrame) -> DataFrame:
     """Each known customer's first feature row with the customer's label, which is null if there is none."""
     first_rows = first_per_key(known_customers(features), CUSTOMER, F.col(ORDER))
-    labels = first_per_key(labelled.select(CUSTOMER, ORDER, LABEL), CUSTOMER, F.col(ORDER)).drop(ORDER)
+    labels = labelled.groupBy(CUSTOMER).agg(F.min_by(LABEL, ORDER).alias(LABEL))
     return first_rows.join(labels, CUSTOMER, "left")
 
 

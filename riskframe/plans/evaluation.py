@@ -1,19 +1,21 @@
 """Judging models by their logged held-out scores, promoting the best, and watching for drift."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.models import register
+from riskframe.models.register import Register, leaderboard
 from riskframe.operators import metrics, monitoring
 from riskframe.operators.columns import long_categories
 from riskframe.operators.requests import once_per_request
 from riskframe.plans.inputs import read_valid_requests
-from riskframe.schema import LABEL, TABLES
+from riskframe.schema import LABEL
 from riskframe.sources.outputs import JobOutput
 from riskframe.sources.tables import read_table
-from riskframe.sources.versioned import KeyedTable
 
 _RUN, _SCORE = "run_id", "logged_score"
+_CUTOFFS = tuple(tenths / 10 for tenths in range(1, 10))
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +48,11 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.calibration(_scores(spark, data_dir), [_RUN], _SCORE)
 
 
+def approval_cutoffs(spark: SparkSession, data_dir: str, cutoffs: Sequence[float] = _CUTOFFS) -> DataFrame:
+    """Show for each run and score cutoff how many customers would be approved, and how risky they are."""
+    return metrics.cutoff_table(_scores(spark, data_dir), cutoffs, [_RUN], _SCORE)
+
+
 def monthly_model_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each run's ranking power, calibration and score distribution from month to month."""
     return monitoring.monthly_stability(_scores(spark, data_dir), _RUN, "scored_at", _SCORE)
@@ -59,7 +66,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the latest version of each model on five held-out metrics, and mark the best."""
-    return register.leaderboard(read_table(spark, data_dir, "model_runs"), _scores(spark, data_dir), _SCORE)
+    return leaderboard(read_table(spark, data_dir, "model_runs"), _scores(spark, data_dir), _SCORE)
 
 
 def promote_best_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,9 +76,9 @@ def promote_best_model(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     output = JobOutput(spark, "promote_best_model", output_dir)
     runs = read_table(spark, data_dir, "model_runs")
-    stored = KeyedTable(spark, output.path("register"), TABLES["model_runs"], _RUN)
-    register.add_runs(stored, runs)
-    if winner := register.leaderboard(runs, _scores(spark, data_dir), _SCORE).where("is_best").first():
-        register.promote(stored, winner.model_name, winner.run_id)
+    register = Register(spark, output.path("register"))
+    register.add_runs(runs)
+    if winner := leaderboard(runs, _scores(spark, data_dir), _SCORE).where("is_best").first():
+        register.promote(winner.model_name, winner.run_id)
     before = runs.select(_RUN, "model_name", "version_no", F.col("model_stage").alias("old_stage"))
-    return before.join(stored.read().select(_RUN, F.col("model_stage").alias("new_stage")), _RUN)
+    return before.join(register.table.read().select(_RUN, F.col("model_stage").alias("new_stage")), _RUN)

@@ -46,6 +46,13 @@ SELECT run_id, band::INT AS band_no, count(*) AS row_count, avg(s) AS mean_score
     avg(pow(s - y, 2)) AS brier_score
 FROM usable GROUP BY ALL"""
 
+APPROVAL_CUTOFFS = f"""
+WITH {_USABLE}
+SELECT run_id, cutoff, count(*) FILTER (s <= cutoff) AS approved, avg((s <= cutoff)::INT) AS approval_rate,
+    avg(y) FILTER (s <= cutoff) AS approved_bad_rate, avg((s > cutoff)::INT) FILTER (y = 1) AS bads_declined,
+    avg((s > cutoff)::INT) FILTER (y = 0) AS goods_declined
+FROM (SELECT *, unnest(range(1, 10)) / 10 AS cutoff FROM usable) GROUP BY ALL"""
+
 MONTHLY_MODEL_STABILITY = f"""
 WITH {_USABLE},
 months AS {_quality("run_id, month_start", "usable WHERE scored_at IS NOT NULL")},

@@ -1,15 +1,16 @@
 """The feature steps one by one and together, learned from history and applied to the feed; feature screening."""
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.features.aggregates import CustomerStats, CustomerStatsModel
 from riskframe.features.calendar_fields import CalendarFields, with_parsed_time
 from riskframe.features.engineering import FeatureBuilder, FeatureModel
 from riskframe.features.imputer import ModeImputer
-from riskframe.features.scaler import Standardizer
+from riskframe.features.scaler import MedianScaler, SignedLog, Standardizer
 from riskframe.features.woe import WoeEncoder
 from riskframe.operators import customers, evidence
-from riskframe.schema import CATEGORIES, CUSTOMER, FEATURES, FIELDS, FRAUD, LABEL, ORDER, START_TIME
+from riskframe.schema import CATEGORIES, CUSTOMER, FEATURES, FIELDS, FRAUD, LABEL, MONEY, ORDER, START_TIME
 from riskframe.sources.outputs import JobOutput
 from riskframe.sources.tables import read_feed, read_table, read_transactions
 
@@ -59,6 +60,12 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaler.transform(read_feed(spark, data_dir).select(ORDER, CUSTOMER, *_SCALED))
 
 
+def robust_scale_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tame the feed's heavy-tailed money columns: a signed logarithm, scaled by the quartiles of history."""
+    steps = Pipeline(stages=[SignedLog(MONEY), MedianScaler(MONEY)]).fit(read_transactions(spark, data_dir))
+    return steps.transform(read_feed(spark, data_dir).select(ORDER, CUSTOMER, *MONEY))
+
+
 def apply_fitted_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit all feature steps on history, save them, and turn the feed into features with the saved copy."""
     output = JobOutput(spark, "apply_fitted_features", output_dir)

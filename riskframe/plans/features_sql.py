@@ -11,7 +11,7 @@ from riskframe.plans.shared_sql import (
     timed,
     union,
 )
-from riskframe.schema import CATEGORIES, FEATURES
+from riskframe.schema import CATEGORIES, FEATURES, MONEY
 
 CUSTOMER_STATS = f"WITH {HISTORY} {amount_statistics('history')}"
 
@@ -50,6 +50,11 @@ WITH {HISTORY}, {FEED}
 SELECT row_order, customer_id, {each(_SCALED, ["country_code", "amount", "transaction_value", "pricing_strategy"])}
 FROM feed"""
 
+_LOG = "sign(@) * ln(1 + abs(@))"
+_RANGE = f"quantile_cont({_LOG}, 0.75) - quantile_cont({_LOG}, 0.25)"
+_ROBUST = f"({_LOG} - (SELECT median({_LOG}) FROM history)) / (SELECT IF({_RANGE} = 0, 1, {_RANGE}) FROM history) AS @"
+ROBUST_SCALE_MONEY = f"WITH {HISTORY}, {FEED} SELECT row_order, customer_id, {each(_ROBUST, MONEY)} FROM feed"
+
 APPLY_FITTED_FEATURES = f"WITH {HISTORY}, {FEED}, {features('history', 'feed')} SELECT * FROM features"
 
 

@@ -1,37 +1,45 @@
 """Getting transactions in and out: CSV exports, and the feed of new and corrected transactions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from riskframe.concurrency import side_by_side
 from riskframe.operators import csv_text
 from riskframe.operators.customers import summarise_amounts
 from riskframe.operators.ledger import CustomerView, Ledger, without_id
-from riskframe.schema import CUSTOMER, FIELDS
-from riskframe.sources.csv_files import read_csv
+from riskframe.schema import CUSTOMER, FIELDS, ORDER
+from riskframe.sources.csv_files import read_csv, read_lines
 from riskframe.sources.outputs import JobOutput
-from riskframe.sources.tables import read_feed, read_table, read_transactions
-from riskframe.sources.workspace import cached
+from riskframe.sources.tables import across_cores, read_feed, read_table, read_transactions
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return across_cores(read_table(spark, data_dir, "transaction_csv_lines"))
 
 
 def _well_formed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = csv_text.split_lines(read_table(spark, data_dir, "transaction_csv_lines"))
+    lines = csv_text.split_lines(_lines(spark, data_dir))
     return lines.where("is_well_formed").select("line_id", *FIELDS)
 
 
-def ingest_transaction_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_transaction_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
     """Load exported CSV lines into a typed table, and quarantine those that do not fit the schema.
 
-    Writes `transactions` and `quarantine`, and returns every line's status with its fields.
+    Reads the files at `csv_path`, or else the data folder's table of lines. Writes `raw_transactions`, so that
+    the output folder can serve as other jobs' data folder, and `quarantine`. Returns each line's status and fields.
     """
     output = JobOutput(spark, "ingest_transaction_csv", output_dir)
-    is_loaded = F.col("status") == "loaded"
-    with cached(csv_text.parse_lines(read_table(spark, data_dir, "transaction_csv_lines"))) as lines:
-        loaded = output.table("transactions", lines.where(is_loaded).select("line_id", *FIELDS))
-        refused = output.table(
-            "quarantine",
-            lines.where(~is_loaded).selectExpr("line_id", "file_name", "line_no", "line_text", "status AS reason"),
-        )
-    return loaded.selectExpr("line_id", "'loaded' AS status", *FIELDS).unionByName(
+    # Parsing twice costs about as much as caching every line, and takes no disk space.
+    lines = csv_text.parse_lines(read_lines(spark, csv_path) if csv_path else _lines(spark, data_dir))
+    good = lines.where("status = 'loaded'").selectExpr(f"line_id AS {ORDER}", *FIELDS)
+    bad = lines.where("status != 'loaded'").drop(*FIELDS).withColumnRenamed("status", "reason")
+    loaded, refused = side_by_side(
+        spark, [partial(output.table, "raw_transactions", good), partial(output.table, "quarantine", bad)]
+    )
+    return loaded.selectExpr(f"{ORDER} AS line_id", "'loaded' AS status", *FIELDS).unionByName(
         refused.selectExpr("line_id", "reason AS status"), allowMissingColumns=True
     )
 
@@ -54,7 +62,7 @@ def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     output = JobOutput(spark, "csv_round_trip", output_dir)
     transactions = read_transactions(spark, data_dir)
     output.csv("transactions", transactions)
-    return read_csv(spark, output.path("transactions"), transactions.schema)
+    return read_csv(spark, output.path("transactions.csv"), transactions.schema)
 
 
 def merge_transaction_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,9 +72,9 @@ def merge_transaction_feed(spark: SparkSession, data_dir: str, output_dir: str |
     """
     output = JobOutput(spark, "merge_transaction_feed", output_dir)
     history, feed = read_transactions(spark, data_dir), read_feed(spark, data_dir)
-    output.table("quarantine", without_id(feed.unionByName(history, allowMissingColumns=True)))
+    refused = without_id(feed.unionByName(history, allowMissingColumns=True))
     ledger = Ledger(spark, output.path("ledger"))
-    ledger.load_history(history)
+    side_by_side(spark, [partial(ledger.load_history, history), partial(output.table, "quarantine", refused)])
     ledger.merge(feed)
     return ledger.table.read().drop("arrived_at")
 

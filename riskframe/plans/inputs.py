@@ -9,7 +9,7 @@ from riskframe.operators import requests
 from riskframe.operators.evidence import labelled
 from riskframe.operators.segments import Segmentation
 from riskframe.schema import LABEL
-from riskframe.sources.tables import read_table
+from riskframe.sources.tables import across_cores, read_table
 
 
 def read_labelled_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def read_labelled_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged delivery with its typed fields and its verdict, redeliveries included."""
-    return requests.validate(read_table(spark, data_dir, "scoring_requests"))
+    return requests.validate(across_cores(read_table(spark, data_dir, "scoring_requests")))
 
 
 def read_valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:

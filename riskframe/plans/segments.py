@@ -69,7 +69,7 @@ def cluster_count_sweep(
 def refit_saved_centroids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the saved segmentation on current data, starting from its centres so that ids keep their meaning."""
     refitted = read_saved_segmentation(spark, data_dir).refit(_rfm(spark, data_dir))
-    JobOutput(spark, "refit_saved_centroids", output_dir).table("saved_centroids.parquet", refitted.to_table(spark))
+    JobOutput(spark, "refit_saved_centroids", output_dir).table("saved_centroids", refitted.to_table(spark))
     return small_table(
         spark,
         [(segment.cluster_id, segment.customers, *segment.mean) for segment in refitted.segments],

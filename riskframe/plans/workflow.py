@@ -26,7 +26,7 @@ from riskframe.operators.splits import SIDE, TRAIN, UNLABELLED, on_side, trainin
 from riskframe.schema import CUSTOMER, LABEL, PROBABILITY
 from riskframe.sources import files
 from riskframe.sources.outputs import JobOutput
-from riskframe.sources.tables import read_transactions, table_path
+from riskframe.sources.tables import across_cores, read_transactions, table_path
 
 
 def _clean(transactions: DataFrame, output: JobOutput) -> DataFrame:
@@ -35,8 +35,10 @@ def _clean(transactions: DataFrame, output: JobOutput) -> DataFrame:
     return outliers.remove_outliers(transactions, steps)
 
 
-def _features(cleaned: DataFrame) -> DataFrame:
-    return FeatureBuilder().fit(cleaned).feature_table(cleaned)
+def _features(cleaned: DataFrame, output: JobOutput) -> DataFrame:
+    steps = FeatureBuilder().fit(cleaned)
+    output.model("features", steps)
+    return steps.feature_table(across_cores(cleaned))
 
 
 def _label(cleaned: DataFrame, output: JobOutput, seed: int = SEED) -> DataFrame:
@@ -44,7 +46,10 @@ def _label(cleaned: DataFrame, output: JobOutput, seed: int = SEED) -> DataFrame
     segmentation = fit_segmentation(rfm, seed=seed)
     facts = {"snapshot_time": snapshot, "high_risk_cluster": segmentation.high_risk_id}
     output.report("segmentation", {**facts, **asdict(segmentation)})
-    return lookup_join(cleaned, segmentation.label(rfm).select(CUSTOMER, LABEL, "cluster_label"), CUSTOMER)
+    labels = segmentation.label(rfm).select(CUSTOMER, LABEL, "cluster_label")
+    rows_per_customer = cleaned.groupBy(CUSTOMER).count().join(labels, CUSTOMER, "left")
+    _report_labels("rows_per_label", rows_per_customer.groupBy(LABEL).sum("count"), output)
+    return lookup_join(across_cores(cleaned), labels, CUSTOMER)
 
 
 def _join_for_training(features: DataFrame, labelled: DataFrame, output: JobOutput) -> DataFrame:
@@ -55,8 +60,8 @@ def _join_for_training(features: DataFrame, labelled: DataFrame, output: JobOutp
     return training_table(features, labelled)
 
 
-def _report_labels(name: str, rows: DataFrame, output: JobOutput) -> None:
-    counts = dict(rows.groupBy(LABEL).count().collect())
+def _report_labels(name: str, per_label: DataFrame, output: JobOutput) -> None:
+    counts = dict(per_label.collect())
     output.report(name, {HIGH_RISK: counts.get(1, 0), LOW_RISK: counts.get(0, 0), UNLABELLED: counts.get(None, 0)})
 
 
@@ -71,7 +76,7 @@ def clean_transactions(spark: SparkSession, data_dir: str, output_dir: str | Non
 def engineer_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn each cleaned transaction into the 15 model features, and write them as the CSV table `features`."""
     output = JobOutput(spark, "engineer_features", output_dir)
-    features = _features(_clean(read_transactions(spark, data_dir), output))
+    features = _features(_clean(read_transactions(spark, data_dir), output), output)
     output.csv("features", features)
     return features
 
@@ -81,7 +86,6 @@ def label_transactions(spark: SparkSession, data_dir: str, output_dir: str | Non
     output = JobOutput(spark, "label_transactions", output_dir)
     labelled = _label(_clean(read_transactions(spark, data_dir), output), output)
     output.csv("labelled", labelled)
-    _report_labels("rows_per_label", labelled, output)
     return labelled
 
 
@@ -90,7 +94,7 @@ def build_training_table(spark: SparkSession, data_dir: str, output_dir: str | N
     run = ResumableRun(spark, data_dir, JobOutput(spark, "build_training_table", output_dir))
     training = run.training_table(_clean(run.transactions, run.output))
     run.output.csv("training", training)
-    _report_labels("customers_per_label", training, run.output)
+    _report_labels("customers_per_label", training.groupBy(LABEL).count(), run.output)
     return training
 
 
@@ -142,9 +146,9 @@ class ResumableRun:
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored Parquet table of a stage, built first if need be."""
-        stored = f"{name}.parquet"
-        self.once(self.output.path(stored), lambda: self.output.table(stored, build()))
-        self._tables[name] = self.spark.read.parquet(self.output.path(stored))
+        folder = table_path(self.output.folder, name)
+        self.once(folder, lambda: self.output.table(name, build()))
+        self._tables[name] = self.spark.read.parquet(folder)
         return self._tables[name]
 
     def training_table(self, cleaned: DataFrame) -> DataFrame:
@@ -152,7 +156,7 @@ class ResumableRun:
         features, labelled = side_by_side(
             self.spark,
             [
-                lambda: self.table("features", partial(_features, cleaned)),
+                lambda: self.table("features", partial(_features, cleaned, self.output)),
                 lambda: self.table("labelled", partial(_label, cleaned, self.output, self.seed)),
             ],
         )

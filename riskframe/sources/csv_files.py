@@ -1,6 +1,6 @@
 """CSV folders with a header, in the dialect where a quote inside a field is doubled."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,25 +55,31 @@ def read_csv(
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files line by line: `line_id`, `file_name`, `line_no` from 1, and `line_text`.
+    """Text files in the form of `transaction_csv_lines`; `line_id` counts through the files in order of name.
 
-    Large files are read in blocks by many tasks. A line's number is its place in its block plus the lines
-    of the file's earlier blocks.
+    Large files are read in blocks by many tasks. A line's number is its place in its block plus the lines of
+    the earlier blocks.
     """
     block = ["file_name", "block_start"]
     lines = materialize(
         spark.read.text(path).select(
-            F.monotonically_increasing_id().alias("line_id"),
+            F.monotonically_increasing_id().alias("place"),
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.col("value").alias("line_text"),
         )
     )
-    earlier_lines = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start")) - F.col("lines")
+
+    def shift(blocks: WindowSpec) -> Column:
+        return F.sum("lines").over(blocks) - F.col("lines") + 1 - F.col("first_place")
+
+    # Both windows see one row per block.
     shifts = (
         lines.groupBy(block)
-        .agg(F.min("line_id").alias("first_id"), F.count("*").alias("lines"))
-        .select(*block, (earlier_lines + 1 - F.col("first_id")).alias("shift"))
+        .agg(F.min("place").alias("first_place"), F.count("*").alias("lines"))
+        .withColumn("overall", shift(Window.orderBy(block)))
+        .withColumn("in_file", shift(Window.partitionBy("file_name").orderBy("block_start")))
+    )
+    return lines.join(shifts, block).selectExpr(
+        "place + overall AS line_id", "file_name", "INT(place + in_file) AS line_no", "line_text"
     )
-    line_no = (F.col("line_id") + F.col("shift")).cast("int")
-    return lines.join(shifts, block).select("line_id", "file_name", line_no.alias("line_no"), "line_text")

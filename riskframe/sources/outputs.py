@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.sources import files
 from riskframe.sources.csv_files import write_csv
-from riskframe.sources.tables import write_table
+from riskframe.sources.tables import table_path, write_table
 from riskframe.sources.workspace import new_folder
 
 log = logging.getLogger("riskframe")
@@ -30,11 +30,11 @@ class JobOutput:
         return f"{self.folder}/{name}"
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a Parquet table and return the stored copy."""
-        return write_table(rows, self.path(name))
+        """Write `NAME.parquet`, named like an input table, and return the stored copy."""
+        return write_table(rows, table_path(self.folder, name))
 
     def csv(self, name: str, rows: DataFrame) -> None:
-        write_csv(rows, self.path(name))
+        write_csv(rows, self.path(f"{name}.csv"))
 
     def model_path(self, name: str) -> str:
         return self.path(f"models/{name}")

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskframe.functions.sql import quoted
+from riskframe.functions.timestamps import utc_time
 from riskframe.schema import ORDER, TABLES, require_schema
 from riskframe.sources import files
 
@@ -29,11 +30,12 @@ def nan_as_null(rows: DataFrame, columns: Container[str] | None = None) -> DataF
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with whatever columns it has, and NaN turned into null."""
+    """An input table with whatever columns it has. NaN becomes null, and zoned timestamps become plain UTC."""
     path = table_path(data_dir, name)
     if not files.exists(spark, path):
         raise FileNotFoundError(f"the table {name} is absent: nothing is stored at {path}")
-    return nan_as_null(spark.read.parquet(path))
+    rows = nan_as_null(spark.read.parquet(path))
+    return rows.withColumns({name: utc_time(rows.schema[name]) for name, kind in rows.dtypes if kind == "timestamp"})
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,6 +60,15 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "transaction_feed")
 
 
+def across_cores(scan: DataFrame) -> DataFrame:
+    """Share a table that is too small to keep all cores busy, ahead of costly work on each row.
+
+    A large table already has enough partitions and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as Parquet in place of earlier output, and return the stored copy."""
     rows.write.mode("overwrite").parquet(path)

@@ -37,9 +37,10 @@ CATCH_UP = Pace()
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
     """An input table as a stream of its files, under its declared schema."""
-    # A stream would fill an absent column with nulls, so the files that are there are checked first.
-    read_table(spark, data_dir, name)
     path = table_path(data_dir, name)
+    if not files.exists(spark, path) or files.describe(spark, path)["bytes"]:
+        # A stream would fill an absent column with nulls, so any files that are already there are checked.
+        read_table(spark, data_dir, name)
     if files.is_file(spark, path):
         # The source takes a folder or a pattern, but not a single file.
         path = table_path(data_dir, f"{{{name}}}")

@@ -8,9 +8,9 @@ from riskframe.operators.csv_text import parse_lines
 from riskframe.plans.ingest import ingest_transaction_csv
 from riskframe.schema import DOUBLE, INT, TEXT, struct_of
 from riskframe.sources.csv_files import read_csv, read_lines, write_csv
-from riskframe.sources.tables import small_table
-from tests.made_up import ODD_TEXTS
-from tests.support import settings
+from riskframe.sources.tables import read_transactions, small_table
+from tests.made_up import ODD_TEXTS, odd_tables
+from tests.support import assert_same_rows, settings
 
 SCHEMA = struct_of(name=TEXT, size=INT, price=DOUBLE)
 
@@ -55,7 +55,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
         (tmp_path / name).write_text("".join(f"{name} {number}\n" for number in range(1, 501)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}):
         lines = read_lines(spark, str(tmp_path)).collect()
-    assert len({line.line_id for line in lines}) == 1000
+    assert [line.line_id for line in sorted(lines, key=lambda line: line[1:])] == list(range(1, 1001))
     assert all(line.line_text == f"{line.file_name[-5:]} {line.line_no}" for line in lines)
 
 
@@ -79,7 +79,14 @@ def test_lines_are_judged_by_quoting_then_numbers(spark):
 def test_ingesting_again_replaces_both_outputs(spark, odd_dir, tmp_path):
     first = ingest_transaction_csv(spark, odd_dir, str(tmp_path)).count()
     again = ingest_transaction_csv(spark, odd_dir, str(tmp_path)).count()
-    loaded, refused = (spark.read.parquet(str(tmp_path / name)) for name in ("transactions", "quarantine"))
+    loaded, refused = read_transactions(spark, str(tmp_path)), spark.read.parquet(str(tmp_path / "quarantine.parquet"))
     assert first == again == loaded.count() + refused.count()
     assert refused.columns == ["line_id", "file_name", "line_no", "line_text", "reason"]
     assert {row.reason for row in refused.collect()} == {"malformed", "bad_number"}
+
+
+def test_export_files_load_like_the_table_of_their_lines(spark, odd_dir, tmp_path):
+    export = tmp_path / "export.csv"
+    export.write_text("\r\n".join(line["line_text"] for line in odd_tables()["transaction_csv_lines"]))
+    from_file = ingest_transaction_csv(spark, str(tmp_path), csv_path=str(export))
+    assert_same_rows(from_file.withColumn("line_id", from_file.line_id - 1), ingest_transaction_csv(spark, odd_dir))

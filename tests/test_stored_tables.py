@@ -81,7 +81,7 @@ def test_a_stop_in_mid_merge_leaves_the_earlier_ledger_and_a_rerun_completes_it(
     assert_same_rows(merged, run_sql(ingest_sql.MERGE_TRANSACTION_FEED, odd_dir))
     delivered = odd_tables()["raw_transactions"] + odd_tables()["transaction_feed"]
     without_id = [row for row in delivered if row.get("transaction_id") is None]
-    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == len(without_id)
+    assert spark.read.parquet(str(tmp_path / "quarantine.parquet")).count() == len(without_id)
 
 
 def test_promoting_again_writes_nothing(spark, small_dir, tmp_path):

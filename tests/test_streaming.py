@@ -62,4 +62,4 @@ def test_a_trained_model_scores_a_stream_as_it_scores_a_batch(spark, odd_dir, tm
     batch = score_requests_batch(spark, odd_dir, str(tmp_path / "batch"), model_path=path)
     assert_same_rows(streamed.where("status = 'scored'").drop("status"), batch)
     rejected = pq.read_table(tmp_path / "stream" / "quarantine").drop_columns("batch_no")
-    assert_same_rows(rejected, pq.read_table(tmp_path / "batch" / "quarantine"))
+    assert_same_rows(rejected, pq.read_table(tmp_path / "batch" / "quarantine.parquet"))

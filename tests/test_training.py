@@ -7,8 +7,10 @@ import pytest
 
 from riskframe.models.families import FAMILIES, family_named
 from riskframe.models.fitting import RiskModel, TrainingSet
+from riskframe.models.register import Register
 from riskframe.models.tuning import Trial, best_trial, cross_validate, grid_candidates, random_candidates
-from riskframe.plans import datasets_sql, training
+from riskframe.operators.splits import on_side, with_side
+from riskframe.plans import datasets_sql, evaluation_sql, training
 from riskframe.plans.inputs import read_labelled_customers
 from riskframe.plans.shared_sql import REQUESTS
 from riskframe.schema import FEATURES
@@ -42,6 +44,7 @@ def runs(spark, odd_dir, medium_dir, tmp_path_factory):
         training.train_logistic_regression: {"data_dir": odd_dir},
         training.retrain_and_score_requests: {"data_dir": medium_dir},
         training.train_woe_scorecard: {"data_dir": odd_dir},
+        training.register_challenger: {"data_dir": medium_dir},
     }
     return run_together(spark, jobs, tmp_path_factory)
 
@@ -96,7 +99,7 @@ def test_the_scorecard_is_optimal_and_can_be_applied_by_hand(runs, odd_dir):
     expected = brute_force.logistic_probabilities(encoded, labels, encoded)
     np.testing.assert_allclose(found.risk_probability, expected, rtol=1e-5)
 
-    card = pd.read_parquet(output / "scorecard").fillna({"above": -np.inf, "up_to": np.inf})
+    card = pd.read_parquet(output / "scorecard.parquet").fillna({"above": -np.inf, "up_to": np.inf})
     for (_, customer), probability in zip(customers.iterrows(), found.risk_probability):
         value = card.term.map(customer).fillna(0)
         lines = card[(card.above < value) & (value <= card.up_to)]
@@ -155,6 +158,22 @@ def test_the_fraud_model_keeps_up_with_the_transaction_value(runs, medium_dir):
     assert read_report(output, "test_metrics")["roc_auc"] == pytest.approx(area)
 
 
+def test_a_challenger_enters_the_register_and_the_leaderboard(spark, runs, medium_dir):
+    found, output = runs(training.register_challenger)
+    earlier = pd.read_parquet(f"{medium_dir}/model_runs.parquet")
+    run_id = earlier.run_id.max() + 1
+    version = earlier.version_no[earlier.model_name == "logistic_regression"].max() + 1
+    entries = Register(spark, str(output / "register")).table.read().orderBy("run_id").collect()
+    assert len(entries) == len(earlier) + 1 and entries[-1][:3] == (run_id, "logistic_regression", version)
+
+    held_out = on_side(with_side(read_labelled_customers(spark, medium_dir)), "test")
+    scores = RiskModel.load(f"{output}/models/logistic_regression-{version}").transform(held_out).toPandas()
+    expected = run_sql(evaluation_sql.MODEL_LEADERBOARD, medium_dir).to_pandas().set_index("model_name").roc_auc
+    expected["logistic_regression"] = brute_force.auc(scores.is_high_risk, scores.risk_probability)
+    np.testing.assert_allclose(found.roc_auc, expected[found.model_name])
+    assert found.model_name[found.is_best].item() == expected.idxmax()
+
+
 def test_candidates_and_ties():
     assert [len(grid_candidates(family.grid)) for family in FAMILIES] == [4, 6, 8]
     grid = family_named("gradient_boosting").grid

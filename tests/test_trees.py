@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -14,7 +15,7 @@ from riskframe.plans.inputs import read_labelled_customers, read_saved_trees
 from riskframe.schema import FEATURES
 from riskframe.sources.tables import read_table
 from tests import brute_force
-from tests.made_up import as_arrow, odd_tables, tree_nodes
+from tests.made_up import add_file, as_arrow, odd_tables, tree_nodes
 
 
 @pytest.fixture
@@ -72,3 +73,16 @@ def test_shapley_values_add_up_to_the_saved_models_log_odds(spark, small_dir):
     scored = read_saved_trees(spark, small_dir, BOOSTING).transform(read_table(spark, small_dir, "training_customers"))
     expected = scored.toPandas().set_index("customer_id").risk_probability.sort_index()
     np.testing.assert_allclose(1 / (1 + np.exp(-log_odds)), expected, atol=1e-12)
+
+
+def test_importance_is_the_mean_absolute_shapley_value(spark, tmp_path):
+    nodes = [node for node in tree_nodes(random.Random(8), 3, 3, FEATURES[:3]) if node["model_name"] == BOOSTING]
+    customers = odd_tables()["training_customers"]
+    add_file(tmp_path, "saved_tree_nodes", nodes)
+    found = scoring.boosting_feature_importance(spark, add_file(tmp_path, "training_customers", customers)).toPandas()
+    values = pd.DataFrame([brute_force.shapley_values(nodes, row)[1] for row in customers], columns=sorted(FEATURES))
+    expected = values.fillna(0).abs().mean().sort_values(ascending=False, kind="stable")
+    found = found.sort_values("place")
+    assert list(found.feature) == list(expected.index)
+    np.testing.assert_allclose(found.importance, expected, atol=1e-12)
+    np.testing.assert_allclose(found.importance_share, expected / expected.sum(), atol=1e-12)

@@ -25,7 +25,7 @@ def test_the_least_engaged_cluster_is_labelled_high_risk(spark, odd_dir, labelli
     labelled, output = labelling
     cleaned = run_sql(workflow_sql.CLEAN_TRANSACTIONS, odd_dir)
     assert_same_rows(labelled.drop("is_high_risk", "cluster_label"), cleaned)
-    assert_same_rows(read_csv(spark, str(output / "labelled"), labelled.schema, missing_tokens=False), labelled)
+    assert_same_rows(read_csv(spark, str(output / "labelled.csv"), labelled.schema, missing_tokens=False), labelled)
 
     rfm = run_sql(segments_sql.CUSTOMER_RFM, add_file(tmp_path, "raw_transactions", cleaned)).to_pandas().dropna()
     report, measures = read_report(output, "segmentation"), rfm[["recency", "frequency", "monetary"]]
@@ -110,7 +110,7 @@ def test_the_command_line_runs_a_job(spark, odd_dir, tmp_path, capsys):
     assert "row_order" in capsys.readouterr().out
     kept = len(pd.read_parquet(tmp_path / "result"))
     assert read_report(tmp_path, "outlier_removal")[-1]["rows_left"] == kept
-    assert sum(len(pd.read_csv(part)) for part in (tmp_path / "clean").glob("*.csv")) == kept
+    assert sum(len(pd.read_csv(part)) for part in (tmp_path / "clean.csv").glob("*.csv")) == kept
     with pytest.raises(SystemExit):
         main(["--help"])
     assert set(all_jobs()) <= set(capsys.readouterr().out.split())
