@@ -3,8 +3,8 @@
 The usual flow derives both from the same transactions, so a model can read the label off its own inputs. Here
 history is cut into three periods, and two models are trained on the customers and features of the first:
 
-- `same_period` learns the usual label, from the first period itself;
-- `next_period` learns the label that those customers earn in the second period.
+- `same_period` is the usual flow, with the label from the first period itself;
+- `next_period` learns the label that those customers earn in the second period, without month and year.
 
 Each is measured on held-out customers under its own label, and then out of time: on the second period's
 features, against the labels earned in the third. What `same_period` loses between the two is leakage.
@@ -55,17 +55,17 @@ def backtest(transactions: DataFrame, model_name: str, cutoffs: Sequence[datetim
         spark, [partial(_features, *periods[:2]), partial(_labels, periods)]
     )
 
-    def scores(training_label: str, labels: DataFrame) -> DataFrame:
+    def scores(training_label: str, labels: DataFrame, inputs: Sequence[str]) -> DataFrame:
         split = with_side(materialize(features.join(labels, CUSTOMER)))
-        model = TrainingSet(on_side(split, TRAIN), features=_TIMELESS_FEATURES).fit(model_name)
+        model = TrainingSet(on_side(split, TRAIN), features=inputs).fit(model_name)
         held_out = on_side(split, TEST).withColumn("evaluation", F.lit("held_out"))
         later = later_features.join(later_labels, CUSTOMER).withColumn("evaluation", F.lit("out_of_time"))
         return model.transform(held_out.unionByName(later, allowMissingColumns=True)).select(
             F.lit(training_label).alias("training_label"), "evaluation", LABEL, PROBABILITY
         )
 
-    trainings = {"same_period": same_labels, "next_period": next_labels}
-    both = side_by_side(spark, [partial(scores, *training) for training in trainings.items()])
+    trainings = [("same_period", same_labels, FEATURES), ("next_period", next_labels, _TIMELESS_FEATURES)]
+    both = side_by_side(spark, [partial(scores, *training) for training in trainings])
     return evaluate(reduce(DataFrame.union, both), ["training_label", "evaluation"]).select(
         "training_label",
         "evaluation",

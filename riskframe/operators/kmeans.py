@@ -21,7 +21,9 @@ TOLERANCE = 1e-5
 # A tolerance that only the noise of summing in another order can meet: no row has changed its cluster.
 NO_MOVEMENT = 1e-24
 # The bound on the grid summary that starts are drawn from, whatever the number of rows.
-SUMMARY_CELLS = 4096
+SUMMARY_CELLS = 32**3
+# Each start is the best of this many k-means++ draws on the summary.
+_DRAWS_PER_START = 3
 
 
 class Clustering(NamedTuple):
@@ -155,19 +157,20 @@ def _draw_start(cells: np.ndarray, weights: np.ndarray, count: int, random: np.r
     def distances(centres: np.ndarray) -> np.ndarray:
         return np.square(cells[:, None] - centres[None]).sum(axis=2)
 
-    centres = cells[random.choice(len(cells), size=1, p=weights / weights.sum())]
-    while len(centres) < count and (nearest := distances(centres).min(axis=1)).any():
-        trials = cells[random.choice(len(cells), size=3, p=weights * nearest / (weights @ nearest))]
-        errors = weights @ np.minimum(distances(trials), nearest[:, None])
-        centres = np.vstack([centres, trials[errors.argmin()]])
-    members = None
-    for _ in range(MAX_ITERATIONS):
-        previous, members = members, distances(centres).argmin(axis=1)
-        if np.array_equal(previous, members):
-            break
-        for slot in np.unique(members):
-            centres[slot] = np.average(cells[members == slot], axis=0, weights=weights[members == slot])
-    return centres[np.lexsort(centres.T)]
+    def draw() -> np.ndarray:
+        centres = random.choice(cells, size=1, p=weights / weights.sum())
+        while len(centres) < count and (errors := weights * distances(centres).min(axis=1)).any():
+            centres = np.vstack([centres, random.choice(cells, p=errors / errors.sum())])
+        for _ in range(MAX_ITERATIONS):
+            shares = weights * (distances(centres).argmin(axis=1) == np.arange(len(centres))[:, None])
+            sizes = shares.sum(axis=1, keepdims=True)
+            previous, centres = centres, np.divide(shares @ cells, sizes, out=centres.copy(), where=sizes > 0)
+            if np.array_equal(previous, centres):
+                break
+        return centres
+
+    best = min((draw() for _ in range(_DRAWS_PER_START)), key=lambda own: weights @ distances(own).min(axis=1))
+    return best[np.lexsort(best.T)]
 
 
 def _fill_up(points: DataFrame, space: Space, result: Clustering, count: int) -> Clustering:

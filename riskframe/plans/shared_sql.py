@@ -127,16 +127,16 @@ def tree_scores(model_name: str, source: str, key: str) -> str:
     """A subquery of each `key` of `source` with the `leaf_mean` and `leaf_sum` that it reaches."""
     return f"""(
     WITH RECURSIVE
-    cells AS MATERIALIZED (
-        UNPIVOT (SELECT {key}, {", ".join(FEATURES)} FROM {source})
-        ON {", ".join(FEATURES)} INTO NAME feature VALUE cell),
+    vectors AS MATERIALIZED (SELECT {key}, [{", ".join(FEATURES)}] AS cells FROM {source}),
+    splits AS MATERIALIZED (
+        SELECT *, list_position({list(FEATURES)}, feature) AS place FROM saved_tree_nodes WHERE NOT is_leaf),
     walk AS (
         SELECT {key}, unnest((SELECT list(node_id) FROM saved_tree_nodes
             WHERE is_root AND model_name = '{model_name}')) AS node_id
         FROM {source}
         UNION ALL
-        SELECT {key}, IF(cell <= threshold, left_id, right_id)
-        FROM walk JOIN saved_tree_nodes USING (node_id) JOIN cells USING ({key}, feature) WHERE NOT is_leaf)
+        SELECT {key}, IF(cells[place] <= threshold, left_id, right_id)
+        FROM walk JOIN splits USING (node_id) JOIN vectors USING ({key}))
     SELECT {key}, avg(leaf_value) AS leaf_mean, sum(leaf_value) AS leaf_sum
     FROM walk JOIN saved_tree_nodes USING (node_id) WHERE is_leaf GROUP BY ALL)"""
 

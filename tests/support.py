@@ -22,7 +22,7 @@ def sample_dir(size: str) -> str:
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "4GB"}) as connection:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
