@@ -27,6 +27,13 @@ class CustomerStatsModel(Step):
         require_columns(rows, [self.key])
         return lookup_join(rows, self.table, self.key, is_small=self._is_small).fillna(0, AMOUNT_STATISTICS)
 
+    def narrowed_to(self, rows: DataFrame) -> "CustomerStatsModel":
+        """The same step for just the customers of `rows`, so that a small batch need not shuffle a large table."""
+        if self._is_small:
+            return self
+        keys = materialize(rows.select(self.key).distinct())
+        return CustomerStatsModel(materialize(lookup_join(self.table, keys, self.key, "left_semi")), self.key)
+
 
 @dataclass(eq=False)
 class CustomerStats(Learner):

@@ -35,9 +35,9 @@ def utc_time(field: StructField) -> Column:
     return written_time(field) - F.expr(f"IF(octet_length({time}) = 25, {offset}, INTERVAL '0' MINUTE)")
 
 
-def time_literal(moment: datetime | None) -> Column:
-    """A naive UTC datetime as a constant. `F.lit` alone would read it in the machine's zone."""
-    return F.lit(moment.isoformat() if moment else None).cast("timestamp_ntz")
+def time_literal(moment: datetime | str | None) -> Column:
+    """A UTC time without a zone as a constant. `F.lit` alone would read a datetime in the machine's zone."""
+    return F.lit(moment and str(moment)).cast("timestamp_ntz")
 
 
 def whole_days(start: Column, end: Column) -> Column:

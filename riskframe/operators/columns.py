@@ -46,9 +46,10 @@ def long_categories(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]
 def _long(rows: DataFrame, columns: Sequence[str], keep: Sequence[str], cast: str, value: str) -> DataFrame:
     if not columns:
         return rows.selectExpr(*keep, "'' AS column_name", f"{cast.format('NULL')} AS {value}").limit(0)
-    names = [quoted(name) for name in columns]
-    cells = rows.selectExpr(*keep, *[f"{cast.format(name)} AS {name}" for name in names])
-    return cells.unpivot(list(keep), names, "column_name", value).where(f"{value} IS NOT NULL")
+    # `unpivot` would do too, but two branches of a query could then not share the scan below it.
+    cells = ", ".join(f"{name_literal(name)}, {cast.format(quoted(name))}" for name in columns)
+    stacked = rows.selectExpr(*keep, f"stack({len(columns)}, {cells}) AS (column_name, {value})")
+    return stacked.where(f"{value} IS NOT NULL")
 
 
 def value_key(field: StructField) -> tuple[str, str]:

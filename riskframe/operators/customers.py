@@ -1,7 +1,6 @@
 """Per-customer aggregates. All combine on the map side, so a dominant customer costs nothing extra."""
 
 from collections.abc import Callable
-from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +13,6 @@ from riskframe.sources.workspace import materialize
 
 MEASURES = ("recency", "frequency", "monetary")
 RANKS = ("recency_rank", "frequency_rank", "monetary_rank")
-# The snapshot lies this far after the latest transaction, so that recency starts at 1.
-SNAPSHOT_DELAY = timedelta(days=1)
 
 # Equal amounts are recognised by their range, since rounding would leave a tiny deviation.
 _AMOUNT_STATISTICS = {
@@ -87,26 +84,30 @@ def activity(transactions: DataFrame) -> DataFrame:
     return add_up_activity(events(transactions), CUSTOMER)
 
 
-def snapshot_time(customers: DataFrame) -> datetime | None:
-    """The moment that recency is measured from: one day after the latest `last_time`."""
-    (latest,) = customers.agg(F.max("last_time")).first()
-    return latest and latest + SNAPSHOT_DELAY
+def snapshot() -> Column:
+    """The aggregate that recency is measured from: one day after the latest `last_time`, so it starts at 1."""
+    return F.max("last_time") + F.expr("INTERVAL 1 DAY")
 
 
-def with_recency(customers: DataFrame, snapshot: datetime | None) -> DataFrame:
-    """Known customers' activity with `recency` in whole days before `snapshot`; null without a time."""
-    recency = whole_days(F.col("last_time"), time_literal(snapshot))
+def snapshot_time(customers: DataFrame) -> str | None:
+    """The `snapshot` as text, which unlike a datetime also holds the day after a placeholder like 9999-12-31."""
+    return customers.agg(snapshot().cast("string")).first()[0]
+
+
+def with_recency(customers: DataFrame, moment: str | None) -> DataFrame:
+    """Known customers' activity with `recency` in whole days before `moment`; null without a time."""
+    recency = whole_days(F.col("last_time"), time_literal(moment))
     return known_customers(customers).withColumn("recency", recency).select(CUSTOMER, "last_time", *MEASURES)
 
 
-def measure_rfm(transactions: DataFrame) -> tuple[DataFrame, datetime | None]:
+def measure_rfm(transactions: DataFrame) -> tuple[DataFrame, str | None]:
     """Each customer's recency, frequency and monetary value, and the snapshot time.
 
     The transactions are scanned once, and the result is cheap to read again.
     """
     customers = materialize(activity(transactions))
-    snapshot = snapshot_time(customers)
-    return with_recency(customers, snapshot).drop("last_time"), snapshot
+    moment = snapshot_time(customers)
+    return with_recency(customers, moment).drop("last_time"), moment
 
 
 def with_engagement(rfm: DataFrame, add_ranks: Callable[..., DataFrame] = with_average_ranks) -> DataFrame:

@@ -3,12 +3,13 @@
 import math
 from collections import Counter
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.concurrency import side_by_side
 from riskframe.functions.numbers import as_number
 from riskframe.functions.sql import quoted
 from riskframe.operators.columns import long_numbers, numeric_columns, text_columns
@@ -181,19 +182,24 @@ def correlations(rows: DataFrame, min_columns: int = 1) -> DataFrame:
 
 def exploration_report(rows: DataFrame) -> tuple[DataFrame, list[str]]:
     """Every chart's numbers as `column_name`, `statistic`, `item` and `figure`; and the skipped text columns."""
-    numeric = NumericDistributions(rows)
-    categories, skipped = chartable_categories(rows)
+
+    def numeric_charts() -> tuple[DataFrame, DataFrame, DataFrame]:
+        numeric = NumericDistributions(rows)
+        return numeric.histograms(), numeric.densities(), numeric.boxes()
+
+    (histograms, densities, boxes), (categories, skipped), pairs = side_by_side(
+        rows.sparkSession, [numeric_charts, partial(chartable_categories, rows), partial(correlations, rows)]
+    )
     boxes = (
-        numeric.boxes()
-        .withColumns({"median": F.col("q2"), "outliers": F.col("low_outliers") + F.col("high_outliers")})
+        boxes.withColumns({"median": F.col("q2"), "outliers": F.col("low_outliers") + F.col("high_outliers")})
         .drop("q2", "iqr", "low_outliers", "high_outliers")
         .unpivot("column_name", None, "statistic", "figure")
     )
     sections = [
         boxes.selectExpr("column_name", "statistic", "'' AS item", "figure"),
         categories.selectExpr("column_name", "'category'", "category", "DOUBLE(row_count)"),
-        numeric.histograms().selectExpr("column_name", "'bin'", "STRING(bin_no)", "DOUBLE(row_count)"),
-        numeric.densities().selectExpr("column_name", "'density'", "STRING(point_no)", "height"),
-        correlations(rows).selectExpr("column_a", "'correlation'", "column_b", "correlation"),
+        histograms.selectExpr("column_name", "'bin'", "STRING(bin_no)", "DOUBLE(row_count)"),
+        densities.selectExpr("column_name", "'density'", "STRING(point_no)", "height"),
+        pairs.selectExpr("column_a", "'correlation'", "column_b", "correlation"),
     ]
     return reduce(DataFrame.union, sections), skipped

@@ -16,7 +16,7 @@ from riskframe.functions.sql import constant
 from riskframe.functions.timestamps import month_start, whole_days
 from riskframe.operators import kmeans
 from riskframe.operators.columns import long_categories
-from riskframe.operators.customers import MEASURES, SNAPSHOT_DELAY, add_up_activity, events, known_customers
+from riskframe.operators.customers import MEASURES, add_up_activity, events, known_customers, snapshot
 from riskframe.operators.moments import column_moments
 from riskframe.schema import CUSTOMER, LABEL, TABLES
 from riskframe.sources.tables import small_table
@@ -157,16 +157,15 @@ def monthly_migration(transactions: DataFrame, segmentation: Segmentation) -> Da
     """
     by_month = add_up_activity(events(transactions), CUSTOMER, month_start(F.col("last_time")).alias("month_start"))
     monthly = materialize(by_month).where(F.col("month_start").isNotNull())
-    latest = sorted(monthly.groupBy("month_start").agg(F.max("last_time")).collect())
-    # One row per calendar month, so its size does not grow with the transactions.
+    # One row per calendar month, however many transactions there are.
     months = F.broadcast(
-        small_table(
-            transactions.sparkSession,
-            [(number, month, time + SNAPSHOT_DELAY) for number, (month, time) in enumerate(latest)],
-            "month_no int, month_start date, snapshot timestamp_ntz",
-        )
+        monthly.groupBy("month_start")
+        .agg(snapshot().alias("snapshot"))
+        .withColumn("month_no", F.row_number().over(Window.orderBy("month_start")))
+        .withColumn("last_month_no", F.count("*").over(Window.partitionBy()))
     )
     history = Window.partitionBy(CUSTOMER).orderBy("month_no")
+    last_idle_month = F.coalesce(F.lead("month_no").over(history) - 1, "last_month_no")
     so_far = (
         known_customers(monthly)
         .join(months, "month_start")
@@ -175,7 +174,7 @@ def monthly_migration(transactions: DataFrame, segmentation: Segmentation) -> Da
             "last_time",
             F.sum("frequency").over(history).alias("frequency"),
             F.sum("monetary").over(history).alias("monetary"),
-            F.sequence("month_no", F.lead("month_no", 1, len(latest)).over(history) - 1).alias("valid_in"),
+            F.sequence("month_no", last_idle_month).alias("valid_in"),
         )
     )
     return (

@@ -11,24 +11,36 @@ from riskframe.sources.tables import nan_as_null
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%, and all but exact counts of a few hundred.
 _REGISTER_BITS = 14
+# How many tasks' sketches one task merges.
+_MERGE_WIDTH = 1000
 
 
-def _per_column(rows: DataFrame, columns: Sequence[str], sketch: str) -> DataFrame:
-    """`column_name`, the exact `value_count`, and as `sketch` the given aggregate of the column `{0}`."""
-    entries = ", ".join(
-        f"named_struct('column_name', {name_literal(name)}, 'value_count', count({quoted(name)}),"
-        f" 'sketch', {sketch.format(quoted(name))})"
-        for name in columns
-    )
-    return nan_as_null(rows).selectExpr(f"array({entries}) AS entries").select(F.inline("entries"))
+def _per_column(rows: DataFrame, columns: Sequence[str], sketch: str, merge: str | None = None) -> DataFrame:
+    """`column_name`, the exact `value_count`, and as `sketch` the given aggregate of the column `{0}`.
+
+    With `merge`, an aggregate of sketches, they are combined in two levels, so that no single task has to take
+    in a sketch from every task of a very large scan.
+    """
+    rows = nan_as_null(rows)
+    figures = [(f"count({quoted(name)})", sketch.format(quoted(name))) for name in columns]
+    if merge:
+        partial = [F.expr(f"({count} AS n, {own} AS sketch) AS c{index}") for index, (count, own) in enumerate(figures)]
+        # A row of nulls changes no count, and spares the merge an empty input, on which it can fail.
+        rows = rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+        rows = rows.groupBy(F.expr(f"spark_partition_id() div {_MERGE_WIDTH}")).agg(*partial)
+        figures = [(f"ifnull(sum(c{index}.n), 0)", merge.format(f"c{index}.sketch")) for index in range(len(columns))]
+    entries = ", ".join(f"({name_literal(name)}, {count}, {own})" for name, (count, own) in zip(columns, figures))
+    summary = rows.selectExpr(f"array({entries}) AS entries")
+    return summary.selectExpr("inline(entries) AS (column_name, value_count, sketch)")
 
 
 def estimated_cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's exact number of values and an estimate of how many are distinct."""
     # Hashing first lets the sketch take any type, and keeps it from skipping empty text.
     hashed = "IF({0} IS NULL, NULL, xxhash64({0}))"
-    sketch = f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_REGISTER_BITS}))"
-    return _per_column(rows, columns, sketch).withColumnRenamed("sketch", "distinct_estimate")
+    sketch = f"hll_sketch_agg({hashed}, {_REGISTER_BITS})"
+    merge = "hll_sketch_estimate(hll_union_agg({0}))"
+    return _per_column(rows, columns, sketch, merge).withColumnRenamed("sketch", "distinct_estimate")
 
 
 def estimated_fences(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
@@ -53,9 +65,10 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     Counts are off by less than a tenth of `share` times the column's values. So every frequent value is
     listed, and none below eight tenths of `share`.
     """
-    sketch = f"approx_top_k({{0}}, {int(2 / share)}, {int(50 / share)})"
+    tracked = int(50 / share)
+    merge = f"approx_top_k_estimate(approx_top_k_combine({{0}}, {tracked}), {int(2 / share)})"
     return (
-        _per_column(rows, columns, sketch)
+        _per_column(rows, columns, f"approx_top_k_accumulate({{0}}, {tracked})", merge)
         .selectExpr("column_name", "value_count", "inline(sketch) AS (category, count_estimate)")
         .where(F.col("category").isNotNull() & (F.col("count_estimate") >= 0.9 * share * F.col("value_count")))
         .drop("value_count")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.features.engineering import FeatureBuilder, FeatureModel
 from riskframe.models.fitting import RiskModel
 from riskframe.models.linear import LinearScorer
 from riskframe.models.trees import FOREST, TreeEnsemble
@@ -9,7 +10,7 @@ from riskframe.operators import requests
 from riskframe.operators.evidence import labelled
 from riskframe.operators.segments import Segmentation
 from riskframe.schema import LABEL
-from riskframe.sources.tables import across_cores, read_table
+from riskframe.sources.tables import across_cores, read_table, read_transactions
 
 
 def read_labelled_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +42,10 @@ def read_saved_segmentation(spark: SparkSession, data_dir: str) -> Segmentation:
 def read_serving_model(spark: SparkSession, data_dir: str, model_path: str | None) -> RiskModel | TreeEnsemble:
     """The model that a training job saved at `model_path`, or else the saved forest of the data folder."""
     return RiskModel.load(model_path) if model_path else read_saved_trees(spark, data_dir)
+
+
+def read_feature_steps(spark: SparkSession, data_dir: str, features_path: str | None) -> FeatureModel:
+    """The feature steps saved at `features_path`, or else steps fitted now on the whole history."""
+    if features_path:
+        return FeatureModel.load(features_path)
+    return FeatureBuilder().fit(read_transactions(spark, data_dir))

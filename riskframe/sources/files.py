@@ -30,10 +30,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 def describe(spark: SparkSession, path: str) -> dict[str, Any]:
     """Facts about a file or folder that change when it is rewritten or added to."""
     system, location = _locate(spark, path)
-    status, content = system.getFileStatus(location), system.getContentSummary(location)
+    # Object stores keep no time for a folder, so the marker that its writer left is asked first.
+    _, stamped = _locate(spark, f"{path}/_SUCCESS")
+    stamped = stamped if not is_file(spark, path) and system.exists(stamped) else location
+    content = system.getContentSummary(location)
     return {
-        "path": status.getPath().toString(),
-        "modified": status.getModificationTime(),
+        "path": system.makeQualified(location).toString(),
+        "modified": system.getFileStatus(stamped).getModificationTime(),
         "files": content.getFileCount(),
         "bytes": content.getLength(),
     }

@@ -1,14 +1,17 @@
 """Streams over the transaction feed."""
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.features.base import Learner, Step
-from riskframe.features.engineering import INPUT_COLUMNS, FeatureBuilder, FeatureModel
-from riskframe.features.screening import OutlierScreen, OutlierScreenModel
+from riskframe.features.base import Step
+from riskframe.features.engineering import INPUT_COLUMNS
+from riskframe.features.screening import OutlierScreen
 from riskframe.operators.customers import activity, snapshot_time, with_recency
 from riskframe.operators.ledger import CustomerView, Ledger
-from riskframe.plans.inputs import read_saved_trees
+from riskframe.plans.inputs import read_feature_steps, read_serving_model
 from riskframe.schema import CUSTOMER, DOUBLE, INT, LONG, ORDER, START_TIME, TEXT, TRANSACTION, struct_of
 from riskframe.sources.outputs import JobOutput
 from riskframe.sources.tables import read_transactions
@@ -18,12 +21,12 @@ from riskframe.streaming.runner import CATCH_UP, Pace, read_stream, run
 _SCORES = struct_of(row_order=LONG, transaction_id=TEXT, customer_id=TEXT, risk_probability=DOUBLE, prediction=INT)
 
 
-def _learned_once(name: str, learner: Learner, kind: type[Step], data_dir: str, output: JobOutput) -> Step:
+def _pinned(output: JobOutput, name: str, first_time: Callable[[], Step]) -> Step:
     """The step saved at the stream's first start, so that a restart treats rows alike even if history has grown."""
     try:
-        return kind.load(output.model_path(name))
+        return Step.load(output.model_path(name))
     except FileNotFoundError:
-        return kind.load(output.model(name, learner.fit(read_transactions(output.spark, data_dir))))
+        return Step.load(output.model(name, first_time()))
 
 
 def stream_clean_transactions(
@@ -31,7 +34,7 @@ def stream_clean_transactions(
 ) -> DataFrame:
     """Screen arriving transactions against the fences of history, appending them to `clean` or `quarantine`."""
     output = JobOutput(spark, "stream_clean_transactions", output_dir)
-    amount, value = _learned_once("fences", OutlierScreen(), OutlierScreenModel, data_dir, output).steps
+    amount, value = _pinned(output, "fences", lambda: OutlierScreen().fit(read_transactions(spark, data_dir))).steps
     status = F.when(amount.is_outlier(), "amount_outlier").when(value.is_outlier(), "value_outlier").otherwise("kept")
     stream = read_stream(spark, data_dir, "transaction_feed", pace).withColumn("status", status)
     clean, quarantine = (AppendTable(spark, output.path(name), stream.schema) for name in ("clean", "quarantine"))
@@ -45,16 +48,25 @@ def stream_clean_transactions(
 
 
 def stream_score_transactions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    features_path: str | None = None,
+    model_path: str | None = None,
 ) -> DataFrame:
-    """Score transactions as they arrive, through the saved feature steps and forest, appending to `scores`."""
+    """Score transactions as they arrive, through the saved feature steps and forest, appending to `scores`.
+
+    `features_path` and `model_path` name steps and a model to use instead, such as `raw_to_risk_scores` saves.
+    """
     output = JobOutput(spark, "stream_score_transactions", output_dir)
-    forest = read_saved_trees(spark, data_dir)
-    steps = _learned_once("features", FeatureBuilder(), FeatureModel, data_dir, output)
+    model = read_serving_model(spark, data_dir, model_path)
+    steps = _pinned(output, "features", lambda: read_feature_steps(spark, data_dir, features_path))
     scores = AppendTable(spark, output.path("scores"), _SCORES)
 
     def write(batch: DataFrame, number: int) -> None:
-        scores.append(forest.transform(steps.transform(batch)), number)
+        features = replace(steps, customers=steps.customers.narrowed_to(batch)).transform(batch)
+        scores.append(model.transform(features), number)
 
     feed = read_stream(spark, data_dir, "transaction_feed", pace)
     run(feed.select(ORDER, TRANSACTION, *INPUT_COLUMNS), write, output, pace)

@@ -1,7 +1,7 @@
 import pytest
 
 from riskframe.session import build_session
-from tests.made_up import write_odd_tables
+from tests.made_up import write_odd_tables, write_planted_tables
 from tests.support import sample_dir
 
 
@@ -31,3 +31,14 @@ def medium_dir():
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory):
+    return write_planted_tables(tmp_path_factory.mktemp("planted"))
+
+
+@pytest.fixture(scope="module", params=["planted", "sample"])
+def learnable_dir(request, planted_dir, medium_dir):
+    """Data folders with enough rows and signal to train on."""
+    return planted_dir if request.param == "planted" else medium_dir

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from riskframe.schema import EXPORT_HEADER, FEATURES, FIELDS, JSON_NAMES, TABLES
+from riskframe.schema import EXPORT_HEADER, FEATURES, FIELD_TYPES, JSON_NAMES, TABLES, TEXT
 
 ODD_TEXTS = ["", " ", "N/A", "a,b", 'say "hi"', "back\\slash", "two\nlines", "café", "café", "🧺", "～", "${x}'"]
 ODD_TIMES = [
@@ -97,8 +97,7 @@ def _csv_lines(rng: random.Random) -> list[dict]:
     bad_numbers = ["2.5", ".5", " 2", "2d", "0x2", "1e999", "inf", '"12,500"', "2147483648", "9" * 19, "٢", ".", "-"]
     lines = ["", EXPORT_HEADER, " ", "," * 15]
     for number in range(150):
-        cells = [rng.choice(texts if TABLES["raw_transactions"][name].dataType.typeName() == "string" else numbers)
-                 for name in FIELDS]
+        cells = [rng.choice(texts if kind == TEXT else numbers) for kind in FIELD_TYPES.values()]
         cells[1] = "never a number"
         if number % 3 == 0:
             cells[rng.choice([6, 11])] = bad_numbers[number // 3 % len(bad_numbers)]
@@ -176,8 +175,14 @@ def tree_nodes(rng: random.Random, trees: int = 4, depth: int = 4, features: Seq
 def odd_tables() -> dict[str, list[dict]]:
     """Every input table, full of nulls, repeats, ties, a dominant key and broken text."""
     rng = random.Random(7)
-    runs = [(1, "forest", 1, "Production"), (2, "forest", 2, "Staging"), (3, "boosting", 1, "Production")]
-    runs += [(4, "logistic", 4, "None"), (5, "logistic", 3, "Production"), (6, "unscored", 1, "None")]
+    runs = [
+        (1, "random_forest", 1, "Production"),
+        (2, "random_forest", 2, "Staging"),
+        (3, "gradient_boosting", 1, "Production"),
+        (4, "logistic_regression", 4, "None"),
+        (5, "logistic_regression", 3, "Production"),
+        (6, "never_scored", 1, "None"),
+    ]
     centres = [(9, 60.0, 2.0, 300.0), (2, 150.0, 2.0, 300.0), (5, 5.0, 40.0, 9e6), (7, 1e5, 0.0, 1e12)]
     return {
         "raw_transactions": _transactions(rng, 400, 60),
@@ -209,6 +214,29 @@ def write_odd_tables(folder: Path) -> str:
     return str(folder)
 
 
+def write_planted_tables(folder: Path) -> str:
+    """Write `odd_tables`, and add enough rows with a planted signal for a model to learn.
+
+    A customer is at risk with few transactions and large amounts together. Large payments on the web are fraud.
+    """
+    rng, customers, payments = random.Random(9), [], []
+    for number in range(1200):
+        row = dict(zip(FEATURES, _feature_values(rng)))
+        row.update(amount=rng.gauss(0, 1), transaction_count=rng.gauss(0, 1), transaction_value=rng.paretovariate(1))
+        row.update(total_transaction_amount=row["amount"] + rng.gauss(0, 0.5))
+        is_high_risk = row["amount"] - row["transaction_count"] + rng.gauss(0, 0.3) > 0.6
+        customers.append({**row, "customer_id": f"planted{number}", "is_high_risk": int(is_high_risk)})
+    for number in range(4000):
+        amount, channel = round(rng.uniform(1, 600), 2), rng.choice(["app", "web"])
+        time = datetime(2025, 2, 1) + timedelta(hours=rng.randrange(100))
+        fields = {"transaction_value": amount, "channel_id": channel}
+        fields["fraud_result"] = int(amount > 500 and channel == "web")
+        payments.append(payment(10_000 + number, f"p{int(500 * rng.random() ** 2)}", amount, str(time), **fields))
+    write_odd_tables(folder)
+    add_file(folder, "training_customers", customers)
+    return add_file(folder, "raw_transactions", payments)
+
+
 def write_empty_tables(folder: Path) -> str:
     """Write the saved models, and no rows in any other table."""
     for name, records in odd_tables().items():

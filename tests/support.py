@@ -48,12 +48,14 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert ours.to_pylist() == theirs.to_pylist(), field.name
 
 
-def run_together(spark: SparkSession, jobs: dict[Callable, dict], folders: pytest.TempPathFactory) -> Callable:
+def run_together(
+    spark: SparkSession, data_dir: str, jobs: dict[Callable, dict], folders: pytest.TempPathFactory
+) -> Callable:
     """Run slow jobs at once, each with its arguments; the result looks up a job's rows and output folder."""
 
     def run(job: Callable):
         output = folders.mktemp(job.__name__)
-        return job(spark, output_dir=str(output), **jobs[job]).toPandas(), output
+        return job(spark, data_dir, str(output), **jobs[job]).toPandas(), output
 
     with ThreadPoolExecutor(6) as pool:
         futures = {job: pool.submit(run, job) for job in jobs}

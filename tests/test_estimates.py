@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from riskframe.plans import evaluation, evaluation_sql, exploration, profiling, segments, segments_sql
+from tests.made_up import write_empty_tables
 from tests.support import run_sql, sample_dir
 
 
@@ -58,3 +59,11 @@ def test_area_under_the_curve(spark, data_dir):
     exact = run_sql(evaluation_sql.ROC_AUC, data_dir).to_pandas().sort_values("run_id")
     found = evaluation.approx_roc_auc(spark, data_dir).toPandas().sort_values("run_id")
     np.testing.assert_allclose(found, exact, rtol=0, atol=0.0015)
+
+
+def test_empty_tables(spark, tmp_path):
+    empty = write_empty_tables(tmp_path)
+    assert {row[1:] for row in profiling.approx_column_cardinality(spark, empty).collect()} == {(0, 0)}
+    assert {row[1:] for row in exploration.approx_iqr_fences(spark, empty).collect()} == {(0, *[None] * 5)}
+    for job in (profiling.approx_frequent_values, segments.approx_rfm_score, evaluation.approx_roc_auc):
+        assert job(spark, empty).collect() == []

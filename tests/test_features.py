@@ -60,6 +60,15 @@ def test_columns_with_many_categories_are_encoded_by_a_join(spark, odd_dir, tmp_
     assert_same_rows(joining.transform(feed), WoeEncoder().fit(history).transform(feed))
 
 
+def test_a_large_customer_table_is_narrowed_to_a_small_batch(spark, medium_dir):
+    batch = read_feed(spark, medium_dir).where("day(arrived_at) = 2").select(ORDER, CUSTOMER)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        whole = CustomerStats().fit(read_transactions(spark, medium_dir))
+        narrowed = whole.narrowed_to(batch)
+        assert 0 < narrowed.table.count() <= batch.count() < whole.table.count()
+        assert_same_rows(narrowed.transform(batch), whole.transform(batch))
+
+
 def test_features_without_a_learned_value_are_zero(spark, odd_dir):
     blanks = {"channel_id": "STRING", "amount": "DOUBLE", "transaction_start_time": "STRING"}
     history = read_transactions(spark, odd_dir).drop(*blanks)

@@ -1,5 +1,3 @@
-from datetime import datetime
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -34,11 +32,17 @@ def test_recency_counts_elapsed_days_and_ties_share_ranks(spark, tmp_path):
         payment(4, "C", 60.0, "2024-01-03T04:00:00+03:00"),
     ]
     measures, snapshot = measure_rfm(read_transactions(spark, add_file(tmp_path, "raw_transactions", payments)))
-    assert snapshot == datetime(2024, 1, 4, 1)
+    assert snapshot == "2024-01-04 01:00:00"
     scored = with_engagement(measures).select("customer_id", *MEASURES, "rfm_score")
     assert sorted(scored.collect()) == [("A", 2, 1, 100, 5.5), ("B", 2, 1, 0, 4), ("C", 1, 2, 100, 8.5)]
 
 
+def test_a_placeholder_date_at_the_end_of_the_calendar_is_a_time_like_any_other(spark, tmp_path):
+    payments = [payment(1, "A", 1.0, "9999-12-31 23:59:59"), payment(2, "B", 1.0, "9999-12-01 00:00:00")]
+    measures, _ = measure_rfm(read_transactions(spark, add_file(tmp_path, "raw_transactions", payments)))
+    assert sorted(measures.select("customer_id", "recency").collect()) == [("A", 1), ("B", 31)]
+
+
 def test_three_clusters_are_near_optimal_and_numbered_by_engagement(spark, data_dir, rfm):
     found = segments.kmeans_segments(spark, data_dir).toPandas().set_index("customer_id")
     assert sorted(found.index) == sorted(rfm.index)

@@ -63,3 +63,11 @@ def test_a_trained_model_scores_a_stream_as_it_scores_a_batch(spark, odd_dir, tm
     assert_same_rows(streamed.where("status = 'scored'").drop("status"), batch)
     rejected = pq.read_table(tmp_path / "stream" / "quarantine").drop_columns("batch_no")
     assert_same_rows(rejected, pq.read_table(tmp_path / "batch" / "quarantine.parquet"))
+
+
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
+    (tmp_path / "transaction_feed.parquet").mkdir()
+    output = str(tmp_path / "output")
+    assert transactions.stream_customer_rfm(spark, str(tmp_path), output).collect() == []
+    add_file(tmp_path, "transaction_feed", [payment(1, "a", 2.0)])
+    assert transactions.stream_customer_rfm(spark, str(tmp_path), output).collect() == [("a", None, None, 1, 2.0)]

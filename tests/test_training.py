@@ -33,46 +33,46 @@ def _values(rows):
 
 
 @pytest.fixture(scope="module")
-def runs(spark, odd_dir, medium_dir, tmp_path_factory):
+def runs(spark, learnable_dir, tmp_path_factory):
     jobs = {
-        training.train_gradient_boosting: {"data_dir": medium_dir},
-        training.train_and_select_models: {"data_dir": medium_dir, "grids": SMALL_GRIDS},
-        training.train_random_forest: {"data_dir": medium_dir},
-        training.train_fraud_classifier: {"data_dir": medium_dir},
-        training.random_search_boosting: {"data_dir": medium_dir, "grid": {"tree_count": [1, 2, 4, 6]}},
-        training.grid_search_logistic: {"data_dir": odd_dir},
-        training.train_logistic_regression: {"data_dir": odd_dir},
-        training.retrain_and_score_requests: {"data_dir": medium_dir},
-        training.train_woe_scorecard: {"data_dir": odd_dir},
-        training.register_challenger: {"data_dir": medium_dir},
+        training.train_gradient_boosting: {},
+        training.train_and_select_models: {"grids": SMALL_GRIDS},
+        training.train_random_forest: {},
+        training.train_fraud_classifier: {},
+        training.random_search_boosting: {"grid": {"tree_count": [1, 2, 4, 6]}},
+        training.grid_search_logistic: {},
+        training.train_logistic_regression: {},
+        training.retrain_and_score_requests: {},
+        training.train_woe_scorecard: {},
+        training.register_challenger: {},
     }
-    return run_together(spark, jobs, tmp_path_factory)
+    return run_together(spark, learnable_dir, jobs, tmp_path_factory)
 
 
-def test_logistic_regression_reaches_the_penalised_optimum(runs, odd_dir):
+def test_logistic_regression_reaches_the_penalised_optimum(runs, learnable_dir):
     found, output = runs(training.train_logistic_regression)
-    customers = _customers(odd_dir).loc[found.customer_id]
+    customers = _customers(learnable_dir).loc[found.customer_id]
     known = customers.is_high_risk.notna()
     scaled = brute_force.standardised(_values(customers), _values(customers[known]))
     expected = brute_force.logistic_probabilities(scaled[known], customers.is_high_risk[known], scaled)
-    assert len(found) == len(_customers(odd_dir))
+    assert len(found) == len(_customers(learnable_dir))
     np.testing.assert_allclose(found.risk_probability, np.maximum(expected, 1e-4), rtol=1e-5)
     assert list(read_report(output, "coefficients")) == ["intercept", *FEATURES]
 
 
-def test_requests_are_scored_with_the_training_rows_scaling(runs, medium_dir):
+def test_requests_are_scored_with_the_training_rows_scaling(runs, learnable_dir):
     found, _ = runs(training.retrain_and_score_requests)
-    customers = _customers(medium_dir).dropna()
-    valid = run_sql(f"WITH {REQUESTS} SELECT * FROM valid ORDER BY request_id", medium_dir).to_pandas()
+    customers = _customers(learnable_dir).dropna()
+    valid = run_sql(f"WITH {REQUESTS} SELECT * FROM valid ORDER BY request_id", learnable_dir).to_pandas()
     learned, sent = (brute_force.standardised(_values(rows), _values(customers)) for rows in (customers, valid))
     expected = brute_force.logistic_probabilities(learned, customers.is_high_risk, sent)
     np.testing.assert_allclose(found.sort_values("request_id").risk_probability, np.maximum(expected, 1e-4), rtol=1e-5)
 
 
-def test_grid_search_equals_a_plain_cross_validation(runs, odd_dir):
+def test_grid_search_equals_a_plain_cross_validation(runs, learnable_dir):
     found, output = runs(training.grid_search_logistic)
-    folds = run_sql(datasets_sql.STRATIFIED_FOLDS, odd_dir).to_pandas()
-    scaled = brute_force.standardised(_values(_customers(odd_dir).loc[folds.customer_id]))
+    folds = run_sql(datasets_sql.STRATIFIED_FOLDS, learnable_dir).to_pandas()
+    scaled = brute_force.standardised(_values(_customers(learnable_dir).loc[folds.customer_id]))
     labels = folds.is_high_risk
 
     def held_out_auc(c_value, held):
@@ -86,9 +86,9 @@ def test_grid_search_equals_a_plain_cross_validation(runs, odd_dir):
     assert saved.settings == {"c_value": found.c_value[found.is_best].item()}
 
 
-def test_the_scorecard_is_optimal_and_can_be_applied_by_hand(runs, odd_dir):
+def test_the_scorecard_is_optimal_and_can_be_applied_by_hand(runs, learnable_dir):
     found, output = runs(training.train_woe_scorecard)
-    customers = _customers(odd_dir).loc[found.customer_id]
+    customers = _customers(learnable_dir).loc[found.customer_id]
     labels, encoded = customers.is_high_risk, []
     for name in FEATURES:
         bins = labels.groupby(10 * (customers[name].rank(method="min") - 1) // len(customers))
@@ -107,24 +107,25 @@ def test_the_scorecard_is_optimal_and_can_be_applied_by_hand(runs, odd_dir):
 
 
 @pytest.mark.parametrize("job", [training.train_random_forest, training.train_gradient_boosting])
-def test_trees_beat_every_single_feature_and_survive_saving(spark, runs, medium_dir, job):
+def test_trees_beat_every_single_feature_and_survive_saving(spark, runs, learnable_dir, job):
     found, output = runs(job)
     test = found[found.side == "test"]
     area = brute_force.auc(test.is_high_risk, test.risk_probability)
-    assert len(test) == math.ceil(len(_customers(medium_dir).dropna()) / 5)
-    assert area > brute_force.best_single_auc(test.is_high_risk, _values(_customers(medium_dir).loc[test.customer_id]))
+    assert len(test) == math.ceil(len(_customers(learnable_dir).dropna()) / 5)
+    features = _values(_customers(learnable_dir).loc[test.customer_id])
+    assert area > brute_force.best_single_auc(test.is_high_risk, features)
     assert read_report(output, "test_metrics")["roc_auc"] == pytest.approx(area)
     assert (found.prediction == (found.risk_probability > 0.5)).all()
 
     saved = RiskModel.load(f"{output}/models/{job.__name__.removeprefix('train_')}")
-    again = saved.transform(read_labelled_customers(spark, medium_dir)).toPandas().set_index("customer_id")
+    again = saved.transform(read_labelled_customers(spark, learnable_dir)).toPandas().set_index("customer_id")
     assert len(saved.scorer.roots) == 100
     np.testing.assert_array_equal(again.risk_probability[found.customer_id], found.risk_probability)
 
 
-def test_selection_tunes_each_model_and_marks_the_best(runs, medium_dir):
+def test_selection_tunes_each_model_and_marks_the_best(runs, learnable_dir):
     found, output = runs(training.train_and_select_models)
-    customers = _customers(medium_dir).dropna()
+    customers = _customers(learnable_dir).dropna()
     assert list(found.model_name) == [family.name for family in FAMILIES]
     assert [json.loads(settings) for settings in found.best_params] == [
         {"c_value": 1.0},
@@ -147,9 +148,9 @@ def test_random_search_prefers_more_trees_and_saves_the_winner(runs):
     assert len(RiskModel.load(f"{output}/models/gradient_boosting").scorer.roots) == found.tree_count.max()
 
 
-def test_the_fraud_model_keeps_up_with_the_transaction_value(runs, medium_dir):
+def test_the_fraud_model_keeps_up_with_the_transaction_value(runs, learnable_dir):
     found, output = runs(training.train_fraud_classifier)
-    history = pd.read_parquet(f"{medium_dir}/raw_transactions.parquet").set_index("row_order")
+    history = pd.read_parquet(f"{learnable_dir}/raw_transactions.parquet").set_index("row_order")
     assert sorted(found.row_order) == sorted(history.index[history.fraud_result.isin([0, 1])])
     assert found.fraud_probability.between(0, 1).all()
     test = found[found.side == "test"]
@@ -158,17 +159,17 @@ def test_the_fraud_model_keeps_up_with_the_transaction_value(runs, medium_dir):
     assert read_report(output, "test_metrics")["roc_auc"] == pytest.approx(area)
 
 
-def test_a_challenger_enters_the_register_and_the_leaderboard(spark, runs, medium_dir):
+def test_a_challenger_enters_the_register_and_the_leaderboard(spark, runs, learnable_dir):
     found, output = runs(training.register_challenger)
-    earlier = pd.read_parquet(f"{medium_dir}/model_runs.parquet")
+    earlier = pd.read_parquet(f"{learnable_dir}/model_runs.parquet")
     run_id = earlier.run_id.max() + 1
     version = earlier.version_no[earlier.model_name == "logistic_regression"].max() + 1
     entries = Register(spark, str(output / "register")).table.read().orderBy("run_id").collect()
     assert len(entries) == len(earlier) + 1 and entries[-1][:3] == (run_id, "logistic_regression", version)
 
-    held_out = on_side(with_side(read_labelled_customers(spark, medium_dir)), "test")
+    held_out = on_side(with_side(read_labelled_customers(spark, learnable_dir)), "test")
     scores = RiskModel.load(f"{output}/models/logistic_regression-{version}").transform(held_out).toPandas()
-    expected = run_sql(evaluation_sql.MODEL_LEADERBOARD, medium_dir).to_pandas().set_index("model_name").roc_auc
+    expected = run_sql(evaluation_sql.MODEL_LEADERBOARD, learnable_dir).to_pandas().set_index("model_name").roc_auc
     expected["logistic_regression"] = brute_force.auc(scores.is_high_risk, scores.risk_probability)
     np.testing.assert_allclose(found.roc_auc, expected[found.model_name])
     assert found.model_name[found.is_best].item() == expected.idxmax()

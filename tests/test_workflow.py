@@ -2,11 +2,12 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from riskframe.cli import all_jobs, main
 from riskframe.models.fitting import TrainingSet
-from riskframe.plans import segments_sql, workflow, workflow_sql
+from riskframe.plans import scoring, segments_sql, workflow, workflow_sql
 from riskframe.schema import FEATURES, SchemaError
 from riskframe.sources.csv_files import read_csv
 from riskframe.sources.outputs import JobOutput
@@ -56,19 +57,19 @@ def test_the_training_table_has_each_customers_first_features_and_label(spark, o
     assert read_report(tmp_path, "customers_per_label")["unlabelled"] == found.is_high_risk.isna().sum() > 0
 
 
-def test_a_stopped_run_resumes_after_its_finished_stages(spark, medium_dir, tmp_path, monkeypatch):
+def test_a_stopped_run_resumes_after_its_finished_stages(spark, learnable_dir, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(TrainingSet, "fit", stop)
-        workflow.raw_to_risk_scores(spark, medium_dir, str(tmp_path))
+        workflow.raw_to_risk_scores(spark, learnable_dir, str(tmp_path))
     finished = {path: path.stat().st_mtime_ns for path in tmp_path.glob("*.parquet/part-*")}
     # A half-written stage, made up for the test.
     (tmp_path / "scores.parquet").mkdir()
     (tmp_path / "scores.parquet" / "part-0.parquet").write_text("cut off")
 
-    scores = workflow.raw_to_risk_scores(spark, medium_dir, str(tmp_path)).toPandas()
+    scores = workflow.raw_to_risk_scores(spark, learnable_dir, str(tmp_path)).toPandas()
     assert len({path.parent for path in finished}) == 4
     assert finished == {path: path.stat().st_mtime_ns for path in finished}
     training = pd.read_parquet(tmp_path / "training_customers.parquet").set_index("customer_id")
@@ -82,6 +83,13 @@ def test_a_stopped_run_resumes_after_its_finished_stages(spark, medium_dir, tmp_
     assert report["seed"] == 42 and report["snapshot_time"]
     assert report["rows"]["clean"] == report["rows"]["features"] > report["rows"]["scores"] == len(scores)
 
+    # A customer's first transaction, fed in again, gets the customer's score from the saved steps and model.
+    history = pq.read_table(f"{learnable_dir}/raw_transactions.parquet").to_pylist()
+    feed_dir = add_file(tmp_path / "later", "transaction_feed", history)
+    saved = {"features_path": f"{tmp_path}/models/features", "model_path": f"{tmp_path}/models/random_forest"}
+    again = scoring.score_new_transactions(spark, feed_dir, **saved).toPandas().set_index("row_order")
+    np.testing.assert_allclose(again.risk_probability[training.row_order[scores.customer_id]], scores.risk_probability)
+
 
 def test_stages_are_redone_for_other_input_or_another_seed(spark, tmp_path):
     data_dir = add_file(tmp_path / "data", "raw_transactions", [payment(1, "a", 1.0)])
@@ -108,7 +116,7 @@ def test_input_is_checked_against_the_transaction_schema(spark, tmp_path):
 def test_the_command_line_runs_a_job(spark, odd_dir, tmp_path, capsys):
     main(["clean_transactions", "--data", odd_dir, "--output", str(tmp_path)])
     assert "row_order" in capsys.readouterr().out
-    kept = len(pd.read_parquet(tmp_path / "result"))
+    kept = len(pd.read_parquet(tmp_path / "result.parquet"))
     assert read_report(tmp_path, "outlier_removal")[-1]["rows_left"] == kept
     assert sum(len(pd.read_csv(part)) for part in (tmp_path / "clean.csv").glob("*.csv")) == kept
     with pytest.raises(SystemExit):
