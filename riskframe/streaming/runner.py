@@ -10,7 +10,7 @@ from riskframe.schema import TABLES
 from riskframe.sources import files
 from riskframe.sources.outputs import JobOutput
 from riskframe.sources.tables import nan_as_null, read_table, table_path
-from riskframe.sources.workspace import cached
+from riskframe.sources.workspace import cached, is_single_machine
 
 # No row is ever too late for these jobs, so their state is never dropped and must not live on the heap.
 _STATE_SETTINGS = {
@@ -63,7 +63,7 @@ def run(
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
+    with _state_defaults(stream.sparkSession):
         query = writer.option("checkpointLocation", output.path("checkpoint")).start()
     try:
         query.awaitTermination()
@@ -72,8 +72,12 @@ def run(
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Within the block, apply those of `settings` that the session leaves unset."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Within the block, apply the state settings that the session leaves unset. A query keeps them once started."""
+    settings = dict(_STATE_SETTINGS)
+    if is_single_machine(spark):
+        # State partitions are never coalesced, and each one costs a store commit per batch.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     try:
         for name in unset:

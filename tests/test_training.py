@@ -8,12 +8,15 @@ import pytest
 from riskframe.models.families import FAMILIES, family_named
 from riskframe.models.fitting import RiskModel, TrainingSet
 from riskframe.models.register import Register
+from riskframe.models.trainer import Trainer, best_run
 from riskframe.models.tuning import Trial, best_trial, cross_validate, grid_candidates, random_candidates
+from riskframe.operators.metrics import METRICS
 from riskframe.operators.splits import on_side, with_side
 from riskframe.plans import datasets_sql, evaluation_sql, training
 from riskframe.plans.inputs import read_labelled_customers
 from riskframe.plans.shared_sql import REQUESTS
 from riskframe.schema import FEATURES
+from riskframe.sources.tables import small_table
 from tests import brute_force
 from tests.support import read_report, run_sql, run_together
 
@@ -175,6 +178,18 @@ def test_a_challenger_enters_the_register_and_the_leaderboard(spark, runs, learn
     assert found.model_name[found.is_best].item() == expected.idxmax()
 
 
+def test_the_trainer_takes_any_numeric_columns_but_the_targets(spark):
+    records = [("a", 1, 10, 0, 0), ("b", 2, 90, 1, 1), ("c", 3, 20, 0, 0), ("d", 4, 80, 0, 1)]
+    schema = "customer_id string, row_order int, spent int, fraud_result int, is_high_risk int"
+    rows = small_table(spark, records, schema)
+    with pytest.raises(ValueError, match="each hold 2 classes"):
+        Trainer(rows)
+    run = Trainer(rows, test_share=0.5, folds=0).train("logistic_regression")
+    assert (run.model.features, run.train_rows, run.test_rows) == (("spent",), 2, 2)
+    assert run.metrics == dict.fromkeys(METRICS, 1.0)
+    assert best_run([run]) is run and best_run([]) is None
+
+
 def test_candidates_and_ties():
     assert [len(grid_candidates(family.grid)) for family in FAMILIES] == [4, 6, 8]
     grid = family_named("gradient_boosting").grid
