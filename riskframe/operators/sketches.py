@@ -12,7 +12,7 @@ from riskframe.sources.tables import nan_as_null
 # 2^14 HyperLogLog registers give a standard error of 0.8%, and all but exact counts of a few hundred.
 _REGISTER_BITS = 14
 # How many tasks' sketches one task merges.
-_MERGE_WIDTH = 1000
+MERGE_WIDTH = 1000
 
 
 def _per_column(rows: DataFrame, columns: Sequence[str], sketch: str, merge: str | None = None) -> DataFrame:
@@ -22,15 +22,19 @@ def _per_column(rows: DataFrame, columns: Sequence[str], sketch: str, merge: str
     in a sketch from every task of a very large scan.
     """
     rows = nan_as_null(rows)
-    figures = [(f"count({quoted(name)})", sketch.format(quoted(name))) for name in columns]
+    counts = [f"count({quoted(name)})" for name in columns]
+    sketches = [sketch.format(quoted(name)) for name in columns]
     if merge:
-        partial = [F.expr(f"({count} AS n, {own} AS sketch) AS c{index}") for index, (count, own) in enumerate(figures)]
         # A row of nulls changes no count, and spares the merge an empty input, on which it can fail.
         rows = rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
-        rows = rows.groupBy(F.expr(f"spark_partition_id() div {_MERGE_WIDTH}")).agg(*partial)
-        figures = [(f"ifnull(sum(c{index}.n), 0)", merge.format(f"c{index}.sketch")) for index in range(len(columns))]
-    entries = ", ".join(f"({name_literal(name)}, {count}, {own})" for name, (count, own) in zip(columns, figures))
-    summary = rows.selectExpr(f"array({entries}) AS entries")
+        rows = rows.groupBy(F.expr(f"spark_partition_id() div {MERGE_WIDTH}")).agg(
+            *[F.expr(f"{count} AS count_{index}") for index, count in enumerate(counts)],
+            *[F.expr(f"{own} AS sketch_{index}") for index, own in enumerate(sketches)],
+        )
+        counts = [f"sum(count_{index})" for index in range(len(columns))]
+        sketches = [merge.format(f"sketch_{index}") for index in range(len(columns))]
+    entries = [f"({name_literal(name)}, {count}, {own})" for name, count, own in zip(columns, counts, sketches)]
+    summary = rows.selectExpr(f"array({', '.join(entries)}) AS entries")
     return summary.selectExpr("inline(entries) AS (column_name, value_count, sketch)")
 
 

@@ -61,7 +61,7 @@ def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write the transactions as CSV and return what a later stage reads from those files."""
     output = JobOutput(spark, "csv_round_trip", output_dir)
     transactions = read_transactions(spark, data_dir)
-    output.csv("transactions", transactions)
+    output.csv("transactions", across_cores(transactions))
     return read_csv(spark, output.path("transactions.csv"), transactions.schema)
 
 

@@ -69,7 +69,7 @@ def clean_transactions(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Remove amount outliers, then value outliers, and write the rest as the CSV table `clean`."""
     output = JobOutput(spark, "clean_transactions", output_dir)
     cleaned = _clean(read_transactions(spark, data_dir), output)
-    output.csv("clean", cleaned)
+    output.csv("clean", across_cores(cleaned))
     return cleaned
 
 

@@ -1,7 +1,9 @@
 """Slow and obvious single-machine versions of what the library computes on Spark."""
 
+import json
+import re
 from itertools import combinations
-from math import factorial
+from math import factorial, isfinite
 
 import numpy as np
 
@@ -82,3 +84,24 @@ def shapley_values(nodes: list[dict], row: dict) -> tuple[float, dict[str, float
             for others in combinations([other for other in players if other != player], size):
                 values[player] += weight * (game((*others, player)) - game(others))
     return game(()), values
+
+
+def bad_request_fields(body: str, feature_names: list[str]) -> str:
+    """What is wrong with a request body, by Python's own JSON parser."""
+
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    def is_number(value) -> bool:
+        if isinstance(value, str) and re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", value):
+            value = float(value)
+        return type(value) in (int, float) and isfinite(value)
+
+    try:
+        fields = json.loads(body, parse_constant=refuse)
+    except ValueError:
+        return "body"
+    if not isinstance(fields, dict):
+        return "body"
+    bad = [] if isinstance(fields.get("CustomerId"), str) else ["CustomerId"]
+    return ",".join(bad + [name for name in feature_names if not is_number(fields.get(name))])

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from riskframe.operators import sketches
 from riskframe.plans import evaluation, evaluation_sql, exploration, profiling, segments, segments_sql
 from tests.made_up import write_empty_tables
 from tests.support import run_sql, sample_dir
@@ -14,6 +15,11 @@ def data_dir(request, odd_dir):
     return odd_dir if request.param == "odd" else sample_dir("sf0.1")
 
 
+@pytest.fixture(autouse=True)
+def every_task_sketches_alone(monkeypatch):
+    monkeypatch.setattr(sketches, "MERGE_WIDTH", 1)
+
+
 @pytest.fixture
 def fields(data_dir):
     return pd.read_parquet(f"{data_dir}/raw_transactions.parquet").drop(columns="row_order")

@@ -137,6 +137,7 @@ def test_selection_tunes_each_model_and_marks_the_best(runs, learnable_dir):
     ]
     assert set(found.train_rows + found.test_rows) == {len(customers)}
     assert list(found.index[found.is_best]) == [found.roc_auc.idxmax()]
+    assert read_report(output, "best_model")["model_name"] == found.model_name[found.is_best].item()
     assert found.roc_auc.min() > brute_force.best_single_auc(customers.is_high_risk, _values(customers))
     for row in found.itertuples():
         assert RiskModel.load(f"{output}/models/{row.model_name}").settings == json.loads(row.best_params)
