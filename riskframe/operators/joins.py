@@ -23,7 +23,8 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a stored table of flat columns against the broadcast limit."""
-    lengths = [f"ifnull(octet_length({quoted(name)}), 0)" for name, kind in table.dtypes if kind == "string"]
+    varying = [name for name, kind in table.dtypes if kind in ("string", "binary")]
+    lengths = [f"ifnull(octet_length({quoted(name)}), 0)" for name in varying]
     row_bytes = " + ".join([f"{BYTES_PER_CELL * len(table.columns)}L", *lengths])
     (size,) = table.selectExpr(f"ifnull(sum({row_bytes}), 0)").first()
     return size <= broadcast_limit(table.sparkSession)

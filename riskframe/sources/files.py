@@ -48,16 +48,19 @@ def mark(spark: SparkSession, path: str) -> None:
     system.create(location, True).close()
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    text = json.dumps(content, default=str) + "\n"
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    write_bytes(spark, path, (json.dumps(content, default=str) + "\n").encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     system, location = _locate(spark, path)
     stream = system.open(location)
