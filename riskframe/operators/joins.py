@@ -41,7 +41,7 @@ def hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
 def lookup_join(
     rows: DataFrame, table: DataFrame, key: str, how: str = "left", is_small: bool | None = None
 ) -> DataFrame:
-    """Join a stored `table` that is unique by `key` onto `rows`, as a left, inner or semi join.
+    """Join a stored `table` that is unique by `key` onto `rows`, as a left, inner, semi or anti join.
 
     A table within the broadcast limit is broadcast; pass `is_small` if that has been measured already.
     Beyond the limit, rows with a hot key stay where they are and meet a broadcast of just those keys, and

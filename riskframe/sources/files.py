@@ -11,6 +11,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -35,7 +41,7 @@ def describe(spark: SparkSession, path: str) -> dict[str, Any]:
     stamped = stamped if not is_file(spark, path) and system.exists(stamped) else location
     content = system.getContentSummary(location)
     return {
-        "path": system.makeQualified(location).toString(),
+        "path": qualified(spark, path),
         "modified": system.getFileStatus(stamped).getModificationTime(),
         "files": content.getFileCount(),
         "bytes": content.getLength(),
