@@ -29,25 +29,30 @@ class SpanTagger:
     coupling: float
 
     @classmethod
-    def fit(cls, words: Words, tags: np.ndarray, penalty: float = 0.05, steps: int = 40) -> "SpanTagger":
+    def fit(cls, words: Words, tags: np.ndarray, penalty: float = 0.05, steps: int = 30) -> "SpanTagger":
         """Maximise the likelihood of the `tags` under an L2 penalty, summing over the tags of unlabelled words.
 
         Each weight moves by a step of its own, which grows while its gradient keeps its sign (Rprop).
         """
         features, columns = np.unique(word_features(words.forms), return_inverse=True)
         is_linked = _is_linked(words)
+        # A word that is known to be outside cuts the chain, so the pass under the labels can skip it.
+        possible = np.flatnonzero(tags != OUTSIDE)
+        stays_linked = is_linked[possible] & (np.diff(possible, prepend=-2) == 1)
         # The weights of the features, then the bias and the coupling.
         weights = np.append(np.zeros(len(features)), [np.log(((tags == INSIDE).sum() + 0.01) / (len(tags) + 1)), 0])
         penalties = np.append(np.full(len(features), penalty), [0, 1])
-        sizes, previous = np.full(len(weights), 0.2), np.zeros(len(weights))
+        sizes, previous = np.full(len(weights), 0.4), np.zeros(len(weights))
         for _ in range(steps):
             evidence = (weights[columns].sum(axis=0) + weights[-2])[words.codes]
-            given = np.where(tags == UNLABELLED, evidence, np.where(tags == INSIDE, _CERTAIN, -_CERTAIN))
+            given = np.where(tags[possible] == INSIDE, _CERTAIN, evidence[possible])
             expected, expected_pairs = forward_backward(evidence, weights[-1] * is_linked)
-            observed, observed_pairs = forward_backward(given, weights[-1] * is_linked)
-            per_form = np.bincount(words.codes, observed - expected, len(words.forms))
+            observed, observed_pairs = forward_backward(given, weights[-1] * stays_linked)
+            expected[possible] -= observed
+            per_form = -np.bincount(words.codes, expected, len(words.forms))
             per_feature = np.bincount(columns.ravel(), np.tile(per_form, len(columns)), len(features))
-            slopes = np.append(per_feature, [per_form.sum(), (observed_pairs - expected_pairs) @ is_linked])
+            pairs = observed_pairs[stays_linked].sum() - expected_pairs[is_linked].sum()
+            slopes = np.append(per_feature, [per_form.sum(), pairs])
             direction = np.sign(slopes - penalties * weights)
             agreement = direction * previous
             sizes = np.minimum(sizes * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1), 1)
@@ -90,28 +95,25 @@ def forward_backward(evidence: np.ndarray, couplings: np.ndarray) -> tuple[np.nd
 def _filtered(odds: np.ndarray, gains: np.ndarray, width: int = 128) -> np.ndarray:
     """The forward pass: each word's probability of being tagged, given the words up to it.
 
-    The chain is cut into stretches that advance side by side, once from each tag before them. A short serial
-    pass then finds how each stretch is really entered, and the two runs are blended accordingly.
+    The chain is cut into stretches that advance side by side. A first run from either tag shows how each stretch
+    passes its start on to its end. A short serial pass then finds the true starts, from which they run again.
     """
     count = len(odds)
     odds, gains = (np.pad(values, (0, -count % width)).reshape(-1, width).T.copy() for values in (odds, gains))
-    stretches = odds.shape[1]
-    tagged, ratio = np.empty((width, 2, stretches)), np.empty((width, stretches))
-    state, weight = np.array([[0.0], [1.0]]), 1.0
-    for at in range(width):
-        rising = odds[at] * (1 + gains[at] * state)
-        total = 1 + rising
-        tagged[at] = state = rising / total
-        ratio[at] = weight = weight * total[1] / total[0]
-
-    def blend(entry, if_outside, if_inside, ratio):
-        return ((1 - entry) * if_outside + entry * ratio * if_inside) / (1 - entry + entry * ratio)
-
-    entries = [0.0]
-    for ending in zip(*tagged[-1].tolist(), ratio[-1].tolist()):
-        entries.append(blend(entries[-1], *ending))
-    return blend(np.array(entries[:-1]), tagged[:, 0], tagged[:, 1], ratio).T.ravel()[:count]
+    endings, ratios = np.array([[0.0], [1.0]]), 1.0
+    for own, gain in zip(odds, gains):
+        rising = own * (1 + gain * endings)
+        endings, ratios = rising / (1 + rising), ratios * (1 + rising[1]) / (1 + rising[0])
+    starts = [0.0]
+    for if_outside, if_inside, ratio in zip(*endings.tolist(), ratios.tolist()):
+        outside, inside = 1 - starts[-1], starts[-1] * ratio
+        starts.append((outside * if_outside + inside * if_inside) / (outside + inside))
+    tagged = np.array(starts[:-1])
+    for own, gain in zip(odds, gains):
+        rising = own * (1 + gain * tagged)
+        own[:] = tagged = rising / (1 + rising)
+    return odds.T.ravel()[:count]
 
 
 def _is_linked(words: Words) -> np.ndarray:
-    return (np.diff(words.owners, prepend=-1) == 0).astype(float)
+    return np.diff(words.owners, prepend=-1) == 0

@@ -7,6 +7,8 @@ from riskframe.llm.words import Words
 
 # A cue is taken to multiply the odds that its document is flagged by this much.
 _ODDS_RATIO = 100
+# The chance that is accepted of taking any innocent word of some frequency for a cue.
+_SIGNIFICANCE = 0.01
 # Each cue word found halves what a flagged document has left to explain. A further cue must explain this much.
 _WORTH_EXPLAINING = 0.25
 
@@ -40,7 +42,7 @@ def _pick_cues(features: np.ndarray, docs: np.ndarray, forms: np.ndarray, agains
     cues, carriers = np.unique(features.ravel(), return_inverse=True)[1], np.tile(np.arange(size), len(features))
     uses = np.bincount(cues, (support + against)[carriers])
     # A cue competes with all that are at least as frequent, and must be likelier than the luckiest of them.
-    luck = np.log(len(uses) - np.searchsorted(np.sort(uses), uses))
+    luck = np.log((len(uses) - np.searchsorted(np.sort(uses), uses)) / _SIGNIFICANCE)
     is_candidate = (np.bincount(cues, form_evidence[carriers]) > luck)[cues]
     candidates, cues = np.unique(cues[is_candidate], return_inverse=True)
     luck, carriers = luck[candidates], carriers[is_candidate]
