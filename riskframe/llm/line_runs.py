@@ -1,7 +1,6 @@
 """Which documents hold which lines, stored as levelled sorted runs that grow batch by batch."""
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -50,7 +49,7 @@ class LineRuns:
             f" AND (fresh.doc_id = run.doc_id OR fresh.doc_id < run.doc_id AND run.place = {self.min_docs})"
         )
         for name in self._names():
-            fresh = fresh.join(self._read(name).alias("run").hint("merge"), is_known, "left_anti")
+            fresh = fresh.join(self._read([name]).alias("run").hint("merge"), is_known, "left_anti")
         self.levels[0].append(self._write(fresh))
         self._compact()
         self._version += 1
@@ -61,14 +60,14 @@ class LineRuns:
 
     def repeated(self) -> DataFrame:
         """Each `line_hash` that at least `min_docs` documents hold, with the largest of them as its `keeper`."""
-        holders = self._union(self._names()).groupBy("line_hash")
+        holders = self._read(self._names()).groupBy("line_hash")
         counted = holders.agg(F.max("doc_id").alias("keeper"), F.count_distinct("doc_id").alias("holders"))
         return counted.where(F.col("holders") >= self.min_docs).drop("holders")
 
     def _compact(self) -> None:
         level = 0
         while len(self.levels[level]) >= self.fanout:
-            merged = self._write(self._largest_holders(self._union(self.levels[level]).drop("place").distinct()))
+            merged = self._write(self._largest_holders(self._read(self.levels[level]).drop("place").distinct()))
             self.levels[level] = []
             level += 1
             if level == len(self.levels):
@@ -83,9 +82,6 @@ class LineRuns:
     def _names(self) -> list[str]:
         return [name for level in self.levels for name in level]
 
-    def _union(self, names: list[str]) -> DataFrame:
-        return reduce(DataFrame.union, map(self._read, names)) if names else small_table(self.spark, [], _RUN)
-
     # Spark knows of buckets only through its catalog. These entries are external, so dropping them keeps the files.
 
     def _write(self, entries: DataFrame) -> str:
@@ -95,11 +91,14 @@ class LineRuns:
         self.spark.sql(f"DROP TABLE {name}")
         return name
 
-    def _read(self, name: str) -> DataFrame:
-        entry = f"line_run_{uuid.uuid4().hex}"
+    def _read(self, names: list[str]) -> DataFrame:
+        """Several runs as one table, so that one task reads the same bucket of them all."""
+        if not names:
+            return small_table(self.spark, [], _RUN)
+        entry, pattern = f"line_runs_{uuid.uuid4().hex}", self._location("{" + ",".join(names) + "}")
         self.spark.sql(
             f"CREATE TABLE {entry} ({_RUN}) USING parquet CLUSTERED BY (line_hash) SORTED BY (line_hash)"
-            f" INTO {self.buckets} BUCKETS LOCATION {name_literal(self._location(name))}"
+            f" INTO {self.buckets} BUCKETS LOCATION {name_literal(pattern)}"
         )
         try:
             return self.spark.table(entry)
