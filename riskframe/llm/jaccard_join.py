@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.sql import quoted
+from riskframe.llm.arrays import offsets_of, scramble
 from riskframe.llm.components import connected_components
 from riskframe.llm.documents import row_key
 from riskframe.llm.shingles import SharedTokens, ShingleSets
@@ -29,10 +30,13 @@ _LENGTHS_COSTED = 8
 _CROWD, _FIRST_TRIES = 12, 3
 # The holders of one token meet in tiles of about this many by this many.
 _TILE = 128
+# Every shared shingle flips one bit of its set's parity, which has this many longs. Two sets differ in at least as
+# many shingles as their parities do in bits, which rules out distant relatives before their matches are counted.
+_PARITY_LONGS = 8
 
 _PROFILE = (
     "set_key binary, size long, suffix long, prefix array<struct<token: long, position: long, weight: long>>, "
-    "tokens binary, weights binary"
+    "unshared long, parity array<long>, tokens binary, weights binary"
 )
 
 
@@ -131,7 +135,8 @@ class JaccardJoin:
 
     def _candidates(self, profiles: DataFrame) -> DataFrame:
         """All pairs of sets with different `root`s that share as many prefix shingles as their prefixes call for."""
-        postings = materialize(profiles.select("set_id", "root", "size", "suffix", F.inline("prefix")))
+        postings = materialize(profiles.drop("set_key", "tokens", "weights"))
+        postings = postings.select("*", F.inline("prefix")).drop("prefix")
         mixed = (
             postings.groupBy("token", "root")
             .count()
@@ -157,11 +162,13 @@ class JaccardJoin:
         needed = self._needed_overlap(F.expr("one.size + other.size"))
         one_spare, other_spare = F.col("one.size") - needed, F.col("other.size") - needed
         is_early = (F.col("one.position") <= one_spare) & (F.col("other.position") <= other_spare)
+        flips = " + ".join(f"bit_count(one.parity[{at}] ^ other.parity[{at}])" for at in range(_PARITY_LONGS))
         return (
             one.join(other, ["token", "tile_row", "tile_column"])
             .where("one.root != other.root AND (other.root = other.main OR one.set_id < other.set_id)")
             .where(F.least(one_spare, other_spare) >= 0)
             .where(F.expr("one.position - other.position").between(-other_spare, one_spare))
+            .where(F.expr(f"one.unshared + other.unshared + {flips}") <= one_spare + other_spare)
             .select(
                 F.least("one.set_id", "other.set_id").alias("low"),
                 F.greatest("one.set_id", "other.set_id").alias("high"),
@@ -212,7 +219,15 @@ def _profile(threshold: Fraction, shared: SharedTokens) -> tuple:
     length = prefix_length(shared.tokens["holders"], weights, math.ceil(threshold * shared.size))
     positions = shared.size - np.cumsum(weights[::-1])[::-1]
     prefix = list(zip(*(column[:length].tolist() for column in (tokens, positions, weights))))
-    return shared.set_key, shared.size, int(weights[length:].sum()), prefix, tokens.tobytes(), weights.tobytes()
+    suffix, unshared = int(weights[length:].sum()), int(positions[0])
+    parity = _parity(tokens, weights)
+    return shared.set_key, shared.size, suffix, prefix, unshared, parity, tokens.tobytes(), weights.tobytes()
+
+
+def _parity(tokens: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    shingles = np.repeat(tokens - offsets_of(weights)[:-1], weights) + np.arange(int(weights.sum()))
+    bits = (scramble(shingles.view(np.uint64)) % (64 * _PARITY_LONGS)).astype(np.intp)
+    return np.packbits(np.bincount(bits, minlength=64 * _PARITY_LONGS) % 2).view(np.int64)
 
 
 def _verify(pairs: pa.RecordBatch) -> tuple:
