@@ -1,9 +1,9 @@
 """The shingle sets of a corpus, reduced to what a similarity join needs.
 
-Shingles are compared by 64-bit hashes. One that only a single set holds adds to no overlap, and those that
-exactly the same sets hold always match together. So each set is described by its *shared tokens*: a token stands
-for all shingles with the same holders, and its weight is their number. Overlaps stay exact, while most
-documents vanish and a near copy of a long text shrinks to a few tokens.
+Shingles, and sets of equal size, are compared by 64-bit hashes. A shingle that only one set holds adds to no
+overlap, and those that exactly the same sets hold always match together. So each set is described by its *shared
+tokens*: a token stands for all shingles with the same holders, and its weight is their number. Overlaps stay
+exact, while most documents vanish and a near copy of a long text shrinks to a few tokens.
 
 A corpus has as many shingles as words, so they cross the network as packed arrays and not as a row each.
 """
@@ -35,7 +35,7 @@ _COMMON_HOLDERS, _COMMON_SHARE = 1000, 2**-20
 _REPORTED_HOLDERS = 4
 
 _PARCEL = "bucket int, set_keys binary, lengths binary, entries binary"
-_SET_KEY = np.dtype([("digest", "<u8"), ("more_digest", "<u4"), ("size", "<u4")])
+_SET_KEY = np.dtype([("digest", "<u8"), ("size", "<u4")])
 _TOKEN = np.dtype([("token", "<i8"), ("holders", "<u4"), ("weight", "<u4")])
 
 
@@ -104,7 +104,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def _set_key(shingles: np.ndarray) -> bytes | None:
-    return xxhash.xxh3_128_digest(shingles)[:12] + len(shingles).to_bytes(4, "little") if len(shingles) else None
+    return xxhash.xxh3_64_digest(shingles) + len(shingles).to_bytes(4, "little") if len(shingles) else None
 
 
 def _take_census(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
