@@ -31,14 +31,14 @@ class WindowNetwork:
 
     Word ids rise with rarity. The softmax has two levels: its head chooses one of the first `shortlist` ids or one
     of `clusters` clusters, and that cluster's tail one of its `cluster_size` ids. The id after the last stands for
-    the outside of a text.
+    the outside of a text. The default sizes are small, so that training on every word stays affordable.
     """
 
     radius: int = 2
-    embedding_size: int = 16
-    hidden_size: int = 32
-    shortlist: int = 32
-    clusters: int = 32
+    embedding_size: int = 12
+    hidden_size: int = 16
+    shortlist: int = 16
+    clusters: int = 16
     cluster_size: int = 128
 
     @property
@@ -70,7 +70,7 @@ class WindowNetwork:
         around = np.delete(np.arange(-self.radius, self.radius + 1), self.radius)
         for start in range(0, len(order), STEP_WORDS):
             own = order[start : start + STEP_WORDS]
-            yield padded[places[own, None] + around], ids[own]
+            yield padded.take(around[:, None] + places[own]).T, ids[own]
 
     def log_probabilities(
         self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None = None
@@ -87,14 +87,14 @@ class WindowNetwork:
             back = _step_back(hidden, error, layers.head, slopes.head, slopes.head_bias)
         for number, rows in groups_of(np.maximum(cluster, -1).astype(np.int16)):
             if number >= 0:
-                own, tail = hidden[rows], layers.tails[number]
+                own, tail = hidden.take(rows, axis=0), layers.tails[number]
                 within, error = _softmax(own, tail, layers.tail_biases[number], member[rows], gradient is not None)
                 scores[rows] += within
                 if gradient is not None:
                     back[rows] += _step_back(own, error, tail, slopes.tails[number], slopes.tail_biases[number])
         if gradient is not None:
             back = _step_back(inputs, back * (1 - hidden**2), layers.hidden, slopes.hidden, slopes.hidden_bias)
-            cells = contexts.reshape(-1, 1).astype(np.intp) * self.embedding_size + np.arange(self.embedding_size)
+            cells = np.arange(layers.embedding.size).reshape(layers.embedding.shape).take(contexts, axis=0)
             np.add.at(slopes.embedding.reshape(-1), cells.ravel(), back.ravel())
         return scores
 
@@ -118,7 +118,7 @@ def _softmax(
     logits = inputs @ matrix
     logits += bias
     # Bounding the logits keeps their exponentials finite, and is cheaper than finding each row's largest.
-    np.clip(logits, -60, 60, out=logits)
+    logits.clip(-60.0, 60.0, out=logits)
     cells = np.arange(len(chosen)), chosen
     picked = logits[cells]
     totals = np.exp(logits, out=logits) @ np.ones_like(bias)
