@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from riskframe.llm.arrays import scramble
 from riskframe.llm.crf import INSIDE, OUTSIDE, UNLABELLED, word_features
 from riskframe.llm.words import Words
 
@@ -16,12 +17,14 @@ _WORTH_EXPLAINING = 0.25
 def infer_word_tags(words: Words, is_flagged: np.ndarray) -> np.ndarray:
     """Tag the words that explain why their documents are flagged.
 
-    Cues are words and affixes that side with the flagged documents more than chance would let any of so many. They
-    are picked greedily, so words that merely accompany a better cue, as in near copies, are passed over. Every word
-    that an unflagged document uses is outside, unless it is a cue in a flagged one. The rest stay unlabelled.
+    Cues are words and affixes that side with the flagged documents more than chance would let any of so many.
+    Near copies count as one document, and cues are picked greedily, so that words which merely accompany a better
+    cue are passed over. Every word that an unflagged document uses is outside, unless it is a cue in a flagged
+    one. The rest stay unlabelled.
     """
     size = len(words.forms)
-    docs, forms = np.divmod(np.unique(words.owners.astype(np.int64) * size + words.codes), max(size, 1))
+    families = _first_of_family(words, is_flagged)[words.owners]
+    docs, forms = np.divmod(np.unique(families * size + words.codes, return_counts=True)[0], max(size, 1))
     in_flagged = is_flagged[docs]
     against = np.bincount(forms[~in_flagged], minlength=size)
     is_cue = np.zeros(size, bool)
@@ -31,6 +34,17 @@ def infer_word_tags(words: Words, is_flagged: np.ndarray) -> np.ndarray:
     return np.where(is_cue[words.codes] & is_flagged[words.owners], INSIDE, tags).astype(np.int8)
 
 
+def _first_of_family(words: Words, is_flagged: np.ndarray) -> np.ndarray:
+    """For each document, the first that has its flag and its smallest hash of four words, as near copies tend to."""
+    hashes = np.zeros(len(words.codes), np.uint64)
+    for shift in range(4):
+        hashes = scramble(hashes + np.roll(words.codes, shift).astype(np.uint64) + 1)
+    smallest = np.full(len(is_flagged), np.iinfo(np.uint64).max)
+    np.minimum.at(smallest, words.owners, hashes)
+    _, first, family = np.unique(smallest ^ is_flagged, return_index=True, return_inverse=True)
+    return first[family]
+
+
 def _pick_cues(features: np.ndarray, docs: np.ndarray, forms: np.ndarray, against: np.ndarray) -> np.ndarray:
     """Which forms carry a chosen cue, given the pairs of flagged `docs` and their `forms`."""
     size = len(against)
