@@ -27,7 +27,7 @@ from riskframe.llm.documents import row_key, whole_text
 from riskframe.llm.tasks import map_partitions, text_chunks
 from riskframe.sources.workspace import materialize
 
-_BUCKET_SHINGLES = 2_000_000
+_BUCKET_SHINGLES = 3_000_000
 # A shingle is common if at least this many sets hold it, and if it makes up this share of all shingles. The
 # share bounds the broadcast list of common shingles, and the number of holders that meet in one task.
 _COMMON_HOLDERS, _COMMON_SHARE = 1000, 2**-20
@@ -138,7 +138,12 @@ def _merge_shingles(common: Broadcast, buckets: int, batches: Iterator[pa.Record
     if not len(shingles):
         return
     order = np.argsort(shingles)
-    owners, shingles = owners[order], shingles[order]
+    shingles = shingles[order]
+    # Most shingles occur once, so dropping them first keeps the working arrays small.
+    may_be_shared = np.pad(shingles[1:] == shingles[:-1], 1)
+    may_be_shared[np.searchsorted(shingles, common.value[0])] = True
+    may_be_shared = may_be_shared[:-1] | may_be_shared[1:]
+    owners, shingles = owners[order[may_be_shared]], shingles[may_be_shared]
     runs = arrays.run_offsets(shingles)
     distinct, found = shingles[runs[:-1]], np.diff(runs)
     reported = arrays.look_up(*common.value, distinct)
