@@ -17,13 +17,9 @@ from riskframe.operators.moments import Moments
 
 MAX_ITERATIONS = 300
 # A start has converged when the squared moves of its centres, in spreads, add up to no more than this.
-TOLERANCE = 1e-5
+TOLERANCE = 1e-4
 # A tolerance that only the noise of summing in another order can meet: no row has changed its cluster.
 NO_MOVEMENT = 1e-24
-# The bound on the grid summary that starts are drawn from, whatever the number of rows.
-SUMMARY_CELLS = 32**3
-# Each start is the best of this many k-means++ draws on the summary.
-_DRAWS_PER_START = 3
 
 
 class Clustering(NamedTuple):
@@ -102,29 +98,38 @@ def refine(
 
 
 def best_clusterings(
-    points: DataFrame, moments: dict[str, Moments], cluster_counts: Sequence[int], starts: int, seed: int
+    points: DataFrame, key: str, moments: dict[str, Moments], cluster_counts: Sequence[int], starts: int, seed: int
 ) -> dict[int, Clustering]:
     """For each cluster count, the best of `starts` runs on the standardised columns named in `moments`.
 
     A result has fewer clusters than asked for only if there are fewer distinct points.
     """
     space = Space(list(moments), [own.spread for own in moments.values()])
-    cells, weights = _summarise(points, moments)
-    counts, seeds = [], []
-    for count in cluster_counts:
-        random = np.random.default_rng([seed, count])
-        drawn = [_draw_start(cells / space.spreads, weights, count, random) for _ in range(starts)]
-        for start in np.unique(drawn, axis=0):
-            counts.append(count)
-            seeds.append(start * space.spreads)
-    results = refine(points, space, seeds)
+    drawn = draw_starts(points, key, space, max(cluster_counts), starts, seed)
+    results = refine(points, space, [centres[:count] for count in cluster_counts for centres in drawn])
     best = {}
-    for count in cluster_counts:
-        own = [result for other, result in zip(counts, results) if other == count]
+    for number, count in enumerate(cluster_counts):
+        own = results[number * starts : (number + 1) * starts]
         best[count] = _fill_up(points, space, min(own, key=lambda result: result.error), count)
     return best
 
 
+def draw_starts(points: DataFrame, key: str, space: Space, count: int, starts: int, seed: int) -> list[np.ndarray]:
+    """Up to `count` k-means++ centres for each start, drawn from all rows with one scan per centre.
+
+    The rows race with exponential times that are hashed from their `key` and divided by their squared distance
+    to the centres so far. The winner is thus drawn in proportion to that distance, however the rows are stored.
+    """
+    centres: list[list] = [[] for _ in range(starts)]
+    for number in range(count):
+        uniform = f"(shiftrightunsigned(xxhash64({seed}L, {number}, set_no, {quoted(key)}), 12) + 0.5D) / {2**52}"
+        time = F.expr(f"-ln({uniform}) / ifnull(squared_distance, 1)")
+        racing = space.assign_to_each(points, centres).where("ifnull(squared_distance, 1) > 0")
+        for start, *centre in racing.groupBy("set_no").agg(*[F.min_by(name, time) for name in space.columns]).collect():
+            centres[start].append(centre)
+    return [np.array(own, dtype=float) for own in centres]
+
+
 def _iterate(points: DataFrame, space: Space, starts: Sequence[np.ndarray]) -> list[Clustering]:
     assigned = space.assign_to_each(points, starts).groupBy("set_no", "slot")
     sums = assigned.agg(F.count("*"), F.sum("squared_distance"), *[F.avg(name) for name in space.columns])
@@ -137,44 +142,8 @@ def _iterate(points: DataFrame, space: Space, starts: Sequence[np.ndarray]) -> l
     return [Clustering(*own, max(0.0, float(error))) for *own, error in zip(starts, means, sizes, errors)]
 
 
-def _summarise(points: DataFrame, moments: dict[str, Moments]) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the rows of each cell of a grid that is fine near the mean and coarse in the tails."""
-    steps = int(SUMMARY_CELLS ** (1 / len(moments)) + 1e-9)
-    axes = []
-    for name, own in moments.items():
-        low, high = np.arcsinh((np.array([own.low, own.high]) - own.centre) / own.spread)
-        squeezed = f"asinh(({quoted(name)} - {double(own.centre)}) / {double(own.spread)})"
-        step = f"floor(({squeezed} - {double(low)}) * {double(steps / (high - low or 1))})"
-        axes.append(F.expr(f"greatest(0, least({steps - 1}, {step}))"))
-    grid = points.groupBy(axes).agg(F.count("*"), *[F.avg(quoted(name)) for name in moments])
-    cells = np.array(sorted(grid.collect()), dtype=float)[:, len(axes) :]
-    return cells[:, 1:], cells[:, 0]
-
-
-def _draw_start(cells: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """K-means++ centres, settled on the summary so that the rows themselves need only a few scans."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return np.square(cells[:, None] - centres[None]).sum(axis=2)
-
-    def draw() -> np.ndarray:
-        centres = random.choice(cells, size=1, p=weights / weights.sum())
-        while len(centres) < count and (errors := weights * distances(centres).min(axis=1)).any():
-            centres = np.vstack([centres, random.choice(cells, p=errors / errors.sum())])
-        for _ in range(MAX_ITERATIONS):
-            shares = weights * (distances(centres).argmin(axis=1) == np.arange(len(centres))[:, None])
-            sizes = shares.sum(axis=1, keepdims=True)
-            previous, centres = centres, np.divide(shares @ cells, sizes, out=centres.copy(), where=sizes > 0)
-            if np.array_equal(previous, centres):
-                break
-        return centres
-
-    best = min((draw() for _ in range(_DRAWS_PER_START)), key=lambda own: weights @ distances(own).min(axis=1))
-    return best[np.lexsort(best.T)]
-
-
 def _fill_up(points: DataFrame, space: Space, result: Clustering, count: int) -> Clustering:
-    """Add centres at the farthest row while clusters are lacking, as when the grid merged distinct points."""
+    """Add centres at the farthest row while clusters are lacking, as when one ran empty on the way."""
     result = result.without_empty_clusters()
     while len(result.sizes) < count:
         remoteness = F.array_min(space.distances(result.means))

@@ -105,14 +105,14 @@ def fit_segmentations(
     rfm: DataFrame, cluster_counts: Sequence[int], starts: int = 10, seed: int = SEED
 ) -> dict[int, Segmentation]:
     """K-means on the standardised measures for each count, with ids from 0 by rising engagement."""
-    points = with_time(rfm).select(*MEASURES)
+    points = with_time(rfm).select(CUSTOMER, *MEASURES)
     found = column_moments(points, MEASURES)
     if not found:
         return dict.fromkeys(cluster_counts, Segmentation())
     moments = {name: found[name] for name in MEASURES}
     spreads = tuple(own.spread for own in moments.values())
     fitted = {}
-    for count, result in kmeans.best_clusterings(points, moments, cluster_counts, starts, seed).items():
+    for count, result in kmeans.best_clusterings(points, CUSTOMER, moments, cluster_counts, starts, seed).items():
         ordered = sorted(_segments(range(count), result), key=lambda segment: segment.engagement)
         numbered = tuple(replace(segment, cluster_id=number) for number, segment in enumerate(ordered))
         fitted[count] = Segmentation(numbered, spreads, result.error)

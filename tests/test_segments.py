@@ -2,6 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from riskframe.operators import kmeans
 from riskframe.operators.customers import measure_rfm, with_engagement
 from riskframe.operators.segments import fit_segmentation
 from riskframe.plans import segments, segments_sql
@@ -55,6 +56,24 @@ def test_three_clusters_are_near_optimal_and_numbered_by_engagement(spark, data_
     assert (found.is_high_risk == (found.cluster_no == 0)).all()
 
 
+def test_ten_starts_of_real_customers_compete_on_the_rows(spark, medium_dir, monkeypatch):
+    refine, handed = kmeans.refine, []
+    monkeypatch.setattr(kmeans, "refine", lambda *arguments: handed.extend(arguments[2]) or refine(*arguments))
+    measures, _ = measure_rfm(read_transactions(spark, medium_dir))
+    fit_segmentation(measures)
+    assert len({start.tobytes() for start in handed}) == 10
+    assert {tuple(centre) for start in handed for centre in start} <= set(measures.select(MEASURES).collect())
+
+
+def test_a_centre_is_drawn_in_proportion_to_its_squared_distance(spark):
+    points = small_table(spark, enumerate([0.0] * 198 + [1.0, 2.0]), "name long, x double")
+    space = kmeans.Space(["x"], [1.0])
+    starts = np.array(kmeans.draw_starts(points, "name", space, count=2, starts=1000, seed=1))[:, :, 0]
+    assert (starts[starts[:, 0] == 0, 1] == 2).mean() == pytest.approx(4 / 5, abs=0.04)
+    again = kmeans.draw_starts(points.repartition(5), "name", space, count=2, starts=1000, seed=1)
+    np.testing.assert_array_equal(np.array(again)[:, :, 0], starts)
+
+
 def test_every_cluster_count_is_near_optimal(spark, data_dir, rfm, tmp_path):
     found = segments.cluster_count_sweep(spark, data_dir, str(tmp_path)).toPandas()
     points = pd.DataFrame(brute_force.standardised(rfm.to_numpy(float)), rfm.index)
