@@ -1,6 +1,8 @@
 """The stored table of current transactions, and customer tables that are kept in step with it."""
 
-from collections.abc import Callable, Sequence
+import hashlib
+import json
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +10,13 @@ from pyspark.sql import functions as F
 from riskframe.operators.joins import lookup_join
 from riskframe.operators.rows import last_per_key
 from riskframe.schema import CUSTOMER, FIELD_TYPES, FIELDS, LONG, ORDER, TEXT, TRANSACTION, UTC_TIME, struct_of
-from riskframe.sources.versioned import KeyedTable
+from riskframe.sources import files
+from riskframe.sources.versioned import REMOVED, KeyedTable
 from riskframe.sources.workspace import materialize
 
+# Each stored row names the customer of the row that it replaced, so a summary learns who lost a row without a scan.
+_REPLACED, _FORMER = "replaced", struct_of(customer_id=TEXT)
+
 
 def _precedence() -> Column:
     return F.struct((F.col("origin") == "feed").alias("is_feed"), "arrived_at", ORDER)
@@ -25,58 +31,105 @@ class Ledger:
     """One row per transaction id. The feed beats the history, then the later arrival, then the later row.
 
     A stored row is replaced only by one that beats it, so merging a feed twice, or in pieces in any order,
-    gives the same table. Only `fields` are kept, so a ledger that serves one summary can stay narrow.
+    gives the same table. Only the customer and `fields` are kept, so a ledger that serves one summary can stay
+    narrow. A merge reads only the `buckets` that its ids fall into; an existing ledger keeps its number of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fields: Sequence[str] = FIELDS):
-        kept = {name: FIELD_TYPES[name] for name in (TRANSACTION, *fields)}
-        schema = struct_of(**kept, origin=TEXT, row_order=LONG, arrived_at=UTC_TIME)
-        self.table = KeyedTable(spark, path, schema, TRANSACTION)
-
-    def load_history(self, history: DataFrame) -> None:
-        """Store the history as the first version, unless there is one."""
-        undated = history.withColumn("arrived_at", F.lit(None).cast(UTC_TIME))
-        self.table.upsert(self._winners(undated, "history"), version=1)
+    def __init__(self, spark: SparkSession, path: str, fields: Sequence[str] = FIELDS, buckets: int = 16):
+        self.spark, self.path = spark, path
+        kept = {name: FIELD_TYPES[name] for name in FIELDS if name in (TRANSACTION, CUSTOMER, *fields)}
+        self.fields = list(kept)
+        schema = struct_of(**kept, origin=TEXT, row_order=LONG, arrived_at=UTC_TIME, replaced=_FORMER)
+        if chosen := files.matching(spark, f"{path}/_BUCKETS_*"):
+            buckets = int(chosen[0].rpartition("_")[2])
+        else:
+            files.mark(spark, f"{path}/_BUCKETS_{buckets}")
+        self.table = KeyedTable(spark, path, schema, TRANSACTION, buckets=buckets)
+
+    def read(self) -> DataFrame:
+        """The current transactions, each with its `origin` and its `row_order` there."""
+        return self.table.read().select(*self.fields, "origin", ORDER)
+
+    def load_history(self, history: DataFrame, identity: Mapping | None = None) -> None:
+        """Make the ledger's history equal `history`, wherever the feed has not overruled it.
+
+        That compares it with the whole ledger, unless `identity` describes the same input as at the last call.
+        """
+        marker, digest = f"{self.path}/_HISTORY", hashlib.sha256(json.dumps(identity).encode()).digest()
+        if identity and files.exists(self.spark, marker) and files.read_bytes(self.spark, marker) == digest:
+            return
+        files.mark(self.spark, marker)
+        winners = self._winners(history.withColumn("arrived_at", F.lit(None).cast(UTC_TIME)), "history")
+        self.table.upsert(self._history_changes(winners) if self.table.version() else winners)
+        files.write_bytes(self.spark, marker, digest)
 
     def merge(self, feed: DataFrame, version: int | None = None) -> None:
-        """Upsert the new and corrected transactions of `feed`. Only four columns of the stored rows are read."""
+        """Upsert the new and corrected transactions of `feed`."""
         arrivals = self._winners(feed, "feed")
         if self.table.version():
             arrivals = materialize(arrivals)
             rivals = (
-                self.table.read()
+                self.table.read(near=arrivals)
                 .join(arrivals, TRANSACTION, "left_semi")
-                .select(TRANSACTION, _precedence().alias("stored"))
+                .select(TRANSACTION, F.struct(CUSTOMER).alias(_REPLACED), _precedence().alias("stored"))
             )
             beats_stored = F.col("stored").isNull() | (_precedence() > F.col("stored"))
-            arrivals = arrivals.join(rivals, TRANSACTION, "left").where(beats_stored)
+            arrivals = arrivals.drop(_REPLACED).join(rivals, TRANSACTION, "left").where(beats_stored)
         self.table.upsert(arrivals, version)
 
+    def _history_changes(self, winners: DataFrame) -> DataFrame:
+        row = F.struct(*winners.drop(_REPLACED).columns)
+        former = F.when(F.isnotnull("old"), F.struct(F.col("old")[CUSTOMER].alias(CUSTOMER)))
+        return (
+            winners.select(TRANSACTION, row.alias("new"))
+            .join(self.table.read().select(TRANSACTION, row.alias("old")), TRANSACTION, "full")
+            .where("NOT old.origin <=> 'feed' AND NOT new <=> old")
+            .withColumn("row", F.coalesce("new", "old"))
+            .select("row.*", former.alias(_REPLACED), F.isnull("new").alias(REMOVED))
+        )
+
     def _winners(self, rows: DataFrame, origin: str) -> DataFrame:
-        identified = rows.where(F.col(TRANSACTION).isNotNull()).withColumn("origin", F.lit(origin))
+        identified = rows.where(F.col(TRANSACTION).isNotNull())
+        identified = identified.withColumns({"origin": F.lit(origin), _REPLACED: F.lit(None).cast(_FORMER)})
         return last_per_key(identified.select(self.table.schema.names), TRANSACTION, _precedence())
 
 
 class CustomerView:
     """A stored table of one row per customer, computed from a ledger by `summarise`.
 
-    Its versions are the ledger's, so after a stop between the two writes `refresh` simply catches up.
+    It keeps its own copy of the ledger's fields, filed by customer, so a refresh reads only the ledger's changes and
+    the buckets of the customers they affect. Its versions are the ledger's, so after a stop between two writes
+    `refresh` simply catches up.
     """
 
     def __init__(self, ledger: Ledger, path: str, summarise: Callable[[DataFrame], DataFrame]):
-        self.source, self.summarise = ledger.table, summarise
-        empty = summarise(self.source.read(0))
-        self.table = KeyedTable(empty.sparkSession, path, empty.schema, CUSTOMER)
+        self.source, self.fields, self.summarise = ledger.table, ledger.fields, summarise
+        empty = self.source.read(0)
+        self.table = KeyedTable(ledger.spark, path, summarise(empty).schema, CUSTOMER)
+        schema, buckets = self._entries(empty).schema, self.source.buckets
+        self._copy = KeyedTable(ledger.spark, f"{path}/entries", schema, "entry", buckets=buckets, bucket_by=CUSTOMER)
 
     def refresh(self) -> None:
         """Recompute just the customers who gained or lost a row, and remove those left without any."""
         done, target = self.table.version(), self.source.version()
         if done >= target:
             return
-        transactions, affected = self.source.read(target), None
-        if done:
-            changed = self.source.upserted_since(done)
-            replaced = self.source.read(done).join(changed, TRANSACTION, "left_semi")
-            affected = materialize(changed.select(CUSTOMER).union(replaced.select(CUSTOMER)).distinct())
-            transactions = lookup_join(transactions, affected, CUSTOMER, "left_semi")
+        if (copied := self._copy.version()) < target:
+            self._copy.upsert(self._moves(copied) if copied else self._entries(self.source.read(target)), target)
+        if not done:
+            self.table.upsert(self.summarise(self._copy.read()), target)
+            return
+        affected = materialize(self._copy.changes_since(done).select(CUSTOMER).distinct())
+        transactions = lookup_join(self._copy.read(near=affected), affected, CUSTOMER, "left_semi")
         self.table.upsert(self.summarise(transactions), target, scope=affected)
+
+    def _entries(self, rows: DataFrame, *more: str) -> DataFrame:
+        return rows.select(F.to_json(F.array(CUSTOMER, TRANSACTION)).alias("entry"), *self.fields, *more)
+
+    def _moves(self, version: int) -> DataFrame:
+        """The ledger's changes as entries. A row that changed hands is also removed from its former customer."""
+        changes = self.source.changes_since(version)
+        former = F.col(_REPLACED)[CUSTOMER]
+        left = changes.where(F.isnotnull(_REPLACED) & ~former.eqNullSafe(F.col(CUSTOMER)))
+        moves = changes.unionByName(left.withColumns({CUSTOMER: former, REMOVED: F.lit(True)}))
+        return last_per_key(self._entries(moves, REMOVED, "version"), "entry", F.col("version"))

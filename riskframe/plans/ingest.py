@@ -9,9 +9,10 @@ from riskframe.operators import csv_text
 from riskframe.operators.customers import summarise_amounts
 from riskframe.operators.ledger import CustomerView, Ledger, without_id
 from riskframe.schema import CUSTOMER, FIELDS, ORDER
+from riskframe.sources import files
 from riskframe.sources.csv_files import read_csv, read_lines
 from riskframe.sources.outputs import JobOutput
-from riskframe.sources.tables import across_cores, read_feed, read_table, read_transactions
+from riskframe.sources.tables import across_cores, read_feed, read_table, read_transactions, table_path
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +24,11 @@ def _well_formed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.where("is_well_formed").select("line_id", *FIELDS)
 
 
+def _load_history(spark: SparkSession, data_dir: str, ledger: Ledger) -> None:
+    history = read_transactions(spark, data_dir)
+    ledger.load_history(history, files.describe(spark, table_path(data_dir, "raw_transactions")))
+
+
 def ingest_transaction_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
 ) -> DataFrame:
@@ -74,9 +80,9 @@ def merge_transaction_feed(spark: SparkSession, data_dir: str, output_dir: str |
     history, feed = read_transactions(spark, data_dir), read_feed(spark, data_dir)
     refused = without_id(feed.unionByName(history, allowMissingColumns=True))
     ledger = Ledger(spark, output.path("ledger"))
-    side_by_side(spark, [partial(ledger.load_history, history), partial(output.table, "quarantine", refused)])
+    side_by_side(spark, [partial(_load_history, spark, data_dir, ledger), partial(output.table, "quarantine", refused)])
     ledger.merge(feed)
-    return ledger.table.read().drop("arrived_at")
+    return ledger.read()
 
 
 def refresh_customer_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -84,7 +90,7 @@ def refresh_customer_stats(spark: SparkSession, data_dir: str, output_dir: str |
     output = JobOutput(spark, "refresh_customer_stats", output_dir)
     ledger = Ledger(spark, output.path("amounts"), [CUSTOMER, "amount"])
     customers = CustomerView(ledger, output.path("customer_stats"), summarise_amounts)
-    ledger.load_history(read_transactions(spark, data_dir))
+    _load_history(spark, data_dir, ledger)
     customers.refresh()
     ledger.merge(read_feed(spark, data_dir))
     customers.refresh()

@@ -11,7 +11,7 @@ from riskframe.sources import files
 from riskframe.sources.tables import read_feed, read_transactions, small_table
 from riskframe.sources.versioned import KeyedTable
 from riskframe.sources.workspace import shared_folder
-from tests.made_up import START, as_arrow, odd_tables, payment
+from tests.made_up import START, add_file, as_arrow, odd_tables, payment
 from tests.support import assert_same_rows, run_sql
 
 SCHEMA = struct_of(name=TEXT, figure=LONG)
@@ -44,9 +44,9 @@ def test_merging_in_pieces_in_any_order_gives_the_same_ledger(spark, odd_dir, tm
     for piece in ("hour(arrived_at) = 3", "hour(arrived_at) < 3", "hour(arrived_at) = 1"):
         ledger.merge(feed.where(piece))
     customers.refresh()
-    assert_same_rows(ledger.table.read().drop("arrived_at"), run_sql(ingest_sql.MERGE_TRANSACTION_FEED, odd_dir))
+    assert_same_rows(ledger.read(), run_sql(ingest_sql.MERGE_TRANSACTION_FEED, odd_dir))
     assert_same_rows(customers.table.read(), run_sql(ingest_sql.REFRESH_CUSTOMER_STATS, odd_dir))
-    assert ledger.table.upserted_since(3).count() == 0
+    assert ledger.table.changes_since(3).count() == 0
 
 
 def test_a_correction_moves_money_and_only_affected_customers_are_rewritten(spark, tmp_path):
@@ -60,7 +60,43 @@ def test_a_correction_moves_money_and_only_affected_customers_are_rewritten(spar
     ledger.merge(feed(payment(1, "rightful", 7.0, arrived_at=START + timedelta(days=1))))
     customers.refresh()
     assert {row[0]: row[1] for row in customers.table.read().collect()} == {"rightful": 8.0, "bystander": 2.0}
-    assert [row.customer_id for row in customers.table.upserted_since(1).collect()] == ["rightful"]
+    rewritten = customers.table.changes_since(1).select("customer_id", "is_removed")
+    assert dict(rewritten.collect()) == {"rightful": False, "mistaken": True}
+
+
+@pytest.mark.parametrize("job", [ingest.merge_transaction_feed, ingest.refresh_customer_stats])
+def test_a_rerun_after_the_history_changed_equals_a_fresh_run(spark, tmp_path, job):
+    kept, overruled = payment(1, "kept", 1.0), payment(2, "overruled", 2.0)
+    histories = {
+        "before": [kept, overruled, payment(3, "deleted", 3.0), payment(4, None, 4.0)],
+        "after": [kept, {**overruled, "amount": 9.0}, payment(4, "corrected", 5.0), payment(5, "added", 6.0)],
+    }
+    for name, history in histories.items():
+        add_file(tmp_path / name, "transaction_feed", [payment(2, "from the feed", 7.0)])
+        data_dir = add_file(tmp_path / name, "raw_transactions", history)
+        result = job(spark, data_dir, str(tmp_path / "output"))
+    assert_same_rows(result, run_sql(getattr(ingest_sql, job.__name__.upper()), data_dir))
+
+
+def test_a_small_batch_reads_only_its_buckets(spark, tmp_path):
+    def feed(*payments):
+        return spark.createDataFrame(as_arrow("transaction_feed", payments), TABLES["transaction_feed"])
+
+    ledger = Ledger(spark, str(tmp_path / "ledger"), ["amount"], buckets=8)
+    customers = CustomerView(ledger, str(tmp_path / "customers"), summarise_amounts)
+    ledger.merge(feed(*(payment(number, f"c{number % 50}", 1.0) for number in range(100))))
+    customers.refresh()
+    # Every other bucket is damaged on purpose, so that reading it would fail.
+    of_id, of_customer = spark.sql("SELECT pmod(hash('t7'), 8), pmod(hash('c7'), 8)").first()
+    for table, needed in (("ledger", of_id), ("customers/entries", of_customer)):
+        others = [part for part in (tmp_path / table).rglob("part-*") if part.parent.name != f"bucket_no={needed}"]
+        assert len(others) == 7
+        for part in others:
+            part.write_text("damaged")
+
+    Ledger(spark, str(tmp_path / "ledger"), ["amount"]).merge(feed(payment(7, "c7", 5.0, arrived_at=START + timedelta(1))))
+    customers.refresh()
+    assert {row[0]: row[1] for row in customers.table.read().collect()} == {f"c{n}": 2.0 for n in range(50)} | {"c7": 6.0}
 
 
 def test_a_stop_in_mid_merge_leaves_the_earlier_ledger_and_a_rerun_completes_it(spark, odd_dir, tmp_path, monkeypatch):
@@ -74,7 +110,7 @@ def test_a_stop_in_mid_merge_leaves_the_earlier_ledger_and_a_rerun_completes_it(
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(files, "mark", stop_before_committing_changes)
         ingest.merge_transaction_feed(spark, odd_dir, str(tmp_path))
-    assert list(tmp_path.glob("ledger/changes/*/part-*"))
+    assert list(tmp_path.glob("ledger/changes/*/*/part-*"))
     assert Ledger(spark, str(tmp_path / "ledger")).table.read().select("origin").distinct().collect() == [("history",)]
 
     merged = ingest.merge_transaction_feed(spark, odd_dir, str(tmp_path))
