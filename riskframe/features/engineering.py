@@ -25,66 +25,83 @@ from riskframe.schema import CATEGORIES, CUSTOMER, FEATURES, FRAUD, MONEY, ORDER
 from riskframe.sources.workspace import materialize
 
 INPUT_COLUMNS = (CUSTOMER, *CATEGORIES, *MONEY, START_TIME)
-_ROW_FEATURES = (*CATEGORIES, *MONEY, *CALENDAR_FIELDS)
 
 
 @dataclass(eq=False)
 class FeatureModel(Step):
-    """Turns the input columns into the 15 features, none of them null. Other columns pass through."""
+    """Turns the input columns into the features, none of them null. Other columns pass through."""
 
     customers: CustomerStatsModel
     imputer: ModeImputerModel
     encoder: WoeEncoderModel
     scaler: ScalerModel
+    inputs: Sequence[str] = INPUT_COLUMNS
+    features: Sequence[str] = FEATURES
+    time: str = START_TIME
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        require_columns(rows, INPUT_COLUMNS, "the transaction table")
-        for step in (self.customers, CalendarFields(), self.imputer, self.encoder, self.scaler):
+        require_columns(rows, self.inputs, "the transaction table")
+        for step in (self.customers, CalendarFields(self.time), self.imputer, self.encoder, self.scaler):
             rows = step.transform(rows)
         return rows
 
     def feature_table(self, rows: DataFrame, keep: Sequence[str] = (ORDER,)) -> DataFrame:
         """Just `keep`, the customer and the features in model order: no other id and no target."""
-        narrow = keep_columns(rows, [*keep, *INPUT_COLUMNS])
-        return self.transform(narrow).select(*keep, CUSTOMER, *FEATURES)
+        narrow = keep_columns(rows, [*keep, *self.inputs])
+        return self.transform(narrow).select(*keep, self.customers.key, *self.features)
 
 
 @dataclass(eq=False)
 class FeatureBuilder(Learner):
     """Learns customer statistics, modes, weights of evidence against `target`, and scaling.
 
+    The statistics are those of `amount` per `key`. The features are these, the calendar fields of `time`, the
+    `categories`, `amount` itself and the other `numbers`. The defaults give the 15 model features.
+
     The result equals fitting those steps one after the other, which would take four scans and a join. Here
     the transactions are scanned twice and never joined: once into customers and once into value counts.
     Every later statistic is a weighted one over those two summaries.
     """
 
     target: str = FRAUD
+    key: str = CUSTOMER
+    amount: str = "amount"
+    time: str = START_TIME
+    categories: Sequence[str] = CATEGORIES
+    numbers: Sequence[str] = ("transaction_value",)
 
     def _fit(self, rows: DataFrame) -> FeatureModel:
-        require_columns(rows, [*INPUT_COLUMNS, self.target], "the transaction table")
+        inputs = (self.key, *self.categories, self.amount, *self.numbers, self.time)
+        require_columns(rows, [*inputs, self.target], "the transaction table")
         (customers, customer_values), (imputer, encoder, row_values) = side_by_side(
             rows.sparkSession, [lambda: self._fit_customers(rows), lambda: self._fit_row_features(rows)]
         )
         moments = weighted_moments(customer_values.unionByName(row_values))
-        return FeatureModel(customers, imputer, encoder, ScalerModel.from_moments(FEATURES, moments, missing=0.0))
+        made = (*self._row_features(), *AMOUNT_STATISTICS)
+        features = [name for name in dict.fromkeys((*FEATURES, *made)) if name in made]
+        scaler = ScalerModel.from_moments(features, moments, missing=0.0)
+        return FeatureModel(customers, imputer, encoder, scaler, inputs, features, self.time)
+
+    def _row_features(self) -> tuple[str, ...]:
+        return (*self.categories, self.amount, *self.numbers, *CALENDAR_FIELDS)
 
     def _fit_customers(self, rows: DataFrame) -> tuple[CustomerStatsModel, DataFrame]:
         """The customer step, and how many transactions it gives each value of each statistic."""
-        grouped = amounts_by_customer(rows).groupBy(CUSTOMER)
+        grouped = amounts_by_customer(rows, self.key, self.amount).groupBy(self.key)
         customers = materialize(grouped.agg(*amount_statistics(), F.count("*").alias("row_count")))
-        values = long_numbers(customers, AMOUNT_STATISTICS, keep=[CUSTOMER, "row_count"]).selectExpr(
-            "column_name", f"IF({CUSTOMER} IS NULL, 0, value) AS value", "row_count"
+        values = long_numbers(customers, AMOUNT_STATISTICS, keep=[self.key, "row_count"]).selectExpr(
+            "column_name", f"IF({self.key} IS NULL, 0, value) AS value", "row_count"
         )
-        return CustomerStatsModel(known_customers(customers).drop("row_count")), values
+        return CustomerStatsModel(known_customers(customers, self.key).drop("row_count"), self.key), values
 
     def _fit_row_features(self, rows: DataFrame) -> tuple[ModeImputerModel, WoeEncoderModel, DataFrame]:
         """The imputer and the encoder, and how many transactions they give each value of each feature."""
-        counts = materialize(value_counts(CalendarFields().transform(rows), _ROW_FEATURES, self.target))
-        imputer = ModeImputer(_ROW_FEATURES).fit_counts(counts)
+        counts = materialize(value_counts(CalendarFields(self.time).transform(rows), self._row_features(), self.target))
+        imputer = ModeImputer(self._row_features()).fit_counts(counts)
         filled = imputer.fill_counts(counts)
-        encoder = WoeEncoder(CATEGORIES, self.target)
+        encoder = WoeEncoder(self.categories, self.target)
         weights = encoder.weigh(filled)
-        numbers = filled.where(~F.col("column_name").isin(*CATEGORIES))
+        numbers = filled.where(~F.col("column_name").isin(*self.categories))
         values = numbers.selectExpr("column_name", "number AS value", "row_count").unionByName(
             weights.selectExpr("column_name", "weight AS value", "row_count")
         )

@@ -56,32 +56,39 @@ def money_flows(transactions: DataFrame, key: str = CUSTOMER, amount: str = "amo
     )
 
 
-def events(transactions: DataFrame) -> DataFrame:
-    """What each transaction adds to its customer's `last_time`, `frequency` and `monetary` value."""
-    require_columns(transactions, [CUSTOMER, TRANSACTION, START_TIME, "amount"])
+def events(
+    transactions: DataFrame,
+    key: str = CUSTOMER,
+    transaction: str = TRANSACTION,
+    time: str = START_TIME,
+    amount: str = "amount",
+) -> DataFrame:
+    """What each transaction adds to the `last_time`, `frequency` and `monetary` value of its `customer_id`."""
+    require_columns(transactions, [key, transaction, time, amount])
     return transactions.select(
-        CUSTOMER,
-        utc_time(transactions.schema[START_TIME]).alias("last_time"),
-        F.col(TRANSACTION).isNotNull().cast("long").alias("frequency"),
-        F.greatest(as_number("amount"), F.lit(0.0)).alias("monetary"),
+        F.col(key).alias(CUSTOMER),
+        utc_time(transactions.schema[time]).alias("last_time"),
+        F.col(transaction).isNotNull().cast("long").alias("frequency"),
+        F.greatest(as_number(amount), F.lit(0.0)).alias("monetary"),
     )
 
 
+def activity_totals() -> list[Column]:
+    """The aggregates that combine `events`, or activity that is already partly combined."""
+    return [F.max("last_time").alias("last_time"), *(F.sum(name).alias(name) for name in ("frequency", "monetary"))]
+
+
 def add_up_activity(parts: DataFrame, *keys: Column | str) -> DataFrame:
-    """Combine `events`, or activity that is already partly combined, by `keys`."""
-    return parts.groupBy(*keys).agg(
-        F.max("last_time").alias("last_time"),
-        F.sum("frequency").alias("frequency"),
-        F.sum("monetary").alias("monetary"),
-    )
+    return parts.groupBy(*keys).agg(*activity_totals())
 
 
-def activity(transactions: DataFrame) -> DataFrame:
+def activity(transactions: DataFrame, **columns: str) -> DataFrame:
     """Per customer, the latest readable time, the rows with a transaction id, and the sum of debits.
 
-    Rows without a customer form a group too, because their times count towards the snapshot.
+    Rows without a customer form a group too, because their times count towards the snapshot. `columns` names
+    the input columns as for `events`.
     """
-    return add_up_activity(events(transactions), CUSTOMER)
+    return add_up_activity(events(transactions, **columns), CUSTOMER)
 
 
 def snapshot() -> Column:
@@ -97,15 +104,17 @@ def snapshot_time(customers: DataFrame) -> str | None:
 def with_recency(customers: DataFrame, moment: str | None) -> DataFrame:
     """Known customers' activity with `recency` in whole days before `moment`; null without a time."""
     recency = whole_days(F.col("last_time"), time_literal(moment))
-    return known_customers(customers).withColumn("recency", recency).select(CUSTOMER, "last_time", *MEASURES)
+    others = customers.drop(CUSTOMER, "last_time").columns
+    return known_customers(customers).select(CUSTOMER, "last_time", recency.alias("recency"), *others)
 
 
-def measure_rfm(transactions: DataFrame) -> tuple[DataFrame, str | None]:
+def measure_rfm(transactions: DataFrame, **columns: str) -> tuple[DataFrame, str | None]:
     """Each customer's recency, frequency and monetary value, and the snapshot time.
 
-    The transactions are scanned once, and the result is cheap to read again.
+    The transactions are scanned once, and the result is cheap to read again. `columns` names the input columns
+    as for `events`.
     """
-    customers = materialize(activity(transactions))
+    customers = materialize(activity(transactions, **columns))
     moment = snapshot_time(customers)
     return with_recency(customers, moment).drop("last_time"), moment
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.features.base import Step
-from riskframe.features.engineering import INPUT_COLUMNS
 from riskframe.features.screening import OutlierScreen
 from riskframe.operators.customers import activity, snapshot_time, with_recency
 from riskframe.operators.ledger import CustomerView, Ledger
@@ -69,7 +68,7 @@ def stream_score_transactions(
         scores.append(model.transform(features), number)
 
     feed = read_stream(spark, data_dir, "transaction_feed", pace)
-    run(feed.select(ORDER, TRANSACTION, *INPUT_COLUMNS), write, output, pace)
+    run(feed.select(ORDER, TRANSACTION, *steps.inputs), write, output, pace)
     return scores.read()
 
 
