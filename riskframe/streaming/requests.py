@@ -3,8 +3,6 @@
 Scores come from the saved forest, or from the trained model at `model_path`. It is loaded once, at the start.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,33 +13,27 @@ from riskframe.operators import requests
 from riskframe.operators.requests import REQUEST
 from riskframe.operators.rows import last_per_key
 from riskframe.plans.inputs import read_serving_model
-from riskframe.schema import CUSTOMER, PROBABILITY
+from riskframe.schema import CUSTOMER, FEATURES, PROBABILITY
 from riskframe.sources.outputs import JobOutput
 from riskframe.sources.versioned import AppendTable, KeyedTable
 from riskframe.streaming.runner import CATCH_UP, Pace, read_stream, run
 
 
-def _scored_requests(spark: SparkSession, data_dir: str, pace: Pace, model_path: str | None) -> DataFrame:
-    """Every delivery with its verdict, and a `risk_probability` if it is valid."""
-    model = read_serving_model(spark, data_dir, model_path)
-    scored = model.transform(requests.validate(read_stream(spark, data_dir, "scoring_requests", pace)))
-    probability = F.when(F.col("is_valid"), F.col(PROBABILITY)).alias(PROBABILITY)
-    return scored.select(REQUEST, "received_at", "is_valid", "body", "bad_fields", CUSTOMER, probability)
-
-
-def _first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Pass each request on once, however late or often it comes again.
+def _checked_requests(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+    """The deliveries with their verdicts, less those that repeat another of the same Arrow batch.
 
-    Streaming deduplication has no map-side step. Copies are therefore thinned out within each Arrow batch
-    first, so that a flood of one request does not pile up in one task.
+    Streaming deduplication has no map-side step, so a flood of one request would otherwise pile up in one task.
+    Only the ids go through Python for this.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first = np.unique(batch[REQUEST].to_numpy(), return_index=True)
-            yield batch.take(first)
+    @F.arrow_udf("boolean")
+    def is_first(ids: pa.Array) -> pa.Array:
+        flags = np.zeros(len(ids), bool)
+        flags[np.unique(ids.to_numpy(zero_copy_only=False), return_index=True)[1]] = True
+        return pa.array(flags)
 
-    return requests.once_per_request(deliveries.mapInArrow(thin_out, deliveries.schema))
+    deliveries = read_stream(spark, data_dir, "scoring_requests", pace)
+    return requests.validate(deliveries.where(is_first.asNondeterministic()(REQUEST)))
 
 
 def _keep_current(updates: DataFrame, name: str, key: str, output: JobOutput, pace: Pace) -> DataFrame:
@@ -60,11 +52,11 @@ def score_requests_stream(
 ) -> DataFrame:
     """Validate and score requests as they arrive, appending each once to `predictions` or to `quarantine`."""
     output = JobOutput(spark, "score_requests_stream", output_dir)
-    stream = _first_deliveries(_scored_requests(spark, data_dir, pace, model_path))
+    model = read_serving_model(spark, data_dir, model_path)
+    stream = requests.once_per_request(_checked_requests(spark, data_dir, pace))
 
     def predicted(rows: DataFrame) -> DataFrame:
-        prediction = predicted_class(PROBABILITY).alias("prediction")
-        return rows.where("is_valid").select(REQUEST, CUSTOMER, PROBABILITY, prediction)
+        return model.transform(requests.accepted(rows)).select(REQUEST, CUSTOMER, PROBABILITY, "prediction")
 
     predictions = AppendTable(spark, output.path("predictions"), predicted(stream).schema)
     quarantine = AppendTable(spark, output.path("quarantine"), requests.rejected(stream).schema)
@@ -86,7 +78,8 @@ def stream_latest_risk(
     model_path: str | None = None,
 ) -> DataFrame:
     """Keep each customer's latest risk score current in `latest_risk`; an older request never replaces a newer."""
-    valid = _scored_requests(spark, data_dir, pace, model_path).where("is_valid")
+    model = read_serving_model(spark, data_dir, model_path)
+    valid = model.transform(requests.accepted(_checked_requests(spark, data_dir, pace)))
     latest = last_per_key(
         valid.select(CUSTOMER, REQUEST, "received_at", PROBABILITY), CUSTOMER, F.struct("received_at", REQUEST)
     )
@@ -101,9 +94,12 @@ def stream_request_health(
     model_path: str | None = None,
 ) -> DataFrame:
     """Keep volume, rejections and predicted risk per hour current in `hourly`, revising hours for late requests."""
-    deliveries = _scored_requests(spark, data_dir, pace, model_path)
+    model = read_serving_model(spark, data_dir, model_path)
+    firsts = requests.once_per_request(_checked_requests(spark, data_dir, pace).drop("body"))
+    # Invalid requests are counted but not scored: a model passes over rows whose features are null.
+    features = {name: F.when(F.col("is_valid"), F.col(name)) for name in FEATURES}
     hours = (
-        _first_deliveries(deliveries.select(REQUEST, "received_at", "is_valid", PROBABILITY))
+        model.transform(firsts.withColumns(features))
         .groupBy(F.window("received_at", "1 hour").start.alias("hour_start"))
         .agg(
             F.count("*").alias("request_count"),

@@ -10,7 +10,7 @@ from riskframe.schema import TABLES
 from riskframe.sources import files
 from riskframe.sources.outputs import JobOutput
 from riskframe.sources.tables import nan_as_null, read_table, table_path
-from riskframe.sources.workspace import cached, is_single_machine
+from riskframe.sources.workspace import cached
 
 # No row is ever too late for these jobs, so their state is never dropped and must not live on the heap.
 _STATE_SETTINGS = {
@@ -74,14 +74,10 @@ def run(
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Within the block, apply the state settings that the session leaves unset. A query keeps them once started."""
-    settings = dict(_STATE_SETTINGS)
-    if is_single_machine(spark):
-        # State partitions are never coalesced, and each one costs a store commit per batch.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
     try:
         for name in unset:
-            spark.conf.set(name, settings[name])
+            spark.conf.set(name, _STATE_SETTINGS[name])
         yield
     finally:
         for name in unset:
