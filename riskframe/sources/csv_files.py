@@ -1,5 +1,7 @@
 """CSV folders with a header, in the dialect where a quote inside a field is doubled."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,9 +21,6 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Spark reads both a bare empty field and the `nullValue` text as null. Setting the latter to Unicode
-# noncharacters keeps a quoted empty field as empty text.
-_NO_SUCH_TEXT = "\uffff\ufffe\uffff"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -38,8 +37,10 @@ def read_csv(
     null; without, all text comes back exactly as `write_csv` got it. Fields may hold line breaks, so each
     file is one task; `read_lines` splits large files.
     """
+    # Spark reads both a bare empty field and the `nullValue` text as null. Setting the latter to a text that no
+    # file can hold keeps a quoted empty field as empty text.
     reader = spark.read.options(
-        **_DIALECT, multiLine=True, nullValue=_NO_SUCH_TEXT, enforceSchema=False, mode="FAILFAST"
+        **_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex, enforceSchema=False, mode="FAILFAST"
     )
     if schema is None:
         text = reader.csv(path)
