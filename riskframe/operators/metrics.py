@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from riskframe.functions.numbers import as_number
 from riskframe.functions.scores import DECISION_THRESHOLD, ratio_or_zero, score_band
 from riskframe.functions.sql import double
-from riskframe.operators.ranking import in_ranges
+from riskframe.operators.joins import lookup_join
+from riskframe.operators.ranking import in_ranges, with_running_totals
 from riskframe.schema import LABEL, PROBABILITY
+from riskframe.sources.workspace import materialize
 
 RATES = ("accuracy", "precision_score", "recall_score", "f1_score")
 METRICS = (*RATES, "roc_auc")
@@ -31,6 +33,11 @@ def outcomes(rows: DataFrame, groups: Sequence[str], score: str, label: str) ->
     ).where("score IS NOT NULL AND positives IN (0, 1)")
 
 
+def _by_score(rows: DataFrame, groups: Sequence[str], score: str, label: str) -> DataFrame:
+    tied = outcomes(rows, groups, score, label).groupBy(*groups, "score")
+    return tied.agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
+
+
 def _with_rates(confusion: DataFrame) -> DataFrame:
     true_pos, false_pos, false_neg, true_neg = map(F.col, _CONFUSION)
     return confusion.withColumns(
@@ -70,13 +77,8 @@ def area_under_roc(
         earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         return F.col("positives").cast("double") * F.coalesce(F.sum("negatives").over(earlier), F.lit(0))
 
-    by_score = (
-        outcomes(rows, groups, score, label)
-        .groupBy(*groups, "score")
-        .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
-    )
     by_range = (
-        in_ranges(by_score, *groups, "score")
+        in_ranges(_by_score(rows, groups, score, label), *groups, "score")
         .withColumn("wins", won_pairs([*groups, "range_no"], "score") + F.expr("positives * (negatives / 2)"))
         .groupBy(*groups, "range_no")
         .agg(F.sum("wins").alias("wins"), *[F.sum(total).alias(name) for name, total in totals.items()])
@@ -96,6 +98,38 @@ def evaluate(rows: DataFrame, groups: Sequence[str] = (), score: str = PROBABILI
     return _with_rates(measured).select(*groups, F.expr("positives + negatives AS row_count"), *METRICS)
 
 
+def precision_recall(rows: DataFrame, group: str, score: str = PROBABILITY, label: str = LABEL) -> DataFrame:
+    """Each group's exact curve: a point for every distinct score, taken as the lowest that predicts class 1.
+
+    `average_precision` weighs each point's precision by its gain in recall, and `is_best` marks the highest F1,
+    the higher threshold on a tie. Without any row of class 1, recall is 0.
+    """
+    steps = _by_score(rows, [group], score, label).selectExpr(
+        "*", "-score AS descent", "1L AS point_no", "positives AS true_pos", "negatives AS false_pos"
+    )
+    points = materialize(with_running_totals(steps, group, ["descent"], ["point_no", "true_pos", "false_pos"]))
+    precision = F.expr("true_pos / (true_pos + false_pos)")
+    totals = points.groupBy(group).agg(
+        F.sum("positives").alias("all_positives"),
+        ratio_or_zero(F.sum(precision * F.col("positives")), F.sum("positives")).alias("average_precision"),
+    )
+    curve = lookup_join(points, materialize(totals), group)
+    curve = curve.withColumn("f1_score", F.expr("2 * true_pos / (true_pos + false_pos + all_positives)"))
+    best = curve.groupBy(group).agg(F.max_by("point_no", F.struct("f1_score", "score")).alias("best_no"))
+    return lookup_join(curve, materialize(best), group).select(
+        group,
+        "point_no",
+        F.col("score").alias("threshold"),
+        "true_pos",
+        "false_pos",
+        precision.alias("precision_score"),
+        ratio_or_zero(F.col("true_pos"), F.col("all_positives")).alias("recall_score"),
+        "f1_score",
+        "average_precision",
+        F.expr("point_no = best_no AS is_best"),
+    )
+
+
 def estimated_area_under_roc(
     rows: DataFrame, groups: Sequence[str] = (), score: str = PROBABILITY, label: str = LABEL, markers: int = 1000
 ) -> DataFrame:

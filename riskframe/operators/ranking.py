@@ -2,7 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -50,6 +50,34 @@ def with_positions(rows: DataFrame, group: str, order: str, weight: str | None =
     )
 
 
+def with_running_totals(
+    rows: DataFrame, group: str, order: Sequence[str], sums: Sequence[str], maxima: Sequence[str] = ()
+) -> DataFrame:
+    """Replace the columns `sums` and `maxima` by their sum and maximum over the group's rows up to and with each.
+
+    A group of any size is shared among all tasks, in ranges of `order`. Only the first group of a range can have
+    begun in an earlier one, so what is carried over is one row per range at most.
+    """
+    totals = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
+    ranged = materialize(in_ranges(rows, group, *order))
+    earlier = Window.partitionBy(group).orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.struct(*[total(name).over(earlier).alias(name) for name, total in totals.items()])
+    carried = (
+        ranged.groupBy(group, "range_no")
+        .agg(*[total(name).alias(name) for name, total in totals.items()])
+        .select(group, "range_no", F.when(F.count("*").over(earlier) > 0, before).alias("carried"))
+        .where(F.isnotnull("carried"))
+    )
+    so_far = Window.partitionBy(group, "range_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranged.withColumns({name: total(name).over(so_far) for name, total in totals.items()})
+        .join(F.broadcast(carried), [group, "range_no"], "left")
+        .withColumns({name: F.col(name) + F.coalesce(F.col("carried")[name], F.lit(0)) for name in sums})
+        .withColumns({name: F.greatest(name, F.col("carried")[name]) for name in maxima})
+        .select(rows.columns)
+    )
+
+
 def _with_measures(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     """Add the measures as doubles, with null for NaN and one kind of zero."""
     doubles = {name: measure.cast("double") + 0.0 for name, measure in measures.items()}

@@ -1,28 +1,36 @@
 """Training tables, and class-balanced splits and folds that do not depend on how the rows are stored."""
 
 import math
-from collections.abc import Hashable, Mapping
+from collections.abc import Callable, Hashable, Mapping
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe import SEED
+from riskframe.functions.sql import quoted
 from riskframe.operators.customers import known_customers
 from riskframe.operators.quantiles import order_statistics
 from riskframe.operators.ranking import with_positions
-from riskframe.operators.rows import first_per_key
 from riskframe.schema import CUSTOMER, LABEL, ORDER, require_columns
 
 SIDE, FOLD = "side", "fold_no"
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
 
-def training_table(features: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Each known customer's first feature row with the customer's label, which is null if there is none."""
-    first_rows = first_per_key(known_customers(features), CUSTOMER, F.col(ORDER))
-    labels = labelled.groupBy(CUSTOMER).agg(F.min_by(LABEL, ORDER).alias(LABEL))
-    return first_rows.join(labels, CUSTOMER, "left")
+def training_table(
+    features: DataFrame, labelled: DataFrame, key: str = CUSTOMER, label: str = LABEL, order: str = ORDER
+) -> DataFrame:
+    """Each known customer's first feature row with the customer's label, which is null if there is none.
+
+    `feature_rows` and `labelled_rows` say how many rows of each input the customer had.
+    """
+    others = F.struct(*[quoted(name) for name in features.columns if name != key])
+    first_rows = known_customers(features, key).groupBy(key)
+    first_rows = first_rows.agg(F.min_by(others, order).alias("first"), F.count("*").alias("feature_rows"))
+    labels = labelled.groupBy(key).agg(F.min_by(label, order).alias(label), F.count("*").alias("labelled_rows"))
+    return first_rows.join(labels, key, "left").select(key, "first.*", label, "feature_rows", "labelled_rows")
 
 
 def random_draw(key: str, seed: int = SEED) -> Column:
@@ -43,6 +51,12 @@ def held_out_quotas(class_sizes: Mapping[Hashable, int], test_share: float) -> d
             f"cannot split by class: {total - places} training and {places} test rows"
             f" cannot each hold {len(class_sizes)} classes"
         )
+    return class_quotas(class_sizes, places)
+
+
+def class_quotas(class_sizes: Mapping[Hashable, int], places: int) -> dict[Hashable, int]:
+    """Share `places` among the classes in proportion to their sizes, by largest remainder."""
+    total = sum(class_sizes.values())
     quotas = {label: places * size // total for label, size in class_sizes.items()}
     by_remainder = sorted(class_sizes, key=lambda label: (-(places * class_sizes[label] % total), label))
     for label in by_remainder[: places - sum(quotas.values())]:
@@ -50,26 +64,32 @@ def held_out_quotas(class_sizes: Mapping[Hashable, int], test_share: float) -> d
     return quotas
 
 
+def within_quota(rows: DataFrame, label: str, draw: Column, quotas: Callable[[Mapping], Mapping]) -> Column:
+    """Whether a row's `draw` is among the smallest of its class. `quotas` gets the class sizes and says how many.
+
+    Only the last such draw of each class is looked up, so the choice is a plain expression and no row is shuffled.
+    """
+
+    def last_places(sizes: Mapping[Hashable, int]) -> dict[Hashable, list[int]]:
+        return {name: [quota - 1] for name, quota in quotas(sizes).items() if quota}
+
+    draws, is_chosen = rows.where(F.col(label).isNotNull()).select(label, draw.alias("value")), F.lit(False)
+    for name, found in order_statistics(draws, last_places, group=label).items():
+        for last_draw in found.at.values():
+            is_chosen |= (F.col(label) == name) & (draw <= last_draw)
+    return is_chosen
+
+
 def with_side(
     rows: DataFrame, label: str = LABEL, key: str = CUSTOMER, test_share: float = 0.2, seed: int = SEED
 ) -> DataFrame:
     """Add `side`: `test` for each class's exact quota of rows, `train` for the rest, else `unlabelled`.
 
-    The test rows are those with the smallest 53-bit draws from their unique `key`. Only the last such draw of
-    each class is looked up, so the split is a plain expression and no row is shuffled.
+    The test rows are those with the smallest 53-bit draws from their unique `key`.
     """
     require_columns(rows, [label, key])
-    draw = random_draw(key, seed)
-    draws = rows.where(F.col(label).isNotNull()).select(label, draw.alias("value"))
-
-    def last_test_place(sizes: Mapping[Hashable, int]) -> dict[Hashable, list[int]]:
-        return {name: [quota - 1] for name, quota in held_out_quotas(sizes, test_share).items() if quota}
-
-    side = F.when(F.col(label).isNull(), UNLABELLED)
-    for name, found in order_statistics(draws, last_test_place, group=label).items():
-        for last_draw in found.at.values():
-            side = side.when((F.col(label) == name) & (draw <= last_draw), TEST)
-    return rows.withColumn(SIDE, side.otherwise(TRAIN))
+    is_test = within_quota(rows, label, random_draw(key, seed), partial(held_out_quotas, test_share=test_share))
+    return rows.withColumn(SIDE, F.when(F.col(label).isNull(), UNLABELLED).when(is_test, TEST).otherwise(TRAIN))
 
 
 def on_side(rows: DataFrame, side: str) -> DataFrame:

@@ -1,14 +1,21 @@
-"""Preparing rows for training: one row per customer, class counts, splits, folds and scaling."""
+"""Preparing rows for training: one row per customer, class counts, splits, folds, scaling and resampling."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe import SEED
+from riskframe.concurrency import side_by_side
 from riskframe.features.scaler import Standardizer
 from riskframe.operators import profiling
+from riskframe.operators.evidence import labelled
+from riskframe.operators.rebalancing import repeated, with_balance
 from riskframe.operators.rows import first_per_key
 from riskframe.operators.splits import SIDE, TRAIN, on_side, with_folds, with_side
 from riskframe.plans.inputs import read_labelled_customers
-from riskframe.schema import CUSTOMER, FEATURES, LABEL, ORDER
+from riskframe.schema import CUSTOMER, FEATURES, FIELDS, FRAUD, LABEL, ORDER
+from riskframe.sources.outputs import JobOutput
 from riskframe.sources.tables import read_table, read_transactions
 
 
@@ -37,3 +44,27 @@ def scale_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign the labelled customers to five class-balanced folds, in the order of their ids."""
     return with_folds(read_labelled_customers(spark, data_dir).select(CUSTOMER, LABEL))
+
+
+def rebalance_fraud_classes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str = FRAUD, seed: int = SEED
+) -> DataFrame:
+    """Balance the rare fraud class for training: write an `undersampled` and an `oversampled` table.
+
+    Returns each labelled transaction's class weight, and how often it occurs in either table.
+    """
+    output = JobOutput(spark, "rebalance_fraud_classes", output_dir)
+
+    def class_sizes(rows: DataFrame) -> dict[int, int]:
+        return dict(sorted(rows.groupBy(target).count().collect()))
+
+    def resample(name: str, copies: str) -> dict[int, int]:
+        return class_sizes(output.table(name, repeated(balanced, copies).select(*FIELDS)))
+
+    transactions = labelled(read_transactions(spark, data_dir), target)
+    before = class_sizes(transactions)
+    balanced = with_balance(transactions, target, ORDER, before, seed)
+    tables = {"undersampled": "under_copies", "oversampled": "over_copies"}
+    after = side_by_side(spark, [partial(resample, *table) for table in tables.items()])
+    output.report("rows_per_class", {"before": before, **dict(zip(tables, after))})
+    return balanced.select(ORDER, target, "class_weight", *tables.values())

@@ -37,6 +37,11 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.estimated_area_under_roc(_scores(spark, data_dir), [_RUN], _SCORE)
 
 
+def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each run's exact precision-recall curve, with its average precision and the threshold of its best F1."""
+    return metrics.precision_recall(_scores(spark, data_dir), _RUN, _SCORE)
+
+
 def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each run's held-out quality down by channel and by product category."""
     segments = long_categories(_scores(spark, data_dir), ["channel_id", "product_category"], [_RUN, _SCORE, LABEL])

@@ -96,3 +96,16 @@ bins AS (
 SELECT feature, (SELECT count(*) FROM training_customers) AS train_rows,
     (SELECT count(*) FROM valid) AS request_rows, sum({divergence("actual", "expected")}) AS psi
 FROM (SELECT unnest({list(FEATURES)}) AS feature) LEFT JOIN bins USING (feature) GROUP BY feature"""
+
+PRECISION_RECALL_CURVE = f"""
+WITH {_USABLE},
+points AS (
+    SELECT run_id, row_number() OVER falling AS point_no, s AS threshold, sum(y) AS gained,
+        (sum(sum(y)) OVER falling)::BIGINT AS true_pos, (sum(sum(1 - y)) OVER falling)::BIGINT AS false_pos,
+        sum(sum(y)) OVER (PARTITION BY run_id) AS positives
+    FROM usable GROUP BY run_id, s WINDOW falling AS (PARTITION BY run_id ORDER BY s DESC))
+SELECT run_id, point_no, threshold, true_pos, false_pos, true_pos / (true_pos + false_pos) AS precision_score,
+    true_pos / greatest(1, positives) AS recall_score, 2 * true_pos / (true_pos + false_pos + positives) AS f1_score,
+    sum(precision_score * gained / greatest(1, positives)) OVER (PARTITION BY run_id) AS average_precision,
+    row_number() OVER (PARTITION BY run_id ORDER BY f1_score DESC, threshold DESC) = 1 AS is_best
+FROM points"""

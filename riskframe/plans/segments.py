@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from riskframe.functions.timestamps import time_literal
 from riskframe.operators import segments
 from riskframe.operators.customers import MEASURES, RANKS, measure_rfm, with_engagement
+from riskframe.operators.monitoring import proxy_against_outcomes
 from riskframe.operators.ranking import with_estimated_ranks
 from riskframe.operators.rows import top_places
 from riskframe.plans.inputs import read_saved_segmentation
 from riskframe.schema import CUSTOMER, LABEL
 from riskframe.sources.outputs import JobOutput
-from riskframe.sources.tables import read_transactions, small_table
+from riskframe.sources.tables import read_table, read_transactions, small_table
 
 _BIAS_COLUMNS = ("product_category", "channel_id", "pricing_strategy")
 
@@ -97,3 +98,12 @@ def high_risk_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame
     transactions = read_transactions(spark, data_dir)
     rfm, _ = measure_rfm(transactions)
     return segments.high_risk_shares(transactions, read_saved_segmentation(spark, data_dir).label(rfm), _BIAS_COLUMNS)
+
+
+def validate_proxy_against_defaults(spark: SparkSession, data_dir: str, outcomes_path: str | None = None) -> DataFrame:
+    """Check the proxy risk label against real repayment: the default rate of each class's borrowers.
+
+    Outcomes come from `loan_outcomes`, or from a Parquet table of `customer_id` and `has_defaulted` at `outcomes_path`.
+    """
+    loans = spark.read.parquet(outcomes_path) if outcomes_path else read_table(spark, data_dir, "loan_outcomes")
+    return proxy_against_outcomes(assign_saved_segments(spark, data_dir), loans)

@@ -76,3 +76,19 @@ SELECT column_name, category, count(*) AS row_count, count(DISTINCT customer_id)
 FROM ({union(_CELLS, ["product_category", "channel_id", "pricing_strategy"])})
 JOIN ({ASSIGN_SAVED_SEGMENTS}) USING (customer_id)
 WHERE cluster_id IS NOT NULL GROUP BY column_name, category"""
+
+VALIDATE_PROXY_AGAINST_DEFAULTS = f"""
+WITH loans AS (
+    SELECT customer_id, max(has_defaulted) AS defaulted FROM loan_outcomes GROUP BY ALL),
+classes AS (
+    SELECT is_high_risk, count(*) AS customers, count(defaulted) AS borrowers,
+        count(*) FILTER (defaulted = 1) AS defaulters, nullif(borrowers, 0) AS n, defaulters / n AS p,
+        1.959964::DOUBLE AS z, z * sqrt(p * (1 - p) / n + z * z / (4 * n * n)) AS reach
+    FROM ({ASSIGN_SAVED_SEGMENTS}) LEFT JOIN loans USING (customer_id)
+    WHERE is_high_risk IS NOT NULL GROUP BY is_high_risk)
+SELECT is_high_risk, customers, borrowers, defaulters, borrowers / customers AS coverage, p AS default_rate,
+    (p + z * z / (2 * n) - reach) / (1 + z * z / n) AS rate_low,
+    (p + z * z / (2 * n) + reach) / (1 + z * z / n) AS rate_high,
+    p * sum(borrowers) OVER () / nullif(sum(defaulters) OVER (), 0) AS lift,
+    defaulters / nullif(sum(defaulters) OVER (), 0) AS defaulter_share
+FROM classes"""

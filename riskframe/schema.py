@@ -24,6 +24,7 @@ CUSTOMER = "customer_id"
 START_TIME = "transaction_start_time"
 FRAUD = "fraud_result"
 LABEL = "is_high_risk"
+DEFAULTED = "has_defaulted"
 PROBABILITY = "risk_probability"
 
 # The 16 fields of a transaction: column name, name in the header of a CSV export, type.
@@ -99,6 +100,15 @@ TABLES = {
         logged_score=DOUBLE,
         is_high_risk=INT,
     ),
+    "loan_outcomes": struct_of(
+        loan_id=LONG,
+        customer_id=TEXT,
+        principal=DOUBLE,
+        issued_at=UTC_TIME,
+        due_at=UTC_TIME,
+        paid_at=UTC_TIME,
+        has_defaulted=INT,
+    ),
     "model_runs": struct_of(
         run_id=LONG, model_name=TEXT, version_no=INT, trained_at=UTC_TIME, model_stage=TEXT
     ),

@@ -148,6 +148,20 @@ def _holdout_scores(rng: random.Random) -> list[dict]:
     return rows
 
 
+def _loans(rng: random.Random) -> list[dict]:
+    """Loans of known and unknown borrowers, some issued at the very instant of one of the odd times."""
+    instants = [None, datetime(2020, 1, 1), datetime(2025, 3, 1, 3), datetime(2025, 3, 9, 2, 30)]
+    return [
+        {
+            "loan_id": number,
+            "customer_id": rng.choice([None, "", "hot", "hot", "HOT", "nothing known", *[f"c{rng.randrange(70)}"] * 6]),
+            "issued_at": rng.choice([*instants, *[datetime(2024, 8, 1) + timedelta(hours=rng.randrange(4000))] * 5]),
+            "has_defaulted": rng.choice([None, 0, 0, 0, 1]),
+        }
+        for number in range(200)
+    ]
+
+
 def tree_nodes(rng: random.Random, trees: int = 4, depth: int = 4, features: Sequence[str] = FEATURES) -> list[dict]:
     """Unbalanced trees for both saved models, each starting with a tree of one leaf."""
     nodes = []
@@ -203,6 +217,7 @@ def odd_tables() -> dict[str, list[dict]]:
         ],
         "saved_tree_nodes": tree_nodes(rng),
         "saved_centroids": [dict(zip(TABLES["saved_centroids"].names, (*own, 50.0, 9.0, 3e6))) for own in centres],
+        "loan_outcomes": _loans(rng),
     }
 
 
