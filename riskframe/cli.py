@@ -2,11 +2,13 @@
 
 import argparse
 import inspect
+import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from riskframe.models.tuning import Grid
 from riskframe.plans import (
     datasets,
     evaluation,
@@ -26,8 +28,16 @@ from riskframe.streaming.runner import Pace
 
 _BATCH = (ingest, profiling, exploration, workflow, features, segments, datasets, training, evaluation, scoring)
 _STREAMING = (requests, transactions)
-# Job parameters of these types become options.
-_OPTION_TYPES = {int: int, str: str, str | None: str}
+# Job parameters of these types become options. Lists are separated by commas, and grids are JSON.
+_OPTION_TYPES = {
+    int: int,
+    float: float,
+    str: str,
+    str | None: str,
+    Sequence[str]: lambda text: text.split(","),
+    Grid | None: json.loads,
+    Mapping[str, Grid] | None: json.loads,
+}
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

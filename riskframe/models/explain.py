@@ -12,9 +12,6 @@ from riskframe.models.trees import TreeEnsemble
 from riskframe.schema import PROBABILITY
 from riskframe.sources.workspace import materialize
 
-# The most precomputed contributions that are broadcast, 256 MB. A path over d features needs d * 2^d.
-MAX_SHAPLEY_ENTRIES = 2**25
-
 
 def ice_curves(rows: DataFrame, key: str, probability: Column, feature: str, grid: Sequence[float]) -> DataFrame:
     """Each row's probability with `feature` set to each grid value, beside the mean over all rows there."""
@@ -38,27 +35,52 @@ def shapley_values(rows: DataFrame, key: str, ensemble: TreeEnsemble) -> DataFra
 
     An unknown feature sends a row down both branches, weighted by their training rows. The game is a sum over
     leaves, and a leaf's part depends on the row only through which of its path's features let the row pass.
-    So contributions are tabulated per leaf and pattern once, and rows just look them up.
+    So a batch works out each leaf's contributions once per pattern, and its rows just look them up.
     """
-    paths = [(leaf, path) for leaf, path in _leaf_paths(ensemble) if path]
-    if sum(len(path) * 2 ** len(path) for _, path in paths) > MAX_SHAPLEY_ENTRIES:
-        raise ValueError("these trees are too deep to tabulate their Shapley values")
-    leaves = []
-    for leaf, path in paths:
-        above, up_to, shares = np.array(list(path.values())).T
-        leaves.append((list(path), above, up_to, ensemble.value[leaf] * _path_contributions(shares)))
-    shipped = rows.sparkSession.sparkContext.broadcast(leaves)
+    groups = ensemble.groups
+
+    def leaf_paths(roots, feature, threshold, children, train_rows) -> Iterator[tuple[int, dict]]:
+        """Each leaf with, per feature on its path, the interval that leads there and the training share that does."""
+        pending = [(root, {}) for root in roots]
+        while pending:
+            node, path = pending.pop()
+            (left, right), split, cut = children[node], int(feature[node]), threshold[node]
+            if left != node:
+                above, up_to, share = path.get(split, (-np.inf, np.inf, 1.0))
+                for child, interval in ((left, (above, min(up_to, cut))), (right, (max(above, cut), up_to))):
+                    pending.append((child, {**path, split: (*interval, share * train_rows[child] / train_rows[node])}))
+            elif path:
+                yield node, path
+
+    def path_contributions(shares: np.ndarray, passes: np.ndarray) -> np.ndarray:
+        """Shapley values of a leaf worth 1, by feature and by pattern of passed features.
+
+        A feature's value is its marginal gain integrated over the chance t that each other feature is known
+        (Owen, 1972). The integrand is a polynomial in t, which Gauss-Legendre quadrature integrates exactly.
+        """
+        gains, (points, weights) = passes - shares[:, None], quadratures[(len(shares) - 1) // 2]
+        factors = shares[:, None, None] + gains[:, :, None] * (points + 1) / 2
+        return gains * (factors.prod(axis=0) / factors @ weights / 2)
+
+    quadratures = [np.polynomial.legendre.leggauss(count + 1) for count in range((len(ensemble.features) + 1) // 2)]
 
     @F.arrow_udf("array<double>")
     def contributions(*columns: pa.Array) -> pa.Array:
         values = np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
         total = np.zeros_like(values)
-        for features, above, up_to, table in shipped.value:
-            pattern = np.zeros(values.shape[1], dtype=np.int32)
-            for feature, low, high in zip(features, above, up_to):
-                pattern = 2 * pattern + ((values[feature] > low) & (values[feature] <= high))
-            for feature, by_pattern in zip(features, table):
-                total[feature] += by_pattern.take(pattern)
+        for roots, _, feature, threshold, children, value, train_rows in (group.value for group in groups):
+            for leaf, path in leaf_paths(roots, feature, threshold, children, train_rows):
+                pattern, patterns = np.zeros(values.shape[1], np.intp), np.zeros((0, 1))
+                for split, (above, up_to, _) in path.items():
+                    pattern = 2 * pattern + ((values[split] > above) & (values[split] <= up_to))
+                    listed = np.arange(2 * patterns.shape[1])
+                    if len(listed) > len(pattern):
+                        # A deep path has more patterns than there are rows, so only those that occur are kept.
+                        listed, pattern = np.unique(pattern, return_inverse=True)
+                    patterns = np.vstack([patterns[:, listed // 2], listed % 2])
+                shares = np.array([share for *_, share in path.values()])
+                for split, by_pattern in zip(path, value[leaf] * path_contributions(shares, patterns)):
+                    total[split] += by_pattern.take(pattern)
         offsets = np.arange(0, total.size + 1, len(columns), dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, total.T.ravel())
 
@@ -66,7 +88,7 @@ def shapley_values(rows: DataFrame, key: str, ensemble: TreeEnsemble) -> DataFra
         key,
         F.get(constant(list(ensemble.features), "array<string>"), "index").alias("feature"),
         "shapley_value",
-        F.lit(float(ensemble.value[ensemble.roots].sum())).alias("base_value"),
+        F.lit(ensemble.base_value).alias("base_value"),
     )
 
 
@@ -80,33 +102,3 @@ def feature_importance(contributions: DataFrame) -> DataFrame:
             "place": F.row_number().over(Window.orderBy(F.desc("importance"), "feature")),
         }
     )
-
-
-def _leaf_paths(ensemble: TreeEnsemble) -> Iterator[tuple[int, dict[int, tuple[float, float, float]]]]:
-    """Each leaf with, per feature on its path, the interval that leads there and the training share that does."""
-    pending = [(root, {}) for root in ensemble.roots]
-    while pending:
-        node, path = pending.pop()
-        left, right = ensemble.children[node]
-        if left == node:
-            yield node, path
-            continue
-        feature, threshold = int(ensemble.feature[node]), ensemble.threshold[node]
-        above, up_to, share = path.get(feature, (-np.inf, np.inf, 1.0))
-        for child, interval in ((left, (above, min(up_to, threshold))), (right, (max(above, threshold), up_to))):
-            kept = ensemble.train_rows[child] / ensemble.train_rows[node]
-            pending.append((child, {**path, feature: (*interval, share * kept)}))
-
-
-def _path_contributions(shares: np.ndarray) -> np.ndarray:
-    """Shapley values of a leaf worth 1, by feature and by pattern of passed features (first feature highest bit).
-
-    A feature's value is its marginal gain integrated over the chance t that each other feature is known
-    (Owen, 1972). The integrand is a polynomial in t, which Gauss-Legendre quadrature integrates exactly.
-    """
-    size = len(shares)
-    passes = (np.arange(2**size) >> np.arange(size)[::-1, None]) & 1
-    gains = passes - shares[:, None]
-    points, weights = np.polynomial.legendre.leggauss((size + 1) // 2)
-    factors = shares[:, None, None] + gains[:, :, None] * (points + 1) / 2
-    return gains * np.stack([np.delete(factors, own, axis=0).prod(axis=0) @ weights / 2 for own in range(size)])

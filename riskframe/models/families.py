@@ -1,9 +1,9 @@
 """The three kinds of classifier: their settings, search grids and MLlib estimators."""
 
-import math
 import random
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
@@ -14,13 +14,10 @@ from riskframe.models.trees import BOOSTING, FOREST
 LOGISTIC = "logistic_regression"
 # MLlib's deepest tree, which stands in for unlimited depth.
 UNLIMITED_DEPTH = 30
-# A fully grown tree is as large as its training set. Beyond this many rows its leaves grow instead, so that
-# a forest always fits in an executor.
-MAX_LEAVES = 2**15
-# MLlib does serial work for every tree node, so a large forest is grown as several groves of about this size.
-_GROVE_NODES, _MIN_GROVE_TREES = 50_000, 10
+# MLlib does serial work for every tree node, so a forest is grown as groves of this many trees, side by side.
+_GROVE_TREES = 50
 
-Settings = Mapping[str, float]
+Settings = Mapping[str, Any]
 
 
 def _logistic(settings: Settings, rows: int, seed: int) -> list[Estimator]:
@@ -35,53 +32,65 @@ def _forest(settings: Settings, rows: int, seed: int) -> list[Estimator]:
     On a 0/1 label the variance is half the Gini impurity, so the regressor grows the same trees as MLlib's
     classifier. The classifier would then merge leaves of one class, which flattens the probability of a rare one.
     """
-    trees, depth = settings["tree_count"], settings["max_depth"]
-    tree_nodes = min(2 ** (depth + 1), rows / 2, 2 * MAX_LEAVES)
-    groves = max(1, min(math.ceil(trees * tree_nodes / _GROVE_NODES), trees // _MIN_GROVE_TREES))
     seeds = random.Random(seed)
     # Without cached node ids, the whole forest would be shipped with every task of every level.
     return [
         RandomForestRegressor(
-            numTrees=len(range(grove, trees, groves)),
-            maxDepth=depth,
+            numTrees=min(_GROVE_TREES, settings["tree_count"] - grown),
+            maxDepth=settings["max_depth"],
             featureSubsetStrategy="sqrt",
-            minWeightFractionPerNode=1 / MAX_LEAVES,
             cacheNodeIds=True,
             checkpointInterval=3,
             seed=seeds.getrandbits(31),
         )
-        for grove in range(groves)
+        for grown in range(0, settings["tree_count"], _GROVE_TREES)
     ]
 
 
 def _boosting(settings: Settings, rows: int, seed: int) -> list[Estimator]:
     trees, depth, rate = settings["tree_count"], settings["max_depth"], settings["learning_rate"]
-    return [GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=rate, lossType="logistic", seed=seed)]
+    # Every job carries the trees grown since the last checkpoint.
+    return [GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=rate, checkpointInterval=5, seed=seed)]
 
 
 @dataclass(frozen=True, eq=False)
 class Family:
-    """A kind of classifier, whose `estimators` for given settings, rows and seed together make one model.
+    """A kind of classifier, for which `build` gives the estimators that together make one model.
+
+    Besides its `defaults`, a model takes `class_weight="balanced"` and any parameter of its MLlib estimator under
+    MLlib's name, such as `minInstancesPerNode`, `subsamplingRate`, `maxBins` or `elasticNetParam`.
 
     `nested` names the settings for which a model contains every smaller one, as a forest contains its first
     trees and their upper levels. A search fits only the largest and reads the others off it.
     """
 
     name: str
-    estimators: Callable[[Settings, int, int], list[Estimator]]
+    build: Callable[[Settings, int, int], list[Estimator]]
     defaults: Settings
-    grid: Mapping[str, Sequence[float | None]]
+    grid: Mapping[str, Sequence]
     nested: Sequence[str] = ()
 
-    def settings(self, chosen: Mapping[str, float | None] | None = None) -> Settings:
+    def settings(self, chosen: Settings | None = None) -> Settings:
         """The defaults overridden by `chosen`, in which a `max_depth` of None means unlimited."""
         settings = {**self.defaults, **(chosen or {})}
-        if unknown := sorted(settings.keys() - self.defaults.keys()):
-            raise ValueError(f"{self.name} has no setting {unknown[0]}; it has {', '.join(self.defaults)}")
+        for name in self._passed_on(settings):
+            if not self.build(self.defaults, 1, 0)[0].hasParam(name):
+                known = ", ".join([*self.defaults, "class_weight"])
+                raise ValueError(f"{self.name} has no setting {name}; it has {known} and MLlib's parameters")
+        if settings.get("class_weight") not in (None, "balanced"):
+            raise ValueError("class_weight must be None or 'balanced'")
         if settings.get("max_depth", 0) is None:
             settings["max_depth"] = UNLIMITED_DEPTH
         return settings
 
+    def estimators(self, settings: Settings, rows: int, seed: int) -> list[Estimator]:
+        """The estimators for `rows` training rows. With a `class_weight`, they read the column of that name."""
+        weighted = {"weightCol": "class_weight"} if settings.get("class_weight") else {}
+        return [own.setParams(**self._passed_on(settings), **weighted) for own in self.build(settings, rows, seed)]
+
+    def _passed_on(self, settings: Settings) -> Settings:
+        return {name: value for name, value in settings.items() if name not in (*self.defaults, "class_weight")}
+
 
 # Each model's default settings, and the grid that it is tuned over.
 FAMILIES = (

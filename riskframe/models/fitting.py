@@ -4,7 +4,9 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
+from itertools import accumulate
 
+from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -18,15 +20,18 @@ from riskframe.functions.scores import predicted_class
 from riskframe.functions.sql import quoted
 from riskframe.models.families import LOGISTIC, Settings, family_named
 from riskframe.models.linear import INTERCEPT, LinearScorer
-from riskframe.models.trees import TreeEnsemble, export_nodes
+from riskframe.models.trees import FOREST, TreeEnsemble, export_nodes
 from riskframe.operators.evidence import labelled
 from riskframe.operators.moments import column_moments
-from riskframe.operators.splits import FOLD, with_folds
+from riskframe.operators.splits import FOLD, class_quotas, random_draw, with_folds, within_quota
 from riskframe.schema import CUSTOMER, FEATURES, LABEL, PROBABILITY, require_columns
 from riskframe.sources.workspace import materialize
 
-# Every solver iteration and tree level is a job over all partitions, so they should be neither tiny nor huge.
-_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 15_000, 500_000
+# A fully grown forest is as large as its training set, so by default it is fitted on no more rows than this.
+MAX_FOREST_ROWS = 250_000
+# Every solver iteration and tree level is a job over all partitions, so they should be neither tiny nor huge. They
+# follow from the number of rows alone, because MLlib bootstraps by partition.
+_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS, _AMPLE_PARTITIONS = 15_000, 500_000, 64
 # Tells MLlib that there are two classes, even in a sample that shows only one.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -37,7 +42,7 @@ class RiskModel(Step):
 
     The classifier is kept as its `coefficients` or as its table of tree `nodes`, not as an MLlib object. That
     form can be audited with SQL and explained, and a large forest is broadcast once instead of travelling
-    with every task. No probability is given as less than `floor`.
+    with every task.
     """
 
     name: str
@@ -46,7 +51,6 @@ class RiskModel(Step):
     scaler: ScalerModel
     coefficients: dict[str, float] | None = None
     nodes: DataFrame | None = None
-    floor: float = 0.0
 
     @cached_property
     def scorer(self) -> LinearScorer | TreeEnsemble:
@@ -59,8 +63,7 @@ class RiskModel(Step):
         require_columns(rows, self.features)
         scaled = self.scaler.transform(rows.select(F.struct("*").alias("original"), *self.features))
         scored = scaled.select("original.*", self.scorer.probability().alias(PROBABILITY))
-        floored = F.when(F.col(PROBABILITY) < self.floor, self.floor).otherwise(F.col(PROBABILITY))
-        return scored.withColumns({PROBABILITY: floored, "prediction": predicted_class(PROBABILITY)})
+        return scored.withColumn("prediction", predicted_class(PROBABILITY))
 
 
 class TrainingSet:
@@ -68,6 +71,9 @@ class TrainingSet:
 
     Rows are laid out by their `key`, so a seeded bootstrap draws the same rows however the input was stored.
     With `folds`, each row also gets a class-balanced `fold_no`.
+
+    A forest learns from at most `max_forest_rows` rows, drawn by the hash of their key with the class shares
+    kept; its trees are grown in full. None lifts the bound. The other models always learn from every row.
     """
 
     def __init__(
@@ -79,11 +85,13 @@ class TrainingSet:
         folds: int = 0,
         standardise: bool = True,
         seed: int = SEED,
+        max_forest_rows: int | None = MAX_FOREST_ROWS,
     ):
         require_columns(rows, [key, label, *features], "the training table")
         if leaked := {key, label} & set(features):
             raise ValueError(f"{leaked.pop()} cannot be a feature")
         self.spark, self.features, self.folds, self.seed = rows.sparkSession, tuple(features), folds, seed
+        self.max_forest_rows = max_forest_rows
         rows = labelled(rows, label).select(key, label, *features)
         moments = column_moments(rows, [label, *features])
         if not moments:
@@ -98,7 +106,7 @@ class TrainingSet:
         target = F.col(label).cast("double").alias("label", metadata=_BINARY_LABEL)
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         vectors = assembler.transform(self.scaler.transform(ordered))
-        self._rows = materialize(vectors.select(target, "features", FOLD))
+        self._rows = materialize(vectors.select(target, "features", FOLD, random_draw(key, seed + 1).alias("draw")))
         counts = self._rows.groupBy(FOLD, "label").count().collect() if folds else []
         self.class_sizes = {(fold, int(value)): size for fold, value, size in counts}
 
@@ -110,6 +118,13 @@ class TrainingSet:
         settings = family.settings(settings)
         rows = self._rows if without_fold is None else self._rows.where(F.col(FOLD) != without_fold)
         size = self.size - sum(self.class_sizes.get((without_fold, value), 0) for value in (0, 1))
+        if self.rows_used(name, size) < size:
+            size = self.max_forest_rows
+            rows = rows.where(within_quota(rows, "label", F.col("draw"), partial(class_quotas, places=size)))
+        if settings.get("class_weight"):
+            positives = rows.where("label = 1").count()
+            class_size = F.when(F.col("label") == 1, positives).otherwise(size - positives)
+            rows = rows.withColumn("class_weight", size / (2 * class_size))
         estimators = family.estimators(settings, size, self.seed)
         model = partial(RiskModel, family.name, settings, self.features, self.scaler)
         if family.name == LOGISTIC:
@@ -117,12 +132,19 @@ class TrainingSet:
             weights = dict(zip(self.features, fitted.coefficients.toArray().tolist()))
             return model(coefficients={INTERCEPT: fitted.intercept, **weights})
 
-        def grow(part: int) -> DataFrame:
-            return export_nodes(self.spark, estimators[part].fit(rows), self.features, part, len(estimators))
+        def grow(estimator: Estimator, first_tree: int) -> DataFrame:
+            return export_nodes(self.spark, estimator.fit(rows), self.features, first_tree)
 
-        parts = side_by_side(self.spark, [partial(grow, part) for part in range(len(estimators))], at_once)
+        first_trees = accumulate((own.getNumTrees() for own in estimators[:-1]), initial=1)
+        parts = side_by_side(self.spark, [partial(grow, *part) for part in zip(estimators, first_trees)], at_once)
         return model(nodes=reduce(DataFrame.union, parts))
 
+    def rows_used(self, name: str, offered: int | None = None) -> int:
+        """How many of the `offered` rows, by default all, the named model learns from."""
+        offered = self.size if offered is None else offered
+        is_bounded = family_named(name).name == FOREST and self.max_forest_rows
+        return min(offered, self.max_forest_rows) if is_bounded else offered
+
     def fold(self, number: int) -> DataFrame:
         """One fold's rows: `fold_no`, `label` and the scaled features."""
         rows = self._rows.where(F.col(FOLD) == number).withColumn("features", vector_to_array("features"))
@@ -130,5 +152,5 @@ class TrainingSet:
         return rows.selectExpr(FOLD, "label", *columns)
 
     def _partitions(self) -> int:
-        busy = min(self.spark.sparkContext.defaultParallelism, math.ceil(self.size / _MIN_PARTITION_ROWS))
+        busy = min(_AMPLE_PARTITIONS, math.ceil(self.size / _MIN_PARTITION_ROWS))
         return max(busy, math.ceil(self.size / _MAX_PARTITION_ROWS))

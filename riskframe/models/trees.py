@@ -2,11 +2,12 @@
 
 A hundred trees as nested CASE expressions would exceed what the JVM compiles, and a join per tree level would
 multiply the rows by the trees. So the nodes are broadcast as arrays, and each batch walks down them together.
+They are loaded and broadcast a group of trees at a time, so a model's size meets no limit on a single transfer.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,21 +24,17 @@ from riskframe.schema import FEATURES, PROBABILITY
 from riskframe.sources.workspace import new_folder
 
 FOREST, BOOSTING = "random_forest", "gradient_boosting"
-# The most nodes that are broadcast, about 600 MB as arrays. Models trained here stay below it.
-MAX_NODES = 2**24
+# Trees are loaded in groups of about this many nodes.
+GROUP_NODES = 2**20
 
 
-@dataclass(frozen=True, eq=False)
-class TreeEnsemble:
+class Trees(NamedTuple):
     """Binary trees as arrays with one entry per node. A row goes left when its feature is <= the threshold.
 
     Leaves are their own children. `value` is a leaf's value, and in other nodes the mean over the training
-    rows below. A forest averages its trees' probabilities; boosting adds up log odds.
+    rows below.
     """
 
-    spark: SparkSession
-    is_boosted: bool
-    features: Sequence[str]
     roots: np.ndarray
     depth: int
     feature: np.ndarray
@@ -47,19 +44,12 @@ class TreeEnsemble:
     train_rows: np.ndarray
 
     @classmethod
-    def from_table(cls, nodes: DataFrame, model_name: str, features: Sequence[str] = FEATURES) -> "TreeEnsemble":
-        """Load one model from a table in the form of `saved_tree_nodes`."""
-        own = nodes.where(F.col("model_name") == model_name).drop("model_name")
-        size = own.count()
-        if size == 0:
-            raise LookupError(f"the saved model {model_name} is absent from the table of tree nodes")
-        if size > MAX_NODES:
-            raise ValueError(f"{model_name} has {size} nodes, more than the {MAX_NODES} that an executor can hold")
-        table = own.toArrow().sort_by("node_id")
+    def from_arrow(cls, table: pa.Table, features: Sequence[str]) -> "Trees":
+        table = table.sort_by("node_id")
         node = {name: table[name].to_numpy() for name in table.column_names if name != "feature"}
         feature = pc.index_in(table["feature"], pa.array(features)).fill_null(-1).to_numpy()
         if (feature[~node["is_leaf"]] < 0).any():
-            raise ValueError(f"{model_name} splits on a column that is not among the features")
+            raise ValueError("the model splits on a column that is not among the features")
         children = np.searchsorted(node["node_id"], np.stack([node["left_id"], node["right_id"]], axis=1))
         roots = np.flatnonzero(node["is_root"])
         roots = roots[np.argsort(node["tree_no"][roots])]
@@ -71,48 +61,74 @@ class TreeEnsemble:
         value, rows = node["leaf_value"].copy(), node["train_rows"]
         for splits in reversed(levels):
             value[splits] = (value[children[splits]] * rows[children[splits]]).sum(axis=1) / rows[splits]
+        return cls(roots, len(levels), np.maximum(feature, 0), node["threshold"], children, value, rows)
 
-        return cls(
-            spark=nodes.sparkSession,
-            is_boosted=model_name == BOOSTING,
-            features=features,
-            roots=roots,
-            depth=len(levels),
-            feature=np.maximum(feature, 0),
-            threshold=node["threshold"],
-            children=children,
-            value=value,
-            train_rows=rows,
-        )
 
-    @cached_property
-    def _shipped(self) -> Broadcast:
-        return self.spark.sparkContext.broadcast((self.feature, self.threshold, self.children.ravel(), self.value))
+@dataclass(frozen=True, eq=False)
+class TreeEnsemble:
+    """A model whose `groups` are broadcast `Trees`. A forest averages probabilities; boosting adds up log odds.
+
+    `base_value` is the sum of the trees' means. The groups travel as plain tuples and the functions that read them
+    as closures, so executors need NumPy and Arrow but not this package.
+    """
+
+    is_boosted: bool
+    features: Sequence[str]
+    tree_count: int
+    base_value: float
+    groups: Sequence[Broadcast]
+
+    @classmethod
+    def from_table(cls, nodes: DataFrame, model_name: str, features: Sequence[str] = FEATURES) -> "TreeEnsemble":
+        """Load one model from a table in the form of `saved_tree_nodes`."""
+        own = nodes.where(F.col("model_name") == model_name).drop("model_name")
+        sizes = sorted(own.groupBy("tree_no").count().collect())
+        if not sizes:
+            raise LookupError(f"the saved model {model_name} is absent from the table of tree nodes")
+        numbers, counts = np.array(sizes).T
+        group_of = (np.cumsum(counts) - counts) // GROUP_NODES
+        groups, base_value = [], 0.0
+        for group in np.unique(group_of):
+            first, last = numbers[group_of == group][[0, -1]].tolist()
+            trees = Trees.from_arrow(own.where(F.col("tree_no").between(first, last)).toArrow(), features)
+            groups.append(nodes.sparkSession.sparkContext.broadcast(tuple(trees)))
+            base_value += float(trees.value[trees.roots].sum())
+        return cls(model_name == BOOSTING, features, len(numbers), base_value, groups)
 
     def inputs(self) -> list[Column]:
         return [F.expr(f"DOUBLE({quoted(name)})") for name in self.features]
 
     def probability(self, trees: int | None = None, depth: int | None = None) -> Column:
-        """The probability of class 1, optionally from only the first `trees` trees, cut off at `depth`."""
-        shipped, roots = self._shipped, self.roots[:trees].tolist()
-        steps = self.depth if depth is None else min(depth, self.depth)
+        """The probability of class 1, optionally from only the first `trees` trees, cut off at `depth`.
+
+        A row with a null feature is not walked, and gets null.
+        """
+        groups, wanted = self.groups, min(trees or self.tree_count, self.tree_count)
 
-        # This closure is sent by value, so executors need NumPy and Arrow but not this package.
         @F.arrow_udf("double")
         def leaf_sum(*columns: pa.Array) -> pa.Array:
-            feature, threshold, children, value = shipped.value
-            cells = np.stack([column.to_numpy(zero_copy_only=False) for column in columns], axis=1).ravel()
+            is_complete = np.logical_and.reduce([column.is_valid().to_numpy(False) for column in columns])
+            cells = np.stack([column.to_numpy(False)[is_complete] for column in columns], axis=1).ravel()
             row_starts = np.arange(0, len(cells), len(columns))
-            total = np.zeros(len(row_starts))
-            for node in roots:
-                for _ in range(steps):
-                    goes_right = cells.take(row_starts + feature.take(node)) > threshold.take(node)
-                    node = children.take(2 * node + goes_right)
-                total += value.take(node)
-            return pa.array(total)
+            total, remaining = np.zeros(len(row_starts)), wanted
+            for group in groups:
+                roots, levels, feature, threshold, children, value, _ = group.value
+                for node in roots[:remaining]:
+                    for _ in range(levels if depth is None else min(depth, levels)):
+                        goes_right = cells.take(row_starts + feature.take(node)) > threshold.take(node)
+                        node = children.take(2 * node + goes_right)
+                    total += value.take(node)
+                if (remaining := remaining - len(roots)) <= 0:
+                    break
+            return pc.replace_with_mask(pa.nulls(len(is_complete), pa.float64()), is_complete, pa.array(total))
 
         total = leaf_sum(*self.inputs())
-        return sigmoid(total) if self.is_boosted else total / len(roots)
+        return sigmoid(total) if self.is_boosted else total / wanted
+
+    def release(self) -> None:
+        """Free the broadcasts, once every result that needs them is stored."""
+        for group in self.groups:
+            group.destroy()
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `risk_probability` and `prediction`."""
@@ -123,12 +139,11 @@ def export_nodes(
     spark: SparkSession,
     model: RandomForestRegressionModel | GBTClassificationModel,
     features: Sequence[str],
-    part: int = 0,
-    parts: int = 1,
+    first_tree: int = 1,
 ) -> DataFrame:
     """The trees of an MLlib model as a table in the form of `saved_tree_nodes`, read from its saved files.
 
-    If the model is one `part` of several, tree numbers are interleaved so that the tables can be united.
+    They are numbered from `first_tree`, so that the tables of several parts of a model can be united.
     """
     folder = new_folder(spark, "exported-trees")
     model.save(folder)
@@ -144,7 +159,7 @@ def export_nodes(
     feature = F.get(constant(list(features), "array<string>"), "split.featureIndex")
     return (
         spark.read.parquet(f"{folder}/data")
-        .selectExpr("treeID", f"treeID * {parts} + {part + 1} AS tree_no", "nodeData.*")
+        .selectExpr("treeID", f"treeID + {first_tree} AS tree_no", "nodeData.*")
         .select(
             node_id("id").alias("node_id"),
             F.lit(name).alias("model_name"),

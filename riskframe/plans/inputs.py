@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.features.engineering import FeatureBuilder, FeatureModel
 from riskframe.models.fitting import RiskModel
 from riskframe.models.linear import LinearScorer
+from riskframe.models.register import Register
 from riskframe.models.trees import FOREST, TreeEnsemble
 from riskframe.operators import requests
 from riskframe.operators.evidence import labelled
@@ -40,8 +41,11 @@ def read_saved_segmentation(spark: SparkSession, data_dir: str) -> Segmentation:
 
 
 def read_serving_model(spark: SparkSession, data_dir: str, model_path: str | None) -> RiskModel | TreeEnsemble:
-    """The model that a training job saved at `model_path`, or else the saved forest of the data folder."""
-    return RiskModel.load(model_path) if model_path else read_saved_trees(spark, data_dir)
+    """The model saved at `model_path`, the production model of a register there, or else the saved forest."""
+    if not model_path:
+        return read_saved_trees(spark, data_dir)
+    register = Register(spark, model_path)
+    return RiskModel.load(register.in_production() if register.table.version() else model_path)
 
 
 def read_feature_steps(spark: SparkSession, data_dir: str, features_path: str | None) -> FeatureModel:

@@ -1,5 +1,6 @@
 import json
 import math
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -12,13 +13,14 @@ from riskframe.models.trainer import Trainer, best_run
 from riskframe.models.tuning import Trial, best_trial, cross_validate, grid_candidates, random_candidates
 from riskframe.operators.metrics import METRICS
 from riskframe.operators.splits import on_side, with_side
-from riskframe.plans import datasets_sql, evaluation_sql, training
-from riskframe.plans.inputs import read_labelled_customers
+from riskframe.plans import datasets_sql, scoring, training, training_sql
+from riskframe.plans.inputs import read_labelled_customers, read_saved_logistic, read_saved_trees
 from riskframe.plans.shared_sql import REQUESTS
 from riskframe.schema import FEATURES
 from riskframe.sources.tables import small_table
 from tests import brute_force
-from tests.support import read_report, run_sql, run_together
+from tests.made_up import add_file, payment, write_empty_tables
+from tests.support import assert_same_rows, read_report, run_sql, run_together
 
 SMALL_GRIDS = {
     "Logistic_Regression": {"c_value": [1e-6, 1.0]},
@@ -38,16 +40,18 @@ def _values(rows):
 @pytest.fixture(scope="module")
 def runs(spark, learnable_dir, tmp_path_factory):
     jobs = {
+        training.train_promote_and_score: {},
         training.train_gradient_boosting: {},
         training.train_and_select_models: {"grids": SMALL_GRIDS},
         training.train_random_forest: {},
         training.train_fraud_classifier: {},
-        training.random_search_boosting: {"grid": {"tree_count": [1, 2, 4, 6]}},
+        training.random_search_boosting: {"draws": 3, "grid": {"tree_count": [1, 2, 4, 6]}},
         training.grid_search_logistic: {},
         training.train_logistic_regression: {},
         training.retrain_and_score_requests: {},
         training.train_woe_scorecard: {},
         training.register_challenger: {},
+        training.train_default_model: {},
     }
     return run_together(spark, learnable_dir, jobs, tmp_path_factory)
 
@@ -59,7 +63,7 @@ def test_logistic_regression_reaches_the_penalised_optimum(runs, learnable_dir):
     scaled = brute_force.standardised(_values(customers), _values(customers[known]))
     expected = brute_force.logistic_probabilities(scaled[known], customers.is_high_risk[known], scaled)
     assert len(found) == len(_customers(learnable_dir))
-    np.testing.assert_allclose(found.risk_probability, np.maximum(expected, 1e-4), rtol=1e-5)
+    np.testing.assert_allclose(found.risk_probability, expected, rtol=1e-5)
     assert list(read_report(output, "coefficients")) == ["intercept", *FEATURES]
 
 
@@ -69,7 +73,7 @@ def test_requests_are_scored_with_the_training_rows_scaling(runs, learnable_dir)
     valid = run_sql(f"WITH {REQUESTS} SELECT * FROM valid ORDER BY request_id", learnable_dir).to_pandas()
     learned, sent = (brute_force.standardised(_values(rows), _values(customers)) for rows in (customers, valid))
     expected = brute_force.logistic_probabilities(learned, customers.is_high_risk, sent)
-    np.testing.assert_allclose(found.sort_values("request_id").risk_probability, np.maximum(expected, 1e-4), rtol=1e-5)
+    np.testing.assert_allclose(found.sort_values("request_id").risk_probability, expected, rtol=1e-5)
 
 
 def test_grid_search_equals_a_plain_cross_validation(runs, learnable_dir):
@@ -122,7 +126,7 @@ def test_trees_beat_every_single_feature_and_survive_saving(spark, runs, learnab
 
     saved = RiskModel.load(f"{output}/models/{job.__name__.removeprefix('train_')}")
     again = saved.transform(read_labelled_customers(spark, learnable_dir)).toPandas().set_index("customer_id")
-    assert len(saved.scorer.roots) == 100
+    assert saved.scorer.tree_count == 100
     np.testing.assert_array_equal(again.risk_probability[found.customer_id], found.risk_probability)
 
 
@@ -149,7 +153,7 @@ def test_random_search_prefers_more_trees_and_saves_the_winner(runs):
     assert list(found.draw_no) == [1, 2, 3] and found.tree_count.is_unique
     assert found.sort_values("tree_count").mean_auc.is_monotonic_increasing
     assert found.tree_count[found.is_best].item() == found.tree_count.max()
-    assert len(RiskModel.load(f"{output}/models/gradient_boosting").scorer.roots) == found.tree_count.max()
+    assert RiskModel.load(f"{output}/models/gradient_boosting").scorer.tree_count == found.tree_count.max()
 
 
 def test_the_fraud_model_keeps_up_with_the_transaction_value(runs, learnable_dir):
@@ -163,7 +167,7 @@ def test_the_fraud_model_keeps_up_with_the_transaction_value(runs, learnable_dir
     assert read_report(output, "test_metrics")["roc_auc"] == pytest.approx(area)
 
 
-def test_a_challenger_enters_the_register_and_the_leaderboard(spark, runs, learnable_dir):
+def test_a_challenger_enters_the_register_and_meets_its_rivals_on_the_same_rows(spark, runs, learnable_dir):
     found, output = runs(training.register_challenger)
     earlier = pd.read_parquet(f"{learnable_dir}/model_runs.parquet")
     run_id = earlier.run_id.max() + 1
@@ -172,11 +176,83 @@ def test_a_challenger_enters_the_register_and_the_leaderboard(spark, runs, learn
     assert len(entries) == len(earlier) + 1 and entries[-1][:3] == (run_id, "logistic_regression", version)
 
     held_out = on_side(with_side(read_labelled_customers(spark, learnable_dir)), "test")
-    scores = RiskModel.load(f"{output}/models/logistic_regression-{version}").transform(held_out).toPandas()
-    expected = run_sql(evaluation_sql.MODEL_LEADERBOARD, learnable_dir).to_pandas().set_index("model_name").roc_auc
-    expected["logistic_regression"] = brute_force.auc(scores.is_high_risk, scores.risk_probability)
-    np.testing.assert_allclose(found.roc_auc, expected[found.model_name])
-    assert found.model_name[found.is_best].item() == expected.idxmax()
+    rivals = [read_saved_logistic(spark, learnable_dir)]
+    rivals += [read_saved_trees(spark, learnable_dir, name) for name in ("random_forest", "gradient_boosting")]
+    challenger = RiskModel.load(f"{output}/register/models/logistic_regression-{version}")
+    scores = [model.transform(held_out).toPandas() for model in (*rivals, challenger)]
+    expected = [brute_force.auc(own.is_high_risk, own.risk_probability) for own in scores]
+    np.testing.assert_allclose(found.roc_auc, expected)
+    assert list(found.is_challenger) == [False, False, False, True]
+    assert list(found.index[found.is_best]) == [np.argmax(expected)]
+
+
+def test_the_best_new_version_is_promoted_and_scores_the_requests(spark, runs, learnable_dir):
+    found, output = runs(training.train_promote_and_score)
+    ((winner, version, *areas),) = found.drop(columns=["request_id", "customer_id", "risk_probability"]).value_counts().index
+    names, earlier = [family.name for family in FAMILIES], pd.read_parquet(f"{learnable_dir}/model_runs.parquet")
+    assert winner == names[np.argmax(areas)] and version == earlier.version_no[earlier.model_name == winner].max() + 1
+    customers = _customers(learnable_dir).dropna()
+    assert max(areas) > brute_force.best_single_auc(customers.is_high_risk, _values(customers))
+
+    register = Register(spark, str(output / "register"))
+    stages = [
+        "Archived" if (run.model_name, run.model_stage) == (winner, "Production") else run.model_stage
+        for run in earlier.sort_values("run_id").itertuples()
+    ]
+    stages += ["Production" if name == winner else "None" for name in names]
+    assert [entry.model_stage for entry in register.table.read().orderBy("run_id").collect()] == stages
+    assert json.loads((output / f"register/models/{winner}-{version}/summary.json").read_text())["roc_auc"] == max(areas)
+
+    later = scoring.score_requests_batch(spark, learnable_dir, model_path=register.path).toPandas()
+    baseline, _ = runs(training.retrain_and_score_requests)
+    ours, served, logistic = (own.set_index("request_id").risk_probability.sort_index() for own in (found, later, baseline))
+    assert ours.equals(served) and ours.index.equals(logistic.index) and ours.corr(logistic) >= 0.7
+
+
+def test_the_default_model_is_optimal_on_what_was_known_at_issue(spark, runs, learnable_dir):
+    found, output = runs(training.train_default_model)
+    histories = run_sql(training_sql.LOAN_HISTORIES, learnable_dir)
+    assert_same_rows(spark.read.parquet(str(output / "loan_histories.parquet")), histories)
+    values, known = np.log1p(found[["recency", "frequency", "monetary"]].to_numpy(float)), found.has_defaulted.notna()
+    scaled = brute_force.standardised(values, values[known])
+    expected = brute_force.logistic_probabilities(scaled[known], found.has_defaulted[known], scaled)
+    np.testing.assert_allclose(found.default_probability, expected, rtol=1e-5)
+    loans = len(pd.read_parquet(f"{learnable_dir}/loan_outcomes.parquet"))
+    assert read_report(output, "loans") == {"with_history": len(histories), "left_out": loans - len(found)}
+
+
+def test_a_loan_sees_only_earlier_payments_and_one_outcome_fits_no_model(spark, tmp_path):
+    times = ["2024-01-01 12:00:00", "2024-01-03T14:00:00+03:00", "2024-01-05 10:00:00", "no time"]
+    add_file(tmp_path, "raw_transactions", [payment(n, "a", [5.0, -2.0, 7.0, 9.0][n], own) for n, own in enumerate(times)])
+    issued = [datetime(2024, 1, 1, 12), datetime(2024, 1, 5, 10), datetime(2024, 1, 5, 11), None]
+    loans = [{"loan_id": n, "customer_id": "a", "issued_at": own, "has_defaulted": 0} for n, own in enumerate(issued)]
+    found = training.train_default_model(spark, add_file(tmp_path, "loan_outcomes", loans))
+    assert sorted(found.collect()) == [(1, "a", 1, 2, 5.0, 0, None), (2, "a", 0, 3, 12.0, 0, None)]
+
+
+def test_searches_without_labels_list_their_candidates_unmeasured(spark, tmp_path):
+    data_dir = write_empty_tables(tmp_path)
+    searches = {training.grid_search_logistic: 4, training.random_search_boosting: 8, training.short_search_boosting: 3}
+    for job, candidates in searches.items():
+        assert job(spark, data_dir).select("mean_auc", "is_best").collect() == [(None, False)] * candidates
+
+
+def test_a_search_takes_any_model_setting_and_its_own_options(spark, planted_dir, tmp_path):
+    grid = {"tree_count": [5], "max_depth": [4], "minInstancesPerNode": [5, 400, 450], "maxBins": [16]}
+    options = {"search": "random", "draws": 2, "folds": 2, "test_share": 0.5, "seed": 3, "dropped": ["channel_id"]}
+    (found,) = training.train_and_select_models(spark, planted_dir, tmp_path, {"random_forest": grid}, **options).collect()
+    trials = read_report(tmp_path, "random_forest")["trials"]
+    assert [trial["settings"] for trial in trials] == random_candidates(grid, 2, seed=3)
+    assert json.loads(found.best_params)["minInstancesPerNode"] == 5 and found.test_rows - found.train_rows in (0, 1)
+    assert "channel_id" not in RiskModel.load(f"{tmp_path}/models/random_forest").features
+
+
+def test_balanced_class_weights_make_a_rare_class_count_as_much_as_the_other(spark):
+    rows = spark.range(100).selectExpr("id", "INT(id < 10) AS y", "DOUBLE(id % 2) AS x")
+    data = TrainingSet(rows, "y", "id", ["x"])
+    for settings, expected in (({}, 0.1), ({"class_weight": "balanced"}, 0.5)):
+        scored = data.fit("logistic_regression", settings).transform(rows)
+        assert scored.first().risk_probability == pytest.approx(expected)
 
 
 def test_the_trainer_takes_any_numeric_columns_but_the_targets(spark):

@@ -8,7 +8,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 
+from riskframe.models import trees
 from riskframe.models.explain import shapley_values
+from riskframe.models.fitting import TrainingSet
 from riskframe.models.trees import BOOSTING, FOREST, TreeEnsemble, export_nodes
 from riskframe.plans import scoring
 from riskframe.plans.inputs import read_labelled_customers, read_saved_trees
@@ -16,6 +18,7 @@ from riskframe.schema import FEATURES
 from riskframe.sources.tables import read_table
 from tests import brute_force
 from tests.made_up import add_file, as_arrow, odd_tables, tree_nodes
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -40,7 +43,7 @@ def test_an_exported_forest_scores_like_mllib(spark, vectors):
 
 
 def test_the_first_boosted_trees_score_like_a_shorter_fit(spark, vectors):
-    short, long = (GBTClassifier(maxIter=trees, maxDepth=2, seed=1).fit(vectors) for trees in (3, 6))
+    short, long = (GBTClassifier(maxIter=count, maxDepth=2, seed=1).fit(vectors) for count in (3, 6))
     exported = _exported(spark, BOOSTING, long)
     _assert_same_scores(long, exported.probability(), vectors)
     _assert_same_scores(short, exported.probability(trees=3), vectors)
@@ -52,7 +55,41 @@ def test_trees_cut_off_score_like_a_shallower_fit(spark, vectors):
     _assert_same_scores(shallow, _exported(spark, FOREST, deep).probability(depth=2), vectors)
 
 
-def test_shapley_values_equal_those_from_every_coalition(spark):
+def _noise(spark, rows):
+    columns = [f"DOUBLE(pmod(xxhash64(id, {number}), 32)) AS x{number}" for number in range(4)]
+    return spark.range(rows).selectExpr("id", "INT(pmod(xxhash64(id), 4) = 0) AS y", *columns), ["x0", "x1", "x2", "x3"]
+
+
+def test_trees_grow_down_to_single_rows_on_a_large_table(spark):
+    rows, features = _noise(spark, 70_000)
+    nodes = TrainingSet(rows, "y", "id", features).fit(FOREST, {"tree_count": 1, "bootstrap": False}).nodes
+    assert nodes.where("is_leaf").selectExpr("min(train_rows)", "sum(train_rows)").first() == (1, 70_000)
+
+
+def test_a_bounded_forest_keeps_the_class_shares_whatever_the_cores(spark, monkeypatch):
+    def fit(table):
+        data = TrainingSet(table, "y", "id", features, max_forest_rows=2000)
+        return data.fit(FOREST, {"tree_count": 1, "max_depth": 0, "bootstrap": False}), data.fit(FOREST, small)
+
+    (rows, features), small = _noise(spark, 40_000), {"tree_count": 2, "max_depth": 2}
+    stump, forest = fit(rows)
+    share = pytest.approx(rows.where("y = 1").count() / 40_000, abs=1 / 2000)
+    assert stump.nodes.select("train_rows", "leaf_value").collect() == [(2000, share)]
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    assert_same_rows(fit(rows.repartition(7))[1].nodes, forest.nodes)
+
+
+def test_a_model_that_is_loaded_in_groups_scores_the_same(spark, small_dir, vectors, monkeypatch):
+    whole = read_saved_trees(spark, small_dir)
+    monkeypatch.setattr(trees, "GROUP_NODES", 2000)
+    grouped = read_saved_trees(spark, small_dir)
+    assert len(whole.groups) == 1 < len(grouped.groups)
+    for first in (None, 60):
+        assert vectors.where(whole.probability(first) != grouped.probability(first)).count() == 0
+
+
+def test_shapley_values_equal_those_from_every_coalition(spark, monkeypatch):
+    monkeypatch.setattr(trees, "GROUP_NODES", 20)
     nodes = [node for node in tree_nodes(random.Random(5), 4, 6, FEATURES[2:7]) if node["model_name"] == BOOSTING]
     customers = {row["customer_id"]: row for row in odd_tables()["training_customers"][:25]}
     found = shapley_values(
