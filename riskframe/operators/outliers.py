@@ -34,17 +34,17 @@ class Fences:
         return F.coalesce(~as_number(self.column).between(self.lower, self.upper), F.lit(False))
 
 
-def learn_fences(rows: DataFrame, columns: Sequence[str] = MONEY) -> list[Fences]:
-    """Each column's fences from its exact quartiles over all rows."""
-    found = quantiles(long_numbers(rows, columns), (0.25, 0.75))
+def learn_fences(rows: DataFrame, columns: Sequence[str] = MONEY, weight: str | None = None) -> list[Fences]:
+    """Each column's fences from its exact quartiles over all rows, each of which counts `weight` times."""
+    found = quantiles(long_numbers(rows, columns, [weight] if weight else []), (0.25, 0.75), weight)
     return [Fences.around(name, *found[name]) if name in found else Fences(name) for name in columns]
 
 
-def learn_removal_steps(rows: DataFrame, columns: Sequence[str] = MONEY) -> list[Fences]:
+def learn_removal_steps(rows: DataFrame, columns: Sequence[str] = MONEY, weight: str | None = None) -> list[Fences]:
     """Fences for removing outliers column by column: each is learned on the rows that the earlier ones keep."""
     steps: list[Fences] = []
     for name in columns:
-        steps += learn_fences(remove_outliers(rows, steps), [name])
+        steps += learn_fences(remove_outliers(rows, steps), [name], weight)
     return steps
 
 
@@ -59,7 +59,7 @@ def removing_step(steps: Sequence[Fences]) -> Column:
     return F.coalesce(*[F.when(fences.is_outlier(), number) for number, fences in enumerate(steps, start=1)])
 
 
-def removal_report(rows: DataFrame, steps: Sequence[Fences]) -> DataFrame:
+def removal_report(rows: DataFrame, steps: Sequence[Fences], weight: str | None = None) -> DataFrame:
     """Per step, its fences and the rows that it gets, removes and leaves, from one scan."""
     entries = [
         F.struct(
@@ -67,13 +67,13 @@ def removal_report(rows: DataFrame, steps: Sequence[Fences]) -> DataFrame:
             F.lit(fences.column).alias("column_name"),
             F.lit(fences.lower).cast("double").alias("lower_fence"),
             F.lit(fences.upper).cast("double").alias("upper_fence"),
-            F.expr(f"count_if(step IS NULL OR step >= {number}) AS rows_in"),
-            F.expr(f"count_if(step = {number}) AS rows_removed"),
+            F.expr(f"ifnull(sum(IF(step < {number}, 0, copies)), 0) AS rows_in"),
+            F.expr(f"ifnull(sum(IF(step = {number}, copies, 0)), 0) AS rows_removed"),
         )
         for number, fences in enumerate(steps, start=1)
     ]
     return (
-        rows.select(removing_step(steps).alias("step"))
+        rows.select(removing_step(steps).alias("step"), (F.col(weight) if weight else F.lit(1)).alias("copies"))
         .agg(F.array(*entries).alias("steps"))
         .select(F.inline("steps"))
         .selectExpr(

@@ -6,11 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.concurrency import side_by_side
 from riskframe.functions.sql import name_literal, quoted
 from riskframe.operators.columns import long_categories, long_numbers, numeric_columns, value_counts
+from riskframe.operators.moments import weighted_moments
 from riskframe.operators.quantiles import quantiles
 from riskframe.operators.rows import top_places
 from riskframe.sources.tables import nan_as_null, small_table
+from riskframe.sources.workspace import materialize
 
 
 def overview(rows: DataFrame) -> DataFrame:
@@ -30,21 +33,21 @@ def overview(rows: DataFrame) -> DataFrame:
 def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of those `columns` that are present."""
     columns = [name for name in columns if name in rows.columns]
-    values = long_numbers(rows, columns)
-    moments = values.groupBy("column_name").agg(
-        F.count("value"),
-        F.avg("value"),
-        F.expr("IF(count(value) > 1 AND min(value) = max(value), 0, stddev_samp(value))"),
-        F.min("value"),
-        F.max("value"),
+    counts = long_numbers(rows, columns).groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+    return _summarise_counts(materialize(counts), columns)
+
+
+def _summarise_counts(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The numeric summary from stored rows of `column_name`, `value` and `row_count`."""
+    quartiles, moments = side_by_side(
+        counts.sparkSession, [lambda: quantiles(counts, weight="row_count"), lambda: weighted_moments(counts)]
     )
-    quartiles = quantiles(values)
-    found = {
-        name: (count, mean, deviation, low, *quartiles[name], high)
-        for name, count, mean, deviation, low, high in moments.collect()
-    }
+    found = {}
+    for name, own in moments.items():
+        deviation = None if own.size == 1 else 0.0 if own.is_constant else own.sample_deviation
+        found[name] = (own.size, own.centre, deviation, own.low, *quartiles[name], own.high)
     return small_table(
-        rows.sparkSession,
+        counts.sparkSession,
         [(name, *found.get(name, (0, *[None] * 7))) for name in columns],
         "column_name string, value_count long, mean_value double, std_value double,"
         " min_value double, q1 double, q2 double, q3 double, max_value double",
@@ -105,10 +108,9 @@ def duplicate_counts(rows: DataFrame, comparisons: Mapping[str, Sequence[str]])
     return reduce(DataFrame.unionByName, counts)
 
 
-def _column_counts(rows: DataFrame) -> DataFrame:
-    """Per column, its `row_count`, `missing_count` and exact `distinct_count`, also in an empty table."""
-    counts = value_counts(rows, rows.columns)
-    unseen = small_table(rows.sparkSession, [(name, None, None, 0) for name in rows.columns], counts.schema)
+def _column_counts(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """From `value_counts`, each column's `row_count`, `missing_count` and `distinct_count`, also if there are none."""
+    unseen = small_table(counts.sparkSession, [(name, None, None, 0) for name in columns], counts.schema)
     is_missing = F.col("text").isNull() & F.col("number").isNull()
     return (
         counts.unionByName(unseen)
@@ -123,7 +125,7 @@ def _column_counts(rows: DataFrame) -> DataFrame:
 
 def cardinality(rows: DataFrame) -> DataFrame:
     """Each column's exact number of distinct values, and its `place` from the fewest."""
-    counts = _column_counts(rows).select("column_name", "distinct_count")
+    counts = _column_counts(value_counts(rows, rows.columns), rows.columns).select("column_name", "distinct_count")
     return top_places(counts, len(rows.columns), "distinct_count", "column_name")
 
 
@@ -143,22 +145,26 @@ def profile(rows: DataFrame, summarised: Sequence[str], listed: Sequence[str]) -
     """The whole profile as one long table of `column_name`, `statistic`, `detail` and `figure`.
 
     Every column gets its kind and its missing and distinct counts, the `summarised` columns their numeric
-    summary, and the `listed` ones their top values. The column `*` stands for the table itself.
+    summary, and the `listed` text columns their top values. The column `*` stands for the table itself. The rows
+    are scanned twice: for their duplicates, and into the value counts from which all else follows.
     """
-    numeric = numeric_columns(rows)
+    numeric, values = numeric_columns(rows), materialize(value_counts(rows, rows.columns))
     shape = duplicate_counts(rows, {"*": rows.columns}).selectExpr(
         "compared_on AS column_name",
         "distinct_rows + duplicate_rows AS `rows`",
         f"{len(rows.columns)}D AS `columns`",
         "duplicate_rows",
     )
-    counts = _column_counts(rows).selectExpr(
+    counts = _column_counts(values, rows.columns).selectExpr(
         "column_name",
         "missing_count AS missing",
         "try_divide(100D * missing_count, row_count) AS missing_pct",
         "distinct_count AS `distinct`",
     )
-    summary = numeric_summary(rows, summarised).toDF(
+    summarised = [name for name in summarised if name in rows.columns]
+    numbers = values.where(F.col("column_name").isin(summarised) & F.isnotnull("number"))
+    numbers = materialize(numbers.selectExpr("column_name", "number AS value", "row_count"))
+    summary = _summarise_counts(numbers, summarised).toDF(
         "column_name", "count", "mean", "std", "min", "q1", "median", "q3", "max"
     )
     kinds = small_table(
@@ -166,7 +172,8 @@ def profile(rows: DataFrame, summarised: Sequence[str], listed: Sequence[str]) -
         [(name, "kind", "numeric" if name in numeric else "text", None) for name in rows.columns],
         "column_name string, statistic string, detail string, figure double",
     )
-    tops = top_values(category_sizes(rows, listed)).selectExpr(
+    sizes = values.where(F.col("column_name").isin(list(listed)) & F.isnotnull("text"))
+    tops = top_values(sizes.withColumnRenamed("text", "category")).selectExpr(
         "column_name", "'top_' || place AS statistic", "category AS detail", "DOUBLE(row_count) AS figure"
     )
     report = kinds.unionByName(tops)

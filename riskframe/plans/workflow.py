@@ -11,27 +11,31 @@ from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe import SEED
 from riskframe.concurrency import side_by_side
 from riskframe.features.engineering import FeatureBuilder
-from riskframe.models.fitting import RiskModel, TrainingSet
+from riskframe.models.fitting import MAX_FOREST_ROWS, RiskModel, TrainingSet
 from riskframe.models.trees import FOREST
 from riskframe.operators import outliers
-from riskframe.operators.customers import known_customers, measure_rfm
+from riskframe.operators.customers import activity_totals, events, snapshot_time, with_recency
 from riskframe.operators.joins import lookup_join
-from riskframe.operators.profiling import duplicate_counts
 from riskframe.operators.segments import HIGH_RISK, LOW_RISK, fit_segmentation
 from riskframe.operators.splits import SIDE, TRAIN, UNLABELLED, on_side, training_table, with_side
-from riskframe.schema import CUSTOMER, LABEL, PROBABILITY
+from riskframe.schema import CUSTOMER, LABEL, MONEY, PROBABILITY
 from riskframe.sources import files
 from riskframe.sources.outputs import JobOutput
 from riskframe.sources.tables import across_cores, read_transactions, table_path
+from riskframe.sources.workspace import materialize
 
 
 def _clean(transactions: DataFrame, output: JobOutput) -> DataFrame:
-    steps = outliers.learn_removal_steps(transactions)
-    output.report("outlier_removal", [row.asDict() for row in outliers.removal_report(transactions, steps).collect()])
+    """Both steps' fences and their report come from one scan, into counts of the money values."""
+    counts = materialize(transactions.groupBy(*MONEY).count())
+    steps = outliers.learn_removal_steps(counts, weight="count")
+    report = outliers.removal_report(counts, steps, weight="count")
+    output.report("outlier_removal", [row.asDict() for row in report.collect()])
     return outliers.remove_outliers(transactions, steps)
 
 
@@ -42,22 +46,31 @@ def _features(cleaned: DataFrame, output: JobOutput) -> DataFrame:
 
 
 def _label(cleaned: DataFrame, output: JobOutput, seed: int = SEED) -> DataFrame:
-    rfm, snapshot = measure_rfm(cleaned)
+    customers = materialize(events(cleaned).groupBy(CUSTOMER).agg(*activity_totals(), F.count("*").alias("rows")))
+    snapshot = snapshot_time(customers)
+    rfm = with_recency(customers, snapshot)
     segmentation = fit_segmentation(rfm, seed=seed)
     facts = {"snapshot_time": snapshot, "high_risk_cluster": segmentation.high_risk_id}
     output.report("segmentation", {**facts, **asdict(segmentation)})
-    labels = segmentation.label(rfm).select(CUSTOMER, LABEL, "cluster_label")
-    rows_per_customer = cleaned.groupBy(CUSTOMER).count().join(labels, CUSTOMER, "left")
-    _report_labels("rows_per_label", rows_per_customer.groupBy(LABEL).sum("count"), output)
-    return lookup_join(across_cores(cleaned), labels, CUSTOMER)
+    labels = segmentation.label(rfm)
+    everyone = labels.unionByName(customers.where(F.isnull(CUSTOMER)), allowMissingColumns=True)
+    _report_labels("rows_per_label", everyone.groupBy(LABEL).sum("rows"), output)
+    return lookup_join(across_cores(cleaned), labels.select(CUSTOMER, LABEL, "cluster_label"), CUSTOMER)
 
 
 def _join_for_training(features: DataFrame, labelled: DataFrame, output: JobOutput) -> DataFrame:
-    repeats = duplicate_counts(known_customers(features), {"features": [CUSTOMER]}).union(
-        duplicate_counts(known_customers(labelled), {"labelled": [CUSTOMER]})
-    )
-    output.report("repeated_customer_ids", dict(repeats.select("compared_on", "duplicate_rows").collect()))
-    return training_table(features, labelled)
+    joined = materialize(training_table(features, labelled))
+    counts = {"features": "feature_rows", "labelled": "labelled_rows"}
+    repeats = joined.selectExpr(*[f"ifnull(sum({rows} - 1), 0) AS {name}" for name, rows in counts.items()])
+    output.report("repeated_customer_ids", repeats.first().asDict())
+    return joined.drop(*counts.values())
+
+
+def _export(output: JobOutput, name: str, rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, into Parquet, and write the CSV table from that stored copy."""
+    stored = output.table(name, rows)
+    output.csv(name, stored)
+    return stored
 
 
 def _report_labels(name: str, per_label: DataFrame, output: JobOutput) -> None:
@@ -66,52 +79,52 @@ def _report_labels(name: str, per_label: DataFrame, output: JobOutput) -> None:
 
 
 def clean_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Remove amount outliers, then value outliers, and write the rest as the CSV table `clean`."""
+    """Remove amount outliers, then value outliers, and write the rest as `clean`, in Parquet and CSV."""
     output = JobOutput(spark, "clean_transactions", output_dir)
-    cleaned = _clean(read_transactions(spark, data_dir), output)
-    output.csv("clean", across_cores(cleaned))
-    return cleaned
+    return _export(output, "clean", across_cores(_clean(read_transactions(spark, data_dir), output)))
 
 
 def engineer_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn each cleaned transaction into the 15 model features, and write them as the CSV table `features`."""
+    """Turn each cleaned transaction into the 15 model features, and write them as `features`, in Parquet and CSV."""
     output = JobOutput(spark, "engineer_features", output_dir)
-    features = _features(_clean(read_transactions(spark, data_dir), output), output)
-    output.csv("features", features)
-    return features
+    return _export(output, "features", _features(_clean(read_transactions(spark, data_dir), output), output))
 
 
 def label_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give each cleaned transaction its customer's proxy risk label, and write the CSV table `labelled`."""
+    """Give each cleaned transaction its customer's proxy risk label, and write `labelled`, in Parquet and CSV."""
     output = JobOutput(spark, "label_transactions", output_dir)
-    labelled = _label(_clean(read_transactions(spark, data_dir), output), output)
-    output.csv("labelled", labelled)
-    return labelled
+    return _export(output, "labelled", _label(_clean(read_transactions(spark, data_dir), output), output))
 
 
 def build_training_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join each customer's first feature row to the proxy label, and write the CSV table `training`."""
     run = ResumableRun(spark, data_dir, JobOutput(spark, "build_training_table", output_dir))
-    training = run.training_table(_clean(run.transactions, run.output))
+    training = run.training_table()
     run.output.csv("training", training)
     _report_labels("customers_per_label", training.groupBy(LABEL).count(), run.output)
     return training
 
 
 def raw_to_risk_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = SEED,
+    max_forest_rows: int = MAX_FOREST_ROWS,
 ) -> DataFrame:
     """Run every stage from raw transactions to a saved forest and a risk score for each customer.
 
-    Called again with the same `output_dir`, input and seed, it carries on after the last finished stage.
+    The forest learns from at most `max_forest_rows` customers, or from all of the training side if that is 0.
+    Called again with the same `output_dir`, input and settings, it carries on after the last finished stage.
     """
     output = JobOutput(spark, "raw_to_risk_scores", output_dir)
-    run = ResumableRun(spark, data_dir, output, seed)
-    cleaned = run.table("clean", partial(_clean, run.transactions, output))
-    split = with_side(run.training_table(cleaned), seed=seed)
+    run = ResumableRun(spark, data_dir, output, seed, max_forest_rows=max_forest_rows)
+    split = with_side(run.training_table(), seed=seed)
 
     def train() -> None:
-        output.model(FOREST, TrainingSet(on_side(split, TRAIN), seed=seed).fit(FOREST))
+        data = TrainingSet(on_side(split, TRAIN), seed=seed, max_forest_rows=max_forest_rows)
+        output.report("rows", {"train_rows": data.size, "fitted_rows": data.rows_used(FOREST)})
+        output.model(FOREST, data.fit(FOREST))
 
     def score() -> DataFrame:
         scored = RiskModel.load(output.model_path(FOREST)).transform(split)
@@ -127,14 +140,15 @@ def raw_to_risk_scores(
 class ResumableRun:
     """Stages that each write one folder, and are skipped if that folder is finished.
 
-    A folder is finished once it holds a marker, which is written last and names the input and the seed. So
+    A folder is finished once it holds a marker, which is written last and names the input and the settings. So
     half-written output is never read, and output from other input is never reused.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, output: JobOutput, seed: int = SEED):
+    def __init__(self, spark: SparkSession, data_dir: str, output: JobOutput, seed: int = SEED, **settings: int):
         self.spark, self.output, self.seed = spark, output, seed
         self.transactions = read_transactions(spark, data_dir)
-        self.identity = {"input": files.describe(spark, table_path(data_dir, "raw_transactions")), "seed": seed}
+        source = files.describe(spark, table_path(data_dir, "raw_transactions"))
+        self.identity = {"input": source, "seed": seed, **settings}
         self._marker = "_FINISHED_" + hashlib.sha256(json.dumps(self.identity).encode()).hexdigest()[:16]
         self._tables: dict[str, DataFrame] = {}
 
@@ -151,8 +165,9 @@ class ResumableRun:
         self._tables[name] = self.spark.read.parquet(folder)
         return self._tables[name]
 
-    def training_table(self, cleaned: DataFrame) -> DataFrame:
-        """Store the features and the labels of `cleaned`, and from the stored copies the training table."""
+    def training_table(self) -> DataFrame:
+        """Store the cleaned rows, their features and labels, and from the stored copies the training table."""
+        cleaned = self.table("clean", lambda: across_cores(_clean(self.transactions, self.output)))
         features, labelled = side_by_side(
             self.spark,
             [

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -70,6 +71,22 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def count_scans(spark: SparkSession, path: str, work: Callable[[], object]) -> int:
+    """How many scans of `path` the final plans of all queries hold that `work` runs."""
+    bus, store = spark.sparkContext._jsc.sc().listenerBus(), spark._jsparkSession.sharedState().statusStore()
+    spark.range(1).collect()
+    bus.waitUntilEmpty()
+    before = store.executionsList().last().executionId()
+    work()
+    bus.waitUntilEmpty()
+    scans = 0
+    for number in range(before + 1, store.executionsList().last().executionId() + 1):
+        tree, _, details = store.execution(number).get().physicalPlanDescription().partition("\n\n")
+        for node in set(re.findall(r"Scan parquet +\((\d+)\)", tree.partition("== Initial Plan ==")[0])):
+            scans += path in details.partition(f"({node}) Scan parquet")[2].partition("\n\n")[0]
+    return scans
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}
