@@ -69,3 +69,9 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def as_lists(offsets: np.ndarray, items: np.ndarray | pa.Array) -> pa.ListArray:
     """Consecutive stretches of `items` as one list each."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), items)
+
+
+def as_bytes(offsets: np.ndarray, items: np.ndarray) -> pa.BinaryArray:
+    """Consecutive stretches of `items` as one binary value each."""
+    buffers = [None, pa.array(offsets * items.itemsize, pa.int32()).buffers()[1], pa.py_buffer(items.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

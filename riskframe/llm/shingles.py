@@ -181,12 +181,16 @@ def _describe_sets(
 
 def _pack(keys: np.ndarray, owners: np.ndarray, entries: np.ndarray, buckets: np.ndarray) -> tuple:
     """One parcel per bucket, of entries in the order of their `owners`. It names each owner's key once."""
-    parcels = []
-    for bucket, own in arrays.groups_of(buckets.astype(np.min_scalar_type(buckets.max()))):
-        runs = arrays.run_offsets(owners[own])
-        lengths = np.diff(runs).astype("<u4")
-        parcels.append((bucket, keys[owners[own[runs[:-1]]]].tobytes(), lengths.tobytes(), entries[own].tobytes()))
-    return tuple(zip(*parcels))
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
+    buckets, owners = buckets[order], owners[order]
+    parcels, runs = arrays.run_offsets(buckets), arrays.run_offsets(buckets, owners)
+    first_runs = np.searchsorted(runs, parcels)
+    return (
+        buckets[parcels[:-1]],
+        arrays.as_bytes(first_runs, keys[owners[runs[:-1]]]),
+        arrays.as_bytes(first_runs, np.diff(runs).astype("<u4")),
+        arrays.as_bytes(parcels, entries[order]),
+    )
 
 
 def _unpack(
