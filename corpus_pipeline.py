@@ -9,7 +9,7 @@ columns they were given. Null texts and ids, repeated rows and empty tables are
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.documents import tokenizer_path
+from riskframe.llm.documents import WORD, tokenizer_path
 from riskframe.llm.jaccard_join import JaccardJoin
 from riskframe.llm.line_dedup import deduplicate_lines
 from riskframe.llm.mixing import SourceMix, cycled_weights
@@ -24,13 +24,14 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that three or more documents repeat. Every document stays, and `n_chars` follows its text."""
+    """Cut the lines that three or more documents repeat, and update `n_chars`. A document that this empties goes."""
     cut = deduplicate_lines(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("doc")))
     doc = F.col("doc").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         doc = doc.withField("n_chars", F.when(F.col("n_dropped") > 0, length).otherwise(F.col("doc.n_chars")))
-    return cut.select(doc.alias("doc")).select("doc.*")
+    is_emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(WORD)
+    return cut.where(~is_emptied).select(doc.alias("doc")).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,14 +32,14 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     copies = [(300, clean[50][1]), (301, edited(clean[51][1], 1, 1)), clean[52], (None, clean[53][1])]
     odd = list(enumerate(ODD_TEXTS, 400))
     labels = [(doc_id, 0) for doc_id, _ in clean[:80]] + [(doc_id, 1) for doc_id, _ in toxic[:25]]
-    docs = write_tables(spark, tmp_path, clean + toxic + copies + odd, labels)
+    docs = write_tables(spark, tmp_path, clean + toxic + copies + odd + [(-1, BANNER)], labels)
 
     result = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
     stages = [spark.read.parquet(str(tmp_path / "out" / f"{name}.parquet")) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.dtypes == docs.dtypes for stage in stages)
     harmless, cut, unique, mixed = (stage.collect() for stage in stages)
-    for kept in (harmless, cut):
-        assert Counter(row.doc_id for row in kept) == Counter(doc_id for doc_id, _ in clean + copies + odd)
+    assert Counter(row.doc_id for row in cut) == Counter(doc_id for doc_id, _ in clean + copies + odd)
+    assert Counter(row.doc_id for row in harmless) == Counter([-1, *(row.doc_id for row in cut)])
     assert [row.doc_id for row in cut if BANNER in (row.text or "")] == [9]
     assert all(row.n_chars == len(row.text) and row.n_dropped == "own n_dropped" for row in cut if row.text)
     assert sorted(row.doc_id for row in unique) == [doc_id for doc_id, _ in clean + odd]
@@ -47,7 +47,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     words = Counter()
     for row in mixed:
         words[row.source] += len((row.text or "").split())
-    assert [words[source] / words.total() for source in ("a", "b", None)] == pytest.approx([5 / 8, 2 / 8, 1 / 8], abs=0.02)
+    shares = [words[source] / words.total() for source in ("a", "b", None)]
+    assert shares == pytest.approx([5 / 8, 2 / 8, 1 / 8], abs=0.02)
     decoded = decode_documents(result, tokenizer_path(PIECE_MODEL)).select("doc_id", "text").collect()
     assert Counter(map(tuple, decoded)) == Counter((row.doc_id, row.text or "") for row in mixed)
 
