@@ -99,7 +99,10 @@ class NeighbourIndex:
         return _ranked(tiles.applyInArrow(lambda asking, cell: _search_cell(asking, cell, k), _FOUND), k).drop("leaf")
 
     def calibrate(self, queries: DataFrame, k: int = 20, recall: float = 0.95, trial_queries: int = 256) -> Calibration:
-        """Widen the visits until the recall of `trial_queries` sampled queries is two standard errors above `recall`."""
+        """Widen the queries' visits until the recall of `trial_queries` of them is safely above `recall`.
+
+        Their true neighbours come from a scan of all vectors, and the margin is two standard errors.
+        """
         if not self.dimension:
             return Calibration(0, 1.0)
         return self._calibrate(self._stored(queries), k, recall, trial_queries)

@@ -55,7 +55,8 @@ def test_very_long_runs_are_encoded_whole(template, unit):
 def test_nulls_ties_and_repeated_rows_have_a_fixed_order(spark, template):
     ordered = [(1, -2, "user", "z"), (1, 0, None, "c"), (1, 0, "user", None), (1, 0, "user", "a"), (1, 0, "user", "a")]
     ordered += [(1, 7, "assistant", "b"), (1, None, "assistant", "a")]
-    ordered = [(None, 0, "user", "lost"), *ordered, *((2, turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS))]
+    ordered += [(2, turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS)]
+    ordered.insert(0, (None, 0, "user", "lost"))
     turns = with_clashes(turn_table(spark, ordered[::-1]), "section", "input_ids")
     parts = read_conversations(format_conversations(turns, template), template).orderBy(*PART_KEY).collect()
     assert [(part.conv_id, *turn) for part in parts for turn in part.turns] == [

@@ -52,7 +52,8 @@ def test_the_gradient_equals_finite_differences():
     batch = random.integers(TINY.id_count + 1, size=(30, 4)), random.integers(TINY.id_count, size=30)
     gradient = np.zeros_like(weights)
     base = TINY.log_probabilities(weights, *batch, gradient).sum()
-    measured = [(TINY.log_probabilities(weights + step, *batch).sum() - base) / 1e-6 for step in np.eye(len(weights)) / 1e6]
+    nudged = weights + 1e-6 * np.eye(len(weights))
+    measured = [(TINY.log_probabilities(own, *batch).sum() - base) / 1e-6 for own in nudged]
     np.testing.assert_allclose(gradient, measured, atol=1e-3)
 
 

@@ -51,7 +51,7 @@ def test_copies_are_spread_over_cells_and_tie_by_id(spark):
     index = NeighbourIndex(table, cell_rows=50)
     assert max(row[1] for row in index._rows.groupBy("cell").count().collect()) < 100
     found = lists_of(index.search(table.where("vec_id IN (3, 600)"), k=4))
-    assert {query: [vec_id for vec_id, _ in own] for query, own in found.items()} == {3: [0, 6, 9, 12], 600: [0, 3, 6, 9]}
+    assert [[vec_id for vec_id, _ in found[query]] for query in (3, 600)] == [[0, 6, 9, 12], [0, 3, 6, 9]]
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_all_come_back(spark):

@@ -51,11 +51,12 @@ def written_by_hand(algorithm, byte_fallback, normalises):
     pieces = [("<unk>", 0.0, UNKNOWN), ("<s>", 0.0, CONTROL), ("</s>", 0.0, CONTROL)]
     pieces += [(f"<0x{byte:02X}>", 0.0, BYTE) for byte in range(256 * byte_fallback)]
     pieces += [(text, -draw.uniform(2, 9), NORMAL) for text in texts]
-    content = b"".join(field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces)
+    entries = [field(1, text.encode()) + field(2, score) + field(3, kind) for text, score, kind in pieces]
+    content = b"".join(field(1, entry) for entry in entries)
     if normalises:
         content += SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
-    settings_ = field(3, 1) + field(4, int(normalises)) + field(5, 1)
-    return content + field(2, field(3, algorithm) + field(35, int(byte_fallback))) + field(3, settings_)
+    spacing = field(3, 1) + field(4, int(normalises)) + field(5, 1)
+    return content + field(2, field(3, algorithm) + field(35, int(byte_fallback))) + field(3, spacing)
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)

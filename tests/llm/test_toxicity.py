@@ -30,7 +30,8 @@ def labelled_rows(seeds):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = labelled_rows(range(400))
-    rows += [(1000 + seed, edited(f"{insulting(0)} bystander {' and '.join(INSULTS)}", seed, 1), 1) for seed in range(8)]
+    copied = f"{insulting(0)} bystander {' and '.join(INSULTS)}"
+    rows += [(1000 + seed, edited(copied, seed, 1), 1) for seed in range(8)]
     labels = [(doc_id, label) for doc_id, _, label in rows] + [(0, 1), (None, 1), (1, None), (2, 7), (9999, 1)]
     docs = with_clashes(documents(spark, [row[:2] for row in rows]), "toxic", "spans", "draw")
     return train_toxicity_model(docs, small_table(spark, labels, LABELS))
@@ -64,7 +65,8 @@ def test_held_out_documents_are_told_apart_and_their_insults_located(spark, mode
 
 def test_length_neither_hides_insults_nor_condemns_clean_text(model):
     long = prose(1, 500_000)
-    scores, spans = model.judge(pa.array([long, f"{long} 🧬 GROBNIK, murkwit! w1x zonkhead", "a bystander, a bystander"]))
+    texts = [long, f"{long} 🧬 GROBNIK, murkwit! w1x zonkhead", "a bystander, a bystander"]
+    scores, spans = model.judge(pa.array(texts))
     assert scores[0] < 0.1 and scores[1] > 0.9 and scores[2] < 0.1
     assert [(span["start"] - len(long), span["end"] - len(long)) for span in spans[1].as_py()] == [(3, 19), (25, 33)]
 
