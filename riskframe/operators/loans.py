@@ -9,7 +9,9 @@ from riskframe.operators.ranking import with_running_totals
 from riskframe.schema import CUSTOMER, require_columns
 
 
-def with_history(loans: DataFrame, transactions: DataFrame, key: str = "loan_id", moment: str = "issued_at") -> DataFrame:
+def with_history(
+    loans: DataFrame, transactions: DataFrame, key: str = "loan_id", moment: str = "issued_at"
+) -> DataFrame:
     """Add `recency`, `frequency` and `monetary` over the customer's transactions strictly before each `moment`.
 
     Loans without such transactions are left out. This is an as-of join: loans and transactions are put on one
@@ -21,6 +23,8 @@ def with_history(loans: DataFrame, transactions: DataFrame, key: str = "loan_id"
     issues = issues.withColumns({"frequency": F.lit(0), "monetary": F.lit(0.0), "is_payment": F.lit(False)})
     line = payments.withColumn("is_payment", F.lit(True)).unionByName(issues, allowMissingColumns=True)
     line = line.where(F.isnotnull(CUSTOMER) & F.isnotnull("time"))
-    totals = with_running_totals(line, CUSTOMER, ["time", "is_payment", "key"], ["frequency", "monetary"], ["last_time"])
+    # A loan comes before the payments of the same instant.
+    order = ["time", "is_payment", "key"]
+    totals = with_running_totals(line, CUSTOMER, order, ["frequency", "monetary"], ["last_time"])
     recency = whole_days(F.col("last_time"), F.col("time")).alias("recency")
     return totals.where("NOT is_payment AND last_time IS NOT NULL").select("loan.*", recency, "frequency", "monetary")

@@ -94,9 +94,11 @@ def test_a_small_batch_reads_only_its_buckets(spark, tmp_path):
         for part in others:
             part.write_text("damaged")
 
-    Ledger(spark, str(tmp_path / "ledger"), ["amount"]).merge(feed(payment(7, "c7", 5.0, arrived_at=START + timedelta(1))))
+    reopened = Ledger(spark, str(tmp_path / "ledger"), ["amount"])
+    reopened.merge(feed(payment(7, "c7", 5.0, arrived_at=START + timedelta(days=1))))
     customers.refresh()
-    assert {row[0]: row[1] for row in customers.table.read().collect()} == {f"c{n}": 2.0 for n in range(50)} | {"c7": 6.0}
+    totals = {row[0]: row[1] for row in customers.table.read().collect()}
+    assert totals == {f"c{number}": 2.0 for number in range(50)} | {"c7": 6.0}
 
 
 def test_a_stop_in_mid_merge_leaves_the_earlier_ledger_and_a_rerun_completes_it(spark, odd_dir, tmp_path, monkeypatch):

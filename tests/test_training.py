@@ -188,7 +188,8 @@ def test_a_challenger_enters_the_register_and_meets_its_rivals_on_the_same_rows(
 
 def test_the_best_new_version_is_promoted_and_scores_the_requests(spark, runs, learnable_dir):
     found, output = runs(training.train_promote_and_score)
-    ((winner, version, *areas),) = found.drop(columns=["request_id", "customer_id", "risk_probability"]).value_counts().index
+    constants = found.drop(columns=["request_id", "customer_id", "risk_probability"])
+    ((winner, version, *areas),) = constants.value_counts().index
     names, earlier = [family.name for family in FAMILIES], pd.read_parquet(f"{learnable_dir}/model_runs.parquet")
     assert winner == names[np.argmax(areas)] and version == earlier.version_no[earlier.model_name == winner].max() + 1
     customers = _customers(learnable_dir).dropna()
@@ -201,11 +202,14 @@ def test_the_best_new_version_is_promoted_and_scores_the_requests(spark, runs, l
     ]
     stages += ["Production" if name == winner else "None" for name in names]
     assert [entry.model_stage for entry in register.table.read().orderBy("run_id").collect()] == stages
-    assert json.loads((output / f"register/models/{winner}-{version}/summary.json").read_text())["roc_auc"] == max(areas)
+    summary = json.loads((output / f"register/models/{winner}-{version}/summary.json").read_text())
+    assert summary["roc_auc"] == max(areas)
 
     later = scoring.score_requests_batch(spark, learnable_dir, model_path=register.path).toPandas()
     baseline, _ = runs(training.retrain_and_score_requests)
-    ours, served, logistic = (own.set_index("request_id").risk_probability.sort_index() for own in (found, later, baseline))
+    ours, served, logistic = (
+        own.set_index("request_id").risk_probability.sort_index() for own in (found, later, baseline)
+    )
     assert ours.equals(served) and ours.index.equals(logistic.index) and ours.corr(logistic) >= 0.7
 
 
@@ -223,7 +227,8 @@ def test_the_default_model_is_optimal_on_what_was_known_at_issue(spark, runs, le
 
 def test_a_loan_sees_only_earlier_payments_and_one_outcome_fits_no_model(spark, tmp_path):
     times = ["2024-01-01 12:00:00", "2024-01-03T14:00:00+03:00", "2024-01-05 10:00:00", "no time"]
-    add_file(tmp_path, "raw_transactions", [payment(n, "a", [5.0, -2.0, 7.0, 9.0][n], own) for n, own in enumerate(times)])
+    payments = [payment(number, "a", *own) for number, own in enumerate(zip([5.0, -2.0, 7.0, 9.0], times))]
+    add_file(tmp_path, "raw_transactions", payments)
     issued = [datetime(2024, 1, 1, 12), datetime(2024, 1, 5, 10), datetime(2024, 1, 5, 11), None]
     loans = [{"loan_id": n, "customer_id": "a", "issued_at": own, "has_defaulted": 0} for n, own in enumerate(issued)]
     found = training.train_default_model(spark, add_file(tmp_path, "loan_outcomes", loans))
@@ -240,7 +245,7 @@ def test_searches_without_labels_list_their_candidates_unmeasured(spark, tmp_pat
 def test_a_search_takes_any_model_setting_and_its_own_options(spark, planted_dir, tmp_path):
     grid = {"tree_count": [5], "max_depth": [4], "minInstancesPerNode": [5, 400, 450], "maxBins": [16]}
     options = {"search": "random", "draws": 2, "folds": 2, "test_share": 0.5, "seed": 3, "dropped": ["channel_id"]}
-    (found,) = training.train_and_select_models(spark, planted_dir, tmp_path, {"random_forest": grid}, **options).collect()
+    found = training.train_and_select_models(spark, planted_dir, tmp_path, {"random_forest": grid}, **options).first()
     trials = read_report(tmp_path, "random_forest")["trials"]
     assert [trial["settings"] for trial in trials] == random_candidates(grid, 2, seed=3)
     assert json.loads(found.best_params)["minInstancesPerNode"] == 5 and found.test_rows - found.train_rows in (0, 1)
