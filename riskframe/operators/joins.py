@@ -21,13 +21,13 @@ def broadcast_limit(spark: SparkSession) -> int:
     return max(_NEGLIGIBLE_BYTES, int(amount) * 1024 ** ["", "k", "m", "g", "t"].index(unit))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a stored table of flat columns against the broadcast limit."""
+def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:
+    """Measure a stored table of flat columns against `limit` in bytes, by default the session's broadcast limit."""
     varying = [name for name, kind in table.dtypes if kind in ("string", "binary")]
     lengths = [f"ifnull(octet_length({quoted(name)}), 0)" for name in varying]
     row_bytes = " + ".join([f"{BYTES_PER_CELL * len(table.columns)}L", *lengths])
     (size,) = table.selectExpr(f"ifnull(sum({row_bytes}), 0)").first()
-    return size <= broadcast_limit(table.sparkSession)
+    return size <= (limit or broadcast_limit(table.sparkSession))
 
 
 def hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
