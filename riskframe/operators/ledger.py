@@ -14,6 +14,8 @@ from riskframe.sources import files
 from riskframe.sources.versioned import REMOVED, KeyedTable
 from riskframe.sources.workspace import materialize
 
+# Suits a table of some gigabytes. A larger one wants a bucket for every few hundred megabytes.
+BUCKETS = 16
 # Each stored row names the customer of the row that it replaced, so a summary learns who lost a row without a scan.
 _REPLACED, _FORMER = "replaced", struct_of(customer_id=TEXT)
 
@@ -35,7 +37,7 @@ class Ledger:
     narrow. A merge reads only the `buckets` that its ids fall into; an existing ledger keeps its number of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fields: Sequence[str] = FIELDS, buckets: int = 16):
+    def __init__(self, spark: SparkSession, path: str, fields: Sequence[str] = FIELDS, buckets: int = BUCKETS):
         self.spark, self.path = spark, path
         kept = {name: FIELD_TYPES[name] for name in FIELDS if name in (TRANSACTION, CUSTOMER, *fields)}
         self.fields = list(kept)

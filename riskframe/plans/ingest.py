@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.concurrency import side_by_side
 from riskframe.operators import csv_text
 from riskframe.operators.customers import summarise_amounts
-from riskframe.operators.ledger import CustomerView, Ledger, without_id
+from riskframe.operators.ledger import BUCKETS, CustomerView, Ledger, without_id
 from riskframe.schema import CUSTOMER, FIELDS, ORDER
 from riskframe.sources import files
 from riskframe.sources.csv_files import read_csv, read_lines
@@ -71,7 +71,9 @@ def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     return read_csv(spark, output.path("transactions.csv"), transactions.schema)
 
 
-def merge_transaction_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_transaction_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = BUCKETS
+) -> DataFrame:
     """Upsert new, redelivered and corrected transactions into the stored `ledger`, one row per id.
 
     Rows without an id go to `quarantine`. A stop leaves the earlier ledger readable, and a rerun completes it.
@@ -79,16 +81,18 @@ def merge_transaction_feed(spark: SparkSession, data_dir: str, output_dir: str |
     output = JobOutput(spark, "merge_transaction_feed", output_dir)
     history, feed = read_transactions(spark, data_dir), read_feed(spark, data_dir)
     refused = without_id(feed.unionByName(history, allowMissingColumns=True))
-    ledger = Ledger(spark, output.path("ledger"))
+    ledger = Ledger(spark, output.path("ledger"), buckets=buckets)
     side_by_side(spark, [partial(_load_history, spark, data_dir, ledger), partial(output.table, "quarantine", refused)])
     ledger.merge(feed)
     return ledger.read()
 
 
-def refresh_customer_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_customer_stats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = BUCKETS
+) -> DataFrame:
     """Bring the stored `customer_stats` up to date with the feed, rewriting only the customers it affects."""
     output = JobOutput(spark, "refresh_customer_stats", output_dir)
-    ledger = Ledger(spark, output.path("amounts"), [CUSTOMER, "amount"])
+    ledger = Ledger(spark, output.path("amounts"), [CUSTOMER, "amount"], buckets)
     customers = CustomerView(ledger, output.path("customer_stats"), summarise_amounts)
     _load_history(spark, data_dir, ledger)
     customers.refresh()

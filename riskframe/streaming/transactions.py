@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskframe.features.base import Step
 from riskframe.features.screening import OutlierScreen
 from riskframe.operators.customers import activity, snapshot_time, with_recency
-from riskframe.operators.ledger import CustomerView, Ledger
+from riskframe.operators.ledger import BUCKETS, CustomerView, Ledger
 from riskframe.plans.inputs import read_feature_steps, read_serving_model
 from riskframe.schema import CUSTOMER, DOUBLE, INT, LONG, ORDER, START_TIME, TEXT, TRANSACTION, struct_of
 from riskframe.sources.outputs import JobOutput
@@ -73,7 +73,7 @@ def stream_score_transactions(
 
 
 def stream_customer_rfm(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP, buckets: int = BUCKETS
 ) -> DataFrame:
     """Keep each customer's activity current in `customers` as transactions, redeliveries and corrections arrive.
 
@@ -82,7 +82,7 @@ def stream_customer_rfm(
     with each new transaction, so it is derived on reading and not stored.
     """
     output = JobOutput(spark, "stream_customer_rfm", output_dir)
-    ledger = Ledger(spark, output.path("events"), [CUSTOMER, "amount", START_TIME])
+    ledger = Ledger(spark, output.path("events"), [CUSTOMER, "amount", START_TIME], buckets)
     customers = CustomerView(ledger, output.path("customers"), activity)
 
     def write(batch: DataFrame, number: int) -> None:

@@ -18,7 +18,7 @@ SCHEMA = struct_of(name=TEXT, size=INT, price=DOUBLE)
 def test_any_text_and_every_digit_survive_a_round_trip(spark, tmp_path):
     # Deliberately awkward text, made up for the test.
     rng = random.Random(4)
-    texts = [None, *ODD_TEXTS, "x" * 100_000]
+    texts = [None, *ODD_TEXTS, "x" * 100_000, "\uffff\ufffe\uffff"]
     texts += ["".join(rng.choices('a,"\\\n\r\t #\'\x00﻿ é', k=rng.randint(1, 5))) for _ in range(3000)]
     records = [(text, number, rng.random() * 10 ** rng.randint(-30, 30), text) for number, text in enumerate(texts)]
     rows = small_table(spark, records, "first string, number long, figure double, last string")

@@ -1,17 +1,20 @@
 """Streams give the same result whatever the arrival order and batch size, also across a crash and a restart."""
 
+from types import SimpleNamespace
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskframe.features.scaler import ScalerModel
 from riskframe.models.fitting import RiskModel
+from riskframe.plans.inputs import read_saved_logistic
 from riskframe.plans.scoring import score_requests_batch
 from riskframe.sources import files
 from riskframe.streaming import requests, requests_sql, transactions, transactions_sql
-from riskframe.streaming.runner import Pace
+from riskframe.streaming.runner import Pace, _state_defaults
 from tests.made_up import add_file, odd_tables, payment
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, settings
 
 STREAMS = {
     requests.score_requests_stream: requests_sql.SCORE_REQUESTS_STREAM,
@@ -65,6 +68,25 @@ def test_a_trained_model_scores_a_stream_as_it_scores_a_batch(spark, odd_dir, tm
     assert_same_rows(rejected, pq.read_table(tmp_path / "batch" / "quarantine.parquet"))
 
 
+def test_only_the_first_delivery_of_a_valid_request_reaches_the_model(spark, odd_dir, monkeypatch):
+    def transform(rows):
+        seen.extend([] if rows.isStreaming else rows.select("request_id").collect())
+        return model.transform(rows)
+
+    model, seen = read_saved_logistic(spark, odd_dir), []
+    monkeypatch.setattr(requests, "read_serving_model", lambda *_: SimpleNamespace(transform=transform))
+    scored = requests.score_requests_stream(spark, odd_dir).where("status = 'scored'")
+    assert seen and sorted(seen) == sorted(scored.select("request_id").collect())
+
+
+def test_a_stream_leaves_the_shuffle_partitions_to_the_caller(spark):
+    name = "spark.sql.shuffle.partitions"
+    with settings(spark, {name: "1"}):
+        spark.conf.unset(name)
+        with _state_defaults(spark):
+            assert spark.conf.get(name, None) is None
+
+
 def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
     (tmp_path / "transaction_feed.parquet").mkdir()
     output = str(tmp_path / "output")
