@@ -21,7 +21,7 @@ from riskframe.llm.components import connected_components
 from riskframe.llm.documents import row_key
 from riskframe.llm.shingles import SharedTokens, ShingleSets
 from riskframe.llm.tasks import map_partitions
-from riskframe.operators.joins import lookup_join
+from riskframe.operators.joins import fits_broadcast, lookup_join
 from riskframe.sources.workspace import materialize
 
 # Prefixes of up to this many more tokens than the shortest are costed.
@@ -33,6 +33,8 @@ _TILE = 128
 # Every shared shingle flips one bit of its set's parity, which has this many longs. Two sets differ in at least as
 # many shingles as their parities do in bits, which rules out distant relatives before their matches are counted.
 _PARITY_LONGS = 8
+# The list of rows to drop is broadcast up to this size, since the other way shuffles every text.
+_DROP_LIST_BYTES = 16 * 2**20
 
 _PROFILE = (
     "set_key binary, size long, suffix long, prefix array<struct<token: long, position: long, weight: long>>, "
@@ -83,7 +85,8 @@ class JaccardJoin:
         doubtful = rows.where("row_key != leader_key OR count > 1")
         doubtful = materialize(doubtful.selectExpr("row_key", "row_key = leader_key AS is_repeated_leader"))
         keyed = self._docs.select(row_key(), F.struct(*map(quoted, self._docs.columns)).alias("doc"))
-        kept = lookup_join(keyed, doubtful.select("row_key"), "row_key", "left_anti")
+        listed = doubtful.select("row_key")
+        kept = lookup_join(keyed, listed, "row_key", "left_anti", fits_broadcast(listed, _DROP_LIST_BYTES))
         if not (repeated := doubtful.where("is_repeated_leader").select("row_key")).isEmpty():
             kept = kept.union(lookup_join(keyed, repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
         return kept.select("doc.*")
