@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Working arrays are some tens of times as large as the text they come from, so texts are taken in small chunks.
-CHUNK_SIZE = 4 * 2**20
+CHUNK_SIZE = 2 * 2**20
 
 
 def chunk_slices(values: pa.Array, size: int = CHUNK_SIZE) -> Iterator[slice]:

@@ -5,18 +5,21 @@ tagged words in a row; all other transition weights fold into the bias.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from riskframe.llm.arrays import hash_strings, look_up
+from riskframe.llm.arrays import hash_strings, look_up, run_offsets
 from riskframe.llm.words import Words
 
 OUTSIDE, INSIDE, UNLABELLED = 0, 1, -1
 # Besides the whole word, its first and its last so many characters are features.
 PREFIXES, SUFFIXES = (3, 4, 5, 6, 7), (4,)
 _CERTAIN = 40.0
+# The chain is solved in pieces of whole texts with about this many words, which bounds the working arrays.
+_PIECE_WORDS = 2**17
 
 
 @dataclass(frozen=True, eq=False)
@@ -82,6 +85,14 @@ def forward_backward(evidence: np.ndarray, couplings: np.ndarray) -> tuple[np.nd
 
     `couplings[i]` joins word i to word i - 1, and is 0 at the start of a text, so that many texts form one chain.
     """
+    loose = np.flatnonzero(couplings == 0)
+    marginals, pairs = np.empty((2, len(evidence)))
+    for start, end in pairwise([*loose[run_offsets(loose // _PIECE_WORDS)[:-1]], len(evidence)]):
+        marginals[start:end], pairs[start:end] = _solve_piece(evidence[start:end], couplings[start:end])
+    return marginals, pairs
+
+
+def _solve_piece(evidence: np.ndarray, couplings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     odds, gains = np.exp(np.clip(evidence, -_CERTAIN, _CERTAIN)), np.expm1(couplings)
     next_gains = np.roll(gains, -1)
     before = np.roll(_filtered(odds, gains), 1)
@@ -92,7 +103,7 @@ def forward_backward(evidence: np.ndarray, couplings: np.ndarray) -> tuple[np.nd
     return marginals, marginals * before * (1 + gains) / from_before
 
 
-def _filtered(odds: np.ndarray, gains: np.ndarray, width: int = 128) -> np.ndarray:
+def _filtered(odds: np.ndarray, gains: np.ndarray, width: int = 64) -> np.ndarray:
     """The forward pass: each word's probability of being tagged, given the words up to it.
 
     The chain is cut into stretches that advance side by side. A first run from either tag shows how each stretch

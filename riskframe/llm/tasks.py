@@ -1,6 +1,8 @@
 """Running functions of Arrow batches on the executors."""
 
+import ctypes
 import io
+import sys
 import threading
 import weakref
 import zipfile
@@ -51,6 +53,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_arrays(_typed(columns, fields), schema=fields)
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -69,6 +72,7 @@ def annotate(rows: DataFrame, source: Column, work: Callable[[pa.Array], Sequenc
         for values in batches:
             for chunk in chunk_slices(values):
                 yield pa.StructArray.from_arrays(_typed(work(values[chunk]), fields), fields=list(fields))
+        release_memory()
 
     # A generator keeps later filters from being pushed down, which would run the function a second time.
     return rows.select(*map(quoted, rows.drop(*struct.names).columns), F.inline(F.array(run(source))))
@@ -79,6 +83,13 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[chunk] for batch in batches for chunk in chunk_slices(batch["text"]))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would otherwise idle at its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def _typed(columns: Sequence, fields: pa.Schema) -> list[pa.Array]:
     return [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)

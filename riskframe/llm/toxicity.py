@@ -11,7 +11,7 @@ from riskframe import SEED
 from riskframe.llm.arrays import as_lists, offsets_of, run_offsets
 from riskframe.llm.crf import INSIDE, OUTSIDE, SpanTagger
 from riskframe.llm.documents import hash_sample, whole_text
-from riskframe.llm.tasks import annotate
+from riskframe.llm.tasks import annotate, release_memory
 from riskframe.llm.word_labels import infer_word_tags
 from riskframe.llm.words import Words, split_words
 from riskframe.sources.tables import small_table
@@ -32,6 +32,7 @@ class ToxicityModel:
     def fit(cls, texts: pa.Array, is_toxic: np.ndarray, spans: list[list[dict] | None] = ()) -> "ToxicityModel":
         """Learn from texts and their labels. Where a text's `spans` are given, they label its words."""
         words = split_words(texts)
+        release_memory()
         tags = infer_word_tags(words, is_toxic)
         for first, last, marked in zip(words.offsets, words.offsets[1:], spans):
             if marked is not None:
@@ -90,7 +91,10 @@ def train_toxicity_model(
             taken.append((draw,))
     chosen = F.broadcast(small_table(docs.sparkSession, taken, "draw long"))
     table = sample.join(chosen, "draw").toArrow().sort_by("draw")
-    return ToxicityModel.fit(table["text"].combine_chunks(), table["toxic"].to_numpy() == 1, table["spans"].to_pylist())
+    is_toxic = table["toxic"].to_numpy() == 1
+    model = ToxicityModel.fit(table["text"].combine_chunks(), is_toxic, table["spans"].to_pylist())
+    release_memory()
+    return model
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

@@ -28,19 +28,27 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """Find the runs of letters, marks and digits of any script in texts that are not null."""
-    joined = " ".join([*texts.to_pylist(), ""])
-    is_inside = _word_characters()[np.frombuffer(joined.encode("utf-32-le"), np.uint32)]
+    spaced = pc.binary_join_element_wise(texts.cast(pa.string()), "", " ")
+    text_starts = offsets_of(pc.binary_length(spaced).to_numpy())
+    content = spaced.buffers()[2].to_pybytes()[: text_starts[-1]]
+    data = np.frombuffer(content, np.uint8)
+    is_inside = np.frombuffer(content.translate(_word_characters()[:256].tobytes()), bool).copy()
+    # Only the characters beyond ASCII are decoded. All their bytes are then inside a word or all outside.
+    wide = np.flatnonzero(data >= 0x80)
+    is_lead = data[wide] >= 0xC0
+    points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), np.uint32)
+    is_inside[wide] = _word_characters()[points][np.cumsum(is_lead) - 1]
+
     edges = np.flatnonzero(np.diff(is_inside, prepend=False))
-    encoded = joined.encode()
-    first_bytes = np.flatnonzero((np.frombuffer(encoded, np.uint8) & 0xC0) != 0x80)
-    cuts = pa.py_buffer(np.append(first_bytes[edges], len(encoded)))
-    words_and_gaps = pa.LargeStringArray.from_buffers(len(edges), cuts, pa.py_buffer(encoded))
+    cuts = pa.py_buffer(np.append(edges, len(content)))
+    words_and_gaps = pa.LargeStringArray.from_buffers(len(edges), cuts, pa.py_buffer(content))
     words = pc.utf8_lower(words_and_gaps.take(np.arange(0, len(edges), 2))).dictionary_encode()
-
-    text_starts = offsets_of(pc.utf8_length(texts).to_numpy() + 1)
     offsets = np.searchsorted(edges[::2], text_starts)
     owners = owners_of(np.diff(offsets))
-    spans = edges.reshape(-1, 2) - text_starts[owners, None]
+    for places in (edges, text_starts):
+        places -= np.searchsorted(wide[~is_lead], places)
+    spans = edges.reshape(-1, 2)
+    spans -= text_starts[owners, None]
     return Words(words.dictionary.cast(pa.string()), words.indices.to_numpy(), offsets, owners, spans)
 
 
