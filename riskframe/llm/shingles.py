@@ -31,8 +31,8 @@ _BUCKET_SHINGLES = 3_000_000
 # A shingle is common if at least this many sets hold it, and if it makes up this share of all shingles. The
 # share bounds the broadcast list of common shingles, and the number of holders that meet in one task.
 _COMMON_HOLDERS, _COMMON_SHARE = 1000, 2**-20
-# A chunk of texts reports the shingles that this many of its sets hold.
-_REPORTED_HOLDERS = 4
+# Holders are estimated for this purpose from one in so many of each set's shingles. An error only shifts work.
+_POLL_EVERY = 128
 
 _PARCEL = "bucket int, set_keys binary, lengths binary, entries binary"
 _SET_KEY = np.dtype([("digest", "<u8"), ("size", "<u4")])
@@ -56,13 +56,10 @@ class ShingleSets:
 
     def __init__(self, docs: DataFrame, width: int):
         self._docs, self._width = docs, width
-        schema = (
-            "row_key string, doc_id long, n_shingles long, set_key binary, "
-            "frequent array<struct<shingle: long, holders: long>>"
-        )
+        schema = "row_key string, doc_id long, n_shingles long, set_key binary, polled array<long>"
         rows = docs.select(row_key(), "doc_id", whole_text())
         self._census = materialize(map_partitions(rows, partial(_take_census, width), schema))
-        self.members = self._census.drop("frequent")
+        self.members = self._census.drop("polled")
 
     def map_shared(self, share: Fraction, describe: Callable[[SharedTokens], tuple], schema: str) -> DataFrame:
         """One row, made by `describe`, for each distinct set of which other sets hold at least `share`."""
@@ -77,8 +74,9 @@ class ShingleSets:
         return map_partitions(parcels, partial(_describe_sets, share, describe), schema)
 
     def _common_shingles(self, total: int) -> tuple[np.ndarray, np.ndarray]:
-        reported = self._census.select(F.inline("frequent")).groupBy("shingle").agg(F.sum("holders").alias("holders"))
-        common = reported.where(F.col("holders") >= max(_COMMON_HOLDERS, total * _COMMON_SHARE)).toArrow()
+        polled = self._census.select(F.explode("polled").alias("shingle")).groupBy("shingle")
+        estimated = polled.agg((F.count("*") * _POLL_EVERY).alias("holders"))
+        common = estimated.where(F.col("holders") >= max(_COMMON_HOLDERS, total * _COMMON_SHARE)).toArrow()
         return tuple(column.to_numpy() for column in common.sort_by("shingle").columns)
 
 
@@ -108,15 +106,14 @@ def _set_key(shingles: np.ndarray) -> bytes | None:
 
 
 def _take_census(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Identify each row's set. The first row of a chunk also carries the chunk's frequent shingles."""
+    """Identify each row's set, and poll some of its shingles by their hash with the row's."""
     for chunk in text_chunks(batches):
         sets = shingle_sets(chunk["text"], width)
-        keys = [_set_key(own) for own in sets]
-        shingles, holders = np.unique(np.concatenate(list(dict(zip(keys, sets)).values())), return_counts=True)
-        report = pa.StructArray.from_arrays([shingles, holders], ["shingle", "holders"])
-        report = report.filter(holders >= _REPORTED_HOLDERS)
-        frequent = arrays.as_lists([0] + [len(report)] * len(sets), report)
-        yield chunk["row_key"], chunk["doc_id"], [len(own) for own in sets], keys, frequent
+        sizes, shingles = [len(own) for own in sets], np.concatenate(sets)
+        draws = arrays.scramble(shingles.view(np.uint64) + np.repeat(arrays.hash_strings(chunk["row_key"]), sizes))
+        places = np.flatnonzero(draws < 2**64 // _POLL_EVERY)
+        polled = arrays.as_lists(np.searchsorted(places, arrays.offsets_of(sizes)), shingles[places])
+        yield chunk["row_key"], chunk["doc_id"], sizes, [_set_key(own) for own in sets], polled
 
 
 def _deal_shingles(width: int, common: Broadcast, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -146,9 +143,9 @@ def _merge_shingles(common: Broadcast, buckets: int, batches: Iterator[pa.Record
     owners, shingles = owners[order[may_be_shared]], shingles[may_be_shared]
     runs = arrays.run_offsets(shingles)
     distinct, found = shingles[runs[:-1]], np.diff(runs)
-    reported = arrays.look_up(*common.value, distinct)
-    holders = np.where(reported, reported, found)
-    tokens = np.where(reported, distinct, np.add.reduceat(keys["digest"][owners], runs[:-1]).view(np.int64))
+    estimated = arrays.look_up(*common.value, distinct)
+    holders = np.where(estimated, estimated, found)
+    tokens = np.where(estimated, distinct, np.add.reduceat(keys["digest"][owners], runs[:-1]).view(np.int64))
 
     shared = np.flatnonzero(holders > 1)
     tokens, first, weights = np.unique(tokens[shared], return_index=True, return_counts=True)

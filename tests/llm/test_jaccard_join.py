@@ -58,6 +58,7 @@ def test_links_and_components_equal_brute_force(spark, monkeypatch, width, thres
     first = {doc_id: min(k for k in sets if sets[k] == own) if own else doc_id for doc_id, own in sets.items()}
     if as_if_large:
         monkeypatch.setattr(shingles, "_COMMON_HOLDERS", 30)
+        monkeypatch.setattr(shingles, "_POLL_EVERY", 16)
         monkeypatch.setattr(jaccard_join, "_TILE", 4)
     with settings(spark, AS_IF_LARGE if as_if_large else {}):
         join = JaccardJoin(documents(spark, rows), width, threshold)
