@@ -12,7 +12,7 @@ loses repeated lines like any other.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.sql import quoted
+from riskframe.functions.sql import quoted, with_computed
 from riskframe.llm.documents import BLANKS, ascii_lower, row_key, whole_text
 from riskframe.llm.line_runs import LineRuns
 from riskframe.operators.joins import hot_key_hashes, lookup_join
@@ -70,8 +70,8 @@ def _without_repeats(docs: DataFrame, lines: DataFrame, runs: LineRuns) -> DataF
     )
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), lost), number -> lines[number])")
     text = F.when(F.isnull("lost"), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
-    return split.select(
-        *[(text if name.lower() == "text" else F.col("doc")[name]).alias(name) for name in carried],
+    return with_computed(split, text.alias("text")).select(
+        *[(F.col("text") if name.lower() == "text" else F.col("doc")[name]).alias(name) for name in carried],
         F.size("lines").cast("long").alias("n_lines"),
         F.coalesce(F.array_size("lost"), F.lit(0)).cast("long").alias("n_dropped"),
     )

@@ -91,5 +91,10 @@ def test_other_columns_are_carried_and_the_counts_replace_their_namesakes(spark)
     assert (first.text, first.lines, first.row_key, first.n_dropped) == ("0", "own lines", "own row_key", 1)
 
 
+def test_a_later_filter_does_not_split_the_text_again(spark):
+    result = deduplicate_lines(documents(spark, pages(9)), batches=1).where("text != ''")
+    assert plan_of(result).count("split(") == 1
+
+
 def test_an_empty_table_stays_empty(spark):
     assert deduplicate_lines(documents(spark, [])).count() == 0
