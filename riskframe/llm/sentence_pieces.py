@@ -86,7 +86,7 @@ class PieceCodec:
     def _original(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._content)
 
-    def _encode_words(self, words: pa.Array, at_once: int = 16_384) -> pa.ListArray:
+    def _encode_words(self, words: pa.Array, at_once: int = 2048) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.int32()))]
         for start in range(0, len(words), at_once):
             encoded = self._segmenter.encode_batch_fast(words.slice(start, at_once).to_numpy(False).tolist())
