@@ -4,6 +4,7 @@
 
 Each stage takes a session, what the stage before it kept and the data folder. All but the last return the
 columns they were given. Null texts and ids, repeated rows and empty tables are treated as each operator documents.
+The stages that send texts to Python lower the session's Arrow batch size if it is unset, to spare executor memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,13 @@ from riskframe.llm.line_dedup import deduplicate_lines
 from riskframe.llm.mixing import SourceMix, cycled_weights
 from riskframe.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, TOXIC_FROM, read_corpus_table, toxicity_model
 from riskframe.llm.sentence_pieces import encode_documents
+from riskframe.llm.tasks import prefer_small_batches
 from riskframe.sources.outputs import JobOutput
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that a model of the data folder's labelled documents finds toxic."""
+    prefer_small_batches(spark)
     return toxicity_model(spark, sf_dir).without_toxic(docs, TOXIC_FROM)
 
 
@@ -36,6 +39,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that is connected by five-word shingles with a similarity of 0.8."""
+    prefer_small_batches(spark)
     return JaccardJoin(docs, width=5, threshold=0.8).deduplicated()
 
 
@@ -46,6 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece ids, which are checked by decoding them."""
+    prefer_small_batches(spark)
     return encode_documents(docs, tokenizer_path(PIECE_MODEL)).drop("text")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskframe.functions.sql import quoted
-from riskframe.llm.arrays import chunk_slices
+from riskframe.llm.arrays import CHUNK_SIZE, chunk_slices
 from riskframe.sources import files
 from riskframe.sources.workspace import new_folder
 
@@ -43,6 +43,16 @@ def ship_package(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to one chunk of text, unless it has a limit of its own.
+
+    Spark's default is far larger. Each batch is held twice outside the heap, and is cut into chunks anyway.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, str(CHUNK_SIZE))
+
+
 def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from riskframe.llm.arrays import CHUNK_SIZE
 from riskframe.llm.documents import tokenizer_path
 from riskframe.llm.queries import PIECE_MODEL
 from riskframe.llm.sentence_pieces import decode_documents
@@ -15,6 +16,12 @@ BANNER = "Subscribe to our made-up newsletter today"
 MORE = ", lang string, source string, n_chars long"
 
 
+@pytest.fixture(autouse=True)
+def restored_batch_size(spark):
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+
+
 def write_tables(spark, folder, texts, labels):
     rows = [
         (doc_id, text, None, ["a", "b", None][number % 3], text and len(text) or None)
@@ -35,6 +42,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     docs = write_tables(spark, tmp_path, clean + toxic + copies + odd + [(-1, BANNER)], labels)
 
     result = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+    assert int(spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")) == CHUNK_SIZE
     stages = [spark.read.parquet(str(tmp_path / "out" / f"{name}.parquet")) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.dtypes == docs.dtypes for stage in stages)
     harmless, cut, unique, mixed = (stage.collect() for stage in stages)
