@@ -95,7 +95,7 @@ class WindowNetwork:
         if gradient is not None:
             back = _step_back(inputs, back * (1 - hidden**2), layers.hidden, slopes.hidden, slopes.hidden_bias)
             cells = np.arange(layers.embedding.size).reshape(layers.embedding.shape).take(contexts, axis=0)
-            np.add.at(slopes.embedding.reshape(-1), cells.ravel(), back.ravel())
+            slopes.embedding.ravel()[:] += np.bincount(cells.ravel(), back.ravel(), layers.embedding.size)
         return scores
 
     def _shapes(self) -> list[tuple[int, ...]]:
