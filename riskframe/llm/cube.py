@@ -40,6 +40,23 @@ def land(chances: np.ndarray, variables: np.ndarray, random: np.random.Generator
     return (random.random(len(chances)) < chances).astype(float)
 
 
+def settle_outsized(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Settle the units that are large against the others' room to give way, keeping only the total size.
+
+    Under all constraints such a unit may stay open to the end, and rounding it would then miss that total widely.
+    """
+    while is_open(chances).any():
+        largest = np.argmax(np.where(is_open(chances), sizes, -1))
+        slack = chances * (1 - chances)
+        slack[largest] = 0
+        if not 0 < (room := slack @ sizes) < 2 * sizes[largest]:
+            break
+        direction = -slack * sizes[largest] / room
+        direction[largest] = 1
+        (chances,) = _step(chances[None], direction[None], random)
+    return chances
+
+
 def _fly_groups(chances: np.ndarray, variables: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Move each row of `chances` until no direction is left that keeps its totals."""
     for _ in range(chances.shape[1]):
@@ -50,14 +67,18 @@ def _fly_groups(chances: np.ndarray, variables: np.ndarray, random: np.random.Ge
         rows = np.flatnonzero(np.abs(direction).max(axis=1) > 1e-9)
         if not len(rows):
             break
-        own, direction = chances[rows], direction[rows]
-        forth, back = _room(own, direction), _room(own, -direction)
-        step = np.where(random.random(len(rows)) * (forth + back) < back, forth, -back)
-        moved = own + step[:, None] * direction
-        chances[rows] = np.where(np.abs(moved - moved.round()) < _TOLERANCE, moved.round(), moved)
+        chances[rows] = _step(chances[rows], direction[rows], random)
     return chances
 
 
+def _step(chances: np.ndarray, direction: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Move each row forth or back until a unit settles, with the odds that make the expected move zero."""
+    forth, back = _room(chances, direction), _room(chances, -direction)
+    length = np.where(random.random(len(chances)) * (forth + back) < back, forth, -back)
+    moved = chances + length[:, None] * direction
+    return np.where(np.abs(moved - moved.round()) < _TOLERANCE, moved.round(), moved)
+
+
 def _orthogonal_part(vectors: np.ndarray, constraints: np.ndarray) -> np.ndarray:
     """Row by row, what is left of `vectors` outside the span of the `constraints`."""
     basis, strengths, _ = np.linalg.svd(constraints.transpose(1, 2, 0), full_matrices=False)

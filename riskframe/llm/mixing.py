@@ -27,7 +27,8 @@ class SourceMix:
     The sources share `budget` times the corpus's size. None gives more than `max_epochs` times its own size, and
     what it cannot give is shared among the others by weight. Documents are taken as many whole times as their
     source's target allows, and once more by a cube sample that balances both size and number of documents. A
-    source then misses its target by less than one document, usually a short one.
+    source then misses its target by less than one document, usually a short one. Where a few documents make up much
+    of a small source, its size is balanced at the expense of the number.
 
     `weights` maps sources to weights, or is a table of `source` and `weight`. A null source is a source like any
     other, and one without a weight or without any size gives nothing. `size` defaults to the number of words,
@@ -122,6 +123,9 @@ def _in_blocks(units: DataFrame, seed: int, is_last: bool) -> DataFrame:
         keys = "".join(block["row_key"].to_pylist()).encode()
         random = np.random.default_rng([seed, is_last, xxhash.xxh3_64_intdigest(keys)])
         chances, sizes, rows = (block[name].to_numpy().astype(float) for name in ("chance", "size", "rows"))
+        # A source of several blocks brings only small leftovers to the landing, and needs no such help.
+        if block["blocks"][0].as_py() == 1:
+            chances = cube.settle_outsized(chances, sizes * rows, random)
         chances = phase(chances, np.stack([sizes * rows, rows]), random)
         return block.set_column(block.schema.get_field_index("chance"), "chance", pa.array(chances))
 

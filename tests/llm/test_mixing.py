@@ -29,6 +29,14 @@ def test_every_unit_keeps_its_chance():
     np.testing.assert_allclose(samples.mean(axis=0), chances, atol=0.045)
 
 
+def test_outsized_units_are_settled_without_moving_the_total_or_any_chance():
+    random, sizes, chances = np.random.default_rng(3), np.r_[600.0, np.arange(1, 60)], np.full(60, 0.4)
+    settled = np.array([cube.settle_outsized(chances, sizes, random) for _ in range(1000)])
+    assert set(settled[:, 0]) == {0, 1}
+    np.testing.assert_allclose(settled @ sizes, chances @ sizes)
+    np.testing.assert_allclose(settled.mean(axis=0), chances, atol=0.045)
+
+
 def test_sources_meet_their_capped_targets_however_the_rows_are_stored(spark):
     random = np.random.default_rng(2)
     sources = ["big"] * 3000 + ["mid"] * 900 + ["small"] * 300 + ["tiny"] * 20 + ["unwanted"] * 50
