@@ -16,6 +16,9 @@ from riskframe.functions.sql import quoted
 from riskframe.llm.documents import WORD, whole_text
 
 CELL_DIGITS = 8
+# The winning rank times the text's whole weight is exponentially distributed. It exceeds this less often than two
+# cells agree by accident, so a word whose rank is sure to exceed it is spared the logarithms.
+_HOPELESS = 23
 
 
 def fingerprint_documents(
@@ -35,9 +38,11 @@ def fingerprint_documents(
     terms = (
         docs.select(*kept, F.xxhash64("text").alias("text_hash"), words.alias("words"))
         .withColumn("edges", F.expr("filter(sequence(0, size(words)), i -> NOT get(words, i) <=> get(words, i - 1))"))
+        .selectExpr("*", f"try_divide({_HOPELESS}D, length(array_join(words, ''))) AS hopeless_rank")
         .selectExpr("*", "posexplode_outer(slice(edges, 2, size(edges))) AS (term_no, run_end)")
         .selectExpr("*", "get(words, run_end - 1) AS word")
-        .selectExpr("*", "xxhash64(word) AS term", "ln(DOUBLE(run_end - edges[term_no]) * length(word)) AS log_weight")
+        .selectExpr("*", "xxhash64(word) AS term", "DOUBLE(run_end - edges[term_no]) * length(word) AS weight")
+        .selectExpr("*", "ln(weight) AS log_weight", "weight * hopeless_rank AS reach")
     )
     salts = random.Random(seed)
     lowest = [F.expr(f"min({_log_rank(salts)}) AS sample_{number}") for number in range(samples)]
@@ -70,7 +75,9 @@ def _log_rank(salts: random.Random) -> str:
         return f"((DOUBLE(shiftright({source}, {shift}) & {2**bits - 1}L) + 0.5D) * {2.0**-bits!r}D)"
 
     # The negated logarithm of a product of two uniforms follows the Gamma(2, 1) distribution.
-    step = f"(-ln({uniform(first, 0, 21)} * {uniform(first, 21, 21)}))"
-    scale = f"(-ln({uniform(second, 0, 32)} * {uniform(second, 32, 32)}))"
-    offset = uniform(first, 42, 21)
-    return f"ln({scale}) - {step} * (DOUBLE(floor(log_weight / {step} + {offset})) - {offset} + 1D)"
+    for_step = f"({uniform(first, 0, 21)} * {uniform(first, 21, 21)})"
+    for_scale = f"({uniform(second, 0, 32)} * {uniform(second, 32, 32)})"
+    step, scale, offset = f"(-ln{for_step})", f"(-ln{for_scale})", uniform(first, 42, 21)
+    log_rank = f"ln{scale} - {step} * (DOUBLE(floor(log_weight / {step} + {offset})) - {offset} + 1D)"
+    # The rank is at least scale * exp(-step) / weight, and -ln(x) is at least 2 * (1 - x) / (1 + x).
+    return f"IF(2D * (1D - {for_scale}) * {for_step} <= reach * (1D + {for_scale}), {log_rank}, NULL)"
