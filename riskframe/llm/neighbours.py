@@ -21,11 +21,12 @@ from riskframe.llm.arrays import groups_of, offsets_of
 from riskframe.llm.documents import hash_sample
 from riskframe.llm.kmeans_tree import KMeansTree
 from riskframe.llm.tasks import annotate, map_partitions
+from riskframe.operators.joins import lookup_join
 from riskframe.sources.tables import small_table
 from riskframe.sources.workspace import materialize
 
-# A task joins one cell of vectors with one block of queries, and scores a few queries at a time.
-_BLOCK_QUERIES, _QUERIES_AT_ONCE = 8192, 256
+# A task scores this many queries at a time against its cell of vectors.
+_QUERIES_AT_ONCE = 256
 _FOUND = "query_id long, vec_id long, score double, leaf int"
 
 
@@ -44,7 +45,7 @@ class NeighbourIndex:
     greatest of their vectors. Other columns are ignored, and without usable vectors nothing is found.
 
     Neighbouring leaves are packed into cells of about `cell_rows` vectors, and a larger leaf, such as one full of
-    copies, is spread over several.
+    copies, is spread over several. A cell meets the queries that visit it in blocks of about `block_queries`.
     """
 
     def __init__(
@@ -55,8 +56,11 @@ class NeighbourIndex:
         sample_size: int = 32_768,
         cell_rows: int = 8192,
         seed: int = SEED,
+        block_queries: int = 8192,
     ):
-        self._spark, self._seed = vectors.sparkSession, seed
+        if cell_rows < 1 or block_queries < 1:
+            raise ValueError("cell_rows and block_queries must be at least 1")
+        self._spark, self._seed, self._block_queries = vectors.sparkSession, seed, block_queries
         usable = materialize(_usable(vectors))
         lengths = usable.groupBy(F.size("embedding").alias("length")).count()
         usual = lengths.orderBy(F.desc("count"), "length").first()
@@ -89,13 +93,8 @@ class NeighbourIndex:
             return _ranked(small_table(self._spark, [], _FOUND), k).drop("leaf")
         queries = self._stored(queries)
         visits = self._calibrate(queries, k, recall, trial_queries).visits
-        blocks = max(1, math.ceil(queries.count() / _BLOCK_QUERIES))
-        spread = queries.repartition(max(blocks, self._spark.sparkContext.defaultParallelism), "vec_id")
-        schema = f"query_id long, query {dict(queries.dtypes)['embedding']}, cell long, leaves array<int>"
-        routed = map_partitions(spread, partial(_route, self._layout, visits, k), schema)
-        routed = routed.withColumn("block", F.pmod(F.hash("query_id"), F.lit(blocks)))
-        vectors = self._rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        tiles = routed.groupBy("cell", "block").cogroup(vectors.groupBy("cell", "block"))
+        visitors, vectors = in_blocks(self._visitors(queries, visits, k), self._rows, self._block_queries)
+        tiles = visitors.groupBy("cell", "block").cogroup(vectors.groupBy("cell", "block"))
         return _ranked(tiles.applyInArrow(lambda asking, cell: _search_cell(asking, cell, k), _FOUND), k).drop("leaf")
 
     def calibrate(self, queries: DataFrame, k: int = 20, recall: float = 0.95, trial_queries: int = 256) -> Calibration:
@@ -110,6 +109,14 @@ class NeighbourIndex:
     def _stored(self, queries: DataFrame) -> DataFrame:
         return materialize(_usable(queries).where(F.size("embedding") == self.dimension))
 
+    def _visitors(self, queries: DataFrame, visits: int, k: int) -> DataFrame:
+        """A row for each query and `cell` that it visits. Routes are stored with each query's vector only once."""
+        tasks = max(math.ceil(queries.count() / self._block_queries), self._spark.sparkContext.defaultParallelism)
+        stops = "stops array<struct<cell: long, leaves: array<int>>>"
+        schema = f"query_id long, query {dict(queries.dtypes)['embedding']}, {stops}"
+        routes = map_partitions(queries.repartition(tasks, "vec_id"), partial(_route, self._layout, visits, k), schema)
+        return materialize(routes).select("query_id", "query", F.inline("stops"))
+
     def _calibrate(self, queries: DataFrame, k: int, recall: float, trial_queries: int) -> Calibration:
         if k < 1 or trial_queries < 1 or not 0 < recall <= 1:
             raise ValueError("k and trial_queries must be at least 1, and recall above 0 and at most 1")
@@ -128,6 +135,19 @@ class NeighbourIndex:
             visits = math.ceil(visits * 1.05)
 
 
+def in_blocks(visitors: DataFrame, vectors: DataFrame, block_queries: int) -> tuple[DataFrame, DataFrame]:
+    """Deal each `cell`'s visitors into blocks, and repeat its vectors for every `block`.
+
+    A cell is copied only as often as its own visitors need, so the shuffle shrinks with all that the tree prunes.
+    """
+    loads = materialize(visitors.groupBy("cell").agg(F.ceil(F.count("*") / block_queries).alias("blocks")))
+    visitors, vectors = (lookup_join(side, loads, "cell", "inner") for side in (visitors, vectors))
+    return (
+        visitors.withColumn("block", F.expr("pmod(xxhash64(query_id), blocks)")).drop("blocks"),
+        vectors.withColumn("block", F.expr("explode(sequence(0, blocks - 1))")).drop("blocks"),
+    )
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     is_finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < DOUBLE('inf'))"
     usable = rows.where(f"vec_id IS NOT NULL AND {is_finite} AND exists(embedding, x -> x != 0)")
@@ -144,21 +164,21 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _route(layout: Broadcast, visits: int, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Send each query to the cells that hold the leaves it visits, with the list of those leaves."""
+    """List for each query the cells that hold the leaves it visits, each with those leaves."""
     tree, sizes, cells = layout.value
     for batch in batches:
         for start in range(0, len(batch), _QUERIES_AT_ONCE):
-            chunk, stops = batch.slice(start, _QUERIES_AT_ONCE), {}
-            for row, query in enumerate(_matrix(chunk["embedding"])):
-                seen = 0
+            chunk, routes = batch.slice(start, _QUERIES_AT_ONCE), []
+            for query in _matrix(chunk["embedding"]):
+                seen, stops = 0, {}
                 for turn, leaf in enumerate(tree.best_bins(query)):
                     if turn >= visits and seen > k:
                         break
                     seen += sizes[leaf]
                     for cell in cells[leaf]:
-                        stops.setdefault((row, cell), []).append(leaf)
-            rows, reached = zip(*stops)
-            yield *chunk.take(list(rows)).columns, reached, list(stops.values())
+                        stops.setdefault(cell, []).append(leaf)
+                routes.append(list(stops.items()))
+            yield *chunk.columns, routes
 
 
 def _search_cell(queries: pa.Table, cell: pa.Table, k: int) -> pa.Table:

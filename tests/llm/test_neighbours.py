@@ -4,9 +4,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from riskframe.llm import neighbours
 from riskframe.llm.kmeans_tree import KMeansTree
-from riskframe.llm.neighbours import NeighbourIndex
+from riskframe.llm.neighbours import NeighbourIndex, in_blocks
 from riskframe.sources.tables import small_table
 from tests.llm.corpus import with_clashes
 
@@ -24,13 +23,13 @@ def lists_of(result):
 
 
 @pytest.mark.parametrize("noise, most_visited", [(0.3, 0.25), (100, 0.9)])
-def test_recall_reaches_the_target_and_scores_are_exact(spark, monkeypatch, noise, most_visited):
+def test_recall_reaches_the_target_and_scores_are_exact(spark, noise, most_visited):
     draw = np.random.default_rng(0)
     vectors = draw.normal(size=(40, 24))[draw.integers(40, size=6000)] + noise * draw.normal(size=(6000, 24))
     vectors = (vectors * draw.uniform(0.5, 2, (6000, 1))).astype(np.float32).astype(float)
     table = vector_table(spark, enumerate(vectors.tolist()))
-    monkeypatch.setattr(neighbours, "_BLOCK_QUERIES", 200)
-    index, queries = NeighbourIndex(table, sample_size=3000, cell_rows=700), table.where("vec_id % 10 = 0")
+    index = NeighbourIndex(table, sample_size=3000, cell_rows=700, block_queries=200)
+    queries = table.where("vec_id % 10 = 0")
     found, hits = lists_of(index.search(queries, k=10)), 0
     assert sorted(found) == list(range(0, 6000, 10))
     for query, listed in found.items():
@@ -54,6 +53,15 @@ def test_copies_are_spread_over_cells_and_tie_by_id(spark):
     assert [[vec_id for vec_id, _ in found[query]] for query in (3, 600)] == [[0, 6, 9, 12], [0, 3, 6, 9]]
 
 
+def test_a_cell_is_copied_only_as_often_as_its_own_visitors_need(spark):
+    visitors = spark.range(1005).selectExpr("id AS query_id", "id div 1000 AS cell")
+    vectors = spark.range(3).selectExpr("id AS vec_id", "id AS cell")
+    visitors, vectors = in_blocks(visitors, vectors, block_queries=100)
+    blocks = {(cell, block): size for cell, block, size in visitors.groupBy("cell", "block").count().collect()}
+    assert sorted(blocks) == [*((0, block) for block in range(10)), (1, 0)] and max(blocks.values()) < 150
+    assert sorted(map(tuple, vectors.select("cell", "block").collect())) == sorted(blocks)
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_all_come_back(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-1.0, 2.0]), (2, [-3.0, 2.0]), (3, [2.0, 2.0])]
     bad = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
