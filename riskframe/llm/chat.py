@@ -5,7 +5,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.arrays import CHUNK_SIZE, chunk_slices
@@ -14,6 +14,7 @@ from riskframe.llm.documents import whole_text
 from riskframe.llm.tasks import map_partitions, text_chunks
 
 PART_KEY = ("conv_id", "section", "part_no")
+SECTION_TURNS = 1024
 _PART_KEY = "conv_id long, section long, part_no int"
 _LAST_SECTION = 2**63 - 1
 # What a turn costs beyond its role and text, so that empty turns also fill a part.
@@ -21,23 +22,23 @@ _TURN_CHARS = 16
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate, section_turns: int = 1024, part_chars: int = 2**20
+    turns: DataFrame, template: ChatTemplate, section_turns: int = SECTION_TURNS, part_chars: int = 2**20
 ) -> DataFrame:
     """From rows of `conv_id`, `turn`, `role` and `text`, sequences of `input_ids`, `loss_mask` and `turn_starts`.
 
     An ordinary conversation gives one row. A huge one is shared among tasks in a `section` for every
     `section_turns` turn numbers, and a section goes on in the next `part_no` after the turn that brings it to
-    `part_chars` characters. In that order the parts make up the whole conversation; nothing is cut off.
+    `part_chars` characters. In that order the parts make up the whole conversation; nothing is cut off. The parts
+    of one section follow each other in one partition.
 
     Null roles and texts are empty. Turns without a number come last, ties are ordered by role and text, and
     repeated rows all count. Rows without a `conv_id` form one conversation. Other columns are ignored.
     """
     if section_turns < 1 or part_chars < 1:
         raise ValueError("section_turns and part_chars must be at least 1")
-    section = F.coalesce(F.expr(f"turn div {section_turns}"), F.lit(_LAST_SECTION)).alias("section")
     role = F.coalesce(F.make_valid_utf8("role"), F.lit("")).alias("role")
     ordered = (
-        turns.select("conv_id", section, "turn", role, whole_text())
+        turns.select("conv_id", _section(section_turns), "turn", role, whole_text())
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
         .drop("turn")
@@ -54,6 +55,16 @@ def read_conversations(sequences: DataFrame, template: ChatTemplate) -> DataFram
     return map_partitions(sequences.select(*PART_KEY, "input_ids", "loss_mask"), read, schema)
 
 
+def divided_conversations(turns: DataFrame, section_turns: int = SECTION_TURNS) -> DataFrame:
+    """The `conv_id` of each conversation that has several sections, and so may be formatted by several tasks."""
+    sections = turns.select("conv_id", _section(section_turns)).groupBy("conv_id")
+    return sections.agg(F.expr("min(section) < max(section) AS is_divided")).where("is_divided").select("conv_id")
+
+
+def _section(section_turns: int) -> Column:
+    return F.coalesce(F.expr(f"turn div {section_turns}"), F.lit(_LAST_SECTION)).alias("section")
+
+
 def _parts(part_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[Turn], int]]:
     """Gather sorted turns into parts, each with its key and its size."""
     current, part_no, turns, size = None, 0, [], 0

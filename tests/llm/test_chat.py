@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskframe.llm.chat import PART_KEY, format_conversations, read_conversations
+from riskframe.llm.chat import PART_KEY, divided_conversations, format_conversations, read_conversations
 from riskframe.llm.chat_template import ChatTemplate
 from riskframe.llm.documents import tokenizer_path
 from riskframe.sources.tables import small_table
@@ -75,5 +75,19 @@ def test_a_huge_conversation_comes_in_bounded_parts_that_lose_nothing(spark, tem
     assert [flag for part in parts for flag in part.loss_mask] == mask.tolist()
 
 
+def test_only_conversations_of_several_sections_are_divided(spark):
+    numbers = {1: [0, 9], 2: [9, 10], 3: [0, None], 4: [None, None], 5: [25], None: [0, 70]}
+    table = turn_table(spark, [(conv_id, turn, "user", "a") for conv_id, own in numbers.items() for turn in own])
+    assert {row.conv_id for row in divided_conversations(table, section_turns=10).collect()} == {2, 3, None}
+
+
+def test_the_parts_of_a_section_follow_each_other(spark, template):
+    table = turn_table(spark, [(number % 7, number // 7, "user", prose(number, 20)) for number in range(140)])
+    parts = format_conversations(table, template, part_chars=1).collect()
+    order = dict.fromkeys(part.conv_id for part in parts)
+    assert len(order) == 7
+    assert [(part.conv_id, part.part_no) for part in parts] == [(own, number) for own in order for number in range(20)]
+
+
 def test_an_empty_table_gives_no_sequences(spark, template):
     assert read_conversations(format_conversations(turn_table(spark, []), template), template).collect() == []
