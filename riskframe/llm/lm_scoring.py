@@ -1,55 +1,45 @@
 """Scoring documents by masked pseudo-likelihood: how well each word follows from the words on both sides.
 
-The model is trained here, on every word of the corpus. Frequent words have ids of their own. All others share
-id 0 and then pay for their spelling, so that gibberish does not pass for ordinary rare words.
+The model is trained here, on every word of the corpus, and its vocabulary follows from the corpus's counts. A word
+too rare for an id of its own is predicted as rare and then by its count, and as context it is embedded by its hash.
+Only a word that the corpus lacks pays for its spelling.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe import SEED
-from riskframe.llm.arrays import offsets_of
 from riskframe.llm.documents import whole_text
+from riskframe.llm.lexicon import RARE, Lexicon, learn_lexicon
 from riskframe.llm.tasks import annotate, map_partitions, text_chunks
 from riskframe.llm.window_network import WindowNetwork
 from riskframe.llm.words import Words, split_words
-from riskframe.sources.workspace import materialize
 
-RARE = 0
 # The weights are averaged in this many slices, each by a task of its own.
 _SLICES = 256
 
 
 @dataclass(frozen=True, eq=False)
 class MaskedModel:
-    """The network's `weights`, its `vocabulary` from id 1, and the log-probability of each byte after another."""
+    """A `network` that is sized for the `lexicon`, and its `weights`."""
 
     network: WindowNetwork
-    vocabulary: pa.Array
-    spelling: np.ndarray
+    lexicon: Lexicon
     weights: np.ndarray
 
-    def form_ids(self, words: Words) -> np.ndarray:
-        return pc.index_in(words.forms, self.vocabulary).fill_null(RARE - 1).to_numpy() + 1
-
     def word_scores(self, words: Words) -> np.ndarray:
         """The natural logarithm of each word's probability, given its neighbours."""
-        ids = self.form_ids(words)
-        windows = self.network.windows(ids[words.codes], words.owners, np.arange(len(words.codes)))
+        hashes, ids, shares = self.lexicon.find(words.forms)
+        windows = _windows(self.network, words, hashes, ids, np.arange(len(words.codes)))
         scores = [self.network.log_probabilities(self.weights, *window) for window in windows]
-        if not scores:
-            return np.zeros(0)
-        starts = offsets_of(pc.binary_length(words.forms).to_numpy() + 1)[:-1]
-        spelled = np.add.reduceat(self.spelling[_byte_pairs(words.forms)], starts)
-        return np.concatenate(scores) + (spelled * (ids == RARE))[words.codes]
+        return np.concatenate(scores) + shares[words.codes] if scores else np.zeros(0)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `n_words`, their summed `log_likelihood` and the `pseudo_perplexity`, in place of any of those names.
@@ -74,78 +64,73 @@ def train_masked_model(
     epochs: int = 1,
     learning_rate: float = 0.1,
     seed: int = SEED,
+    coverage: float = 0.95,
 ) -> MaskedModel:
     """Count the words of all texts, then train on all of them `epochs` times. Repeated rows all count.
 
-    An epoch has `rounds` rounds, each over its own share of the texts. Every task trains a copy of the network on
-    its partition, and the copies are averaged by their words. So the model depends on how the rows are
+    The network grows to as many ids as it takes for the `coverage`; see `learn_lexicon`. An epoch has `rounds`
+    rounds, each over its own share of the texts. Every task trains a copy of the network on its partition, and each
+    weight is averaged over the copies that changed it, by their words. So the model depends on how the rows are
     partitioned. Without any words, the result is an untrained model.
     """
-    texts = docs.select(whole_text())
-    counted = map_partitions(texts, _count_words, "word string, uses long")
-    counts = materialize(counted.groupBy("word").agg(F.sum("uses").alias("uses")))
-    frequent = counts.orderBy(F.desc("uses"), "word").limit(network.id_count - 1).toArrow()
-    uses = frequent["uses"].to_numpy()
-    rare_uses = (counts.agg(F.sum("uses")).first()[0] or 0) - uses.sum()
-    weights = network.initial_weights(np.append(rare_uses + 1, uses), seed)
-    model = MaskedModel(network, frequent["word"].combine_chunks(), _learn_spelling(counts), weights)
+    texts, context = docs.select(whole_text()), docs.sparkSession.sparkContext
+    lexicon = learn_lexicon(texts, coverage)
+    network = network.sized_for(lexicon.id_uses)
+    weights = network.initial_weights(lexicon.id_uses, seed)
+    fixed = context.broadcast((network, lexicon))
     for number in range(epochs * rounds):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number % rounds)
-        shipped = docs.sparkSession.sparkContext.broadcast(model)
-        train = partial(_train_copy, shipped, learning_rate / (1 + number) ** 0.5, seed + number)
-        copies = map_partitions(share, train, "slice_no int, words long, weights binary")
-        averaged = sorted(copies.groupBy("slice_no").applyInArrow(_average, "slice_no int, weights binary").collect())
+        shipped = context.broadcast(weights)
+        train = partial(_train_copy, fixed, shipped, learning_rate / (1 + number) ** 0.5, seed + number)
+        copies = map_partitions(share, train, "slice_no int, words long, is_changed binary, changes binary")
+        averaged = copies.groupBy("slice_no").applyInArrow(_average, "slice_no int, changes binary").collect()
         shipped.destroy()
-        if averaged:
-            model = replace(model, weights=np.frombuffer(b"".join(row.weights for row in averaged), np.float32))
-    return model
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for chunk in text_chunks(batches):
-        words = split_words(chunk["text"])
-        yield words.forms, np.bincount(words.codes, minlength=len(words.forms))
-
-
-def _byte_pairs(forms: pa.Array) -> np.ndarray:
-    """Each byte of the words times 256 plus the next one, with a zero byte before and after every word."""
-    data = np.frombuffer(b"\0".join([b"", *forms.cast(pa.binary()).to_numpy(False), b""]), np.uint8)
-    return data[:-1].astype(np.int32) * 256 + data[1:]
-
-
-def _learn_spelling(counts: DataFrame) -> np.ndarray:
-    """A byte bigram model of the distinct words, which is what a rare word looks like."""
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        return (np.unique(_byte_pairs(batch["word"]), return_counts=True) for batch in batches)
-
-    pairs = map_partitions(counts.select("word"), count_pairs, "pair int, uses long").groupBy("pair").sum("uses")
-    table = np.full((256, 256), 0.01)
-    for pair, uses in pairs.collect():
-        table.flat[pair] += uses
-    return np.log(table / table.sum(axis=1, keepdims=True)).ravel()
-
-
-def _train_copy(shipped: Broadcast, rate: float, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Take AdaGrad steps through a partition, and yield the resulting weights in slices."""
-    model, random, seen = shipped.value, np.random.default_rng(seed), 0
-    weights, squares = model.weights.copy(), np.ones_like(model.weights)
+        parts = np.array_split(weights, _SLICES)
+        for slice_no, changes in averaged:
+            parts[slice_no] += np.frombuffer(changes, np.float32, len(parts[slice_no]))
+    fixed.destroy()
+    return MaskedModel(network, lexicon, weights)
+
+
+def _windows(
+    network: WindowNetwork, words: Words, hashes: np.ndarray, ids: np.ndarray, order: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The network's windows, in which rare words are told apart by their hashes wherever they are context."""
+    as_context = np.where(ids == RARE, network.context_ids(hashes), ids)
+    for contexts, targets in network.windows(as_context[words.codes], words.owners, order):
+        yield contexts, np.where(targets < network.id_count, targets, RARE)
+
+
+def _train_copy(
+    fixed: Broadcast, shipped: Broadcast, rate: float, seed: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple]:
+    """Take AdaGrad steps through a partition, and yield in slices which weights changed and by how much."""
+    (network, lexicon), random, seen = fixed.value, np.random.default_rng(seed), 0
+    weights, squares = shipped.value.copy(), np.ones_like(shipped.value)
     for chunk in text_chunks(batches):
         words = split_words(chunk["text"])
-        ids = model.form_ids(words)[words.codes]
-        seen += len(ids)
-        for contexts, targets in model.network.windows(ids, words.owners, random.permutation(len(ids))):
-            gradient = np.zeros_like(weights)
-            model.network.log_probabilities(weights, contexts, targets, gradient)
-            squares += gradient**2
-            weights += rate * gradient / np.sqrt(squares)
+        hashes, ids, _ = lexicon.find(words.forms)
+        seen += len(words.codes)
+        for contexts, targets in _windows(network, words, hashes, ids, random.permutation(len(words.codes))):
+            network.learn(weights, squares, contexts, targets, rate)
     if seen:
-        yield range(_SLICES), [seen] * _SLICES, [part.tobytes() for part in np.array_split(weights, _SLICES)]
+        weights -= shipped.value
+        parts = np.array_split(weights, _SLICES)
+        masks = [np.packbits(part != 0).tobytes() for part in parts]
+        # Changes are small beside the weights, so half precision carries them well.
+        changes = [part[part != 0].astype(np.float16).tobytes() for part in parts]
+        yield range(_SLICES), [seen] * _SLICES, masks, changes
 
 
 def _average(key: tuple[pa.Scalar, ...], copies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total, seen = 0.0, 0
+    """The mean change of each weight of a slice. Copies that never met a word do not dilute what others learnt."""
+    total, seen = 0.0, 0.0
     for batch in copies:
-        for words, weights in zip(batch["words"].to_pylist(), batch["weights"].to_pylist()):
-            total, seen = total + words * np.frombuffer(weights, np.float32).astype(float), seen + words
-    yield pa.record_batch({"slice_no": pa.array([key[0]]), "weights": [(total / seen).astype(np.float32).tobytes()]})
+        for copy in batch.to_pylist():
+            is_changed = np.unpackbits(np.frombuffer(copy["is_changed"], np.uint8)).view(bool)
+            changes = np.zeros(len(is_changed))
+            changes[is_changed] = np.frombuffer(copy["changes"], np.float16).astype(float) * copy["words"]
+            total += changes
+            seen += is_changed * float(copy["words"])
+    mean = (total / np.maximum(seen, 1)).astype(np.float32)
+    yield pa.record_batch({"slice_no": pa.array([key[0]]), "changes": [mean.tobytes()]})

@@ -2,12 +2,15 @@
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
+from types import EllipsisType
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from riskframe.llm.arrays import groups_of, offsets_of
+from riskframe.llm.arrays import groups_of, offsets_of, owners_of
 
 # Words per gradient step, and per slice of the scoring.
 STEP_WORDS = 4096
@@ -23,15 +26,18 @@ class Layers(NamedTuple):
     head_bias: np.ndarray
     tails: np.ndarray
     tail_biases: np.ndarray
+    forks: np.ndarray
 
 
 @dataclass(frozen=True)
 class WindowNetwork:
     """Embeds `radius` words to the left and to the right, mixes them in a tanh layer, and predicts the middle one.
 
-    Word ids rise with rarity. The softmax has two levels: its head chooses one of the first `shortlist` ids or one
-    of `clusters` clusters, and that cluster's tail one of its `cluster_size` ids. The id after the last stands for
-    the outside of a text. The default sizes are small, so that training on every word stays affordable.
+    Word ids rise with rarity. The softmax's head chooses one of the first `shortlist` ids or one of `clusters`
+    clusters, and that cluster's tail one of its `cluster_size` slots. A slot holds one id, or as many as
+    `slot_sizes` says, among which a binary tree of forks chooses. So a word's cost grows only with the logarithm of
+    the vocabulary. The id after the last stands for the outside of a text, and `hashed_ids` more for the words that
+    have no id; these occur only as context.
     """
 
     radius: int = 2
@@ -40,10 +46,26 @@ class WindowNetwork:
     shortlist: int = 16
     clusters: int = 16
     cluster_size: int = 128
+    slot_sizes: tuple[int, ...] = ()
+    hashed_ids: int = 1
 
     @property
     def id_count(self) -> int:
-        return self.shortlist + self.clusters * self.cluster_size
+        return int(self._slot_starts[-1])
+
+    def sized_for(self, counts: np.ndarray) -> "WindowNetwork":
+        """This network with an id for each of the `counts`, in slots that are used about equally often."""
+        slots, sizes, start = self.clusters * self.cluster_size, [], 0
+        before = offsets_of(counts[self.shortlist :])
+        for left in range(slots, 0, -1) if len(before) - 1 > slots else ():
+            end = np.searchsorted(before, before[start] + (before[-1] - before[start]) // left, "right") - 1
+            sizes.append(int(np.clip(end, start + 1, len(before) - left)) - start)
+            start += sizes[-1]
+        return replace(self, slot_sizes=tuple(sizes), hashed_ids=max(slots, len(counts) // 4))
+
+    def context_ids(self, hashes: np.ndarray) -> np.ndarray:
+        """The ids under which words that have none of their own are embedded."""
+        return self.id_count + 1 + (hashes % self.hashed_ids).astype(np.int32)
 
     def initial_weights(self, counts: np.ndarray, seed: int) -> np.ndarray:
         """Random weights that start out predicting each id by its count, whatever the context."""
@@ -52,9 +74,14 @@ class WindowNetwork:
         layers.embedding[:] = random.normal(0, 0.1, layers.embedding.shape)
         layers.hidden[:] = random.normal(0, len(layers.hidden) ** -0.5, layers.hidden.shape)
         counts = np.pad(counts, (0, self.id_count - len(counts))) + 1e-3
-        clustered = counts[self.shortlist :].reshape(self.clusters, self.cluster_size)
+        slotted = np.add.reduceat(counts, self._slot_starts[:-1])
+        clustered = slotted[self.shortlist :].reshape(self.clusters, self.cluster_size)
         layers.head_bias[:] = np.log(np.append(counts[: self.shortlist], clustered.sum(axis=1)) / counts.sum())
         layers.tail_biases[:] = np.log(clustered / clustered.sum(axis=1, keepdims=True))
+        (deep, levels), sides = self._paths(np.arange(self.id_count)), np.zeros((len(layers.forks), 2))
+        for forks, turns in levels:
+            np.add.at(sides, (forks, turns), counts[deep[: len(forks)]])
+        layers.forks[:, -1] = np.log(sides[:, 1] / sides[:, 0])
         return weights
 
     def layers(self, weights: np.ndarray) -> Layers:
@@ -76,38 +103,111 @@ class WindowNetwork:
         self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None = None
     ) -> np.ndarray:
         """The log-probability of each target in its context. The gradient of their sum is added to `gradient`."""
-        layers = self.layers(weights)
+        scores, slopes = self._run(self.layers(weights), contexts, targets, gradient is not None)
+        if gradient is not None:
+            totals = self.layers(gradient)
+            for name, rows, slope in slopes:
+                getattr(totals, name)[rows] += slope
+        return scores
+
+    def learn(
+        self, weights: np.ndarray, squares: np.ndarray, contexts: np.ndarray, targets: np.ndarray, rate: float
+    ) -> None:
+        """Take one AdaGrad step in place. It visits only the weights that these words use, and their `squares`."""
+        layers, sums = self.layers(weights), self.layers(squares)
+        for name, rows, slope in self._run(layers, contexts, targets, True)[1]:
+            slope /= np.sqrt(_add_to_rows(getattr(sums, name), rows, slope * slope))
+            slope *= rate
+            _add_to_rows(getattr(layers, name), rows, slope)
+
+    def _run(
+        self, layers: Layers, contexts: np.ndarray, targets: np.ndarray, with_slopes: bool
+    ) -> tuple[np.ndarray, list[tuple]]:
+        """The log-probabilities, and if asked for the gradient in parts: a layer's name, distinct rows, their slope."""
         inputs = layers.embedding.take(contexts, axis=0).reshape(len(targets), -1)
         hidden = np.tanh(inputs @ layers.hidden + layers.hidden_bias)
-        cluster, member = np.divmod(targets - self.shortlist, self.cluster_size)
+        cluster, member = np.divmod(self._slots[targets] - self.shortlist, self.cluster_size)
         choice = np.where(cluster < 0, targets, self.shortlist + cluster)
-        scores, error = _softmax(hidden, layers.head, layers.head_bias, choice, gradient is not None)
-        if gradient is not None:
-            slopes = self.layers(gradient)
-            back = _step_back(hidden, error, layers.head, slopes.head, slopes.head_bias)
+        slopes = []
+
+        def step_back(inputs: np.ndarray, error: np.ndarray, matrix: str, bias: str, rows=...) -> np.ndarray:
+            slopes.extend([(matrix, rows, inputs.T @ error), (bias, rows, np.ones(len(error), error.dtype) @ error)])
+            return error @ getattr(layers, matrix)[rows].T
+
+        scores, error = _softmax(hidden, layers.head, layers.head_bias, choice, with_slopes)
+        back = step_back(hidden, error, "head", "head_bias") if with_slopes else None
         for number, rows in groups_of(np.maximum(cluster, -1).astype(np.int16)):
             if number >= 0:
                 own, tail = hidden.take(rows, axis=0), layers.tails[number]
-                within, error = _softmax(own, tail, layers.tail_biases[number], member[rows], gradient is not None)
+                within, error = _softmax(own, tail, layers.tail_biases[number], member[rows], with_slopes)
                 scores[rows] += within
-                if gradient is not None:
-                    back[rows] += _step_back(own, error, tail, slopes.tails[number], slopes.tail_biases[number])
-        if gradient is not None:
-            back = _step_back(inputs, back * (1 - hidden**2), layers.hidden, slopes.hidden, slopes.hidden_bias)
-            cells = np.arange(layers.embedding.size).reshape(layers.embedding.shape).take(contexts, axis=0)
-            slopes.embedding.ravel()[:] += np.bincount(cells.ravel(), back.ravel(), layers.embedding.size)
-        return scores
+                if with_slopes:
+                    _add_to_rows(back, rows, step_back(own, error, "tails", "tail_biases", number))
+        slopes += self._pass_forks(layers.forks, hidden, targets, scores, back)
+        if with_slopes:
+            back = step_back(inputs, back * (1 - hidden**2), "hidden", "hidden_bias")
+            slopes.append(("embedding", *_sum_by_row(contexts.ravel(), back.reshape(contexts.size, -1))))
+        return scores, slopes
+
+    def _pass_forks(
+        self, table: np.ndarray, hidden: np.ndarray, targets: np.ndarray, scores: np.ndarray, back: np.ndarray | None
+    ) -> list[tuple]:
+        """Add the choices within slots to `scores` and their gradient by `hidden` to `back`, and return their slope."""
+        deep, levels = self._paths(targets)
+        own = np.ones((len(deep), self.hidden_size + 1), hidden.dtype)
+        own[:, :-1] = hidden.take(deep, axis=0)
+        within, pulls, slopes = np.zeros(len(deep), hidden.dtype), np.zeros_like(own), []
+        for forks, turns in levels:
+            reached, vectors, signs = slice(len(forks)), table.take(forks, axis=0), (2 * turns - 1).astype(own.dtype)
+            against = np.exp(np.minimum(-signs * np.einsum("ij,ij->i", vectors, own[reached]), 60.0))
+            within[reached] -= np.log1p(against)
+            if back is not None:
+                error = signs * against / (1 + against)
+                pulls[reached] += np.einsum("i,ij->ij", error, vectors)
+                slopes.append(np.einsum("i,ij->ij", error, own[reached]))
+        scores[deep] += within
+        if not slopes:
+            return []
+        _add_to_rows(back, deep, pulls[:, :-1])
+        return [("forks", *_sum_by_row(np.concatenate([forks for forks, _ in levels]), np.concatenate(slopes)))]
+
+    def _paths(self, ids: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """The places of the ids that share a slot, deepest first, and their forks and turns from the leaves up.
+
+        A slot of n ids is a heap with the forks 1 to n - 1 and the leaves n to 2n - 1. Each level lists only the
+        ids that have not yet reached their root, which are the first ones.
+        """
+        slots = self._slots[ids]
+        starts = self._slot_starts[slots]
+        leaves = (self._slot_starts[slots + 1] - starts) + (ids - starts)
+        deep = np.flatnonzero(leaves > 1)
+        deep = deep[np.argsort(-leaves[deep])]
+        nodes, before, levels = leaves[deep], (starts - slots - 1)[deep], []
+        while count := np.count_nonzero(nodes > 1):
+            nodes, turns = nodes[:count] >> 1, nodes[:count] & 1
+            levels.append((before[:count] + nodes, turns))
+        return deep, levels
+
+    @cached_property
+    def _slot_starts(self) -> np.ndarray:
+        """The first id of each slot, counting the shortlist as slots of one id."""
+        return offsets_of((1,) * self.shortlist + (self.slot_sizes or (1,) * self.clusters * self.cluster_size))
+
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        return owners_of(np.diff(self._slot_starts))
 
     def _shapes(self) -> list[tuple[int, ...]]:
         choices = self.shortlist + self.clusters
         return [
-            (self.id_count + 1, self.embedding_size),
+            (self.id_count + 1 + self.hashed_ids, self.embedding_size),
             (2 * self.radius * self.embedding_size, self.hidden_size),
             (self.hidden_size,),
             (self.hidden_size, choices),
             (choices,),
             (self.clusters, self.hidden_size, self.cluster_size),
             (self.clusters, self.cluster_size),
+            (self.id_count - self.shortlist - self.clusters * self.cluster_size, self.hidden_size + 1),
         ]
 
 
@@ -128,10 +228,23 @@ def _softmax(
     return picked - np.log(totals), logits if with_error else None
 
 
-def _step_back(
-    inputs: np.ndarray, error: np.ndarray, matrix: np.ndarray, matrix_slope: np.ndarray, bias_slope: np.ndarray
-) -> np.ndarray:
-    """Add a linear layer's gradients to its slopes, and return the gradient by its inputs."""
-    matrix_slope += inputs.T @ error
-    bias_slope += np.ones(len(error), error.dtype) @ error
-    return error @ matrix.T
+def _sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct `rows`, and the sum of the `values` of each."""
+    coded, width = pa.array(rows).dictionary_encode(), values.shape[1]
+    sums = np.zeros((len(coded.dictionary), width), values.dtype)
+    cells = np.arange(sums.size).reshape(sums.shape).take(coded.indices.to_numpy(), axis=0)
+    np.add.at(sums.ravel(), cells.ravel(), values.ravel())
+    return coded.dictionary.to_numpy(), sums
+
+
+def _add_to_rows(table: np.ndarray, rows: np.ndarray | int | EllipsisType, values: np.ndarray) -> np.ndarray:
+    """Add `values` to distinct rows of `table`, and return those rows."""
+    if not isinstance(rows, np.ndarray):
+        table[rows] += values
+        return table[rows]
+    sums = table.take(rows, axis=0)
+    sums += values
+    # Rows are stored much faster as single items than number by number.
+    whole_row = f"V{table.strides[0]}"
+    table.view(whole_row).put(rows, sums.view(whole_row))
+    return sums

@@ -90,3 +90,53 @@ def test_a_corpus_without_words_gives_a_model_that_still_scores(spark, rows):
     untrained = train_masked_model(documents(spark, rows), TINY, rounds=1)
     assert untrained.score(documents(spark, rows)).count() == len(rows)
     assert -100 < untrained.score(documents(spark, [(1, "new words")])).first().log_likelihood < 0
+
+
+@pytest.fixture(scope="module")
+def wide_model(spark):
+    # A made-up language of 1,500 fixed pairs of words, and a few words that are used once or three times.
+    draw = random.Random(0)
+    texts = [f"left{number} right{number}" for number in draw.sample(range(1500), 150_000, counts=[100] * 1500)]
+    texts += ["lefty", "righty", *["qzjkxqzjkx"] * 3]
+    return train_masked_model(documents(spark, enumerate(texts)), rounds=1, epochs=6, learning_rate=0.5)
+
+
+def scores_of(model, *texts):
+    return model.word_scores(split_words(pa.array(texts))).reshape(len(texts), -1)
+
+
+def test_every_word_of_a_large_vocabulary_is_predicted_from_its_context(wide_model):
+    paired = scores_of(wide_model, *(f"left{number} right{number}" for number in range(1500)))
+    crossed = scores_of(wide_model, *(f"left{(number + 1) % 1500} right{number}" for number in range(1500)))
+    assert np.mean(paired[:, 1] > crossed[:, 1]) > 0.99
+
+
+def test_rare_words_are_priced_by_their_counts_and_only_unseen_ones_by_spelling(wide_model):
+    once, also_once, thrice, plain, odd = scores_of(wide_model, "lefty", "righty", "qzjkxqzjkx", "left", "vwvw")[:, 0]
+    assert once == pytest.approx(also_once) and thrice - once == pytest.approx(np.log(3), abs=1e-4)
+    assert odd < plain < once
+
+
+def test_rare_words_are_told_apart_as_context(wide_model):
+    one, other = scores_of(wide_model, "lefty right1", "righty right1")[:, 1]
+    assert one != pytest.approx(other)
+
+
+def test_a_grown_network_starts_from_the_counts_adds_up_to_one_and_follows_its_gradient():
+    counts, random = 1000 // np.arange(1, 61), np.random.default_rng(0)
+    grown = TINY.sized_for(counts)
+    weights, everything = grown.initial_weights(counts, 0), (np.tile([1, 50, 60, 62], (60, 1)), np.arange(60))
+    assert grown.id_count == 60
+    np.testing.assert_allclose(np.exp(grown.log_probabilities(weights, *everything)), counts / counts.sum(), rtol=1e-3)
+    weights = random.normal(0, 0.5, len(weights))
+    assert np.exp(grown.log_probabilities(weights, *everything)).sum() == pytest.approx(1)
+
+    batch = random.integers(61 + grown.hashed_ids, size=(90, 4)), random.integers(60, size=90)
+    gradient = np.zeros_like(weights)
+    base = grown.log_probabilities(weights, *batch, gradient).sum()
+    nudged = weights + 1e-6 * np.eye(len(weights))
+    measured = [(grown.log_probabilities(own, *batch).sum() - base) / 1e-6 for own in nudged]
+    np.testing.assert_allclose(gradient, measured, atol=1e-3)
+    expected = weights + 0.1 * gradient / np.sqrt(1 + gradient**2)
+    grown.learn(weights, np.ones_like(weights), *batch, 0.1)
+    np.testing.assert_allclose(weights, expected)
