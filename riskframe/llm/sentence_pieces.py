@@ -103,13 +103,13 @@ class PieceCodec:
         return added
 
 
-def encode_documents(docs: DataFrame, model_path: str, audit_every: int = 16, threads: int = 2) -> DataFrame:
+def encode_documents(docs: DataFrame, model_path: str, audit_every: int = 1, threads: int = 2) -> DataFrame:
     """Add each text's `token_ids` and `n_tokens`, and two checks, in place of columns of those names.
 
     `round_trips` says whether decoding restores the text, which a normalising model or a literal U+2581 prevents.
-    About one text in `audit_every` is also encoded by the `sentencepiece` library; `has_parity` says whether the
-    ids agree, and is null for the others. A null text is empty and has no tokens. Every row is encoded by itself,
-    whatever its id. A task encodes on `threads` threads.
+    Every text is also encoded by the `sentencepiece` library, and `has_parity` says whether the ids agree. With an
+    `audit_every` above 1, only about one text in so many is, and the others get null. A null text is empty and has
+    no tokens. Every row is encoded by itself, whatever its id. A task encodes on `threads` threads.
     """
     if audit_every < 1 or threads < 1:
         raise ValueError("audit_every and threads must be at least 1")

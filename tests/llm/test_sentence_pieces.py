@@ -110,6 +110,11 @@ def test_documents_round_trip_whole(spark, path, original):
     assert bag(decoded.select("doc_id", "text", "n_tokens", "round_trips", "has_parity")) == bag(expected)
 
 
+def test_every_text_is_audited_by_default(spark, path):
+    rows = list(enumerate([*ODD_TEXTS, *(prose(seed, 20) for seed in range(40))]))
+    assert [row.has_parity for row in encode_documents(documents(spark, rows), path).collect()] == [True] * len(rows)
+
+
 def test_a_literal_marker_is_reported_and_an_empty_table_stays_empty(spark, path):
     assert encode_documents(documents(spark, [(1, "a▁b")]), path).first().round_trips is False
     assert decode_documents(encode_documents(documents(spark, []), path), path).collect() == []
