@@ -100,3 +100,13 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def refuse_fits(monkeypatch: pytest.MonkeyPatch, *estimators: type) -> None:
+    """Fail the test if one of these MLlib estimators is fitted, which builds every tree node on the driver."""
+
+    def refuse(estimator, *_):
+        raise AssertionError(f"{type(estimator).__name__} was fitted")
+
+    for estimator in estimators:
+        monkeypatch.setattr(estimator, "fit", refuse)
