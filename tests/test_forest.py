@@ -1,12 +1,14 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
-from riskframe.models import forest
+from riskframe.models import forest, spread_forest
 from riskframe.models.fitting import TrainingSet
 from riskframe.models.histograms import BINS
-from riskframe.models.trees import FOREST
-from tests.support import refuse_fits
+from riskframe.models.trees import FOREST, TreeEnsemble
+from tests.support import assert_same_rows, refuse_fits
 
 WIDTH, SEED = 5, 7
 
@@ -62,3 +64,22 @@ def test_a_fully_grown_forest_is_built_on_the_executors(spark, monkeypatch):
     rows = spark.range(600).selectExpr("id", "INT(id % 20 < 5 OR id % 3 = 0) AS y", "id % 20 AS a", "id % 3 AS b")
     model = TrainingSet(rows, "y", "id", ["a", "b"]).fit(FOREST)
     assert model.scorer.tree_count == 100 and model.transform(rows).where("prediction != y").count() == 0
+
+
+def _noisy_rows(spark):
+    columns = [f"DOUBLE(pmod(xxhash64(id, '{name}'), 100)) AS {name}" for name in "abc"]
+    return spark.range(900).selectExpr("id", *columns).selectExpr("*", "INT(pmod(xxhash64(id), 150) < a) AS y")
+
+
+def test_a_large_forest_scores_the_same_without_being_loaded_by_the_driver(spark, monkeypatch):
+    rows = _noisy_rows(spark)
+    model = TrainingSet(rows, "y", "id", list("abc")).fit(FOREST, {"tree_count": 4})
+    asked = rows.union(rows.where("id < 50")).replace(7.0, None, "b")
+    expected = model.transform(asked).toArrow()
+    assert expected["risk_probability"].null_count
+    monkeypatch.setattr(spread_forest, "BROADCAST_NODES", 100)
+    monkeypatch.setattr(spread_forest, "_TILE_ROWS", 500)
+    monkeypatch.delattr(TreeEnsemble, "from_table")
+    large = replace(model)
+    assert_same_rows(large.transform(asked), expected)
+    assert large.transform(asked.limit(0)).collect() == []
