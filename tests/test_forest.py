@@ -8,6 +8,8 @@ from riskframe.models import forest, spread_forest
 from riskframe.models.fitting import TrainingSet
 from riskframe.models.histograms import BINS
 from riskframe.models.trees import FOREST, TreeEnsemble
+from riskframe.models.tuning import cross_validate, grid_candidates
+from tests import brute_force
 from tests.support import assert_same_rows, refuse_fits
 
 WIDTH, SEED = 5, 7
@@ -83,3 +85,16 @@ def test_a_large_forest_scores_the_same_without_being_loaded_by_the_driver(spark
     large = replace(model)
     assert_same_rows(large.transform(asked), expected)
     assert large.transform(asked.limit(0)).collect() == []
+
+
+def test_a_search_scores_its_forests_where_they_grew(spark, monkeypatch):
+    data, areas = TrainingSet(_noisy_rows(spark), "y", "id", list("abc"), folds=2), []
+    candidates = grid_candidates({"tree_count": [2, 4], "max_depth": [2, 30]})
+    for fold in range(2):
+        loaded = data.fit(FOREST, {"tree_count": 4}, without_fold=fold).scorer
+        columns = [loaded.probability(own["tree_count"], own["max_depth"]) for own in candidates]
+        scores = np.array(data.fold(fold).select("label", *columns).collect())
+        areas.append([brute_force.auc(scores[:, 0], own) for own in scores.T[1:]])
+    monkeypatch.delattr(TreeEnsemble, "from_table")
+    found = [trial.mean_auc for trial in cross_validate(data, FOREST, candidates)]
+    np.testing.assert_allclose(found, np.mean(areas, axis=0), atol=1e-9)
