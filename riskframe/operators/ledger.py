@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators.joins import lookup_join
+from riskframe.operators.joins import lookup_join, split_by_hashes
 from riskframe.operators.rows import last_per_key
 from riskframe.schema import CUSTOMER, FIELD_TYPES, FIELDS, LONG, ORDER, TEXT, TRANSACTION, UTC_TIME, struct_of
 from riskframe.sources import files
@@ -61,19 +61,19 @@ class Ledger:
         if identity and files.exists(self.spark, marker) and files.read_bytes(self.spark, marker) == digest:
             return
         files.mark(self.spark, marker)
-        winners = self._winners(history.withColumn("arrived_at", F.lit(None).cast(UTC_TIME)), "history")
+        winners = self._history_winners(history.withColumn("arrived_at", F.lit(None).cast(UTC_TIME)))
         self.table.upsert(self._history_changes(winners) if self.table.version() else winners)
         files.write_bytes(self.spark, marker, digest)
 
     def merge(self, feed: DataFrame, version: int | None = None) -> None:
         """Upsert the new and corrected transactions of `feed`."""
-        arrivals = self._winners(feed, "feed")
+        arrivals = last_per_key(self._as_stored(feed, "feed"), TRANSACTION, _precedence())
         if self.table.version():
             arrivals = materialize(arrivals)
-            rivals = (
-                self.table.read(near=arrivals)
-                .join(arrivals, TRANSACTION, "left_semi")
-                .select(TRANSACTION, F.struct(CUSTOMER).alias(_REPLACED), _precedence().alias("stored"))
+            hashes = arrivals.select(F.xxhash64(TRANSACTION))
+            likely, _ = split_by_hashes(self.table.read(near=arrivals), TRANSACTION, hashes)
+            rivals = likely.join(arrivals, TRANSACTION, "left_semi").select(
+                TRANSACTION, F.struct(CUSTOMER).alias(_REPLACED), _precedence().alias("stored")
             )
             beats_stored = F.col("stored").isNull() | (_precedence() > F.col("stored"))
             arrivals = arrivals.drop(_REPLACED).join(rivals, TRANSACTION, "left").where(beats_stored)
@@ -90,10 +90,17 @@ class Ledger:
             .select("row.*", former.alias(_REPLACED), F.isnull("new").alias(REMOVED))
         )
 
-    def _winners(self, rows: DataFrame, origin: str) -> DataFrame:
+    def _history_winners(self, history: DataFrame) -> DataFrame:
+        """Repeated ids are found by their hashes, so a row whose id occurs once need not be shuffled to win."""
+        rows = self._as_stored(history, "history")
+        repeated = rows.groupBy(F.xxhash64(TRANSACTION)).count().where("count > 1").drop("count")
+        rivals, single = split_by_hashes(rows, TRANSACTION, repeated)
+        return single.unionByName(last_per_key(rivals, TRANSACTION, _precedence()))
+
+    def _as_stored(self, rows: DataFrame, origin: str) -> DataFrame:
         identified = rows.where(F.col(TRANSACTION).isNotNull())
         identified = identified.withColumns({"origin": F.lit(origin), _REPLACED: F.lit(None).cast(_FORMER)})
-        return last_per_key(identified.select(self.table.schema.names), TRANSACTION, _precedence())
+        return identified.select(self.table.schema.names)
 
 
 class CustomerView:

@@ -12,7 +12,7 @@ from riskframe.sources.tables import read_feed, read_transactions, small_table
 from riskframe.sources.versioned import KeyedTable
 from riskframe.sources.workspace import shared_folder
 from tests.made_up import START, add_file, as_arrow, odd_tables, payment
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, settings, shuffled_bytes
 
 SCHEMA = struct_of(name=TEXT, figure=LONG)
 
@@ -138,3 +138,23 @@ def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session({}))
     assert [shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared"}))] == chosen == ["hdfs:///shared"]
+
+
+def test_loading_merging_and_reading_shuffle_the_history_only_once(spark, tmp_path):
+    def payments(ids, customer):
+        return ids.selectExpr("STRING(id % 20000) AS transaction_id", f"{customer} AS customer_id", "id AS row_order")
+
+    wide = "concat(sha2(STRING(id), 512), sha2(STRING(-id), 512))"
+    history, ledger = payments(spark.range(20_100), wide), Ledger(spark, str(tmp_path / "ledger"), [])
+    feed = payments(spark.range(50, 1550), "'corrected'").selectExpr("*", "TIMESTAMP_NTZ '2024-01-01' AS arrived_at")
+
+    def merge():
+        ledger.load_history(history)
+        ledger.merge(feed)
+        ledger.read().write.parquet(str(tmp_path / "merged"))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        once = shuffled_bytes(spark, history.repartition("transaction_id").write.format("noop").mode("append").save)
+        assert shuffled_bytes(spark, merge) < 1.5 * once
+    kept = history.where("row_order BETWEEN 1550 AND 20049")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "merged")).drop("origin"), kept.union(feed.drop("arrived_at")))
