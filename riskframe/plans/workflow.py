@@ -114,7 +114,7 @@ def raw_to_risk_scores(
 ) -> DataFrame:
     """Run every stage from raw transactions to a saved forest and a risk score for each customer.
 
-    The forest learns from at most `max_forest_rows` customers, or from all of the training side if that is 0.
+    The forest learns from all of the training side, unless `max_forest_rows` sets a bound.
     Called again with the same `output_dir`, input and settings, it carries on after the last finished stage.
     """
     output = JobOutput(spark, "raw_to_risk_scores", output_dir)

@@ -98,3 +98,9 @@ def test_a_search_scores_its_forests_where_they_grew(spark, monkeypatch):
     monkeypatch.delattr(TreeEnsemble, "from_table")
     found = [trial.mean_auc for trial in cross_validate(data, FOREST, candidates)]
     np.testing.assert_allclose(found, np.mean(areas, axis=0), atol=1e-9)
+
+
+def test_a_forest_learns_from_every_row_of_a_large_table_by_default(spark):
+    rows = spark.range(270_000).selectExpr("id", "INT(id % 4 = 0) AS y", "id % 8 AS a")
+    nodes = TrainingSet(rows, "y", "id", ["a"]).fit(FOREST, {"tree_count": 1, "max_depth": 1}).nodes
+    assert nodes.where("is_root").first().train_rows == pytest.approx(270_000, rel=0.01)
