@@ -5,10 +5,11 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
 from riskframe.models import forest, spread_forest
-from riskframe.models.fitting import TrainingSet
+from riskframe.models.fitting import RiskModel, TrainingSet
 from riskframe.models.histograms import BINS
 from riskframe.models.trees import FOREST, TreeEnsemble
 from riskframe.models.tuning import cross_validate, grid_candidates
+from riskframe.plans import training
 from tests import brute_force
 from tests.support import assert_same_rows, refuse_fits
 
@@ -104,3 +105,12 @@ def test_a_forest_learns_from_every_row_of_a_large_table_by_default(spark):
     rows = spark.range(270_000).selectExpr("id", "INT(id % 4 = 0) AS y", "id % 8 AS a")
     nodes = TrainingSet(rows, "y", "id", ["a"]).fit(FOREST, {"tree_count": 1, "max_depth": 1}).nodes
     assert nodes.where("is_root").first().train_rows == pytest.approx(270_000, rel=0.01)
+
+
+def test_the_fraud_forest_grows_from_histograms_without_moving_its_rows(spark, planted_dir, tmp_path, monkeypatch):
+    refuse_fits(monkeypatch, RandomForestRegressor)
+    monkeypatch.delattr(forest, "_deal_rows")
+    scores = training.train_fraud_classifier(spark, planted_dir, str(tmp_path))
+    roots = RiskModel.load(f"{tmp_path}/models/{FOREST}").nodes.where("is_root")
+    train_rows = pytest.approx(scores.where("side = 'train'").count(), rel=0.02)
+    assert roots.selectExpr("count(*)", "avg(train_rows)").first() == (100, train_rows)
