@@ -12,6 +12,8 @@ MARKER = "\u2581"
 # The kinds of piece and of model, as the file format numbers them.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
+# Appended to a model file, this normalizer field (3) clears the character map (2), the prefix (3) and trimming (4).
+WITHOUT_NORMALISING = bytes([3 << 3 | 2, 6, 2 << 3 | 2, 0, 3 << 3, 0, 4 << 3, 0])
 
 
 class Piece(NamedTuple):
@@ -60,6 +62,17 @@ class PieceModel:
         """Whether no piece reaches from a word into the spaces after it, so that words can be encoded singly."""
         return not any(re.search(f"[^{MARKER}]{MARKER}", piece.text) for piece in self.pieces)
 
+    @property
+    def merges_within_words(self) -> bool:
+        """Whether a text's ids are bound to be those of its words.
+
+        That takes merges, since a unigram model rounds its running score, and a marker that is a piece, since unknown
+        characters fuse.
+        """
+        has_marker = any((text, kind) == (MARKER, NORMAL) for text, _, kind in self.pieces)
+        has_unused = any(piece.kind == UNUSED for piece in self.pieces)
+        return self.algorithm == BPE and self.keeps_words_apart and has_marker and not has_unused
+
     def normalizer(self) -> normalizers.Normalizer:
         """Maps characters, trims spaces and adds the leading space, as far as the model asks for each."""
         steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []

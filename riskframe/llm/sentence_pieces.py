@@ -2,6 +2,7 @@
 
 import os
 import re
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
@@ -14,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 
 from riskframe.llm.arrays import as_lists, hash_strings, offsets_of
 from riskframe.llm.documents import whole_text
-from riskframe.llm.piece_model import BYTE, CONTROL, MARKER, UNKNOWN, Piece, PieceModel
+from riskframe.llm.piece_model import BYTE, CONTROL, MARKER, UNKNOWN, WITHOUT_NORMALISING, Piece, PieceModel
 from riskframe.llm.tasks import annotate
 
 # Texts on which rebuilt tokenizers tend to go wrong: spaces, control strings, rare scripts and wide forms.
@@ -28,6 +29,7 @@ PROBES = (
     "<s> </s> <unk> <0x41>",
     "na\u00efve \uff21\u2460 \ufb01 \u65e5\u672c\u8a9e \U0001f9ec\U0001f9ec",
 )
+_CACHE_BYTES = 16 * 2**20
 
 
 class PieceCodec:
@@ -39,6 +41,8 @@ class PieceCodec:
         self._by_word, self._trims, self._adds_prefix = model.keeps_words_apart, model.trims_spaces, model.adds_prefix
         self._surfaces = pa.array([_surface(piece, model.unknown_surface) for piece in model.pieces])
         self._marked = [piece.text.startswith(MARKER) for piece in model.pieces]
+        self._audits_by_word = model.merges_within_words
+        self._words, self._audited_words = _WordCache(self._encode_words), _WordCache(self._segment_as_original)
 
     @classmethod
     def load(cls, path: str) -> "PieceCodec":
@@ -56,6 +60,24 @@ class PieceCodec:
         """Whether the `sentencepiece` library gives the same ids."""
         return self._original.encode(text) == ids
 
+    def audit(self, texts: pa.Array, ids: pa.ListArray) -> list[bool]:
+        """`has_parity` for each text of a batch.
+
+        Where merges cannot cross words, the `sentencepiece` library normalises each whole text and segments each
+        distinct word once. Every id is still compared, and nothing is taken from the rebuilt tokenizer.
+        """
+        if not self._audits_by_word:
+            return [self.has_parity(text, own) for text, own in zip(texts.to_pylist(), ids.to_pylist())]
+        marked = [self._original.normalize(text) for text in texts.cast(pa.binary()).to_pylist()]
+        content, text_starts = b"".join(marked), offsets_of([len(text) for text in marked])
+        data, (lead, middle, last) = np.frombuffer(content, np.uint8), MARKER.encode()
+        markers = np.flatnonzero((data[:-2] == lead) & (data[1:-1] == middle) & (data[2:] == last))
+        is_cut = np.zeros(len(content) + 1, bool)
+        is_cut[markers] = True
+        is_cut[markers + 3] = False
+        theirs = self._audited_words.encode(content, text_starts, is_cut)
+        return [own.values.equals(other.values) for own, other in zip(ids, theirs)]
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Where the model allows it, each distinct word of the batch is encoded only once."""
         normalised = [self._normalizer.normalize_str(text).encode() for text in texts.to_pylist()]
@@ -64,12 +86,7 @@ class PieceCodec:
         if self._by_word:
             data = np.frombuffer(content, np.uint8)
             is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" ")) & (data[:-1] != MARKER.encode()[-1])
-        is_cut[text_starts] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
-        words = words.dictionary_encode()
-        per_word = self._encode_words(words.dictionary).take(words.indices)
-        return as_lists(per_word.offsets.to_numpy()[np.searchsorted(cuts, text_starts)], per_word.values)
+        return self._words.encode(content, text_starts, is_cut)
 
     def decode(self, ids: pa.ListArray) -> list[str | None]:
         """The text of each list of ids. It is null if the list is, or holds a null or an id the model lacks."""
@@ -86,6 +103,14 @@ class PieceCodec:
     def _original(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._content)
 
+    @cached_property
+    def _original_segmenter(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self._content + WITHOUT_NORMALISING)
+
+    def _segment_as_original(self, words: pa.Array) -> pa.ListArray:
+        ids = self._original_segmenter.encode(words.to_numpy(False).tolist(), num_threads=1) if len(words) else []
+        return pa.array(ids, pa.list_(pa.int32()))
+
     def _encode_words(self, words: pa.Array, at_once: int = 2048) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.int32()))]
         for start in range(0, len(words), at_once):
@@ -119,8 +144,9 @@ def encode_documents(docs: DataFrame, model_path: str, audit_every: int = 1, thr
         os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(threads))
         codec, strings, parity = shipped.value, texts.to_pylist(), [None] * len(texts)
         ids = codec.encode(texts)
-        for row in np.flatnonzero(hash_strings(texts) % audit_every == 0):
-            parity[row] = codec.has_parity(strings[row], ids[row].values.to_numpy().tolist())
+        audited = np.flatnonzero(hash_strings(texts) % audit_every == 0)
+        for row, agrees in zip(audited, codec.audit(texts.take(audited), ids.take(audited))):
+            parity[row] = agrees
         return ids, ids.value_lengths(), [back == text for back, text in zip(codec.decode(ids), strings)], parity
 
     schema = "token_ids array<int>, n_tokens long, round_trips boolean, has_parity boolean"
@@ -133,6 +159,26 @@ def decode_documents(rows: DataFrame, model_path: str) -> DataFrame:
     return annotate(rows, F.col("token_ids"), lambda ids: [shipped.value.decode(ids)], "text string")
 
 
+class _WordCache:
+    """Encodes texts word by word, and remembers the ids of the words that it has met, up to `_CACHE_BYTES`."""
+
+    def __init__(self, segment: Callable[[pa.Array], pa.ListArray]):
+        self._segment = segment
+        self._known = self._nothing = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, content: bytes, text_starts: np.ndarray, is_cut: np.ndarray) -> pa.ListArray:
+        """The ids of the texts that are joined in `content`. A word begins at each text's start and at each cut."""
+        is_cut[text_starts] = True
+        cuts, (known, ids) = np.flatnonzero(is_cut), self._known
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+        coded = pa.concat_arrays([known, words]).dictionary_encode()
+        ids = pa.concat_arrays([ids, self._segment(coded.dictionary[len(known) :])])
+        fits = coded.dictionary.nbytes + ids.nbytes <= _CACHE_BYTES
+        self._known = (coded.dictionary, ids) if fits else self._nothing
+        per_word = ids.take(coded.indices[len(known) :])
+        return as_lists(per_word.offsets.to_numpy()[np.searchsorted(cuts, text_starts)], per_word.values)
+
+
 def _surface(piece: Piece, unknown: str) -> bytes:
     if piece.kind == BYTE:
         return bytes.fromhex(piece.text[3:5])

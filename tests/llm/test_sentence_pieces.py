@@ -118,3 +118,34 @@ def test_every_text_is_audited_by_default(spark, path):
 def test_a_literal_marker_is_reported_and_an_empty_table_stays_empty(spark, path):
     assert encode_documents(documents(spark, [(1, "a▁b")]), path).first().round_trips is False
     assert decode_documents(encode_documents(documents(spark, []), path), path).collect() == []
+
+
+@pytest.mark.parametrize("kind", [None, (BPE, True, False), (BPE, False, True), (UNIGRAM, True, True)])
+def test_a_batch_audit_accepts_exactly_the_ids_of_whole_texts(codec, original, kind):
+    if kind:
+        codec, original = PieceCodec(content := written_by_hand(*kind)), SentencePieceProcessor(model_proto=content)
+    draw, lists = random.Random(3), pa.list_(pa.int32())
+    texts = [*PROBES, *("".join(draw.choices(FRAGMENTS, k=draw.randint(0, 30))) for _ in range(2000))]
+    ids = [original.encode(text) for text in texts]
+    assert codec.audit(pa.array(texts), pa.array(ids, lists)) == [True] * len(texts)
+    for own in filter(None, ids):
+        own[draw.randrange(len(own))] += 1
+    assert codec.audit(pa.array(texts), pa.array(ids, lists)) == [not own for own in ids]
+    assert codec.audit(pa.array([], pa.string()), pa.array([], lists)) == []
+
+
+def test_an_audit_segments_a_repeated_word_once(path, monkeypatch):
+    codec = PieceCodec.load(path)
+    texts, given, encode = pa.array(["one two one", "two one two"]), [], SentencePieceProcessor.encode
+
+    def recorded(self, words, **options):
+        given.append(words)
+        return encode(self, words, **options)
+
+    monkeypatch.setattr(SentencePieceProcessor, "encode", recorded)
+    assert codec.audit(texts, codec.encode(texts)) == [True, True]
+    later = pa.array(["two three"])
+    monkeypatch.setattr("riskframe.llm.sentence_pieces._CACHE_BYTES", 0)
+    for _ in range(2):
+        assert codec.audit(later, codec.encode(later)) == [True]
+    assert given == [["▁one", "▁two"], ["▁three"], ["▁two", "▁three"]]
