@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
-from riskframe.models import forest, spread_forest
+from riskframe.models import forest, sifting, spread_forest
 from riskframe.models.fitting import RiskModel, TrainingSet
-from riskframe.models.histograms import BINS
+from riskframe.models.histograms import BINS, depth_of
 from riskframe.models.trees import FOREST, TreeEnsemble
 from riskframe.models.tuning import cross_validate, grid_candidates
 from riskframe.plans import training
@@ -114,3 +114,30 @@ def test_the_fraud_forest_grows_from_histograms_without_moving_its_rows(spark, p
     roots = RiskModel.load(f"{tmp_path}/models/{FOREST}").nodes.where("is_root")
     train_rows = pytest.approx(scores.where("side = 'train'").count(), rel=0.02)
     assert roots.selectExpr("count(*)", "avg(train_rows)").first() == (100, train_rows)
+
+
+def test_upper_levels_grow_the_same_without_following_single_rows(spark, monkeypatch):
+    blocks = spark.sparkContext.parallelize(_blocks(), 2)
+    ((_, deep),) = forest.grow_forest(blocks, 450, WIDTH, 1, 30, SEED).collect()
+    monkeypatch.delattr(forest, "descend")
+    ((_, shallow),) = forest.grow_forest(blocks, 450, WIDTH, 1, 8, SEED).collect()
+    fields = ["place", "rows", "total"]
+    assert depth_of(shallow) == 8
+    assert sorted(shallow[fields].tolist()) == sorted(deep[deep["place"] < 2**9][fields].tolist())
+
+
+def test_trees_score_by_their_shared_splits_exactly_as_row_by_row(spark):
+    rows = _noisy_rows(spark)
+    scorer = TrainingSet(rows, "y", "id", list("abc"), standardise=False).fit(FOREST, {"tree_count": 6}).scorer
+    roots, levels, feature, threshold, children, value, _ = scorer.groups[0].value
+    assert sifting.shared_splits(roots, levels, feature, threshold, children)[0] == 8 < levels
+    assert sifting.shared_splits(roots, levels, feature, np.arange(len(feature)), children)[0] == 0
+
+    def walk(cells, node, depth):
+        for _ in range(depth):
+            node = children[node, int(cells[feature[node]] > threshold[node])]
+        return float(value[node])
+
+    depths = (0, 3, 8, 30)
+    for row in rows.select(*"abc", *[scorer.probability(depth=depth) for depth in depths]).collect():
+        assert list(row[3:]) == [np.cumsum([walk([*row], root, depth) for root in roots])[-1] / 6 for depth in depths]
