@@ -79,7 +79,7 @@ def _least_uses(uses: np.ndarray, coverage: float) -> int:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for chunk in text_chunks(batches):
-        words = split_words(chunk["text"])
+        words = split_words(chunk["text"], with_spans=False)
         yield words.forms, np.bincount(words.codes, minlength=len(words.forms))
 
 

@@ -49,7 +49,7 @@ class MaskedModel:
         shipped = docs.sparkSession.sparkContext.broadcast(self)
 
         def work(texts: pa.Array) -> tuple:
-            words = split_words(texts)
+            words = split_words(texts, with_spans=False)
             counts = np.diff(words.offsets)
             totals = np.bincount(words.owners, shipped.value.word_scores(words), len(texts))
             return counts, totals, pa.array(np.exp(np.minimum(-totals / np.maximum(counts, 1), 700)), mask=counts == 0)
@@ -108,17 +108,19 @@ def _train_copy(
     (network, lexicon), random, seen = fixed.value, np.random.default_rng(seed), 0
     weights, squares = shipped.value.copy(), np.ones_like(shipped.value)
     for chunk in text_chunks(batches):
-        words = split_words(chunk["text"])
+        words = split_words(chunk["text"], with_spans=False)
         hashes, ids, _ = lexicon.find(words.forms)
         seen += len(words.codes)
         for contexts, targets in _windows(network, words, hashes, ids, random.permutation(len(words.codes))):
             network.learn(weights, squares, contexts, targets, rate)
     if seen:
         weights -= shipped.value
-        parts = np.array_split(weights, _SLICES)
-        masks = [np.packbits(part != 0).tobytes() for part in parts]
-        # Changes are small beside the weights, so half precision carries them well.
-        changes = [part[part != 0].astype(np.float16).tobytes() for part in parts]
+        masks, changes = [], []
+        for part in np.array_split(weights, _SLICES):
+            is_changed = part != 0
+            masks.append(np.packbits(is_changed).tobytes())
+            # Changes are small beside the weights, so half precision carries them well.
+            changes.append(part.compress(is_changed).astype(np.float16).tobytes())
         yield range(_SLICES), [seen] * _SLICES, masks, changes
 
 

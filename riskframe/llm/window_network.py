@@ -3,17 +3,19 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, lru_cache
+from itertools import pairwise
 from types import EllipsisType
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from riskframe.llm.arrays import groups_of, offsets_of, owners_of
+from riskframe.llm.arrays import offsets_of, owners_of
 
 # Words per gradient step, and per slice of the scoring.
 STEP_WORDS = 4096
+# Bounding the logits keeps their exponentials finite, and is cheaper than finding each row's largest.
+_MAX_LOGIT = 60.0
 
 
 class Layers(NamedTuple):
@@ -29,6 +31,18 @@ class Layers(NamedTuple):
     forks: np.ndarray
 
 
+class Paths(NamedTuple):
+    """The places of the `deep` ids that share a slot, deepest first, and their forks and turns from the leaves up.
+
+    Each of the `levels` is a slice of `forks` and `turns`, and the slice of `deep` that has not yet reached its root.
+    """
+
+    deep: np.ndarray
+    forks: np.ndarray
+    turns: np.ndarray
+    levels: list[tuple[slice, slice]]
+
+
 @dataclass(frozen=True)
 class WindowNetwork:
     """Embeds `radius` words to the left and to the right, mixes them in a tanh layer, and predicts the middle one.
@@ -78,16 +92,14 @@ class WindowNetwork:
         clustered = slotted[self.shortlist :].reshape(self.clusters, self.cluster_size)
         layers.head_bias[:] = np.log(np.append(counts[: self.shortlist], clustered.sum(axis=1)) / counts.sum())
         layers.tail_biases[:] = np.log(clustered / clustered.sum(axis=1, keepdims=True))
-        (deep, levels), sides = self._paths(np.arange(self.id_count)), np.zeros((len(layers.forks), 2))
-        for forks, turns in levels:
-            np.add.at(sides, (forks, turns), counts[deep[: len(forks)]])
+        paths, sides = _paths(*self._routes.T[2:]), np.zeros((len(layers.forks), 2))
+        for level, reached in paths.levels:
+            np.add.at(sides, (paths.forks[level], paths.turns[level]), counts[paths.deep[reached]])
         layers.forks[:, -1] = np.log(sides[:, 1] / sides[:, 0])
         return weights
 
     def layers(self, weights: np.ndarray) -> Layers:
-        shapes = self._shapes()
-        parts = np.split(weights, offsets_of([math.prod(shape) for shape in shapes])[1:-1])
-        return Layers(*(part.reshape(shape) for part, shape in zip(parts, shapes)))
+        return Layers(*(weights[part].reshape(shape) for part, shape in self._layout))
 
     def windows(self, ids: np.ndarray, owners: np.ndarray, order: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The contexts and the ids of the words at `order`, a step at a time. No context reaches into another text."""
@@ -95,9 +107,10 @@ class WindowNetwork:
         padded = np.full(places.max(initial=0) + self.radius + 1, self.id_count, np.int32)
         padded[places] = ids
         around = np.delete(np.arange(-self.radius, self.radius + 1), self.radius)
+        places = places.take(order)
         for start in range(0, len(order), STEP_WORDS):
-            own = order[start : start + STEP_WORDS]
-            yield padded.take(around[:, None] + places[own]).T, ids[own]
+            own = places[start : start + STEP_WORDS]
+            yield padded.take(around[:, None] + own).T, padded.take(own)
 
     def log_probabilities(
         self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None = None
@@ -124,69 +137,57 @@ class WindowNetwork:
         self, layers: Layers, contexts: np.ndarray, targets: np.ndarray, with_slopes: bool
     ) -> tuple[np.ndarray, list[tuple]]:
         """The log-probabilities, and if asked for the gradient in parts: a layer's name, distinct rows, their slope."""
+        contexts = contexts.astype(np.intp, order="C").ravel()
         inputs = layers.embedding.take(contexts, axis=0).reshape(len(targets), -1)
-        hidden = np.tanh(inputs @ layers.hidden + layers.hidden_bias)
-        cluster, member = np.divmod(self._slots[targets] - self.shortlist, self.cluster_size)
-        choice = np.where(cluster < 0, targets, self.shortlist + cluster)
-        slopes = []
-
-        def step_back(inputs: np.ndarray, error: np.ndarray, matrix: str, bias: str, rows=...) -> np.ndarray:
-            slopes.extend([(matrix, rows, inputs.T @ error), (bias, rows, np.ones(len(error), error.dtype) @ error)])
-            return error @ getattr(layers, matrix)[rows].T
-
-        scores, error = _softmax(hidden, layers.head, layers.head_bias, choice, with_slopes)
-        back = step_back(hidden, error, "head", "head_bias") if with_slopes else None
-        for number, rows in groups_of(np.maximum(cluster, -1).astype(np.int16)):
-            if number >= 0:
-                own, tail = hidden.take(rows, axis=0), layers.tails[number]
-                within, error = _softmax(own, tail, layers.tail_biases[number], member[rows], with_slopes)
-                scores[rows] += within
-                if with_slopes:
-                    _add_to_rows(back, rows, step_back(own, error, "tails", "tail_biases", number))
-        slopes += self._pass_forks(layers.forks, hidden, targets, scores, back)
+        hidden = inputs @ layers.hidden
+        hidden += layers.hidden_bias
+        # A last input of 1 lets every later product add its bias too.
+        extended = np.ones((len(targets), self.hidden_size + 1), hidden.dtype)
+        extended[:, :-1] = np.tanh(hidden, out=hidden)
+        choices, members, leaves, before = self._routes.take(targets, axis=0).T
+
+        head = layers.head[None], layers.head_bias[None]
+        scores, back, matrix, bias = _softmaxes(extended, [0, len(targets)], *head, choices, with_slopes)
+        slopes = [("head", ..., matrix[0]), ("head_bias", ..., bias[0])] if with_slopes else []
+        slopes += self._pass_tails(layers, extended, choices, members, scores, back)
+        slopes += _pass_forks(layers.forks, extended, _paths(leaves, before), scores, back)
         if with_slopes:
-            back = step_back(inputs, back * (1 - hidden**2), "hidden", "hidden_bias")
-            slopes.append(("embedding", *_sum_by_row(contexts.ravel(), back.reshape(contexts.size, -1))))
+            back *= 1 - hidden**2
+            slopes += [("hidden", ..., inputs.T @ back), ("hidden_bias", ..., np.ones(len(back), back.dtype) @ back)]
+            pulls = (back @ layers.hidden.T).reshape(len(contexts), -1)
+            slopes.append(("embedding", *_sum_by_row(contexts, pulls, len(layers.embedding))))
         return scores, slopes
 
-    def _pass_forks(
-        self, table: np.ndarray, hidden: np.ndarray, targets: np.ndarray, scores: np.ndarray, back: np.ndarray | None
+    def _pass_tails(
+        self,
+        layers: Layers,
+        inputs: np.ndarray,
+        choices: np.ndarray,
+        members: np.ndarray,
+        scores: np.ndarray,
+        back: np.ndarray | None,
     ) -> list[tuple]:
-        """Add the choices within slots to `scores` and their gradient by `hidden` to `back`, and return their slope."""
-        deep, levels = self._paths(targets)
-        own = np.ones((len(deep), self.hidden_size + 1), hidden.dtype)
-        own[:, :-1] = hidden.take(deep, axis=0)
-        within, pulls, slopes = np.zeros(len(deep), hidden.dtype), np.zeros_like(own), []
-        for forks, turns in levels:
-            reached, vectors, signs = slice(len(forks)), table.take(forks, axis=0), (2 * turns - 1).astype(own.dtype)
-            against = np.exp(np.minimum(-signs * np.einsum("ij,ij->i", vectors, own[reached]), 60.0))
-            within[reached] -= np.log1p(against)
-            if back is not None:
-                error = signs * against / (1 + against)
-                pulls[reached] += np.einsum("i,ij->ij", error, vectors)
-                slopes.append(np.einsum("i,ij->ij", error, own[reached]))
-        scores[deep] += within
-        if not slopes:
+        """Add the choices within clusters to `scores` and their gradient to `back`, and return their slopes."""
+        starts = offsets_of(np.bincount(choices, minlength=self.shortlist + self.clusters))[self.shortlist :]
+        rows = np.argsort(choices.astype(np.int16), kind="stable")[starts[0] :]
+        own, bounds = inputs.take(rows, axis=0), (starts - starts[0]).tolist()
+        within, pulls, matrices, biases = _softmaxes(
+            own, bounds, layers.tails, layers.tail_biases, members[rows], back is not None
+        )
+        scores[rows] += within
+        if back is None:
             return []
-        _add_to_rows(back, deep, pulls[:, :-1])
-        return [("forks", *_sum_by_row(np.concatenate([forks for forks, _ in levels]), np.concatenate(slopes)))]
-
-    def _paths(self, ids: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-        """The places of the ids that share a slot, deepest first, and their forks and turns from the leaves up.
-
-        A slot of n ids is a heap with the forks 1 to n - 1 and the leaves n to 2n - 1. Each level lists only the
-        ids that have not yet reached their root, which are the first ones.
-        """
-        slots = self._slots[ids]
-        starts = self._slot_starts[slots]
-        leaves = (self._slot_starts[slots + 1] - starts) + (ids - starts)
-        deep = np.flatnonzero(leaves > 1)
-        deep = deep[np.argsort(-leaves[deep])]
-        nodes, before, levels = leaves[deep], (starts - slots - 1)[deep], []
-        while count := np.count_nonzero(nodes > 1):
-            nodes, turns = nodes[:count] >> 1, nodes[:count] & 1
-            levels.append((before[:count] + nodes, turns))
-        return deep, levels
+        _add_to_rows(back, rows, pulls)
+        return [("tails", ..., matrices), ("tail_biases", ..., biases)]
+
+    @cached_property
+    def _routes(self) -> np.ndarray:
+        """For each id: its choice in the head, its choice in the tail, and what `_paths` needs to know of it."""
+        slots = owners_of(sizes := np.diff(self._slot_starts))
+        ids, starts = np.arange(self.id_count), self._slot_starts[slots]
+        cluster, members = np.divmod(slots - self.shortlist, self.cluster_size)
+        choices = np.where(cluster < 0, ids, self.shortlist + cluster)
+        return np.stack([choices, members, sizes[slots] + ids - starts, starts - slots - 1], axis=1, dtype=np.int32)
 
     @cached_property
     def _slot_starts(self) -> np.ndarray:
@@ -194,8 +195,10 @@ class WindowNetwork:
         return offsets_of((1,) * self.shortlist + (self.slot_sizes or (1,) * self.clusters * self.cluster_size))
 
     @cached_property
-    def _slots(self) -> np.ndarray:
-        return owners_of(np.diff(self._slot_starts))
+    def _layout(self) -> list[tuple[slice, tuple[int, ...]]]:
+        """Each layer's part of the flat vector, and its shape."""
+        bounds = pairwise(offsets_of([math.prod(shape) for shape in self._shapes()]).tolist())
+        return [(slice(*own), shape) for own, shape in zip(bounds, self._shapes())]
 
     def _shapes(self) -> list[tuple[int, ...]]:
         choices = self.shortlist + self.clusters
@@ -211,33 +214,103 @@ class WindowNetwork:
         ]
 
 
-def _softmax(
-    inputs: np.ndarray, matrix: np.ndarray, bias: np.ndarray, chosen: np.ndarray, with_error: bool
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """The log-probability of each row's chosen column, and if asked for its gradient by the logits."""
-    logits = inputs @ matrix
-    logits += bias
-    # Bounding the logits keeps their exponentials finite, and is cheaper than finding each row's largest.
-    logits.clip(-60.0, 60.0, out=logits)
-    cells = np.arange(len(chosen)), chosen
-    picked = logits[cells]
-    totals = np.exp(logits, out=logits) @ np.ones_like(bias)
-    if with_error:
-        logits *= (-1 / totals)[:, None]
-        logits[cells] += 1
-    return picked - np.log(totals), logits if with_error else None
-
-
-def _sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct `rows`, and the sum of the `values` of each."""
-    coded, width = pa.array(rows).dictionary_encode(), values.shape[1]
-    sums = np.zeros((len(coded.dictionary), width), values.dtype)
-    cells = np.arange(sums.size).reshape(sums.shape).take(coded.indices.to_numpy(), axis=0)
-    np.add.at(sums.ravel(), cells.ravel(), values.ravel())
-    return coded.dictionary.to_numpy(), sums
-
-
-def _add_to_rows(table: np.ndarray, rows: np.ndarray | int | EllipsisType, values: np.ndarray) -> np.ndarray:
+def _softmaxes(
+    inputs: np.ndarray, bounds: list, matrices: np.ndarray, biases: np.ndarray, chosen: np.ndarray, with_slopes: bool
+) -> tuple[np.ndarray | None, ...]:
+    """The log-probability of each row's chosen column, where each run of rows between `bounds` has its own softmax.
+
+    If asked for, the gradient follows: by the `inputs` other than their last, by the `matrices` and by the `biases`.
+    """
+    stacked, ones = np.concatenate([matrices, biases[:, None]], axis=1), np.ones(biases.shape[1], inputs.dtype)
+    # No input exceeds 1, so small weights cannot reach the bound.
+    may_overflow = (np.ones(inputs.shape[1], inputs.dtype) @ np.abs(stacked)).max(axis=1) > _MAX_LOGIT - 1
+    row_starts = np.arange(0, len(chosen) * len(ones), len(ones))
+    (picked, totals, units), back, by_matrix, by_bias = np.ones((3, len(chosen)), inputs.dtype), None, None, None
+    if with_slopes:
+        back, by_matrix, by_bias = np.empty_like(inputs[:, :-1]), np.zeros_like(matrices), np.zeros_like(biases)
+    for number, (start, end) in enumerate(pairwise(bounds)):
+        if start == end:
+            continue
+        own, own_cells = inputs[start:end], row_starts[: end - start] + chosen[start:end]
+        logits = own @ stacked[number]
+        if may_overflow[number]:
+            logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
+        picked[start:end] = logits.take(own_cells)
+        own_totals = np.matmul(np.exp(logits, out=logits), ones, out=totals[start:end])
+        if with_slopes:
+            error = np.multiply(logits, (-1 / own_totals)[:, None], out=logits)
+            error.ravel()[own_cells] += 1
+            np.matmul(own[:, :-1].T, error, out=by_matrix[number])
+            np.matmul(units[start:end], error, out=by_bias[number])
+            np.matmul(error, matrices[number].T, out=back[start:end])
+    return picked - np.log(totals), back, by_matrix, by_bias
+
+
+def _paths(leaves: np.ndarray, before: np.ndarray) -> Paths:
+    """The paths up from `leaves`, each in a slot whose forks follow the row `before` in the table of all forks.
+
+    A slot of n ids is a heap with the forks 1 to n - 1 and the leaves n to 2n - 1.
+    """
+    deep = np.flatnonzero(leaves > 1)
+    deep = deep[np.argsort(-leaves[deep].astype(np.intp))]
+    nodes, before, forks, turns, levels, start = leaves[deep], before[deep], [deep[:0]], [leaves[:0]], [], 0
+    while count := np.count_nonzero(nodes > 1):
+        turns.append(nodes[:count] & 1)
+        nodes = nodes[:count] >> 1
+        forks.append(before[:count] + nodes)
+        levels.append((slice(start, start := start + count), slice(count)))
+    return Paths(deep, np.concatenate(forks), np.concatenate(turns), levels)
+
+
+def _pass_forks(
+    table: np.ndarray, inputs: np.ndarray, paths: Paths, scores: np.ndarray, back: np.ndarray | None
+) -> list[tuple]:
+    """Add the choices within slots to `scores` and their gradient to `back`, and return their slope."""
+    own, vectors = inputs.take(paths.deep, axis=0), table.take(paths.forks, axis=0)
+    signs, logits = (2 * paths.turns - 1).astype(own.dtype), np.empty(len(vectors), own.dtype)
+    for level, reached in paths.levels:
+        np.einsum("ij,ij->i", vectors[level], own[reached], out=logits[level])
+    against = np.exp(np.minimum(-signs * logits, _MAX_LOGIT))
+    within, losses = np.zeros(len(own), own.dtype), np.log1p(against)
+    for level, reached in paths.levels:
+        within[reached] -= losses[level]
+    scores[paths.deep] += within
+    if back is None or not paths.levels:
+        return []
+    # Arrays of one shape multiply much faster than a column does with short rows.
+    slopes, pulls = np.repeat(signs * against / (1 + against), own.shape[1]).reshape(vectors.shape), np.zeros_like(own)
+    vectors *= slopes
+    for level, reached in paths.levels:
+        pulls[reached] += vectors[level]
+        slopes[level] *= own[reached]
+    _add_to_rows(back, paths.deep, pulls[:, :-1])
+    return [("forks", *_sum_by_row(paths.forks, slopes, len(table)))]
+
+
+def _sum_by_row(rows: np.ndarray, values: np.ndarray, row_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct `rows` of a table of `row_count`, and the sum of the `values` of each."""
+    # Only the entries of `rows` are ever touched, so the table's size costs nothing.
+    places, noted = np.arange(len(rows), dtype=np.int32), np.empty(row_count, np.int32)
+    noted[rows] = len(rows)
+    np.minimum.at(noted, rows, places)
+    is_first = noted.take(rows) == places
+    firsts, repeats = np.flatnonzero(is_first), np.flatnonzero(~is_first)
+    distinct, sums, rest = rows.take(firsts), values.take(firsts, axis=0), values.take(repeats, axis=0)
+    noted[distinct] = places[: len(distinct)]
+    # As complex numbers, two columns are added at a time.
+    kind = values.dtype if values.shape[1] % 2 else np.result_type(values.dtype, np.complex64)
+    paired = sums.view(kind)
+    cells = _cell_numbers(1 << len(paired).bit_length(), paired.shape[1]).take(noted.take(rows.take(repeats)), axis=0)
+    np.add.at(paired.ravel(), cells.ravel(), rest.view(kind).ravel())
+    return distinct, sums
+
+
+@lru_cache(maxsize=8)
+def _cell_numbers(height: int, width: int) -> np.ndarray:
+    return np.arange(height * width).reshape(height, width)
+
+
+def _add_to_rows(table: np.ndarray, rows: np.ndarray | EllipsisType, values: np.ndarray) -> np.ndarray:
     """Add `values` to distinct rows of `table`, and return those rows."""
     if not isinstance(rows, np.ndarray):
         table[rows] += values

@@ -16,17 +16,18 @@ class Words(NamedTuple):
     """The words of several texts in reading order.
 
     `codes` points each word to its lower-cased form in `forms`. Text i has the words `offsets[i]:offsets[i + 1]`,
-    and `owners` gives each word's text. `spans` holds each word's start and end in code points of its text.
+    and `owners` gives each word's text. `spans` holds each word's start and end in code points of its text,
+    if they were asked for.
     """
 
     forms: pa.Array
     codes: np.ndarray
     offsets: np.ndarray
     owners: np.ndarray
-    spans: np.ndarray
+    spans: np.ndarray | None
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array, with_spans: bool = True) -> Words:
     """Find the runs of letters, marks and digits of any script in texts that are not null."""
     spaced = pc.binary_join_element_wise(texts.cast(pa.string()), "", " ")
     text_starts = offsets_of(pc.binary_length(spaced).to_numpy())
@@ -44,11 +45,12 @@ def split_words(texts: pa.Array) -> Words:
     words_and_gaps = pa.LargeStringArray.from_buffers(len(edges), cuts, pa.py_buffer(content))
     words = pc.utf8_lower(words_and_gaps.take(np.arange(0, len(edges), 2))).dictionary_encode()
     offsets = np.searchsorted(edges[::2], text_starts)
-    owners = owners_of(np.diff(offsets))
-    for places in (edges, text_starts):
-        places -= np.searchsorted(wide[~is_lead], places)
-    spans = edges.reshape(-1, 2)
-    spans -= text_starts[owners, None]
+    owners, spans = owners_of(np.diff(offsets)), None
+    if with_spans:
+        for places in (edges, text_starts):
+            places -= np.searchsorted(wide[~is_lead], places)
+        spans = edges.reshape(-1, 2)
+        spans -= text_starts[owners, None]
     return Words(words.dictionary.cast(pa.string()), words.indices.to_numpy(), offsets, owners, spans)
 
 

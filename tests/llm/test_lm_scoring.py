@@ -1,10 +1,12 @@
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import regex
 
+from riskframe.llm import window_network
 from riskframe.llm.lm_scoring import train_masked_model
 from riskframe.llm.window_network import WindowNetwork
 from riskframe.llm.words import split_words
@@ -140,3 +142,27 @@ def test_a_grown_network_starts_from_the_counts_adds_up_to_one_and_follows_its_g
     expected = weights + 0.1 * gradient / np.sqrt(1 + gradient**2)
     grown.learn(weights, np.ones_like(weights), *batch, 0.1)
     np.testing.assert_allclose(weights, expected)
+
+
+def test_words_are_the_same_without_their_places():
+    texts = pa.array([text or "" for text in ODD_TEXTS])
+    placed, plain = split_words(texts), split_words(texts, with_spans=False)
+    assert plain.spans is None
+    assert [part.tolist() for part in plain[:-1]] == [part.tolist() for part in placed[:-1]]
+
+
+def test_a_step_updates_all_clusters_at_once(monkeypatch):
+    random, add_to_rows, updates = np.random.default_rng(0), window_network._add_to_rows, []
+    for clusters in (2, 40):
+        network = WindowNetwork(clusters=clusters, cluster_size=4)
+        weights, ids = network.initial_weights(np.ones(3), 0), random.integers(network.id_count, size=(500, 5))
+        monkeypatch.setattr(window_network, "_add_to_rows", counted := Mock(wraps=add_to_rows))
+        network.learn(weights, np.ones_like(weights), ids[:, 1:], ids[:, 0], 0.1)
+        updates.append(counted.call_count)
+    assert updates[0] == updates[1]
+
+
+def test_huge_weights_still_give_probabilities_that_add_up_to_one():
+    weights = 1000 * random_weights()[1].astype(np.float32)
+    scores = TINY.log_probabilities(weights, np.tile([1, 5, 2, 9], (TINY.id_count, 1)), np.arange(TINY.id_count))
+    assert np.isfinite(scores).all() and np.exp(scores).sum() == pytest.approx(1, rel=1e-4)
