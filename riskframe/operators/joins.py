refresh_customer_stats: summarise entries before picking customers

Symptom: When a feed affected more customers than fit a broadcast, one refresh scanned the stored entries six times and shuffled nearly all of them.
Evidence: The join to the affected customers evaluated the entries three times (hot-key sketch, hot rows, other rows) at two scans each, which made 13.9 of the 27.5 million rows read for 2.3 million input rows.
Fix: Aggregate per customer first, which absorbs a dominant customer on the map side, and join the summaries one to one. A broadcast list of customers still filters ahead of the aggregate.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 906 -> 675 s, shuffle 2.57 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 2.23 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 3273 -> 2450 s, shuffle 17.32 -> 15.80 GB, spill 0.00 -> 0.00 GB, read 24.68 -> 14.62 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 638 -> 571 MB; with hot keys, at 1 GB of input CPU 912 -> 719 s, shuffle 2.57 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 2.23 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -41,13 +41,19 @@ def hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", is_small: bool | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    is_small: bool | None = None,
+    one_to_one: bool = False,
 ) -> DataFrame:
     """Join a stored `table` that is unique by `key` onto `rows`, as a left, inner, semi or anti join.
 
     A table within the broadcast limit is broadcast; pass `is_small` if that has been measured already.
     Beyond the limit, rows with a hot key stay where they are and meet a broadcast of just those keys, and
     only the evenly spread rest is shuffled. A null key matches the table's null key, if it has one.
+    Pass `one_to_one` if `rows` are unique by `key` too, so that they are not searched for hot keys.
     """
 
     def join(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -56,7 +62,7 @@ def lookup_join(
 
     if fits_broadcast(table) if is_small is None else is_small:
         return join(rows, F.broadcast(table))
-    hashes = [] if rows.isStreaming else hot_key_hashes(rows, key)
+    hashes = [] if one_to_one or rows.isStreaming else hot_key_hashes(rows, key)
     if not hashes:
         return join(rows, table)
     as_hashed = f"TRY_CAST({quoted(key)} AS {dict(rows.dtypes)[key]})"

@@ -119,7 +119,7 @@ class CustomerView:
         self._copy = KeyedTable(ledger.spark, f"{path}/entries", schema, "entry", buckets=buckets, bucket_by=CUSTOMER)
 
     def refresh(self) -> None:
-        """Recompute just the customers who gained or lost a row, and remove those left without any."""
+        """Rewrite just the customers who gained or lost a row, and remove those left without any."""
         done, target = self.table.version(), self.source.version()
         if done >= target:
             return
@@ -129,8 +129,10 @@ class CustomerView:
             self.table.upsert(self.summarise(self._copy.read()), target)
             return
         affected = materialize(self._copy.changes_since(done).select(CUSTOMER).distinct())
-        transactions = lookup_join(self._copy.read(near=affected), affected, CUSTOMER, "left_semi")
-        self.table.upsert(self.summarise(transactions), target, scope=affected)
+        # Summarising first leaves no dominant customer to join. Spark moves a broadcast join ahead of it by itself.
+        nearby = self.summarise(self._copy.read(near=affected))
+        summaries = lookup_join(nearby, affected, CUSTOMER, "left_semi", one_to_one=True)
+        self.table.upsert(summaries, target, scope=affected)
 
     def _entries(self, rows: DataFrame, *more: str) -> DataFrame:
         return rows.select(F.to_json(F.array(CUSTOMER, TRANSACTION)).alias("entry"), *self.fields, *more)

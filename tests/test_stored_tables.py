@@ -12,9 +12,25 @@ from riskframe.sources.tables import read_feed, read_transactions, small_table
 from riskframe.sources.versioned import KeyedTable
 from riskframe.sources.workspace import shared_folder
 from tests.made_up import START, add_file, as_arrow, odd_tables, payment
-from tests.support import assert_same_rows, run_sql, settings, shuffled_bytes
+from tests.support import assert_same_rows, count_scans, plan_of, run_sql, settings, shuffled_bytes
 
 SCHEMA = struct_of(name=TEXT, figure=LONG)
+THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
+
+
+@pytest.fixture(scope="module")
+def busy_dir(tmp_path_factory):
+    """Payments made up for the tests: one dominant customer, missing values, copied rows and many corrections."""
+    folder = tmp_path_factory.mktemp("busy")
+    history = [payment(number, f"c{number % 1500}" if number % 5 else "dominant", number / 4) for number in range(3000)]
+    history += [payment(3000, None, 1.0), payment(3001, "", None), payment(3002, "left empty", 2.0)]
+    history += [payment(3003, "c1", 3.0, transaction_id=None), payment(3004, "c2", 4.0, transaction_id="t7")]
+    feed = [payment(number, f"c{number % 1400}" if number % 5 else "dominant", 1.5) for number in range(2000, 3001)]
+    feed += [payment(number, f"c{number % 1600}", 2.5) for number in range(4000, 5000)]
+    feed += [payment(3002, None, 5.0), payment(5000, "", float("nan")), payment(5001, "c3", None)]
+    feed += [payment(5002, "c3", 6.0, transaction_id=None)]
+    add_file(folder, "transaction_feed", feed + feed[-5:])
+    return add_file(folder, "raw_transactions", history + history[-10:])
 
 
 def test_upserts_removals_replays_and_snapshots(spark, tmp_path):
@@ -158,3 +174,24 @@ def test_loading_merging_and_reading_shuffle_the_history_only_once(spark, tmp_pa
         assert shuffled_bytes(spark, merge) < 1.5 * once
     kept = history.where("row_order BETWEEN 1550 AND 20049")
     assert_same_rows(spark.read.parquet(str(tmp_path / "merged")).drop("origin"), kept.union(feed.drop("arrived_at")))
+
+
+def test_refreshing_many_customers_does_not_rescan_their_entries(spark, busy_dir, tmp_path):
+    def refresh():
+        result = ingest.refresh_customer_stats(spark, busy_dir, str(tmp_path))
+        assert_same_rows(result, run_sql(ingest_sql.REFRESH_CUSTOMER_STATS, busy_dir))
+
+    with settings(spark, {THRESHOLD: "-1"}):
+        assert count_scans(spark, "entries/snapshots", refresh) == 3
+
+
+def test_a_few_affected_customers_are_picked_before_they_are_summarised(spark, odd_dir, tmp_path, monkeypatch):
+    ledger, plans = Ledger(spark, str(tmp_path / "ledger"), ["amount"]), []
+    customers = CustomerView(ledger, str(tmp_path / "customers"), summarise_amounts)
+    ledger.load_history(read_transactions(spark, odd_dir))
+    customers.refresh()
+    ledger.merge(read_feed(spark, odd_dir))
+    monkeypatch.setattr(customers.table, "upsert", lambda rows, *_, **__: plans.append(plan_of(rows)))
+    customers.refresh()
+    after, _, before = plans[0].partition("partial_sum")
+    assert "LeftSemi" in before and "LeftSemi" not in after
