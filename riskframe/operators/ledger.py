@@ -11,11 +11,13 @@ from riskframe.operators.joins import lookup_join, split_by_hashes
 from riskframe.operators.rows import last_per_key
 from riskframe.schema import CUSTOMER, FIELD_TYPES, FIELDS, LONG, ORDER, TEXT, TRANSACTION, UTC_TIME, struct_of
 from riskframe.sources import files
-from riskframe.sources.versioned import REMOVED, KeyedTable
+from riskframe.sources.versioned import NEW, REMOVED, KeyedTable
 from riskframe.sources.workspace import materialize
 
 # Suits a table of some gigabytes. A larger one wants a bucket for every few hundred megabytes.
 BUCKETS = 16
+# The size of a full Bloom filter's bits. Replaced ids that take no more are broadcast instead of such a filter.
+_KEY_LIST_BYTES = 8 * 2**20
 # Each stored row names the customer of the row that it replaced, so a summary learns who lost a row without a scan.
 _REPLACED, _FORMER = "replaced", struct_of(customer_id=TEXT)
 
@@ -46,7 +48,7 @@ class Ledger:
             buckets = int(chosen[0].rpartition("_")[2])
         else:
             files.mark(spark, f"{path}/_BUCKETS_{buckets}")
-        self.table = KeyedTable(spark, path, schema, TRANSACTION, buckets=buckets)
+        self.table = KeyedTable(spark, path, schema, TRANSACTION, buckets=buckets, key_list_bytes=_KEY_LIST_BYTES)
 
     def read(self) -> DataFrame:
         """The current transactions, each with its `origin` and its `row_order` there."""
@@ -77,7 +79,7 @@ class Ledger:
             )
             beats_stored = F.col("stored").isNull() | (_precedence() > F.col("stored"))
             arrivals = arrivals.drop(_REPLACED).join(rivals, TRANSACTION, "left").where(beats_stored)
-        self.table.upsert(arrivals, version)
+        self.table.upsert(arrivals.withColumn(NEW, F.isnull(_REPLACED)), version)
 
     def _history_changes(self, winners: DataFrame) -> DataFrame:
         row = F.struct(*winners.drop(_REPLACED).columns)
@@ -87,7 +89,7 @@ class Ledger:
             .join(self.table.read().select(TRANSACTION, row.alias("old")), TRANSACTION, "full")
             .where("NOT old.origin <=> 'feed' AND NOT new <=> old")
             .withColumn("row", F.coalesce("new", "old"))
-            .select("row.*", former.alias(_REPLACED), F.isnull("new").alias(REMOVED))
+            .select("row.*", former.alias(_REPLACED), F.isnull("new").alias(REMOVED), F.isnull("old").alias(NEW))
         )
 
     def _history_winners(self, history: DataFrame) -> DataFrame:

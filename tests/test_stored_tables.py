@@ -156,7 +156,10 @@ def test_a_cluster_must_name_its_shared_folder():
     assert [shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared"}))] == chosen == ["hdfs:///shared"]
 
 
-def test_loading_merging_and_reading_shuffle_the_history_only_once(spark, tmp_path):
+@pytest.mark.parametrize("key_list_bytes", [2**20, 0])
+def test_loading_merging_and_reading_shuffle_the_history_only_once(spark, tmp_path, monkeypatch, key_list_bytes):
+    monkeypatch.setattr("riskframe.operators.ledger._KEY_LIST_BYTES", key_list_bytes)
+
     def payments(ids, customer):
         return ids.selectExpr("STRING(id % 20000) AS transaction_id", f"{customer} AS customer_id", "id AS row_order")
 
@@ -195,3 +198,40 @@ def test_a_few_affected_customers_are_picked_before_they_are_summarised(spark, o
     customers.refresh()
     after, _, before = plans[0].partition("partial_sum")
     assert "LeftSemi" in before and "LeftSemi" not in after
+
+
+@pytest.mark.parametrize(("key_list_bytes", "scans"), [(30_000, 1), (0, 2)])
+def test_only_corrected_ids_decide_how_often_a_snapshot_is_read(
+    spark, busy_dir, tmp_path, monkeypatch, key_list_bytes, scans
+):
+    # The larger limit holds the thousand corrected ids, but not the thousand new ones as well.
+    monkeypatch.setattr("riskframe.operators.ledger._KEY_LIST_BYTES", key_list_bytes)
+    expected = run_sql(ingest_sql.MERGE_TRANSACTION_FEED, busy_dir)
+    with settings(spark, {THRESHOLD: "-1"}):
+        merged = ingest.merge_transaction_feed(spark, busy_dir, str(tmp_path))
+        assert count_scans(spark, "ledger/snapshots", lambda: assert_same_rows(merged, expected)) == scans
+
+
+def test_an_id_that_is_removed_and_comes_back_counts_once(spark, tmp_path):
+    def table(name, *payments):
+        return spark.createDataFrame(as_arrow(name, payments), TABLES[name])
+
+    ledger = Ledger(spark, str(tmp_path / "ledger"), ["amount"])
+    customers = CustomerView(ledger, str(tmp_path / "customers"), summarise_amounts)
+    ledger.load_history(table("raw_transactions", payment(1, "c", 1.0), payment(2, "c", 2.0)))
+    customers.refresh()
+    ledger.load_history(table("raw_transactions", payment(1, "c", 1.0), payment(3, "c", 4.0)))
+    ledger.merge(table("transaction_feed", payment(2, "c", 8.0)))
+    customers.refresh()
+    assert sorted(ledger.read().select("transaction_id", "amount").collect()) == [("t1", 1.0), ("t2", 8.0), ("t3", 4.0)]
+    assert [row[:2] for row in customers.table.read().collect()] == [("c", 13.0)]
+
+
+def test_stored_changes_that_do_not_say_whether_they_are_new_still_replace_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, "name", buckets=2)
+    table.upsert(small_table(spark, [("a", 1), ("b", 1), (None, 1)], SCHEMA))
+    changes, folder = small_table(spark, [("a", 2), ("c", 2), (None, 2)], SCHEMA), f"{tmp_path}/changes/batch_no=2"
+    filed = changes.selectExpr("*", "false AS is_removed", "pmod(hash(name), 2) AS bucket_no")
+    filed.write.parquet(folder, partitionBy="bucket_no")
+    files.mark(spark, f"{folder}/_COMMITTED")
+    assert sorted(table.read().collect(), key=str) == [("a", 2), ("b", 1), ("c", 2), (None, 2)]
